@@ -1,0 +1,20 @@
+"""Two idioms that most operators need."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def require(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a value in all the columns. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(reduce(and_, (F.col(column).isNotNull() for column in columns)))
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,0 +1,162 @@
+"""Graph measures as iterated joins. The state is checkpointed, so a lost executor costs little."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from showledger.operators.frames import require, stack
+from showledger.operators.skew import SALT, HotKeys, lookup_join
+from showledger.operators.viewing import title_moves
+from showledger.sources.folders import checkpointed
+
+_STEPS_PER_CHECKPOINT = 8
+
+
+def linked_accounts(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The accounts tied together, at any distance, by paying for each other's subscriptions.
+
+    ``payments`` must have the payer's ``user_id``, as in bronze. All payers and owners of a
+    subscription end up in one group, so each is linked to the smallest of them, not to all.
+    """
+    columns = ["subscription_id", "user_id"]
+    payers = require(payments, "payment_id", *columns).select(*columns, F.lit(True).alias("pays"))
+    owners = require(subscriptions, *columns).select(*columns, F.lit(False).alias("pays"))
+    parties = stack([payers, owners]).distinct()
+    shared = (
+        parties.groupBy("subscription_id")
+        .agg(
+            F.min("user_id").alias("b"),
+            (F.min("user_id") != F.max("user_id")).alias("several_accounts"),
+            (F.min("pays") != F.max("pays")).alias("both_roles"),
+        )
+        .where(F.col("several_accounts") & F.col("both_roles"))
+    )
+    links = lookup_join(parties, shared, "subscription_id").select(F.col("user_id").alias("a"), "b")
+    members = connected_components(links)
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup_join(members, groups, "component").select(
+        F.col("node").alias("user_id"), "group_id", "group_size"
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label each ``node`` that is linked to another (columns ``a``, ``b``) with its ``component``.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node merges into
+    the neighbor with the lowest hash, so the graph shrinks by a constant factor per pass whatever
+    its shape, and even one long chain needs only a logarithmic number of passes.
+    """
+    merges: list[DataFrame] = []
+    links = _distinct_links(links)
+    while not merges or not links.isEmpty():
+        leaders = checkpointed(_leaders(links, seed=len(merges)))
+        merges.append(leaders)
+        for end in ("a", "b"):
+            merged = lookup_join(links, leaders.withColumnRenamed("node", end), end)
+            links = merged.withColumn(end, F.col("component")).drop("component")
+        links = _distinct_links(links)
+
+    labels = merges.pop()
+    for earlier in reversed(merges):
+        labels = lookup_join(earlier, labels.toDF("component", "final"), "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return checkpointed(labels)
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return checkpointed(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    def priority(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+
+    return (
+        links.select(
+            F.explode(F.array("a", "b")).alias("node"),
+            F.least(priority("a"), priority("b")).alias("candidate"),
+        )
+        .groupBy("node")
+        .agg(F.min("candidate")["node"].alias("component"))
+    )
+
+
+def title_centrality(viewing_logs: DataFrame) -> DataFrame:
+    """PageRank of the titles, over the moves of viewers from one title to the next."""
+    moves = title_moves(viewing_logs).toDF("source", "target", "weight")
+    return page_rank(moves).withColumnRenamed("node", "content_id")
+
+
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 1000
+) -> DataFrame:
+    """The ``score`` of each ``node`` of a graph of ``source``, ``target`` and positive ``weight``.
+
+    Scores add up to 1. What damping withholds, and the whole score of a node without outgoing
+    edges, is spread evenly. The iteration ends when the scores of two checkpoints differ by less
+    than ``tolerance`` in total.
+
+    Scores are scaled so that the even share is exactly 1. A step then needs no global sum, and
+    several steps run as one job. The edges stay partitioned by source, so only scores are shuffled.
+    """
+    flows = _flows(checkpointed(edges))
+    hot = HotKeys.find(flows, "node")
+    keys = ["node", SALT] if hot else ["node"]
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (hot.scatter(flows) if hot else flows).repartition(partitions, *keys).persist()
+
+    def step(scores: DataFrame) -> DataFrame:
+        scores = scores.select("node", "score")
+        return (
+            placed.join((hot.replicate(scores) if hot else scores).hint("shuffle_hash"), keys)
+            .groupBy(F.col("target").alias("node"))
+            .agg((1 + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+        )
+
+    score = F.col("score")
+    scores = flows.where(F.col("share") == 0).select("node", "is_sink", F.lit(1.0).alias("score"))
+    state = scores.withColumn("earlier", F.lit(0.0))
+    try:
+        for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
+            spread = F.when(F.col("is_sink"), score).otherwise((1 - damping) * score)
+            total, even_share, change = state.agg(
+                F.sum(score), F.avg(spread), F.sum(F.abs(score - F.col("earlier")))
+            ).first()
+            if total is None or change < tolerance * total:
+                return state.select("node", (score / F.lit(total)).alias("score"))
+            scores = state.select("node", "is_sink", (score / even_share).alias("score"))
+            earlier = scores.withColumnRenamed("score", "earlier")
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = step(scores)
+            state = checkpointed(scores.join(earlier, "node"))
+    finally:
+        placed.unpersist()
+    raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
+
+
+def _flows(edges: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` sends to each ``target``.
+
+    Every node also sends a share of 0 to itself, which keeps it in the result of each step. That
+    row tells whether the node ``is_sink``.
+    """
+    ends = F.array(
+        F.struct(F.col("source").alias("node"), F.col("weight")),
+        F.struct(F.col("target").alias("node"), F.lit(None).alias("weight")),
+    )
+    outgoing = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    loops = outgoing.select(
+        "node",
+        F.col("node").alias("target"),
+        F.lit(0.0).alias("share"),
+        F.isnull("outgoing").alias("is_sink"),
+    )
+    moves = lookup_join(edges.withColumnRenamed("source", "node"), outgoing, "node").select(
+        "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    return checkpointed(stack([loops, moves]))

@@ -1,0 +1,82 @@
+"""Order-dependent operations that never sort a large group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from showledger.operators.frames import stack
+from showledger.operators.skew import HotKeys
+from showledger.sources.folders import checkpointed
+
+
+def consecutive_pairs(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Every two neighbors among a key's distinct rows, as the structs ``earlier`` and ``later``.
+
+    The structs hold the ``order`` columns. Ordinary keys take one window. The rows of a hot key
+    are cut into ranges; pairs are formed inside each range, and across the cuts from the first and
+    last row of each.
+    """
+    steps = rows.select(key, F.struct(*order).alias("later"))
+    hot = HotKeys.find(steps, key)
+    if hot is None:
+        return _neighbors(steps, key)
+
+    hot_steps, other_steps = hot.partition(steps)
+    ranges = _in_ranges(hot_steps.distinct(), key, "later")
+    previous_end = F.lag("last").over(Window.partitionBy(key).orderBy("_range"))
+    across_cuts = (
+        ranges.groupBy(key, "_range")
+        .agg(F.min("later").alias("later"), F.max("later").alias("last"))
+        .select(key, "later", previous_end.alias("earlier"))
+        .where(F.col("earlier").isNotNull())
+    )
+    inside_ranges = _neighbors(ranges, key, "_range").drop("_range")
+    return stack([_neighbors(other_steps, key), inside_ranges, across_cuts])
+
+
+def with_row_number(rows: DataFrame, key: str, order: Sequence[Column], name: str) -> DataFrame:
+    """Number the rows of each key from 1. The rows of a hot key are numbered range by range."""
+
+    def numbered(part: DataFrame, *group: str) -> DataFrame:
+        return part.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+
+    hot = HotKeys.find(rows, key)
+    if hot is None:
+        return numbered(rows, key)
+
+    hot_rows, other_rows = hot.partition(rows)
+    ranges = _in_ranges(hot_rows, key, *order)
+    before = F.sum("count").over(Window.partitionBy(key).orderBy("_range")) - F.col("count")
+    offsets = ranges.groupBy(key, "_range").count().select(key, "_range", before.alias("_before"))
+    in_order = (
+        numbered(ranges, key, "_range")
+        .withColumn("_group", F.struct(key, "_range"))
+        .join(offsets.select(F.struct(key, "_range").alias("_group"), "_before"), "_group")
+        .select(*rows.columns, (F.col(name) + F.col("_before")).alias(name))
+    )
+    return stack([numbered(other_rows, key), in_order])
+
+
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], places: int
+) -> DataFrame:
+    """The first rows of each group with their ``place``.
+
+    Spark keeps only that many rows per group in each task before it shuffles, so the size of a
+    group does not matter.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``_range``, ascending with the order. Spark draws the cuts at random, so pin them."""
+    return checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
+def _neighbors(steps: DataFrame, *group: str) -> DataFrame:
+    earlier = F.lag("later").over(Window.partitionBy(*group).orderBy("later"))
+    return steps.withColumn("earlier", earlier).where(F.col("earlier") != F.col("later"))

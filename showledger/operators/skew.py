@@ -1,0 +1,94 @@
+"""Joins that stay parallel when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed join only when both sides come straight from a shuffle, which is
+not so once one side is an aggregate on the join key. These helpers salt the hot keys themselves.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_TASK_SETTING = "spark.showledger.hotKey.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 50_000
+
+SALT = "_salt"
+_SLICES = "_slices"
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The most frequent values of a column, each with the number of tasks that should share it."""
+
+    key: str
+    slices: DataFrame
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: str) -> HotKeys | None:
+        """Count the keys exactly, null included; None if no key needs splitting.
+
+        With n shuffle partitions only the n largest keys can exceed a task's fair share, so the
+        list never has more than n entries and is safe to broadcast.
+        """
+        if is_small(rows):
+            return None
+        spark = rows.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        slices = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(tasks)).cast("int")
+        largest = (
+            rows.groupBy(F.col(key).alias("_hot_key"))
+            .count()
+            .where(F.col("count") > rows_per_task)
+            .orderBy(F.desc("count"))
+            .limit(tasks)
+            .select("_hot_key", slices.alias(_SLICES))
+            .toArrow()
+        )
+        return cls(key, spark.createDataFrame(largest)) if largest.num_rows else None
+
+    def partition(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and all others."""
+        return self._join(rows, "left_semi"), self._join(rows, "left_anti")
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Add a ``SALT`` column that deals the rows of each hot key out to its slices.
+
+        The salt depends on a row's values and partition but not on row order, so a task that is
+        run again deals alike, and exact copies of one row are still spread out.
+        """
+        mix = F.xxhash64(F.spark_partition_id(), *rows.columns)
+        salt = F.coalesce(F.pmod(mix, F.col(_SLICES)).cast("int"), F.lit(0))
+        return self._join(rows, "left").select(*rows.columns, salt.alias(SALT))
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Add a ``SALT`` column, repeating the rows of each hot key once per slice."""
+        salts = F.sequence(F.lit(0), F.coalesce(F.col(_SLICES), F.lit(1)) - 1)
+        return self._join(rows, "left").select(*rows.columns, F.explode(salts).alias(SALT))
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        same_key = F.col(self.key).eqNullSafe(F.col("_hot_key"))
+        return rows.join(F.broadcast(self.slices), same_key, how)
+
+
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti equi-join of skewed ``facts`` with a few rows per key.
+
+    A lookup that Spark can broadcast needs no shuffle and knows no skew. Beyond that size, the
+    facts of each hot key are dealt out to several tasks and its lookup rows are copied to each.
+    """
+    hot = None if is_small(lookup) else HotKeys.find(facts, key)
+    if hot is None:
+        joined = facts.join(lookup, key, how)
+    else:
+        joined = hot.scatter(facts).join(hot.replicate(lookup), [key, SALT], how)
+    added = [name for name in joined.columns if name not in (*facts.columns, SALT)]
+    return joined.select(*facts.columns, *added)

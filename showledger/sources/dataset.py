@@ -1,0 +1,59 @@
+"""A folder of Parquet inputs: ``bronze_<entity>.parquet`` and ``landing_files.parquet``.
+
+Each may be a single file or a folder of files. Schemas are declared, so opening one runs no job.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from showledger.model import ENTITIES, Entity
+from showledger.operators.cleaning import clean
+from showledger.sources.landing import LANDING_SCHEMA, CsvFiles, from_landing_table
+
+_LANDING = "landing_files"
+
+
+@dataclass(frozen=True)
+class Dataset:
+    spark: SparkSession
+    folder: str
+
+    def bronze(self, entity: Entity) -> DataFrame:
+        return self._read(f"bronze_{entity.name}", entity.schema)
+
+    def bronze_layer(self, *entities: Entity) -> dict[Entity, DataFrame]:
+        """The bronze tables of the given entities, or of all."""
+        return {entity: self.bronze(entity) for entity in entities or ENTITIES}
+
+    def silver_layer(self, *entities: Entity) -> dict[Entity, DataFrame]:
+        """The cleaned tables, not stored: cleaning becomes part of the reader's own plan."""
+        return {e: clean(e, rows) for e, rows in self.bronze_layer(*entities).items()}
+
+    def silver(self, *entities: Entity) -> list[DataFrame]:
+        """The cleaned tables in the order asked for."""
+        return list(self.silver_layer(*entities).values())
+
+    def csv_files(self) -> CsvFiles:
+        return from_landing_table(self._read(_LANDING, LANDING_SCHEMA))
+
+    def bronze_stream(self, entity: Entity, files_per_batch: int = 1000) -> DataFrame:
+        return self._stream(f"bronze_{entity.name}", entity.schema, files_per_batch)
+
+    def landing_stream(self, files_per_batch: int = 1000) -> DataFrame:
+        return self._stream(_LANDING, LANDING_SCHEMA, files_per_batch)
+
+    def _read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def _stream(self, name: str, schema: StructType, files_per_batch: int) -> DataFrame:
+        # A plain path must be a folder, whereas a glob pattern may also match a single file.
+        return (
+            self.spark.readStream.schema(schema)
+            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d")
+            .parquet(f"{self.folder}/{{{name}.parquet}}")
+        )

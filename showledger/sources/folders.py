@@ -1,0 +1,71 @@
+"""Small files and folder listings on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or the local disk. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(location)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def names(self) -> list[str]:
+        """The names of the folder's entries, sorted."""
+        if not self._fs.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a file. Readers see all of it or nothing."""
+        draft = self._new_path(self._path, f"{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if not self._fs.rename(draft, self._new_path(self._path, name)):
+            raise OSError(f"Could not write {name} in {self.uri}")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that outlives any executor: ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="showledger-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a new table in the shared folder, which cuts their lineage.
+
+    Unlike ``DataFrame.checkpoint``, Parquet tells the planner the true size of the result, so
+    joins in later steps of an iteration are planned on facts rather than compounded estimates.
+    """
+    spark = rows.sparkSession
+    location = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
