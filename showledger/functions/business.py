@@ -25,6 +25,11 @@ def flag_to_boolean(flag: Column) -> Column:
     return F.when(initial.isin("y", "Y"), True).when(initial.isin("n", "N"), False)
 
 
+def has_status(status: str) -> Column:
+    """Whether ``payment_status`` is the given lower-case word, however it is cased or padded."""
+    return F.lower(F.trim("payment_status")) == status
+
+
 def money_sum(amount: Column | str) -> Column:
     """An exact sum of money; null without values."""
     return F.sum(amount).cast(MONEY_TOTAL)

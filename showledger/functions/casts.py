@@ -13,6 +13,8 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from showledger.functions.constants import text_array
+
 # The spellings of a missing value in a delivered file, matched exactly.
 NULL_TOKENS = (
     "",
@@ -44,7 +46,7 @@ _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 
 
 def null_if_token(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~F.array_contains(text_array(NULL_TOKENS), text), text)
 
 
 def is_number(text: Column) -> Column:

@@ -6,7 +6,7 @@ the opposite on all three counts, so the text is cut with regular expressions in
 
 The dialect: commas divide fields and LF or CRLF ends a record. A field that starts with a quote
 runs to the closing quote and may hold commas, line breaks and doubled quotes; any other quote is a
-plain character. All quantifiers are possessive, so matching takes linear time and no stack.
+plain character. Groups repeat possessively, so matching takes linear time and no stack.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _OPENING_QUOTE = r'(?<![^,\n])"'
 _PLAIN_QUOTE = r'(?<=[^,\n])"'
-_RECORD = rf'(?:[^"\r\n]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?+|{_PLAIN_QUOTE}|\r(?!\n))*+'
+_RECORD = rf'(?:[^"\r\n]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?+|{_PLAIN_QUOTE}|\r(?!\n))*+'
 _RECORD_END = r"(?:\r?\n|\z)"
 _BLANK_LINES = r"(?:[\p{IsWhite_Space}&&[^\n]]*+(?:\n|\z))*+"
-_ALL_QUOTES_CLOSED = rf'(?:[^"]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|{_PLAIN_QUOTE})*+\z'
-_FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
+_ALL_QUOTES_CLOSED = rf'(?:[^"]+|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|{_PLAIN_QUOTE})*+\z'
+_FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*),'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -35,6 +35,15 @@ def first_record(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A{_BLANK_LINES}({_RECORD})", 1)
 
 
+def after_first_record(text: Column) -> Column:
+    return F.regexp_replace(text, rf"\A{_BLANK_LINES}{_RECORD}{_RECORD_END}", "")
+
+
+def rest_of_record(text: Column) -> Column:
+    """For a text that starts inside a quoted field: all up to and with that record's line end."""
+    return F.regexp_extract(text, rf'\A{_INSIDE_QUOTES}"?+{_RECORD}{_RECORD_END}', 0)
+
+
 def split_blocks(text: Column, records_per_block: int) -> Column:
     """Cut a file at record boundaries: first its header, then runs of whole records."""
     header = rf"\A{_BLANK_LINES}{_RECORD}{_RECORD_END}"
@@ -47,17 +56,17 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{_BLANK_LINES}(?!\z)({_RECORD}){_RECORD_END}"), 1)
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes. Most records have none and are just split."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+def split_fields(record: Column, has_quotes: Column) -> Column:
+    """The fields of a record, without their quoting. Most have none and need only a plain split."""
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(has_quotes, F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
     return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether a text that starts with a record leaves a quoted field open."""
-    return text.contains('"') & ~text.rlike(rf"\A{_ALL_QUOTES_CLOSED}")
+    return ~text.rlike(rf"\A{_ALL_QUOTES_CLOSED}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from showledger.functions.csv_text import split_fields, unquote
+from showledger.functions.csv_text import split_fields
 
 # The exporter writes its row numbers under these headers; they serve as the ids.
 INDEX_COLUMNS = {
@@ -18,7 +18,7 @@ JUNK_PREFIX = "Unnamed"
 
 def raw_names(header: Column) -> Column:
     """The fields of a header record, unquoted but otherwise as written."""
-    return F.transform(split_fields(header), unquote)
+    return split_fields(header, header.contains('"'))
 
 
 def normalize_name(name: Column, position: Column) -> Column:

@@ -15,6 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.business import has_status
+from showledger.functions.constants import integers_below
 from showledger.model import PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Layer
 from showledger.operators.attribution import payments_by_owner
 from showledger.operators.frames import require, stack
@@ -37,7 +39,7 @@ class Timeline:
         return F.date_sub(F.lit(self.cutoff), horizons_ago * self.horizon_days)
 
     def at_every_cutoff(self, rows: DataFrame) -> DataFrame:
-        numbers = F.lit(list(range(self.training_cutoffs + 1)))
+        numbers = integers_below(self.training_cutoffs + 1)
         return rows.withColumn("horizons_ago", F.explode(numbers))
 
     def at_next_cutoff(self, events: DataFrame, day: str) -> DataFrame:
@@ -95,7 +97,7 @@ def _examples(silver: Layer, timeline: Timeline) -> DataFrame:
             F.max(F.when(covers(today), F.datediff(today, start))).alias("tenure_days"),
             F.count_if(covers(today) & ~end.eqNullSafe(today)).alias("open_subscriptions"),
             F.max(F.datediff(today, "signup_date")).alias("account_days"),
-            F.count_if(F.lower(F.trim("payment_status")) == "failed").alias("failed_payments"),
+            F.count_if(has_status("failed")).alias("failed_payments"),
             F.count(days_before).alias("views"),
             F.count_if(days_before < RECENT_DAYS).alias("recent_views"),
             F.coalesce(F.min(days_before), F.lit(timeline.horizon_days)).alias("idle_days"),

@@ -15,12 +15,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.operators.frames import require, stack
 from showledger.operators.sequences import top_per_group, with_row_number
-from showledger.operators.skew import lookup_join
+from showledger.operators.skew import lookup_join, shuffle_partitions
 from showledger.operators.viewing import main_genres, title_moves
 from showledger.sources.folders import checkpointed
 
@@ -29,7 +29,9 @@ POPULARITY_WEIGHT = 0.05
 SEQUEL_SHARE = 0.05
 # Added to a title's viewers in that share, so that one viewer of a rare title makes no sequel.
 SEQUEL_DOUBT = 25
-_RANKS_PER_ROW = 10_000
+
+_CATALOG = "catalog"
+_RANKS_PER_RUN = 10_000
 
 
 def recommend_titles(
@@ -41,10 +43,11 @@ def recommend_titles(
         logs.select("user_id", "content_id", "date", "log_id"), main_genres(content), "content_id"
     )
     seen = checkpointed(views.select("user_id", "content_id", "genre").distinct())
-    titles = seen.groupBy("content_id", "genre").agg(F.count("*").alias("viewers"))
+    titles = checkpointed(seen.groupBy("content_id", "genre").agg(F.count("*").alias("viewers")))
+    slots = checkpointed(_rank_titles(titles))
 
     unseen = (
-        stack([_shelf_picks(seen, titles, places), _sequel_picks(views, titles)])
+        stack([_shelf_picks(seen, slots, places), _sequel_picks(views, titles)])
         .unionByName(seen.select("user_id", "content_id", F.lit(None).alias("score")))
         .groupBy("user_id", "content_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
@@ -58,39 +61,55 @@ def recommend_titles(
 def _shelves() -> Column:
     """Puts a row on its genre's shelf and on the catalog's."""
     genre_shelf = F.concat_ws(":", F.lit("genre"), "genre")
-    return F.explode(F.array(genre_shelf, F.lit("catalog"))).alias("shelf")
+    return F.explode(F.array(genre_shelf, F.lit(_CATALOG))).alias("shelf")
+
+
+def _slot(rank: Column) -> Column:
+    return F.struct("shelf", rank.cast("int").alias("rank")).alias("slot")
 
 
-def _shelf_picks(seen: DataFrame, titles: DataFrame, places: int) -> DataFrame:
-    """Taste and popularity scores, from the top of each shelf that a user has watched from."""
+def _rank_titles(titles: DataFrame) -> DataFrame:
+    """The title in each ``slot`` of each shelf, and its ``share`` of the shelf's viewers."""
     shelved = titles.select("content_id", "viewers", _shelves())
     audiences = shelved.groupBy("shelf").agg(F.sum("viewers").alias("audience"))
     ranked = with_row_number(shelved, "shelf", [F.desc("viewers"), F.asc("content_id")], "rank")
-    slot = F.struct("shelf", "rank").alias("slot")
-    slots = checkpointed(
-        lookup_join(ranked, audiences, "shelf").select(
-            slot, "content_id", (F.col("viewers") / F.col("audience")).alias("share")
-        )
+    return lookup_join(ranked, audiences, "shelf").select(
+        _slot(F.col("rank")), "content_id", (F.col("viewers") / F.col("audience")).alias("share")
     )
 
-    totals = seen.groupBy("user_id").agg(F.count("*").alias("total"))
-    taste = F.when(F.col("shelf") == "catalog", POPULARITY_WEIGHT).otherwise(
-        F.col("count") / F.col("total")
+
+def _shelf_picks(seen: DataFrame, slots: DataFrame, places: int) -> DataFrame:
+    """Taste and popularity scores, from the top of each shelf that a user has watched from.
+
+    Any one shelf fills all places with titles that score at least as high as the one at its
+    ``depth``. The best such score is a ``bar`` that rules out most titles before they are shuffled.
+    """
+    of_user = Window.partitionBy("user_id")
+    count, depth, first = F.col("count"), F.col("depth"), F.col("first")
+    taste = F.when(F.col("shelf") == _CATALOG, POPULARITY_WEIGHT).otherwise(
+        count / F.max(count).over(of_user)
     )
-    depth, first = (F.col("count") + places).cast("int"), F.col("first")
-    # An account that has seen most of the catalog reaches deep, so its ranks are dealt out in runs.
-    wanted = (
+    score = (F.col("taste") * F.col("share")).alias("score")
+    tastes = (
         seen.select("user_id", _shelves())
         .groupBy("user_id", "shelf")
         .count()
-        .join(totals, "user_id")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .repartition("user_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_ROW - 1))))
-        .select("user_id", slot, taste.alias("taste"))
+        .select("*", (count + places).alias("depth"), _slot(count + places))
+    )
+    # An account that has seen most of the catalog reaches deep, so its ranks are dealt out in runs.
+    wanted = (
+        lookup_join(tastes, slots, "slot", "left")
+        .withColumn("taste", taste)
+        .withColumn("bar", F.coalesce(F.max(score).over(of_user), F.lit(0.0)))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_RUN))))
+        .repartition(shuffle_partitions(seen.sparkSession), "user_id", "first")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_RUN - 1))))
+        .select("user_id", _slot(F.col("rank")), "taste", "bar")
     )
-    return lookup_join(wanted, slots, "slot").select(
-        "user_id", "content_id", (F.col("taste") * F.col("share")).alias("score")
+    return (
+        lookup_join(wanted, slots, "slot")
+        .where(score >= F.col("bar"))
+        .select("user_id", "content_id", score)
     )
 
 

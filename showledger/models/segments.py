@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.constants import text_array
 from showledger.operators.frames import require
 from showledger.operators.skew import lookup_join
 from showledger.operators.viewing import main_genres
@@ -36,7 +37,7 @@ def genre_profiles(viewing_logs: DataFrame, content: DataFrame) -> DataFrame:
     titles = require(main_genres(content), "genre")
     common = titles.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_DIMENSIONS)
     genres = [row.genre for row in common] or [""]
-    position = F.array_position(F.lit(genres), F.col("genre"))
+    position = F.array_position(text_array(genres), F.col("genre"))
     dimension = F.when(position > 0, position - 1).otherwise(
         F.pmod(F.xxhash64("genre"), F.lit(len(genres)))
     )

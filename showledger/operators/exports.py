@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.constants import text_array
 from showledger.model import ENTITIES, Entity
 from showledger.operators.ingest import SOUND, bronze_table_name, is_file_of
 
@@ -15,7 +16,7 @@ SUCCESS, FAILED, MISSING = "success", "failed", "missing"
 
 def outcomes(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One row per delivery and table, delivered or not: status, file count and rows loaded."""
-    tables = F.explode(F.lit([entity.bronze_table for entity in entities])).alias("table_name")
+    tables = F.explode(text_array(entity.bronze_table for entity in entities)).alias("table_name")
     belongs = bronze_table_name() == F.col("table_name")
     file_count = F.count_if(belongs)
     status = (

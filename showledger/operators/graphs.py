@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.frames import require, stack
-from showledger.operators.skew import SALT, HotKeys, lookup_join
+from showledger.operators.skew import SALT, HotKeys, lookup_join, shuffle_partitions
 from showledger.operators.viewing import title_moves
 from showledger.sources.folders import checkpointed
 
@@ -93,57 +93,60 @@ def title_centrality(viewing_logs: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_steps: int = 1000
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 1000
 ) -> DataFrame:
     """The ``score`` of each ``node`` of a graph of ``source``, ``target`` and positive ``weight``.
 
     Scores add up to 1. What damping withholds, and the whole score of a node without outgoing
-    edges, is spread evenly. The iteration ends when the scores of two checkpoints differ by less
-    than ``tolerance`` in total.
+    edges, is spread evenly. The errors of all scores together are below ``tolerance``.
 
-    Scores are scaled so that the even share is exactly 1. A step then needs no global sum, and
-    several steps run as one job. The edges stay partitioned by source, so only scores are shuffled.
+    At each checkpoint the scores are scaled so that the even share is 1. A step then needs no
+    global sum, and several run as one query. Edges stay where they are; only scores are shuffled.
     """
     flows = _flows(checkpointed(edges))
     hot = HotKeys.find(flows, "node")
     keys = ["node", SALT] if hot else ["node"]
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (hot.scatter(flows) if hot else flows).repartition(partitions, *keys).persist()
+    tasks = shuffle_partitions(edges.sparkSession)
+    flows = (hot.scatter(flows) if hot else flows).repartition(tasks, *keys).persist()
+    score, is_sink = F.col("score"), F.col("is_sink")
 
-    def step(scores: DataFrame) -> DataFrame:
-        scores = scores.select("node", "score")
+    def step(state: DataFrame) -> DataFrame:
+        scores = state.select("node", score)
         return (
-            placed.join((hot.replicate(scores) if hot else scores).hint("shuffle_hash"), keys)
+            flows.join((hot.replicate(scores) if hot else scores).hint("shuffle_hash"), keys)
             .groupBy(F.col("target").alias("node"))
-            .agg((1 + damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
+            .agg(
+                (1 + damping * F.sum(score * F.col("share"))).alias("score"),
+                F.max(F.when(is_sink.isNotNull(), score)).alias("earlier"),
+                F.max(is_sink).alias("is_sink"),
+            )
         )
 
-    score = F.col("score")
-    scores = flows.where(F.col("share") == 0).select("node", "is_sink", F.lit(1.0).alias("score"))
-    state = scores.withColumn("earlier", F.lit(0.0))
+    spread = F.when(is_sink, score).otherwise((1 - damping) * score)
+    # How far one more exact step could move the scores, which bounds their error.
+    residual = F.sum(F.abs(score - F.col("earlier"))) + F.abs(F.sum(spread - 1))
+    state = require(flows, "is_sink").withColumns({"score": F.lit(1.0), "earlier": F.lit(0.0)})
     try:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-            spread = F.when(F.col("is_sink"), score).otherwise((1 - damping) * score)
-            total, even_share, change = state.agg(
-                F.sum(score), F.avg(spread), F.sum(F.abs(score - F.col("earlier")))
-            ).first()
-            if total is None or change < tolerance * total:
-                return state.select("node", (score / F.lit(total)).alias("score"))
-            scores = state.select("node", "is_sink", (score / even_share).alias("score"))
-            earlier = scores.withColumnRenamed("score", "earlier")
+            total, even_share, unsettled = state.agg(F.sum(score), F.avg(spread), residual).first()
+            if total is None:
+                return state.select("node", score)
+            if unsettled < tolerance * total * (1 - damping):
+                return state.select("node", (score / total).alias("score"))
+            state = state.withColumn("score", score / even_share)
             for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = step(scores)
-            state = checkpointed(scores.join(earlier, "node"))
+                state = step(state)
+            state = checkpointed(state)
     finally:
-        placed.unpersist()
+        flows.unpersist()
     raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
 
 
 def _flows(edges: DataFrame) -> DataFrame:
     """The ``share`` of its score that each ``node`` sends to each ``target``.
 
-    Every node also sends a share of 0 to itself, which keeps it in the result of each step. That
-    row tells whether the node ``is_sink``.
+    Every node also sends a share of 0 to itself, which keeps it in the result of each step. Only
+    that row has a value for ``is_sink``.
     """
     ends = F.array(
         F.struct(F.col("source").alias("node"), F.col("weight")),

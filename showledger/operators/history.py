@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showledger.functions.constants import text_array
 from showledger.model import SUBSCRIPTIONS, Entity
 from showledger.operators.frames import require, stack
 from showledger.operators.rules import audited_id
@@ -140,7 +141,7 @@ def rejection_history(audit_rows: DataFrame, last_run: date | None) -> DataFrame
 
 
 def _days(loads: Sequence[date]) -> Column:
-    return F.lit([day.isoformat() for day in loads]).cast("array<date>")
+    return text_array(day.isoformat() for day in loads).cast("array<date>")
 
 
 def _following(load_numbers: Column) -> Column:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from showledger.functions import casts, csv_text, headers
+from showledger.functions.constants import text_array
 from showledger.model import DATE, ENTITIES, TEXT, Entity
+from showledger.operators.frames import require
 from showledger.sources.landing import FILE_COLUMNS, CsvFiles
 
 SOUND = "ok"
@@ -87,8 +89,8 @@ def judge_files(manifest: DataFrame, tallies: DataFrame) -> DataFrame:
     The verdict is the first reason that breaks the file, or ``ok``; null for an unknown file name.
     """
     header, names, defect = F.col("header"), F.col("names"), F.col("defect")
-    allowed = by_entity(lambda entity: F.lit(entity.columns))
-    required = by_entity(lambda entity: F.lit(entity.lenient_columns))
+    allowed = by_entity(lambda entity: text_array(entity.columns))
+    required = by_entity(lambda entity: text_array(entity.lenient_columns))
     verdict = (
         F.when(~is_file_of(), F.lit(None))
         .when(header.isNull(), "unreadable")
@@ -133,7 +135,7 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
         .when(kinds == _BOOLEAN, "boolean")
         .otherwise("string")
     )
-    table_columns = by_entity(lambda entity: F.lit(entity.columns))
+    table_columns = by_entity(lambda entity: text_array(entity.columns))
     return (
         checked.select("*", F.posexplode(table_columns).alias("position", "column_name"))
         .where((F.col("verdict") == SOUND) & F.array_contains("present", F.col("column_name")))
@@ -147,38 +149,45 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
     )
 
 
-def coerced_values(files: CsvFiles) -> DataFrame:
-    """The date and year texts of sound files that load as null, and how often they occur."""
+def lenient_fields(files: CsvFiles) -> DataFrame:
+    """Each date or year field that is no null token: its ``raw_value`` and what it ``loads_as``."""
 
-    def lost_fields(entity: Entity) -> Column:
-        cells = _cells_of(entity)
+    def readings(entity: Entity) -> Column:
         return F.array(
             *(
                 F.struct(
                     F.lit(name).alias("column_name"),
-                    F.when(_parse(entity, name, cells[name]).isNull(), cells[name]).alias(
-                        "raw_value"
-                    ),
+                    cell.alias("raw_value"),
+                    _parse(entity, name, cell).cast("string").alias("loads_as"),
                 )
-                for name in entity.lenient_columns
+                for name, cell in _cells_of(entity).items()
+                if name in entity.lenient_columns
             )
         )
 
-    lost_per_file = (
-        _cells(files, ENTITIES)
-        .select("file_id", F.inline(by_entity(lost_fields)))
-        .where(F.col("raw_value").isNotNull())
-        .groupBy("file_id", "column_name", "raw_value")
-        .count()
-    )
+    fields = _cells(files, ENTITIES).select("file_id", F.inline(by_entity(readings)))
+    return require(fields, "raw_value")
+
+
+def count_in_sound_files(files: CsvFiles, findings: DataFrame) -> DataFrame:
+    """Per table and distinct finding, its ``occurrences`` in sound files and their ``file_count``."""
+    finding = findings.drop("file_id").columns
     sound = check_files(files).where(F.col("verdict") == SOUND)
     return (
-        lost_per_file.join(sound.select("file_id", bronze_table_name()), "file_id")
-        .groupBy("table_name", "column_name", "raw_value")
+        findings.groupBy("file_id", *finding)
+        .count()
+        .join(sound.select("file_id", bronze_table_name()), "file_id")
+        .groupBy("table_name", *finding)
         .agg(F.sum("count").alias("occurrences"), F.count("*").alias("file_count"))
     )
 
 
+def coerced_values(files: CsvFiles) -> DataFrame:
+    """The date and year texts of sound files that load as null, and how often they occur."""
+    lost = lenient_fields(files).where(F.isnull("loads_as")).drop("loads_as")
+    return count_in_sound_files(files, lost)
+
+
 def _cell_names(entities: Sequence[Entity]) -> list[str]:
     return [f"cell_{i}" for i in range(max(len(entity.columns) for entity in entities))]
 
@@ -194,26 +203,28 @@ def _cells(files: CsvFiles, entities: Sequence[Entity]) -> DataFrame:
     """
     names, record, fields = F.col("names"), F.col("record"), F.col("fields")
     positions = F.transform(
-        by_entity(lambda entity: F.lit(entity.columns), entities),
+        by_entity(lambda entity: text_array(entity.columns), entities),
         lambda column: (F.array_position(names, column) - 1).cast("int"),
     )
-    cell_names = _cell_names(entities)
-    picked = {
-        name: csv_text.unquote(F.get(fields, F.get("positions", i)))
-        for i, name in enumerate(cell_names)
-    }
+    has_quotes = F.col("has_quotes")
+    cells = [
+        casts.null_if_token(F.get(fields, F.get("positions", i))).alias(name)
+        for i, name in enumerate(_cell_names(entities))
+    ]
     return (
         files.blocks.where(is_file_of(entities))
         .withColumn("names", headers.column_names(F.col("header")))
         .withColumns({"width": F.size(names), "positions": positions})
         .withColumn("record", F.explode(csv_text.split_records(F.col("block"))))
-        .withColumn("fields", csv_text.split_fields(record))
-        .withColumns(picked)
+        .withColumn("has_quotes", record.contains('"'))
+        .withColumns(
+            {
+                "fields": csv_text.split_fields(record, has_quotes),
+                "open_quote": has_quotes & csv_text.ends_inside_quotes(record),
+            }
+        )
         .select(
-            *FILE_COLUMNS,
-            csv_text.ends_inside_quotes(record).alias("open_quote"),
-            (F.size(fields) > F.col("width")).alias("too_long"),
-            *(casts.null_if_token(F.col(name)).alias(name) for name in cell_names),
+            *FILE_COLUMNS, "open_quote", (F.size(fields) > F.col("width")).alias("too_long"), *cells
         )
     )
 

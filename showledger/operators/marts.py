@@ -86,43 +86,60 @@ def revenue_per_month(revenue: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_metrics(
+def dashboard_contributions(
     users: DataFrame, subscriptions: DataFrame, payments: DataFrame, viewing_logs: DataFrame
 ) -> DataFrame:
-    """Users, subscribers, revenue and minutes per payment month, country and age group.
+    """What each user adds to each group of the dashboard mart.
 
-    The sums run over every combination of a user's payments with that user's views, so revenue is
-    multiplied by the number of views and lifetime minutes by the number of payments. Existing
-    dashboards rely on these figures; for true ones use ``revenue_metrics`` or
-    ``revenue.dashboard_without_fanout``. ``paying_users`` counts users who have a subscription.
+    The mart sums over every combination of a user row, its billing rows and its views, where an
+    empty row stands in for a missing side. So ``revenue`` is the amount paid times the number of
+    views, and ``watch_time`` is the lifetime minutes times the number of billing rows.
     """
-    copies = F.col("copies")
+    copies, one = F.col("copies"), F.lit(1)
     owners = count_copies(require(subscriptions, "user_id"), "subscription_id", "user_id")
     billing = (
         lookup_join(owners, monthly_charges(payments), "subscription_id", "left")
         .groupBy("user_id", "month")
         .agg(
-            F.sum(copies * F.coalesce("payments", F.lit(1))).alias("billing_rows"),
+            F.sum(copies * F.coalesce("payments", one)).alias("billing_rows"),
             F.sum(copies * F.col("amount")).alias("amount"),
         )
     )
     viewing = viewing_logs.groupBy("user_id").agg(
         F.count("*").alias("views"), F.sum("watch_time_m").alias("minutes")
     )
-    # After these joins a user stands once in each group, so plain counts are distinct counts.
     return (
         count_copies(audience(users), "user_id", "country", "age_group")
         .join(viewing, "user_id", "left")
         .join(billing, "user_id", "left")
+        .select(
+            "user_id",
+            "month",
+            "country",
+            "age_group",
+            F.isnotnull("billing_rows").alias("has_subscription"),
+            (F.col("amount") * (copies * F.coalesce("views", one))).alias("revenue"),
+            (F.col("minutes") * copies * F.coalesce("billing_rows", one)).alias("watch_time"),
+        )
+    )
+
+
+def dashboard_metrics(
+    users: DataFrame, subscriptions: DataFrame, payments: DataFrame, viewing_logs: DataFrame
+) -> DataFrame:
+    """Users, subscribers, revenue and minutes per payment month, country and age group.
+
+    The sums are multiplied, as ``dashboard_contributions`` explains, and ``paying_users`` counts
+    all who have a subscription. Existing dashboards rely on these figures; for true ones use
+    ``revenue_metrics`` or ``revenue.dashboard_without_fanout``.
+    """
+    return (
+        dashboard_contributions(users, subscriptions, payments, viewing_logs)
         .groupBy("month", "country", "age_group")
         .agg(
             F.count("user_id").alias("total_users"),
-            F.count("billing_rows").alias("paying_users"),
-            money_sum_or_zero(F.col("amount") * (copies * F.coalesce("views", F.lit(1)))).alias(
-                "total_revenue"
-            ),
-            sum_or_zero(F.col("minutes") * copies * F.coalesce("billing_rows", F.lit(1))).alias(
-                "total_watch_time"
-            ),
+            F.count_if("has_subscription").alias("paying_users"),
+            money_sum_or_zero("revenue").alias("total_revenue"),
+            sum_or_zero("watch_time").alias("total_watch_time"),
         )
     )

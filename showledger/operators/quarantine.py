@@ -12,19 +12,13 @@ from showledger.functions.business import money_sum_or_zero, row_to_json, sum_or
 from showledger.functions.dates import month_timestamp
 from showledger.model import PAYMENTS, SUBSCRIPTIONS, USERS, Entity, Layer
 from showledger.operators.frames import require, stack
-from showledger.operators.rules import AGE_RANGE, AMOUNT, KNOWN_USER, ReferenceRule
+from showledger.operators.rules import AGE_RANGE, AMOUNT, KNOWN_SUBSCRIPTION, KNOWN_USER
 from showledger.operators.skew import lookup_join
 
 MISSING_ID = "Id is missing"
 MISSING_AGE = "Age is missing"
 HELD_USER = "User does not exist or is quarantined"
-KNOWN_SUBSCRIPTION = ReferenceRule(
-    PAYMENTS,
-    "fk_subscription_check",
-    "Subscription does not exist or is quarantined",
-    "subscription_id",
-    parent=SUBSCRIPTIONS,
-)
+HELD_SUBSCRIPTION = "Subscription does not exist or is quarantined"
 
 
 def screen(bronze: Layer) -> dict[Entity, DataFrame]:
@@ -48,9 +42,7 @@ def screen(bronze: Layer) -> dict[Entity, DataFrame]:
     payments = judged(
         PAYMENTS,
         KNOWN_SUBSCRIPTION.mark(bronze[PAYMENTS], {SUBSCRIPTIONS: _passing(subscriptions)}),
-        F.when(AMOUNT.fails(F.col("amount")), AMOUNT.reason).when(
-            flagged, KNOWN_SUBSCRIPTION.reason
-        ),
+        F.when(AMOUNT.fails(F.col("amount")), AMOUNT.reason).when(flagged, HELD_SUBSCRIPTION),
     )
     return {USERS: users, SUBSCRIPTIONS: subscriptions, PAYMENTS: payments}
 

@@ -120,6 +120,15 @@ WATCH_TIME = ValueRule(
 )
 RULES = (AGE_RANGE, DURATION, KNOWN_USER, AMOUNT, WATCH_TIME)
 
+# Not part of the audit, but it decides which payments reach the revenue mart.
+KNOWN_SUBSCRIPTION = ReferenceRule(
+    PAYMENTS,
+    "fk_subscription_check",
+    "Subscription does not exist",
+    "subscription_id",
+    parent=SUBSCRIPTIONS,
+)
+
 
 def audit(tables: Layer, parents: Layer, rejected_at: Column) -> DataFrame:
     """The audit rows of every rule on the given tables, which may be bronze or silver."""

@@ -78,5 +78,10 @@ def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def _neighbors(steps: DataFrame, *group: str) -> DataFrame:
-    earlier = F.lag("later").over(Window.partitionBy(*group).orderBy("later"))
-    return steps.withColumn("earlier", earlier).where(F.col("earlier") != F.col("later"))
+    # Ids tend to start alike. Leading with a hash lets the sort tell groups apart by its key prefix.
+    in_order = Window.partitionBy(F.xxhash64(*group), *group).orderBy("later")
+    return (
+        steps.repartition(*group)
+        .withColumn("earlier", F.lag("later").over(in_order))
+        .where(F.col("earlier") != F.col("later"))
+    )

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.dates import month_start, month_timestamp
+from showledger.functions.constants import bits, integers_below
+from showledger.functions.dates import month_start
 from showledger.operators.frames import require
 from showledger.operators.marts import audience
 from showledger.operators.skew import lookup_join
@@ -21,30 +22,38 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def distinct_sketch(value: Column) -> Column:
-    """A mergeable sketch of the non-null values. They are hashed first, as it skips empty text."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), LOG_REGISTERS)
+    """A mergeable sketch of the values. They are hashed first, as it would skip empty text."""
+    return F.hll_sketch_agg(F.xxhash64(value), LOG_REGISTERS)
 
 
 def dashboard_users(users: DataFrame, subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
-    """The dashboard mart's two user counts, without reading views or grouping by user and month."""
-    owned = subscriptions.select("user_id", "subscription_id").distinct()
-    members = audience(users).distinct()
-    paid_months = payments.select(
-        "subscription_id", month_timestamp("payment_date").alias("month")
-    ).distinct()
-    subscribers = lookup_join(
-        lookup_join(owned, members, "user_id"), paid_months, "subscription_id", "left"
+    """The dashboard mart's two user counts, at a fraction of the mart's cost.
+
+    The months in which a subscription paid are summarized as bits, 64 months to an ``era``, before
+    anything is shuffled. Joins then move about one row per subscription instead of one per payment.
+    These bitmaps lose nothing, so the estimates are in fact exact. The null month is a null era.
+    """
+    month = F.year("payment_date") * 12 + F.month("payment_date") - 1
+    paid = payments.groupBy("subscription_id", F.floor(month / 64).alias("era")).agg(
+        F.bit_or(bits(F.coalesce(F.pmod(month, F.lit(64)), F.lit(0)))).alias("months")
+    )
+    months = F.coalesce("months", F.lit(1))
+    owned = subscriptions.select("user_id", "subscription_id")
+    subscribers = (
+        lookup_join(owned, paid, "subscription_id", "left")
+        .groupBy("user_id", "era")
+        .agg(F.bit_or(months).alias("months"))
     )
-    others = members.join(subscriptions.select("user_id").distinct(), "user_id", "left_anti")
-    user_id = F.col("user_id")
-    subscriber_id = F.when(F.col("subscription_id").isNotNull(), user_id)
+    number = (F.col("era") * 64 + F.col("bit")).cast("int")
+    first_day = F.make_date(F.floor(number / 12), F.pmod(number, F.lit(12)) + 1, F.lit(1))
     return (
-        subscribers.unionByName(others, allowMissingColumns=True)
-        .groupBy("month", "country", "age_group")
-        .agg(
-            F.hll_sketch_estimate(distinct_sketch(user_id)).alias("total_users"),
-            F.hll_sketch_estimate(distinct_sketch(subscriber_id)).alias("paying_users"),
-        )
+        audience(users)
+        .distinct()
+        .join(subscribers, "user_id", "left")
+        .withColumn("bit", F.explode(integers_below(64)))
+        .where(F.bit_get(months, "bit") == 1)
+        .groupBy(first_day.cast("timestamp_ntz").alias("month"), "country", "age_group")
+        .agg(F.count("*").alias("total_users"), F.count("months").alias("paying_users"))
     )
 
 

@@ -8,16 +8,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.showledger.hotKey.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 50_000
+STREAM_SLICES = 16
 
 SALT = "_salt"
 _SLICES = "_slices"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return spark._jconf.numShufflePartitions()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -41,7 +46,7 @@ class HotKeys:
         if is_small(rows):
             return None
         spark = rows.sparkSession
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(spark)
         rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
         slices = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(tasks)).cast("int")
         largest = (
@@ -60,19 +65,12 @@ class HotKeys:
         return self._join(rows, "left_semi"), self._join(rows, "left_anti")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add a ``SALT`` column that deals the rows of each hot key out to its slices.
-
-        The salt depends on a row's values and partition but not on row order, so a task that is
-        run again deals alike, and exact copies of one row are still spread out.
-        """
-        mix = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        salt = F.coalesce(F.pmod(mix, F.col(_SLICES)).cast("int"), F.lit(0))
-        return self._join(rows, "left").select(*rows.columns, salt.alias(SALT))
+        """Add a ``SALT`` column that deals the rows of each hot key out to its slices."""
+        return self._join(rows, "left").select(*rows.columns, _one_salt(rows, _slices_of_key()))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add a ``SALT`` column, repeating the rows of each hot key once per slice."""
-        salts = F.sequence(F.lit(0), F.coalesce(F.col(_SLICES), F.lit(1)) - 1)
-        return self._join(rows, "left").select(*rows.columns, F.explode(salts).alias(SALT))
+        return self._join(rows, "left").select(*rows.columns, _every_salt(_slices_of_key()))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         same_key = F.col(self.key).eqNullSafe(F.col("_hot_key"))
@@ -84,11 +82,30 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
     A lookup that Spark can broadcast needs no shuffle and knows no skew. Beyond that size, the
     facts of each hot key are dealt out to several tasks and its lookup rows are copied to each.
+    A stream can't be counted in advance, so all its keys are treated as hot.
+    """
+    columns, keys = facts.columns, [key]
+    if not is_small(lookup):
+        if facts.isStreaming:
+            facts = facts.select("*", _one_salt(facts, F.lit(STREAM_SLICES)))
+            lookup, keys = lookup.select("*", _every_salt(F.lit(STREAM_SLICES))), [key, SALT]
+        elif hot := HotKeys.find(facts, key):
+            facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [key, SALT]
+    joined = facts.join(lookup, keys, how)
+    return joined.select(*columns, *(c for c in joined.columns if c not in (*columns, SALT)))
+
+
+def _slices_of_key() -> Column:
+    return F.coalesce(F.col(_SLICES), F.lit(1))
+
+
+def _one_salt(rows: DataFrame, slices: Column) -> Column:
+    """Depends on a row's values and partition but not on row order.
+
+    A task that is run again therefore deals alike, and exact copies of a row are still spread out.
     """
-    hot = None if is_small(lookup) else HotKeys.find(facts, key)
-    if hot is None:
-        joined = facts.join(lookup, key, how)
-    else:
-        joined = hot.scatter(facts).join(hot.replicate(lookup), [key, SALT], how)
-    added = [name for name in joined.columns if name not in (*facts.columns, SALT)]
-    return joined.select(*facts.columns, *added)
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices).cast("int").alias(SALT)
+
+
+def _every_salt(slices: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), slices - 1)).alias(SALT)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.business import ratio, sum_or_zero
+from showledger.functions.constants import bits, integers_below
 from showledger.functions.dates import month_start
 from showledger.operators.frames import require
 from showledger.operators.sequences import consecutive_pairs, top_per_group
@@ -46,13 +47,10 @@ def rolling_active_viewers(viewing_logs: DataFrame, spans: Sequence[int] = (1, 7
     block, offset = F.floor(day / _BLOCK_DAYS), F.pmod(day, F.lit(_BLOCK_DAYS))
 
     def marked(in_block: Column, bit: Column) -> Column:
-        mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        return F.struct(in_block.alias("block"), mask.alias("mask"))
+        return F.struct(in_block.alias("block"), bits(bit).alias("mask"))
 
     def active(span: int) -> Column:
-        days = F.lit(2**span - 1).cast("bigint")
-        first_bit = F.col("offset") + (_BLOCK_DAYS + 1 - span)
-        return F.col("mask").bitwiseAND(F.call_function("shiftleft", days, first_bit)) != 0
+        return F.col("mask").bitwiseAND(bits(F.col("offset") + (_BLOCK_DAYS + 1 - span), span)) != 0
 
     view_date = F.date_from_unix_date((F.col("block") * _BLOCK_DAYS + F.col("offset")).cast("int"))
     return (
@@ -63,7 +61,7 @@ def rolling_active_viewers(viewing_logs: DataFrame, spans: Sequence[int] = (1, 7
         )
         .groupBy("user_id", "block")
         .agg(F.bit_or("mask").alias("mask"))
-        .select("block", "mask", F.explode(F.lit(list(range(_BLOCK_DAYS)))).alias("offset"))
+        .select("block", "mask", F.explode(integers_below(_BLOCK_DAYS)).alias("offset"))
         .groupBy(view_date.alias("view_date"))
         .agg(
             F.bool_or(active(1)).alias("has_view"),

@@ -46,14 +46,15 @@ class StagedExports:
     deliveries: list[date]
     sound: dict[Entity, list[date]]
 
+    def records(self, entity: Entity) -> DataFrame:
+        """Everything that was parsed for an entity, as from ``ingest.typed_records``."""
+        return self.warehouse.open(self.snapshots[entity])
+
     def rows(self, entity: Entity, deliveries: Sequence[date] | None = None) -> DataFrame:
         """The typed rows of some or all of an entity's sound exports, with ``delivery_date``."""
         deliveries = self.sound[entity] if deliveries is None else list(deliveries)
-        return (
-            self.warehouse.open(self.snapshots[entity])
-            .where(F.col("delivery_date").isin(deliveries))
-            .select(*entity.columns, "delivery_date")
-        )
+        wanted = F.col("delivery_date").isin(deliveries)
+        return self.records(entity).where(wanted).select(*entity.columns, "delivery_date")
 
     def as_of(self, entity: Entity, delivery: date) -> DataFrame:
         """The rows of the latest sound export up to a delivery; none if there is none."""

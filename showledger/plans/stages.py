@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from showledger.operators.cleaning import STANDARD, Layout
+from showledger.operators.cleaning import BY_METHOD, STANDARD, Layout
 from showledger.plans.bronze import build_bronze, read_bronze
 from showledger.plans.gold import build_gold
-from showledger.plans.silver import build_silver
+from showledger.plans.silver import build_silver, refresh_silver
 from showledger.sources.landing import CsvFiles
 from showledger.sources.warehouse import Warehouse
 
@@ -33,19 +33,29 @@ def stages_of(command: str) -> tuple[str, ...]:
 
 
 def run(
-    warehouse: Warehouse, command: str, files: CsvFiles | None = None, layout: Layout = STANDARD
+    warehouse: Warehouse,
+    command: str,
+    files: CsvFiles | None = None,
+    layout: Layout | None = None,
+    refresh: bool = False,
 ) -> dict[str, DataFrame]:
     """Run one stage or all in order, and return each one's report.
 
     Stages share nothing but stored tables, so a run that stopped is resumed by running the
-    remaining stages, in this process or another. Only bronze needs ``files``.
+    remaining stages, in this process or another. Only bronze needs ``files``. With ``refresh``,
+    the silver stage is ``refresh_silver`` instead of ``build_silver``.
     """
     stages = stages_of(command)
     if "bronze" in stages and files is None:
         raise ValueError("The bronze stage needs delivered files")
+    store_silver, usual_layout = (refresh_silver, BY_METHOD) if refresh else (build_silver, STANDARD)
+
+    def silver() -> DataFrame:
+        return store_silver(warehouse, read_bronze(warehouse), layout or usual_layout).summary()
+
     jobs = {
         "bronze": lambda: build_bronze(warehouse, files),
-        "silver": lambda: build_silver(warehouse, read_bronze(warehouse), layout).summary(),
+        "silver": silver,
         "gold": lambda: build_gold(warehouse),
     }
     reports = {}

@@ -9,12 +9,13 @@ from showledger.operators import exports, history, ingest
 from showledger.plans import incremental
 from showledger.plans.bronze import stage_exports
 from showledger.sources.dataset import Dataset
+from showledger.sources.folders import checkpointed
 from showledger.sources.warehouse import Warehouse
 
 
 def load_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load against its table's previous one, by row count and checksums."""
-    judged = ingest.check_files(Dataset(spark, data_dir).csv_files())
+    judged = checkpointed(ingest.check_files(Dataset(spark, data_dir).csv_files()))
     return history.load_changes(exports.loaded_files(judged))
 
 

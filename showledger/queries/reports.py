@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
-from showledger.operators import graphs, revenue, subscribers, viewing
+from showledger.operators import billing, graphs, revenue, subscribers, viewing
 from showledger.operators.cleaning import Layout, clean
 from showledger.sources.dataset import Dataset
 
@@ -32,6 +32,21 @@ def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.payment_status_mix(clean(PAYMENTS, bronze, Layout(dropped=())))
 
 
+def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in collected revenue, split into new, returned, lapsed and other payers."""
+    return billing.revenue_movements(*Dataset(spark, data_dir).silver(PAYMENTS, SUBSCRIPTIONS))
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscriptions that were charged the same amount more than once on one day."""
+    return billing.double_charges(*Dataset(spark, data_dir).silver(PAYMENTS))
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's failed payments were followed by a successful one within 45 days."""
+    return billing.failed_payment_recovery(*Dataset(spark, data_dir).silver(PAYMENTS))
+
+
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime subscriptions, payments and viewing of each user."""
     silver = Dataset(spark, data_dir).silver(USERS, SUBSCRIPTIONS, PAYMENTS, VIEWING_LOGS)

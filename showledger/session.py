@@ -17,12 +17,17 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and reruns repeat the same stages, which then need compiling only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Keeps a sketch per genre and month in memory instead of sorting all views.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Exact distinct counts keep one state entry per key for good, which belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -38,6 +43,8 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xms{memory}",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),

@@ -14,7 +14,7 @@ import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from showledger.sources.folders import Folder, shared_folder
 
 _TABLE_NAME = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII)
 _OWNER_PROPERTY = "showledger.warehouse"
+_VERSION_PROPERTY = "showledger.version"
 
 
 class TableExistsError(RuntimeError):
@@ -47,6 +48,7 @@ class _Definition:
     location: str
     partition_column: str | None = None
     partitions: dict[str, str] = field(default_factory=dict)
+    version: int = 0
 
 
 class Warehouse:
@@ -62,7 +64,8 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.prefix = prefix
-        self._attached: dict[str, _Definition] = {}
+        self._owner = uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex
+        self._known: dict[str, _Definition] = {}
         self._namespaces: set[str] = set()
         self._locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
@@ -171,6 +174,17 @@ class Warehouse:
             columns = now.columns | _columns(StructType([StructField(column, data_type)]))
             self._define(table, _Definition(columns, now.location, now.partition_column))
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The table's snapshots that it does not read: replaced, abandoned or still being written."""
+        now = self._definition(table)
+        in_use = [now.location, *now.partitions.values()] if now else []
+        used = {path.removeprefix(f"{self.folder(table)}/").partition("/")[0] for path in in_use}
+        return [
+            f"{self.folder(table)}/{name}"
+            for name in Folder(self.spark, self.folder(table)).names()
+            if name.startswith("snapshot-") and name not in used
+        ]
+
     def _new_location(self, table: str) -> str:
         self.catalog_name(table)
         return f"{self.folder(table)}/snapshot-{uuid.uuid4().hex}"
@@ -180,19 +194,20 @@ class Warehouse:
         return folder, [name for name in folder.names() if name.endswith(".json")]
 
     def _definition(self, table: str) -> _Definition | None:
-        """The table's current definition. On first use, the catalog is brought in line with it."""
+        """The table's current definition. A catalog that lags behind the notes is brought in line."""
         with self._locks[table]:
-            if table not in self._attached:
-                folder, names = self._notes(table)
-                if not names:
-                    return None
+            folder, names = self._notes(table)
+            if not names:
+                return None
+            current = self._known.get(table)
+            if current is None or current.version != len(names):
                 current = _Definition(**json.loads(folder.read_text(names[-1])))
-                if current.partition_column:
-                    for name in names:
-                        current.partitions |= json.loads(folder.read_text(name))["partitions"]
-                self._register(table, current)
-                self._attached[table] = current
-            return self._attached[table]
+                for name in names if current.partition_column else []:
+                    current.partitions |= json.loads(folder.read_text(name))["partitions"]
+                if self._catalog_version(table) != current.version:
+                    self._register(table, current)
+                self._known[table] = current
+            return current
 
     def _define(self, table: str, change: _Definition) -> None:
         """Apply a new definition in the catalog and note it. Partitions it omits are kept."""
@@ -201,35 +216,48 @@ class Warehouse:
             old = self._definition(table)
             if old and old.partition_column != change.partition_column:
                 raise ValueError(f"Table {table} is partitioned by {old.partition_column}")
-            partitions = (old.partitions if old else {}) | change.partitions
-            new = _Definition(change.columns, change.location, change.partition_column, partitions)
+            change = replace(change, version=old.version + 1 if old else 1)
+            new = replace(change, partitions=(old.partitions if old else {}) | change.partitions)
             if old is None or list(old.columns.items()) != list(new.columns.items()):
                 self._register(table, new)
-            elif new.partition_column:
-                self._point_partitions(name, change, known=old.partitions)
             else:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(new.location)}")
-            self.spark.catalog.refreshTable(name)
-            folder, names = self._notes(table)
-            folder.write_text(f"{len(names):010d}.json", json.dumps(asdict(change)))
-            self._attached[table] = new
+                self.spark.sql(f"ALTER TABLE {name} SET {self._properties(new)}")
+                if new.partition_column:
+                    self._point_partitions(name, change, known=old.partitions)
+                else:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(new.location)}")
+            folder, _ = self._notes(table)
+            folder.write_text(f"{change.version:010d}.json", json.dumps(asdict(change)))
+            self._known[table] = new
+
+    def _catalog_version(self, table: str) -> int | None:
+        """Which definition the catalog holds, if any. Someone else's table is never touched."""
+        name = self.catalog_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if properties.get(_OWNER_PROPERTY) != self._owner:
+            raise TableExistsError(f"{name} is in the catalog but is not part of {self.root}")
+        return int(properties[_VERSION_PROPERTY])
+
+    def _properties(self, definition: _Definition) -> str:
+        return (
+            f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}', "
+            f"'{_VERSION_PROPERTY}' = '{definition.version}')"
+        )
 
     def _register(self, table: str, definition: _Definition) -> None:
         """Enter the table in the catalog anew. It is external, so dropping it leaves its files."""
         name = self.catalog_name(table)
         self._ensure_namespace(table.partition(".")[0])
-        if self.spark.catalog.tableExists(name):
-            owner = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('{_OWNER_PROPERTY}')").first()
-            if owner["value"] != self.root:
-                raise TableExistsError(f"{name} is in the catalog but is not part of {self.root}")
+        if self._catalog_version(table):
             self.spark.sql(f"DROP TABLE {name}")
         columns = ", ".join(f"`{column}` {kind}" for column, kind in definition.columns.items())
         partitioned = definition.partition_column
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet "
             + (f"PARTITIONED BY (`{partitioned}` string) " if partitioned else "")
-            + f"LOCATION {_quoted(definition.location)} "
-            + f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = {_quoted(self.root)})"
+            + f"LOCATION {_quoted(definition.location)} {self._properties(definition)}"
         )
         self._point_partitions(name, definition, known={})
 

@@ -75,7 +75,10 @@ def ingest_report(warehouse: Warehouse) -> DataFrame:
 def clean_continuously(
     warehouse: Warehouse, entity: Entity, bronze: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Make an entity's silver table the cleaned rows of a bronze stream, each written once."""
+    """Make an entity's silver table the cleaned rows of a bronze stream, each written once.
+
+    Spark caches a table's file list, so a reader runs ``REFRESH TABLE`` to see newer batches.
+    """
     if entity == USERS:
         raise ValueError("Users lose their copies across the whole table; clean them in batch")
     cleaned = clean(entity, bronze)

@@ -18,6 +18,7 @@ from showledger.operators import marts
 from showledger.operators.frames import require, stack
 from showledger.plans.gold import CONTENT_MART, REVENUE_MART
 from showledger.session import map_concurrently
+from showledger.sources.folders import checkpointed
 from showledger.sources.warehouse import Warehouse
 from showledger.streaming.runtime import for_each_batch, read_batches, store_batch
 
@@ -46,25 +47,31 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> D
 def maintain_content_metrics(
     warehouse: Warehouse, viewing_logs: DataFrame, content: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the genre mart current from a stream of silver views and a static catalog."""
+    """Keep the genre mart current from a stream of silver views and a static catalog.
 
-    def increase(views: DataFrame, batch_id: int) -> DataFrame:
-        per_viewer = (
-            marts.genre_views(views, content)
-            .groupBy("genre", "user_id")
-            .agg(F.sum("minutes").alias("minutes"))
-        )
-        return (
-            _with_newcomers(warehouse, "stream_state.viewers", batch_id, per_viewer, "genre")
-            .groupBy("genre")
-            .agg(
-                F.count("newcomer").alias("unique_viewers"),
-                F.sum("minutes").alias("total_watch_time"),
-            )
+    A view is entered twice: under its viewer, who is new to the genre only once, and with its
+    minutes under the batch, which is always new.
+    """
+
+    def increase(arrivals: DataFrame, batch_id: int) -> DataFrame:
+        return arrivals.groupBy("genre").agg(
+            F.count("viewer").alias("unique_viewers"), F.sum("minutes").alias("total_watch_time")
         )
 
-    views = viewing_logs.select("content_id", "user_id", "watch_time_m")
-    return _accumulate(warehouse, CONTENT_MART.table, views, increase, every)
+    by_viewer = F.col("by_viewer")
+    entries = (
+        marts.genre_views(viewing_logs, content)
+        .withColumn("by_viewer", F.explode(F.lit([True, False])))
+        .select(
+            "genre",
+            F.when(by_viewer, F.col("user_id")).alias("viewer"),
+            F.when(~by_viewer, F.current_timestamp()).alias("batch"),
+            F.when(~by_viewer, F.col("minutes")).alias("minutes"),
+        )
+    )
+    minutes = F.sum("minutes").alias("minutes")
+    arrivals = first_arrivals(entries, ["genre", "viewer", "batch"], minutes)
+    return _accumulate(warehouse, CONTENT_MART.table, arrivals, increase, every)
 
 
 def maintain_revenue_metrics(
@@ -93,11 +100,17 @@ def maintain_revenue_metrics(
             )
             for charges, owners in [(new, so_far), (earlier, new)]
         ]
-        per_payer = stack(matches).groupBy("month", "user_id").agg(money_sum("revenue").alias("paid"))
+        paid = checkpointed(
+            stack(matches).groupBy("month", "user_id").agg(money_sum("revenue").alias("revenue"))
+        )
+        newcomers = paid.drop("revenue")
+        if batch_id > 0:
+            newcomers = newcomers.subtract(read_batches(warehouse, _PAYERS, *earlier))
+        newcomers = warehouse.open(store_batch(warehouse, _PAYERS, batch_id, newcomers))
         return (
-            _with_newcomers(warehouse, _PAYERS, batch_id, per_payer, "month")
+            stack([paid.drop("user_id"), newcomers])
             .groupBy("month")
-            .agg(money_sum("paid").alias("total_revenue"), F.count("newcomer").alias("paying_users"))
+            .agg(money_sum("revenue").alias("total_revenue"), F.count("user_id").alias("paying_users"))
         )
 
     both = stack(
@@ -125,16 +138,6 @@ def maintain_daily_viewing(
     return _accumulate(warehouse, DAILY_VIEWING, new_logs, increase, every)
 
 
-def _with_newcomers(
-    warehouse: Warehouse, table: str, batch_id: int, per_user: DataFrame, group: str
-) -> DataFrame:
-    """Remember a batch's rows per group and user, and add a ``newcomer`` row for each first one."""
-    stored = warehouse.open(store_batch(warehouse, table, batch_id, per_user))
-    known = read_batches(warehouse, table, 0, batch_id - 1).select(group, "user_id")
-    first = stored.select(group, F.col("user_id").alias("newcomer")).subtract(known)
-    return stack([stored, first])
-
-
 def _accumulate(
     warehouse: Warehouse,
     mart: str,

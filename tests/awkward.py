@@ -28,6 +28,7 @@ _POOLS = {
     "duration_min": [-3, 0, 1, 45, 120, 2**31 - 1],
     "watch_time_m": [-(2**31), -1, 0, 1, 7, 44, 45, 119, 2**31 - 1],
     "amount": [*map(Decimal, ["-0.01", "0.00", "0.01", "7.99", "-12.50", "9999999999999999.99"])],
+    "payment_status": ["success", "success", " SUCCESS ", "failed", "Failed", "refunded", ""],
     "completion_flag": ["Yes", "y", "NO", "n", " y", "true", "1", "", "Ｙ", "not yet"],
 }
 _HOT = {"user_id": "u0", "content_id": "c0", "subscription_id": 0}
@@ -87,4 +88,4 @@ def _csv(chance: random.Random, entity: Entity, rows: list[tuple]) -> str:
     lines = [",".join(names[i] for i in order) + chance.choice(["", ",", ",Unnamed: 9"])]
     for row in rows:
         lines += [",".join(spell(row[i]) for i in order), *chance.choice([[], [], [""], [" \t"]])]
-    return chance.choice(["", "﻿", "\n"]) + chance.choice(["\n", "\r\n"]).join(lines)
+    return chance.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + chance.choice(["\n", "\r\n"]).join(lines)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from showledger.model import ENTITIES
 from showledger.queries.expected import self_contained
 from showledger.sources.landing import LANDING_SCHEMA, CsvFiles, from_landing_table
+from showledger.sources.warehouse import Warehouse
 
 SCHEMAS = {f"bronze_{e.name}": e.schema for e in ENTITIES} | {"landing_files": LANDING_SCHEMA}
 DELIVERY = date(2025, 1, 1)
@@ -114,3 +116,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def restarted(warehouse: Warehouse) -> Warehouse:
+    """The same storage as a new process finds it, with nothing in the catalog."""
+    return Warehouse(warehouse.spark, warehouse.root, prefix=f"r{uuid.uuid4().hex[:12]}_")
