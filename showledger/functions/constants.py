@@ -9,9 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """Like ``lit`` on a collection, but with one call to the JVM instead of one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def text_array(values: Iterable[str]) -> Column:
-    """Like ``lit`` on a list, but with one call to the JVM instead of one per element."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+    return constant(list(values), "array<string>")
 
 
 def integers_below(end: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from showledger.functions.constants import constant
 from showledger.functions.csv_text import split_fields
 
 # The exporter writes its row numbers under these headers; they serve as the ids.
@@ -13,7 +14,7 @@ INDEX_COLUMNS = {
     "Unnamed:_0.1": "payment_id",
     "Unnamed:_0.2": "log_id",
 }
-JUNK_PREFIX = "Unnamed"
+UNNAMED_PREFIX = "Unnamed"
 
 
 def raw_names(header: Column) -> Column:
@@ -27,12 +28,13 @@ def normalize_name(name: Column, position: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(named, r"(?U)\A\s++|\s++\z", ""), r"(?U)\s++", "_")
 
 
-def column_name(normalized: Column) -> Column:
-    """The column that a normalized name stands for: an id for an index column, null for junk."""
-    ids = F.create_map(*(F.lit(text) for pair in INDEX_COLUMNS.items() for text in pair))
-    return F.coalesce(ids[normalized], F.when(~normalized.startswith(JUNK_PREFIX), normalized))
+def column_name(name: Column, position: Column) -> Column:
+    """The column that a header field stands for: an id for an index column, null for junk."""
+    normalized = normalize_name(name, position)
+    index_id = constant(INDEX_COLUMNS, "map<string, string>")[normalized]
+    return F.when(normalized.startswith(UNNAMED_PREFIX), index_id).otherwise(normalized)
 
 
 def column_names(header: Column) -> Column:
     """One entry per header field: the column it feeds, or null if it is junk."""
-    return F.transform(F.transform(raw_names(header), normalize_name), column_name)
+    return F.transform(raw_names(header), column_name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,9 @@ TIMESTAMP = TimestampNTZType()
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 
+# Despite its name, this column holds a year number.
+YEAR_COLUMNS = ("release_date",)
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -38,7 +41,6 @@ class Entity:
 
     name: str
     schema: StructType = field(compare=False, repr=False)
-    year_columns: tuple[str, ...] = field(default=(), compare=False, repr=False)
 
     @property
     def columns(self) -> list[str]:
@@ -51,7 +53,7 @@ class Entity:
     @property
     def lenient_columns(self) -> list[str]:
         """Dates and years: a file must have them, but a value that makes no sense loads as null."""
-        return [c.name for c in self.schema if c.dataType == DATE or c.name in self.year_columns]
+        return [c.name for c in self.schema if c.dataType == DATE or c.name in YEAR_COLUMNS]
 
     @property
     def file_name(self) -> str:
@@ -78,7 +80,6 @@ CONTENT = Entity(
     schema_of(
         content_id=TEXT, content_type=TEXT, genre=TEXT, release_date=BIGINT, duration_min=INT
     ),
-    year_columns=("release_date",),
 )
 SUBSCRIPTIONS = Entity(
     "subscriptions",
@@ -116,3 +117,8 @@ ENTITIES = (USERS, CONTENT, SUBSCRIPTIONS, PAYMENTS, VIEWING_LOGS)
 
 # The tables of one layer, bronze or silver.
 Layer = Mapping[Entity, DataFrame]
+
+
+def column_types(entities: Iterable[Entity]) -> dict[str, DataType]:
+    """The columns of several entities. Columns that share a name must share their type."""
+    return {column.name: column.dataType for entity in entities for column in entity.schema}

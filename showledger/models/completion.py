@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.constants import constant
 from showledger.operators.skew import lookup_join
 from showledger.operators.viewing import title_durations
 
@@ -19,28 +20,24 @@ BANDS_PER_DURATION = 40
 # A band is pulled towards the overall rate with the weight of this many views.
 PRIOR_VIEWS = 10
 
+# After the bands of the share come three special ones, and then 63 for titles without a duration.
+_OVERLONG = 2 * BANDS_PER_DURATION
+_NO_MINUTES, _NEGATIVE_MINUTES, _NO_DURATION = range(_OVERLONG + 1, _OVERLONG + 4)
+_BANDS = _NO_DURATION + 63
+
 
 def predict_completion(viewing_logs: DataFrame, content: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from the flagged views before ``cutoff``, and give every other view a ``probability``."""
-    views = viewing_logs.select(
-        "log_id", "user_id", "content_id", "completed", "date", "watch_time_m"
-    )
-    banded = lookup_join(views, title_durations(content), "content_id", "left").withColumn(
-        "band", _band()
-    )
-    trains = (F.col("date") < cutoff) & F.col("completed").isNotNull()
-    # There are fewer than 150 bands.
-    rates = F.broadcast(_completion_rates(banded.where(trains)))
-    return (
-        banded.where(~trains | F.col("date").isNull())
-        .join(rates, "band")
-        .select("log_id", "user_id", "content_id", "completed", "probability")
-    )
+    """Learn from the flagged views before ``cutoff``; give every other view a ``probability``."""
+    identity = ["log_id", "user_id", "content_id", "completed"]
+    trains = (F.col("date") < cutoff) & F.isnotnull("completed")
 
+    def with_duration(wanted: Column, *columns: str) -> DataFrame:
+        views = viewing_logs.where(wanted).select(*columns, "watch_time_m")
+        return lookup_join(views, title_durations(content), "content_id", "left")
 
-_NO_MINUTES, _NEGATIVE_MINUTES = -2, -1
-_OVERLONG = 2 * BANDS_PER_DURATION
-_LAST_BAND = _OVERLONG + 64
+    rates = _completion_rates(with_duration(trains, "content_id", "completed"))
+    probability = constant(rates, "array<double>")[_band()].alias("probability")
+    return with_duration(~trains | F.isnull("date"), *identity).select(*identity, probability)
 
 
 def _band() -> Column:
@@ -49,20 +46,17 @@ def _band() -> Column:
     return (
         F.when(minutes.isNull(), _NO_MINUTES)
         .when(minutes < 0, _NEGATIVE_MINUTES)
-        .when(duration.isNull(), _OVERLONG + 1 + F.floor(2 * F.log2(minutes + 1)))
-        .otherwise(F.least(F.floor(minutes * BANDS_PER_DURATION / duration), F.lit(_OVERLONG)))
+        .when(duration.isNull(), _NO_DURATION + 2 * F.log2(minutes + 1))
+        .otherwise(F.least(minutes * BANDS_PER_DURATION / duration, F.lit(_OVERLONG)))
+        .cast("int")
     )
 
 
-def _completion_rates(training: DataFrame) -> DataFrame:
-    """A smoothed ``probability`` for every band, also those that no training view fell in."""
-    every_band = training.sparkSession.range(_NO_MINUTES, _LAST_BAND + 1, numPartitions=1)
-    bands = Window.partitionBy()
-    overall = (F.sum("finished").over(bands) + 1) / (F.sum("views").over(bands) + 2)
-    probability = (F.col("finished") + PRIOR_VIEWS * overall) / (F.col("views") + PRIOR_VIEWS)
-    return (
-        training.unionByName(every_band.toDF("band"), allowMissingColumns=True)
-        .groupBy("band")
-        .agg(F.count("completed").alias("views"), F.count_if("completed").alias("finished"))
-        .select("band", probability.alias("probability"))
-    )
+def _completion_rates(training: DataFrame) -> list[float]:
+    """A smoothed rate for every band, also those that no training view fell in."""
+    counts = training.groupBy(_band()).agg(F.count("*"), F.count_if("completed"))
+    views, finished = [0] * _BANDS, [0] * _BANDS
+    for band, view_count, finished_count in counts.collect():
+        views[band], finished[band] = view_count, finished_count
+    overall = (sum(finished) + 1) / (sum(views) + 2)
+    return [(f + PRIOR_VIEWS * overall) / (v + PRIOR_VIEWS) for f, v in zip(finished, views)]

@@ -3,19 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.constants import text_array
 from showledger.model import ENTITIES, Entity
-from showledger.operators.ingest import SOUND, bronze_table_name, is_file_of
+from showledger.operators.ingest import SOUND, bronze_table_name
+from showledger.sources.folders import checkpointed
 
 SUCCESS, FAILED, MISSING = "success", "failed", "missing"
 
 
-def outcomes(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """One row per delivery and table, delivered or not: status, file count and rows loaded."""
+@dataclass(frozen=True)
+class Review:
+    """Which exports are fit to load.
+
+    ``outcomes`` has one row per delivery and table, delivered or not: its ``status``,
+    ``file_count`` and ``rows_loaded``. ``loads`` lists each entity's successful days in order.
+    """
+
+    files: DataFrame
+    outcomes: DataFrame
+    deliveries: list[date]
+    loads: dict[Entity, list[date]]
+
+    def loaded_files(self) -> DataFrame:
+        """The load log's rows, but for their time: one per file of each successful export."""
+        loaded = [f"{day}/{e.file_name}" for e, days in self.loads.items() for day in days]
+        export = F.concat_ws("/", F.col("delivery_date").cast("string"), "file_name")
+        return self.files.where(F.array_contains(text_array(loaded), export)).select(
+            "file_id",
+            "delivery_date",
+            bronze_table_name(),
+            "file_name",
+            F.col("record_count").alias("row_count"),
+            "checksum",
+            F.lit(SUCCESS).alias("status"),
+        )
+
+
+def review(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Review:
+    """Settle the verdicts. Only the outcomes are collected: five rows per delivery day."""
+    files = checkpointed(judged_files)
+    outcomes = _outcomes(files, entities)
+    status = {(row.table_name, row.delivery_date): row.status for row in outcomes.collect()}
+    days = sorted({day for _, day in status})
+    loads = {e: [day for day in days if status[e.bronze_table, day] == SUCCESS] for e in entities}
+    return Review(files, outcomes, days, loads)
+
+
+def _outcomes(judged_files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     tables = F.explode(text_array(entity.bronze_table for entity in entities)).alias("table_name")
     belongs = bronze_table_name() == F.col("table_name")
     file_count = F.count_if(belongs)
@@ -34,20 +74,3 @@ def outcomes(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) ->
             F.when(status == SUCCESS, records).alias("rows_loaded"),
         )
     )
-
-
-def loaded_files(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
-    """The load log's rows, but for their time: one per file of each export without a broken one."""
-    export = ["delivery_date", "file_name"]
-    known = judged_files.where(is_file_of(entities))
-    failed = known.where(F.col("verdict") != SOUND).select(*export).distinct()
-    # At most five rows per delivery day.
-    return known.join(F.broadcast(failed), export, "left_anti").select(
-        "file_id",
-        "delivery_date",
-        bronze_table_name(),
-        "file_name",
-        F.col("record_count").alias("row_count"),
-        "checksum",
-        F.lit(SUCCESS).alias("status"),
-    )

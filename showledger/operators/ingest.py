@@ -1,13 +1,14 @@
 """Parsing, typing and validating delivered CSV files.
 
-Every file brings its own header, so columns are matched by name file by file. A defect never
-raises: it is reported as data, and the caller decides what a broken file means for its export.
+Every file brings its own header, so columns are matched by name file by file. A column name has the
+same type in every table, which lets one pass parse the files of all tables. A defect never raises:
+it is reported as data, and the caller decides what a broken file means for its export.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from showledger.functions import casts, csv_text, headers
-from showledger.functions.constants import text_array
-from showledger.model import DATE, ENTITIES, TEXT, Entity
+from showledger.functions.constants import constant, text_array
+from showledger.model import DATE, ENTITIES, TEXT, YEAR_COLUMNS, Entity, column_types
 from showledger.operators.frames import require
+from showledger.sources.folders import checkpointed
 from showledger.sources.landing import FILE_COLUMNS, CsvFiles
 
 SOUND = "ok"
@@ -28,52 +30,37 @@ NO_DEFECT, BAD_NUMBER, LONG_RECORD, OPEN_QUOTE = range(4)
 # What a value looks like, as bits, so that a column's kinds can be combined with bit_or.
 _BIGINT, _DOUBLE, _BOOLEAN, _STRING = 1, 2, 4, 8
 
-
-def by_entity(value: Callable[[Entity], Column], entities: Sequence[Entity] = ENTITIES) -> Column:
-    """``value`` of the entity that a row's ``file_name`` belongs to; null for any other name."""
-    choice = F
-    for entity in entities:
-        choice = choice.when(F.col("file_name") == entity.file_name, value(entity))
-    return choice
-
-
-def bronze_table_name() -> Column:
-    return by_entity(lambda entity: F.lit(entity.bronze_table)).alias("table_name")
+_TYPES = column_types(ENTITIES)
+DATE_COLUMNS = tuple(name for name, data_type in _TYPES.items() if data_type == DATE)
 
 
 def is_file_of(entities: Sequence[Entity] = ENTITIES) -> Column:
     return F.col("file_name").isin(*(entity.file_name for entity in entities))
 
 
+def bronze_table_name() -> Column:
+    """The table that a row's ``file_name`` feeds; null for an unknown name."""
+    return _of_entity(lambda entity: entity.bronze_table, "string").alias("table_name")
+
+
 def header_mapping(files: CsvFiles) -> DataFrame:
     """For each header field of each known file, the column it becomes; null marks junk."""
     header = F.col("header")
-    names = F.arrays_zip(
-        headers.raw_names(header).alias("raw_name"),
-        headers.column_names(header).alias("column_name"),
-    )
+    is_complete = (header != "") & ~csv_text.ends_inside_quotes(header)
+    fields = F.posexplode(F.when(is_complete, headers.raw_names(header)))
     return (
         files.manifest.where(is_file_of())
-        .select("file_id", F.when((header != "") & ~csv_text.ends_inside_quotes(header), names))
-        .toDF("file_id", "names")
-        .select("file_id", F.posexplode_outer("names").alias("column_index", "name"))
-        .where(F.col("column_index").isNotNull())
-        .select("file_id", "column_index", "name.*")
+        .select("file_id", fields.alias("column_index", "raw_name"))
+        .withColumn("column_name", headers.column_name(F.col("raw_name"), F.col("column_index")))
     )
 
 
-def typed_records(files: CsvFiles, entity: Entity) -> DataFrame:
-    """One row per record of the entity's files, in its bronze columns.
+def typed_records(files: CsvFiles, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """One row per record of the entities' files, with ``FILE_COLUMNS`` and its ``defect``.
 
-    Three more columns say where the row came from and whether it can be trusted: ``file_id``,
-    ``delivery_date`` and ``defect``.
+    The rows have the bronze columns of all the entities; those that a file lacks are null.
     """
-    values = [
-        _parse(entity, name, cell).alias(name) for name, cell in _cells_of(entity).items()
-    ]
-    return _cells(files, [entity]).select(
-        *values, "file_id", "delivery_date", _defect([entity]).alias("defect")
-    )
+    return _records(files, entities, _parsed)
 
 
 def tally_records(records: DataFrame, *measures: Column) -> DataFrame:
@@ -84,49 +71,57 @@ def tally_records(records: DataFrame, *measures: Column) -> DataFrame:
 
 
 def judge_files(manifest: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The manifest with a ``verdict`` on each file, and the ``record_count`` of the sound ones.
+    """The manifest with each file's ``columns`` and ``verdict``, and the sound ones' ``record_count``.
 
     The verdict is the first reason that breaks the file, or ``ok``; null for an unknown file name.
     """
-    header, names, defect = F.col("header"), F.col("names"), F.col("defect")
-    allowed = by_entity(lambda entity: text_array(entity.columns))
-    required = by_entity(lambda entity: text_array(entity.lenient_columns))
+    header, columns, defect = F.col("header"), F.col("columns"), F.col("defect")
+    allowed = _of_entity(lambda entity: entity.columns, "array<string>")
+    required = _of_entity(lambda entity: entity.lenient_columns, "array<string>")
     verdict = (
-        F.when(~is_file_of(), F.lit(None))
+        F.when(allowed.isNull(), None)
         .when(header.isNull(), "unreadable")
         .when(header == "", "empty")
         .when(csv_text.ends_inside_quotes(header) | (defect == OPEN_QUOTE), "open_quote")
         .when(defect == LONG_RECORD, "long_record")
-        .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_column")
-        .when(F.size(F.array_except(names, allowed)) > 0, "unknown_column")
-        .when(F.size(F.array_except(required, names)) > 0, "missing_column")
+        .when(F.size(F.array_distinct(columns)) < F.size(columns), "repeated_column")
+        .when(F.size(F.array_except(columns, allowed)) > 0, "unknown_column")
+        .when(F.size(F.array_except(required, columns)) > 0, "missing_column")
         .when(defect == BAD_NUMBER, "bad_number")
         .otherwise(SOUND)
     )
     record_count = F.when(F.col("verdict") == SOUND, F.coalesce("record_count", F.lit(0)))
     return (
-        manifest.join(tallies, "file_id", "left")
-        .withColumn("names", F.array_compact(headers.column_names(header)))
+        manifest.withColumn("columns", F.array_compact(_header_columns()))
+        .join(tallies, "file_id", "left")
         .withColumn("verdict", verdict)
         .withColumn("record_count", record_count)
-        .drop("header", "names", "defect")
+        .drop("header", "defect")
     )
 
 
 def check_files(files: CsvFiles, *measures: Column) -> DataFrame:
-    """Judge every file without storing anything; see ``judge_files``."""
-    records = _cells(files, ENTITIES).withColumn("defect", _defect(ENTITIES))
-    return judge_files(files.manifest, tally_records(records, *measures))
+    """Judge every file without storing anything. ``measures`` may aggregate the untyped cells."""
+    return judge_files(files.manifest, tally_records(_records(files, ENTITIES, F.col), *measures))
+
+
+def sound_files(judged_files: DataFrame) -> DataFrame:
+    return judged_files.where(F.col("verdict") == SOUND)
+
+
+def broken_files(judged_files: DataFrame) -> DataFrame:
+    return judged_files.where(F.col("verdict") != SOUND)
 
 
 def infer_column_types(files: CsvFiles) -> DataFrame:
     """The narrowest type that holds each column of each sound file, with its value counts."""
-    cells = [F.col(name) for name in _cell_names(ENTITIES)]
-    seen = [F.struct(F.bit_or(_kind(c)).alias("kinds"), F.count(c).alias("values")) for c in cells]
-    named = files.manifest.withColumn("present", headers.column_names(F.col("header")))
-    checked = check_files(CsvFiles(named, files.blocks), F.array(*seen).alias("seen"))
-
-    column = F.get("seen", F.col("position"))
+    seen = F.array(
+        *(
+            F.struct(F.bit_or(_kind(name)).alias("kinds"), F.count(name).alias("values"))
+            for name in _TYPES
+        )
+    )
+    column = F.col("seen")[F.col("column_name")]
     kinds, values = column["kinds"], F.coalesce(column["values"], F.lit(0))
     inferred_type = (
         F.when(values == 0, "empty")
@@ -135,10 +130,9 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
         .when(kinds == _BOOLEAN, "boolean")
         .otherwise("string")
     )
-    table_columns = by_entity(lambda entity: text_array(entity.columns))
     return (
-        checked.select("*", F.posexplode(table_columns).alias("position", "column_name"))
-        .where((F.col("verdict") == SOUND) & F.array_contains("present", F.col("column_name")))
+        sound_files(check_files(files, F.map_from_arrays(text_array(_TYPES), seen).alias("seen")))
+        .withColumn("column_name", F.explode("columns"))
         .select(
             "file_id",
             "column_name",
@@ -149,118 +143,112 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
     )
 
 
-def lenient_fields(files: CsvFiles) -> DataFrame:
-    """Each date or year field that is no null token: its ``raw_value`` and what it ``loads_as``."""
-
-    def readings(entity: Entity) -> Column:
-        return F.array(
-            *(
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    cell.alias("raw_value"),
-                    _parse(entity, name, cell).cast("string").alias("loads_as"),
-                )
-                for name, cell in _cells_of(entity).items()
-                if name in entity.lenient_columns
-            )
-        )
-
-    fields = _cells(files, ENTITIES).select("file_id", F.inline(by_entity(readings)))
-    return require(fields, "raw_value")
-
+def readings(files: CsvFiles, columns: Sequence[str], lost_only: bool = False) -> DataFrame:
+    """Each ``raw_value`` that sound files hold in the columns, and the text of what it ``loads_as``.
 
-def count_in_sound_files(files: CsvFiles, findings: DataFrame) -> DataFrame:
-    """Per table and distinct finding, its ``occurrences`` in sound files and their ``file_count``."""
-    finding = findings.drop("file_id").columns
-    sound = check_files(files).where(F.col("verdict") == SOUND)
+    Null tokens are left out, and with ``lost_only`` so is every value that loads as more than null.
+    """
+    cells = _records(files, ENTITIES, _if_lost if lost_only else F.col)
+    # Both the verdicts and the values follow from this digest, so the files are parsed once.
+    digest = checkpointed(cells.groupBy("file_id", "defect", *columns).count())
+    sound = sound_files(judge_files(files.manifest, tally_records(digest)))
+    fields = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("raw_value"),
+            _parsed(name).cast("string").alias("loads_as"),
+        )
+        for name in columns
+    ]
     return (
-        findings.groupBy("file_id", *finding)
-        .count()
+        require(digest.select("file_id", "count", F.inline(F.array(*fields))), "raw_value")
         .join(sound.select("file_id", bronze_table_name()), "file_id")
-        .groupBy("table_name", *finding)
-        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("file_count"))
+        .groupBy("table_name", "column_name", "raw_value", "loads_as")
+        .agg(F.sum("count").alias("occurrences"), F.count_distinct("file_id").alias("file_count"))
     )
 
 
 def coerced_values(files: CsvFiles) -> DataFrame:
     """The date and year texts of sound files that load as null, and how often they occur."""
-    lost = lenient_fields(files).where(F.isnull("loads_as")).drop("loads_as")
-    return count_in_sound_files(files, lost)
-
-
-def _cell_names(entities: Sequence[Entity]) -> list[str]:
-    return [f"cell_{i}" for i in range(max(len(entity.columns) for entity in entities))]
+    return readings(files, DATE_COLUMNS + YEAR_COLUMNS, lost_only=True).drop("loads_as")
 
 
-def _cells_of(entity: Entity) -> dict[str, Column]:
-    return dict(zip(entity.columns, map(F.col, _cell_names([entity]))))
+def _of_entity(value: Callable[[Entity], object], data_type: str) -> Column:
+    by_file_name = {entity.file_name: value(entity) for entity in ENTITIES}
+    return constant(by_file_name, f"map<string, {data_type}>")[F.col("file_name")]
 
 
-def _cells(files: CsvFiles, entities: Sequence[Entity]) -> DataFrame:
-    """One row per record, where ``cell_i`` is the text for the i-th column of the file's table.
+def _records(
+    files: CsvFiles, entities: Sequence[Entity], value: Callable[[str], Column]
+) -> DataFrame:
+    """One row per record, with its ``defect`` and the ``value`` made from each column's text.
 
     The header is resolved once per block, which leaves one array lookup per cell.
     """
-    names, record, fields = F.col("names"), F.col("record"), F.col("fields")
-    positions = F.transform(
-        by_entity(lambda entity: text_array(entity.columns), entities),
-        lambda column: (F.array_position(names, column) - 1).cast("int"),
-    )
-    has_quotes = F.col("has_quotes")
-    cells = [
-        casts.null_if_token(F.get(fields, F.get("positions", i))).alias(name)
-        for i, name in enumerate(_cell_names(entities))
-    ]
+    columns = tuple(column_types(entities))
+    names, record, has_quotes = F.col("names"), F.col("record"), F.col("has_quotes")
+    positions = F.transform(text_array(columns), lambda c: (F.array_position(names, c) - 1).cast("int"))
+    misshapen = f"if(is_open, {OPEN_QUOTE}, if(size(fields) > width, {LONG_RECORD}, null)) AS defect"
+    cells = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(columns)]
     return (
         files.blocks.where(is_file_of(entities))
-        .withColumn("names", headers.column_names(F.col("header")))
+        .withColumn("names", _header_columns())
         .withColumns({"width": F.size(names), "positions": positions})
         .withColumn("record", F.explode(csv_text.split_records(F.col("block"))))
         .withColumn("has_quotes", record.contains('"'))
-        .withColumns(
-            {
-                "fields": csv_text.split_fields(record, has_quotes),
-                "open_quote": has_quotes & csv_text.ends_inside_quotes(record),
-            }
-        )
-        .select(
-            *FILE_COLUMNS, "open_quote", (F.size(fields) > F.col("width")).alias("too_long"), *cells
-        )
+        .withColumns({"fields": _fields(), "is_open": has_quotes & csv_text.ends_inside_quotes(record)})
+        .selectExpr(*FILE_COLUMNS, misshapen, *cells)
+        .withColumns({"defect": _defect(columns)} | {name: value(name) for name in columns})
     )
 
 
-def _parse(entity: Entity, column: str, cell: Column) -> Column:
-    data_type = entity.type_of(column)
+# Building these expressions takes thousands of calls to the JVM, so each is built once.
+
+
+@cache
+def _header_columns() -> Column:
+    return headers.column_names(F.col("header"))
+
+
+@cache
+def _fields() -> Column:
+    fields = csv_text.split_fields(F.col("record"), F.col("has_quotes"))
+    return F.transform(fields, casts.null_if_token)
+
+
+@cache
+def _defect(columns: tuple[str, ...]) -> Column:
+    bad_numbers = (_is_bad_number(c) for c in columns if isinstance(_TYPES[c], NumericType))
+    in_values = F.when(reduce(or_, bad_numbers), BAD_NUMBER).otherwise(NO_DEFECT)
+    # A lambda keeps this projection out of whole-stage code generation, which would put the parsers
+    # of all columns into one method that is too large for the JVM to compile.
+    in_shape = F.transform(F.array("defect"), lambda defect: defect)[0]
+    return F.greatest(in_shape, in_values)
+
+
+@cache
+def _parsed(column: str) -> Column:
+    cell, data_type = F.col(column), _TYPES[column]
     if data_type == TEXT:
         return cell
     if data_type == DATE:
         return casts.parse_date(cell)
-    if column in entity.year_columns:
-        return casts.parse_year(cell)
-    return casts.parse_number(cell, data_type)
+    return casts.parse_year(cell) if column in YEAR_COLUMNS else casts.parse_number(cell, data_type)
 
 
-def _has_bad_number(entity: Entity) -> Column:
-    """A numeric cell that can't be loaded. In a year column, text that is no number is excused."""
-    checks = [
-        (casts.is_number(cell) if name in entity.year_columns else cell.isNotNull())
-        & _parse(entity, name, cell).isNull()
-        for name, cell in _cells_of(entity).items()
-        if isinstance(entity.type_of(name), NumericType)
-    ]
-    return reduce(or_, checks)
+def _if_lost(column: str) -> Column:
+    return F.when(_parsed(column).isNull(), F.col(column))
 
 
-def _defect(entities: Sequence[Entity]) -> Column:
-    return (
-        F.when(F.col("open_quote"), OPEN_QUOTE)
-        .when(F.col("too_long"), LONG_RECORD)
-        .when(by_entity(_has_bad_number, entities), BAD_NUMBER)
-        .otherwise(NO_DEFECT)
-    )
+def _is_bad_number(column: str) -> Column:
+    """A numeric cell that can't be loaded. In a year column, text that is no number is excused."""
+    must_load = casts.is_number(F.col(column)) if column in YEAR_COLUMNS else F.isnotnull(column)
+    return must_load & _parsed(column).isNull()
 
 
-def _kind(cell: Column) -> Column:
+@cache
+def _kind(column: str) -> Column:
+    cell = F.col(column)
     return (
         F.when(casts.is_number(cell), F.when(casts.is_bigint(cell), _BIGINT).otherwise(_DOUBLE))
         .when(cell.rlike(r"\A(?i:true|false)\z"), _BOOLEAN)

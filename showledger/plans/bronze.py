@@ -10,16 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from showledger.functions.constants import constant
 from showledger.functions.dates import audit_timestamp
 from showledger.model import BIGINT, DATE, ENTITIES, TEXT, TIMESTAMP, Entity, schema_of
 from showledger.operators import exports, ingest
-from showledger.operators.frames import stack
-from showledger.session import map_concurrently
-from showledger.sources.folders import checkpointed
+from showledger.session import map_concurrently, run_concurrently
 from showledger.sources.landing import CsvFiles
 from showledger.sources.warehouse import Snapshot, Warehouse
 
@@ -35,56 +35,46 @@ LOAD_LOG_SCHEMA = schema_of(
     load_timestamp=TIMESTAMP,
 )
 
+# All bronze tables keep their files here, in one folder per export.
+_EXPORTS = "bronze.exports"
+_EXPORT_COLUMNS = ("file_name", "delivery_date")
+
 
 @dataclass(frozen=True)
 class StagedExports:
     """Exports that are parsed, stored and judged, but not yet visible in any table."""
 
-    warehouse: Warehouse
-    snapshots: dict[Entity, Snapshot]
-    files: DataFrame
-    deliveries: list[date]
-    sound: dict[Entity, list[date]]
-
-    def records(self, entity: Entity) -> DataFrame:
-        """Everything that was parsed for an entity, as from ``ingest.typed_records``."""
-        return self.warehouse.open(self.snapshots[entity])
+    snapshot: Snapshot
+    records: DataFrame
+    review: exports.Review
 
     def rows(self, entity: Entity, deliveries: Sequence[date] | None = None) -> DataFrame:
         """The typed rows of some or all of an entity's sound exports, with ``delivery_date``."""
-        deliveries = self.sound[entity] if deliveries is None else list(deliveries)
-        wanted = F.col("delivery_date").isin(deliveries)
-        return self.records(entity).where(wanted).select(*entity.columns, "delivery_date")
+        deliveries = self.review.loads[entity] if deliveries is None else list(deliveries)
+        wanted = ingest.is_file_of([entity]) & F.col("delivery_date").isin(deliveries)
+        return self.records.where(wanted).select(*entity.columns, "delivery_date")
 
     def as_of(self, entity: Entity, delivery: date) -> DataFrame:
         """The rows of the latest sound export up to a delivery; none if there is none."""
-        latest = [day for day in self.sound[entity] if day <= delivery][-1:]
+        latest = [day for day in self.review.loads[entity] if day <= delivery][-1:]
         return self.rows(entity, latest).drop("delivery_date")
 
 
 def stage_exports(
     warehouse: Warehouse, files: CsvFiles, entities: Sequence[Entity] = ENTITIES
 ) -> StagedExports:
-    """Parse, store and judge the exports of all deliveries, with one write per entity."""
-
-    def stage(entity: Entity) -> Snapshot:
-        records = ingest.typed_records(files, entity)
-        return warehouse.stage(entity.bronze_table, records, partition_by="delivery_date")
-
-    snapshots = map_concurrently(warehouse.spark, stage, entities)
-    written = stack(warehouse.open(s).select("file_id", "defect") for s in snapshots.values())
-    judged = checkpointed(ingest.judge_files(files.manifest, ingest.tally_records(written)))
-    # One row per delivery and table, however many files and records there are.
-    outcomes = exports.outcomes(judged, entities).collect()
-    loaded = {(o.table_name, o.delivery_date) for o in outcomes if o.status == exports.SUCCESS}
-    deliveries = sorted({outcome.delivery_date for outcome in outcomes})
-    sound = {e: [day for day in deliveries if (e.bronze_table, day) in loaded] for e in entities}
-    return StagedExports(warehouse, snapshots, judged, deliveries, sound)
+    """Parse, store and judge the exports of all tables and deliveries in one pass."""
+    snapshot = warehouse.stage(_EXPORTS, ingest.typed_records(files, entities), _EXPORT_COLUMNS)
+    records = warehouse.open(snapshot)
+    judged = ingest.judge_files(files.manifest, ingest.tally_records(records))
+    return StagedExports(snapshot, records, exports.review(judged, entities))
 
 
 def ensure_bronze_table(warehouse: Warehouse, entity: Entity) -> None:
     """Create a bronze table, or extend one from before a column such as payments' ``user_id``."""
-    warehouse.ensure(entity.bronze_table, entity.schema)
+    if not warehouse.exists(entity.bronze_table):
+        warehouse.ensure(entity.bronze_table, entity.schema)
+        return
     for column in entity.schema:
         warehouse.add_column_if_missing(entity.bronze_table, column.name, column.dataType)
 
@@ -101,32 +91,42 @@ def build_bronze(
     it was and does not hold up the others. Returns one row per delivery and table with the
     ``status``, ``file_count`` and ``rows_loaded`` of the export and the ``table_rows`` after it.
     """
-    staged = stage_exports(warehouse, files, entities)
-
-    def publish(entity: Entity) -> int:
-        """Returns the table's earlier size, where the report needs it."""
-        table, sound = entity.bronze_table, staged.sound[entity]
-        keeps_rows = warehouse.exists(table) and sound[:1] != staged.deliveries[:1]
-        earlier_rows = warehouse.read(table).count() if keeps_rows else 0
-        ensure_bronze_table(warehouse, entity)
-        if sound:
-            schema = warehouse.read(table).schema
-            parts = warehouse.split(staged.snapshots[entity], "delivery_date")
-            latest = parts.get(sound[-1].isoformat()) or warehouse.stage_empty(table, schema)
-            warehouse.publish(table, Snapshot(latest.location, schema))
-        return earlier_rows
-
-    earlier_rows = map_concurrently(warehouse.spark, publish, entities)
-    warehouse.ensure(LOAD_LOG, LOAD_LOG_SCHEMA)
-    loaded = exports.loaded_files(staged.files, entities)
-    warehouse.append(LOAD_LOG, loaded.withColumn("load_timestamp", audit_timestamp(run_time)))
+    existing = [entity for entity in entities if warehouse.exists(entity.bronze_table)]
+    staged, *_ = run_concurrently(
+        warehouse.spark,
+        partial(stage_exports, warehouse, files, entities),
+        partial(warehouse.ensure, LOAD_LOG, LOAD_LOG_SCHEMA),
+        *(partial(ensure_bronze_table, warehouse, entity) for entity in entities),
+    )
+    review = staged.review
+    earlier_rows = {
+        entity.bronze_table: warehouse.read(entity.bronze_table).count()
+        for entity in existing
+        if review.loads[entity][:1] != review.deliveries[:1]
+    }
+
+    loaded = [entity for entity in entities if review.loads[entity]]
+    map_concurrently(warehouse.spark, partial(_publish_latest, warehouse, staged), loaded)
+    log_rows = review.loaded_files().withColumn("load_timestamp", audit_timestamp(run_time))
+    warehouse.append(LOAD_LOG, log_rows)
 
     so_far = Window.partitionBy("table_name").orderBy("delivery_date")
-    before = F.create_map(*(F.lit(v) for e, n in earlier_rows.items() for v in (e.bronze_table, n)))
     table_rows = F.coalesce(
-        F.last("rows_loaded", ignorenulls=True).over(so_far), before[F.col("table_name")]
+        F.last("rows_loaded", ignorenulls=True).over(so_far),
+        constant(earlier_rows, "map<string, bigint>")[F.col("table_name")],
+        F.lit(0),
     )
-    return exports.outcomes(staged.files, entities).withColumn("table_rows", table_rows)
+    return review.outcomes.withColumn("table_rows", table_rows)
+
+
+def _publish_latest(warehouse: Warehouse, staged: StagedExports, entity: Entity) -> None:
+    """Point a table at its latest sound export. One without records has no folder yet."""
+    table, day = entity.bronze_table, staged.review.loads[entity][-1]
+    schema = warehouse.read(table).schema
+    of_entity = warehouse.split(staged.snapshot, "file_name").get(entity.file_name)
+    export = of_entity and warehouse.split(of_entity, "delivery_date").get(day.isoformat())
+    location = (export or warehouse.stage_empty(table, schema)).location
+    warehouse.publish(table, Snapshot(location, schema))
 
 
 def read_bronze(warehouse: Warehouse) -> dict[Entity, DataFrame]:

@@ -39,7 +39,7 @@ def upsert_subscriptions(warehouse: Warehouse, export: DataFrame) -> DataFrame:
 def store_subscription_versions(warehouse: Warehouse, staged: StagedExports) -> DataFrame:
     """Replace the table of subscription versions and their validity periods."""
     versions = history.version_history(
-        SUBSCRIPTIONS, staged.rows(SUBSCRIPTIONS), staged.sound[SUBSCRIPTIONS]
+        SUBSCRIPTIONS, staged.rows(SUBSCRIPTIONS), staged.review.loads[SUBSCRIPTIONS]
     )
     return warehouse.replace(SUBSCRIPTION_VERSIONS, versions)
 
@@ -57,7 +57,7 @@ def audit_deliveries(warehouse: Warehouse, staged: StagedExports) -> DataFrame:
         append_rejected_rows(warehouse, flagged, run_id=f"{_DELIVERY_RUN}{delivery}")
 
     ensure_audit_table(warehouse)
-    map_concurrently(warehouse.spark, audit, staged.deliveries)
+    map_concurrently(warehouse.spark, audit, staged.review.deliveries)
     run = F.col(RUN_COLUMN)
     return (
         warehouse.read(REJECTED_ROWS)
@@ -92,7 +92,7 @@ def apply_payment_batch(
     warehouse.ensure(REVENUE_BY_MONTH, months.schema, partition_column="period")
     if touched:
         by_period = months.withColumn("period", _period()).repartition(len(touched), "period")
-        staged = warehouse.stage(REVENUE_BY_MONTH, by_period, partition_by="period")
+        staged = warehouse.stage(REVENUE_BY_MONTH, by_period, partition_by=["period"])
         warehouse.publish_partitions(REVENUE_BY_MONTH, "period", warehouse.split(staged, "period"))
 
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from showledger.functions.dates import audit_timestamp
-from showledger.model import ENTITIES, USERS, Entity, Layer
+from showledger.model import ENTITIES, SUBSCRIPTIONS, USERS, Entity, Layer
 from showledger.operators import rules
 from showledger.operators.cleaning import BY_METHOD, STANDARD, Layout, clean
 from showledger.operators.profiling import summarize_layer
 from showledger.plans.audit import REJECTED_ROWS, publish_rejected_rows
-from showledger.session import map_concurrently
-from showledger.sources.warehouse import Snapshot, Warehouse
+from showledger.session import run_concurrently
+from showledger.sources.warehouse import Snapshot, Warehouse, conform
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ def build_silver(
     warehouse: Warehouse, bronze: Layer, layout: Layout = STANDARD, run_time: datetime | None = None
 ) -> SilverRun:
     """Replace the silver tables of the entities in ``bronze`` and audit the cleaned rows."""
-    return _store(warehouse, bronze, layout, run_time, audit_bronze=False)
+    cleaned = {entity: clean(entity, rows, layout) for entity, rows in bronze.items()}
+    return _store(warehouse, cleaned, cleaned, run_time)
 
 
 def refresh_silver(
@@ -45,9 +47,17 @@ def refresh_silver(
     """Reload the silver tables and audit the bronze rows, including those that cleaning drops.
 
     Bronze may hold dates and numbers as text. They are cast strictly, and one bad value fails the
-    refresh with every table as it was.
+    refresh with every table as it was. A stored table keeps its schema unless the layout changes.
     """
-    return _store(warehouse, bronze, layout, run_time, audit_bronze=True)
+
+    def reloaded(entity: Entity) -> DataFrame:
+        rows = clean(entity, bronze[entity], layout)
+        if not warehouse.exists(entity.silver_table):
+            return rows
+        stored = warehouse.read(entity.silver_table).drop(*layout.dropped)
+        return conform(rows, stored.schema) if set(rows.columns) <= set(stored.columns) else rows
+
+    return _store(warehouse, {entity: reloaded(entity) for entity in bronze}, bronze, run_time)
 
 
 def read_silver(warehouse: Warehouse) -> dict[Entity, DataFrame]:
@@ -55,27 +65,25 @@ def read_silver(warehouse: Warehouse) -> dict[Entity, DataFrame]:
 
 
 def _store(
-    warehouse: Warehouse,
-    bronze: Layer,
-    layout: Layout,
-    run_time: datetime | None,
-    audit_bronze: bool,
+    warehouse: Warehouse, cleaned: Layer, audited: Layer, run_time: datetime | None
 ) -> SilverRun:
     """Write everything first and publish afterwards, so that bad data changes no table."""
-
-    def stage(entity: Entity) -> Snapshot:
-        return warehouse.stage(entity.silver_table, clean(entity, bronze[entity], layout))
-
-    snapshots = map_concurrently(warehouse.spark, stage, bronze)
-    silver = {entity: warehouse.open(snapshot) for entity, snapshot in snapshots.items()}
-    parents = dict(silver)
-    if USERS not in parents and warehouse.exists(USERS.silver_table):
+    parents = dict(cleaned)
+    if SUBSCRIPTIONS in cleaned and USERS not in cleaned:
         parents[USERS] = warehouse.read(USERS.silver_table)
-    flagged = rules.audit(bronze if audit_bronze else silver, parents, audit_timestamp(run_time))
-    rejected = warehouse.stage(REJECTED_ROWS, flagged)
 
-    map_concurrently(
-        warehouse.spark, lambda e: warehouse.publish(e.silver_table, snapshots[e]), snapshots
+    def stage_audit() -> Snapshot:
+        flagged = rules.audit(audited, parents, audit_timestamp(run_time))
+        return warehouse.stage(REJECTED_ROWS, flagged)
+
+    *snapshots, rejected = run_concurrently(
+        warehouse.spark,
+        *(partial(warehouse.stage, e.silver_table, rows) for e, rows in cleaned.items()),
+        stage_audit,
+    )
+    run_concurrently(
+        warehouse.spark,
+        *(partial(warehouse.publish, e.silver_table, s) for e, s in zip(cleaned, snapshots)),
     )
     publish_rejected_rows(warehouse, rejected)
-    return SilverRun(silver, warehouse.open(rejected))
+    return SilverRun(dict(zip(cleaned, map(warehouse.open, snapshots))), warehouse.open(rejected))

@@ -9,27 +9,26 @@ from showledger.operators import exports, history, ingest
 from showledger.plans import incremental
 from showledger.plans.bronze import stage_exports
 from showledger.sources.dataset import Dataset
-from showledger.sources.folders import checkpointed
 from showledger.sources.warehouse import Warehouse
 
 
 def load_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load against its table's previous one, by row count and checksums."""
-    judged = checkpointed(ingest.check_files(Dataset(spark, data_dir).csv_files()))
-    return history.load_changes(exports.loaded_files(judged))
+    review = exports.review(ingest.check_files(Dataset(spark, data_dir).csv_files()))
+    return history.load_changes(review.loaded_files())
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids added, removed and changed by each load of each table."""
     staged = stage_exports(Warehouse.scratch(spark), Dataset(spark, data_dir).csv_files())
-    return history.snapshot_changes({e: staged.rows(e) for e in ENTITIES}, staged.sound)
+    return history.snapshot_changes({e: staged.rows(e) for e in ENTITIES}, staged.review.loads)
 
 
 def subscriptions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest state of every subscription ever delivered, merged export by export."""
     warehouse = Warehouse.scratch(spark)
     staged = stage_exports(warehouse, Dataset(spark, data_dir).csv_files(), [SUBSCRIPTIONS])
-    for deliveries in [[day] for day in staged.sound[SUBSCRIPTIONS]] or [[]]:
+    for deliveries in [[day] for day in staged.review.loads[SUBSCRIPTIONS]] or [[]]:
         incremental.upsert_subscriptions(warehouse, staged.rows(SUBSCRIPTIONS, deliveries))
     return warehouse.read(incremental.CURRENT_SUBSCRIPTIONS)
 
@@ -46,4 +45,4 @@ def rejected_rows_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     staged = stage_exports(warehouse, Dataset(spark, data_dir).csv_files())
     audit_rows = incremental.audit_deliveries(warehouse, staged)
-    return history.rejection_history(audit_rows, max(staged.deliveries, default=None))
+    return history.rejection_history(audit_rows, max(staged.review.deliveries, default=None))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,19 @@ from showledger.functions import headers
 from showledger.functions.business import age_group, money_sum, row_to_json, sum_or_zero
 from showledger.functions.csv_text import split_records
 from showledger.functions.dates import audit_timestamp, month_timestamp
-from showledger.model import CONTENT, ENTITIES, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
+from showledger.model import (
+    CONTENT,
+    ENTITIES,
+    PAYMENTS,
+    SUBSCRIPTIONS,
+    USERS,
+    VIEWING_LOGS,
+    YEAR_COLUMNS,
+)
 from showledger.operators import ingest, marts, rules
 from showledger.operators.cleaning import COMPACT, clean, has_possible_age
 from showledger.operators.frames import require, stack
+from showledger.operators.skew import lookup_join
 from showledger.plans.audit import append_rejected_rows
 from showledger.plans.bronze import stage_exports
 from showledger.sources.dataset import Dataset
@@ -22,12 +33,14 @@ from showledger.sources.warehouse import Warehouse
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed record of every sound file as JSON, to trace a row back to its file."""
     staged = stage_exports(Warehouse.scratch(spark), Dataset(spark, data_dir).csv_files())
-    sound = staged.files.where(F.col("verdict") == ingest.SOUND)
+    sound = ingest.sound_files(staged.review.files).select("file_id", ingest.bronze_table_name())
     records = stack(
-        staged.records(e).select("file_id", row_to_json(e.columns).alias("row_data"))
-        for e in ENTITIES
+        staged.records.where(ingest.is_file_of([entity])).select(
+            "file_id", row_to_json(entity.columns).alias("row_data")
+        )
+        for entity in ENTITIES
     )
-    return records.join(sound.select("file_id", ingest.bronze_table_name()), "file_id")
+    return lookup_join(records, sound, "file_id")
 
 
 def records_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +72,12 @@ def junk_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text in a date column of a sound file, with the day that it loads as."""
-    return _readings(spark, data_dir, ~F.col("column_name").isin(*CONTENT.year_columns), "date")
+    return _readings(spark, data_dir, ingest.DATE_COLUMNS, "date")
 
 
 def year_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text in the catalog's year column, with the year that it loads as."""
-    return _readings(spark, data_dir, F.col("column_name").isin(*CONTENT.year_columns), "bigint")
+    return _readings(spark, data_dir, YEAR_COLUMNS, "bigint")
 
 
 def completion_flag_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +223,6 @@ def _header_usage(spark: SparkSession, data_dir: str, wanted: Column) -> DataFra
     )
 
 
-def _readings(spark: SparkSession, data_dir: str, wanted: Column, data_type: str) -> DataFrame:
-    files = Dataset(spark, data_dir).csv_files()
-    counted = ingest.count_in_sound_files(files, ingest.lenient_fields(files).where(wanted))
-    return counted.withColumn("loads_as", F.col("loads_as").cast(data_type))
+def _readings(spark: SparkSession, data_dir: str, columns: Sequence[str], kind: str) -> DataFrame:
+    found = ingest.readings(Dataset(spark, data_dir).csv_files(), columns)
+    return found.withColumn("loads_as", F.col("loads_as").cast(kind))

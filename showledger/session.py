@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_CONCURRENT_JOBS = 8
+
 # No result depends on these settings; they only make the jobs faster.
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -48,19 +51,24 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": str(256 * 1024),
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         }
     )
 
 
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Submit ``job`` for all items at once, so that a small table never leaves the cluster idle.
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit several jobs at once, so that a small table never leaves the cluster idle.
 
-    Every job has ended by the time this returns or raises the first item's error.
+    Every job has ended by the time this returns their results or raises the first one's error.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
-    return {item: future.result() for item, future in futures.items()}
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [future.result() for future in futures]
+
+
+def map_concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
+) -> dict[Item, Result]:
+    """``run_concurrently`` with one job per item."""
+    return dict(zip(items, run_concurrently(spark, *(partial(job, item) for item in items))))

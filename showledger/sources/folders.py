@@ -4,45 +4,45 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-class Folder:
-    """A folder on HDFS, an object store or the local disk. It need not exist yet."""
+class FileSystem:
+    """The file system that holds a location: HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(location)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def uri(self) -> str:
-        return self._fs.makeQualified(self._path).toString()
+    def qualified(self, location: str) -> str:
+        """The absolute form of a location, with its scheme."""
+        return self._fs.makeQualified(self._path(location)).toString()
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self._fs.exists(self._path):
+    def exists(self, location: str) -> bool:
+        return self._fs.exists(self._path(location))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if it does not exist."""
+        if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._new_path(self._path, name))
-        try:
+    def read_text(self, location: str) -> str:
+        with closing(self._fs.open(self._path(location))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def write_text(self, name: str, text: str) -> None:
-        """Add a file. Readers see all of it or nothing."""
-        draft = self._new_path(self._path, f"{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
-        try:
+
+    def add_file(self, location: str, text: str) -> None:
+        """Write a new file. Readers see all of it or nothing."""
+        draft = self._path(f"{location}.{uuid.uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if not self._fs.rename(draft, self._new_path(self._path, name)):
-            raise OSError(f"Could not write {name} in {self.uri}")
+        if not self._fs.rename(draft, self._path(location)):
+            raise OSError(f"Could not write {location}")
+
+    def add_folder(self, location: str) -> None:
+        self._fs.mkdirs(self._path(location))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,11 +51,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{configured.rstrip('/')}/showledger-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="showledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="showledger-"))
     return context.getCheckpointDir()
 
 

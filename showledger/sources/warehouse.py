@@ -13,23 +13,19 @@ import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from showledger.functions.casts import strict_cast
-from showledger.sources.folders import Folder, shared_folder
+from showledger.sources.catalog import Catalog, Definition, TableExistsError
+from showledger.sources.folders import FileSystem, shared_folder
 
 _TABLE_NAME = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII)
-_OWNER_PROPERTY = "showledger.warehouse"
-_VERSION_PROPERTY = "showledger.version"
-
-
-class TableExistsError(RuntimeError):
-    """A table was to be created under a name that is taken."""
+_SNAPSHOT_PREFIX = "snapshot-"
 
 
 @dataclass(frozen=True)
@@ -40,17 +36,6 @@ class Snapshot:
     schema: StructType
 
 
-@dataclass
-class _Definition:
-    """What the catalog needs to know about a table. ``partitions`` maps values to folders."""
-
-    columns: dict[str, str]
-    location: str
-    partition_column: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
-    version: int = 0
-
-
 class Warehouse:
     """The tables under one root folder, named ``namespace.table``.
 
@@ -61,13 +46,13 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self._files = FileSystem(spark, root)
         self.spark = spark
-        self.root = Folder(spark, root).uri
+        self.root = self._files.qualified(root)
         self.prefix = prefix
-        self._owner = uuid.uuid5(uuid.NAMESPACE_URL, self.root).hex
-        self._known: dict[str, _Definition] = {}
-        self._namespaces: set[str] = set()
-        self._locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
+        self._catalog = Catalog(spark, self.root, prefix)
+        self._known: dict[str, Definition] = {}
+        self._locks = defaultdict(threading.RLock)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -77,61 +62,59 @@ class Warehouse:
 
     def catalog_name(self, table: str) -> str:
         """The name to use for a table in SQL."""
-        name = f"{self.prefix}{table}"
+        name = self.prefix + table
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"Expected a name like 'silver.users', got {name!r}")
         return name
 
     def folder(self, table: str) -> str:
-        return f"{self.root}/{table.replace('.', '/')}"
+        checked = self.catalog_name(table).removeprefix(self.prefix)
+        return f"{self.root}/{checked.replace('.', '/')}"
 
     def exists(self, table: str) -> bool:
         return self._definition(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
-            raise LookupError(f"There is no table {table} in {self.root}")
+        self._required(table)
         return self.spark.table(self.catalog_name(table))
 
     def open(self, snapshot: Snapshot) -> DataFrame:
         """The rows of a snapshot, published or not."""
         return self.spark.read.schema(snapshot.schema).parquet(snapshot.location)
 
-    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Snapshot:
+    def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write rows to a new folder of the table without changing the table."""
-        snapshot = Snapshot(self._new_location(table), rows.schema)
-        rows.write.parquet(snapshot.location, partitionBy=partition_by)
+        snapshot = self._new_snapshot(table, rows.schema)
+        rows.write.parquet(snapshot.location, partitionBy=list(partition_by))
         return snapshot
 
     def stage_empty(self, table: str, schema: StructType) -> Snapshot:
         """A snapshot without rows, made without running a job."""
-        snapshot = Snapshot(self._new_location(table), schema)
-        Folder(self.spark, snapshot.location).write_text("_SUCCESS", "")
+        snapshot = self._new_snapshot(table, schema)
+        self._files.add_folder(snapshot.location)
         return snapshot
 
     def split(self, snapshot: Snapshot, column: str) -> dict[str, Snapshot]:
-        """The parts of a snapshot that was staged with ``partition_by=column``, by value."""
+        """The parts of a partitioned snapshot, by the value of its outermost partition column."""
         schema = StructType([c for c in snapshot.schema if c.name != column])
         return {
             name.removeprefix(f"{column}="): Snapshot(f"{snapshot.location}/{name}", schema)
-            for name in Folder(self.spark, snapshot.location).names()
+            for name in self._files.names_in(snapshot.location)
             if name.startswith(f"{column}=")
         }
 
     def publish(self, table: str, snapshot: Snapshot) -> None:
         """Make a snapshot the table's content, creating namespace and table if need be."""
-        self._define(table, _Definition(_columns(snapshot.schema), snapshot.location))
+        self._define(table, Definition(_sql_types(snapshot.schema), snapshot.location))
 
     def publish_partitions(self, table: str, column: str, parts: Mapping[str, Snapshot]) -> None:
-        """Add or replace some partitions of a table that is partitioned by the text ``column``.
+        """Add or replace one or more partitions of a table partitioned by the text ``column``.
 
         Publishing a value again replaces its rows, which makes a repeated batch harmless.
         """
-        schemas = [part.schema for part in parts.values()]
-        if schemas:
-            locations = {value: part.location for value, part in parts.items()}
-            definition = _Definition(_columns(schemas[0]), self.folder(table), column, locations)
-            self._define(table, definition)
+        columns = _sql_types(next(iter(parts.values())).schema)
+        locations = {value: part.location for value, part in parts.items()}
+        self._define(table, Definition(columns, self.folder(table), column, locations))
 
     def ensure(self, table: str, schema: StructType, partition_column: str | None = None) -> None:
         """Create the namespace and an empty table unless they exist."""
@@ -139,8 +122,8 @@ class Warehouse:
             if self.exists(table):
                 return
             if partition_column:
-                definition = _Definition(_columns(schema), self.folder(table), partition_column)
-                self._define(table, definition)
+                empty = Definition(_sql_types(schema), self.folder(table), partition_column)
+                self._define(table, empty)
             else:
                 self.publish(table, self.stage_empty(table, schema))
 
@@ -168,141 +151,82 @@ class Warehouse:
 
     def add_column_if_missing(self, table: str, column: str, data_type: DataType) -> None:
         """Add a last column unless the table has it. No file is rewritten; old rows read null."""
-        schema = self.read(table).schema
-        if column not in schema.fieldNames():
-            now = self._definition(table)
-            columns = now.columns | _columns(StructType([StructField(column, data_type)]))
-            self._define(table, _Definition(columns, now.location, now.partition_column))
-
-    def unused_folders(self, table: str) -> list[str]:
-        """The table's snapshots that it does not read: replaced, abandoned or still being written."""
-        now = self._definition(table)
-        in_use = [now.location, *now.partitions.values()] if now else []
-        used = {path.removeprefix(f"{self.folder(table)}/").partition("/")[0] for path in in_use}
+        now = self._required(table)
+        if column not in now.columns:
+            columns = now.columns | {column: data_type.simpleString()}
+            self._define(table, Definition(columns, now.location, now.partition_column))
+
+    def unused_folders(self) -> list[str]:
+        """The snapshots that no table reads: replaced, abandoned, or still being written."""
+        names_in = self._files.names_in
+        found = (f"{n}.{t}" for n in names_in(self.root) for t in names_in(f"{self.root}/{n}"))
+        tables = list(filter(_TABLE_NAME.fullmatch, found))
+        definitions = filter(None, map(self._definition, tables))
+        locations = [path for d in definitions for path in (d.location, *d.partitions.values())]
+        in_use = {name for location in locations for name in location.split("/")}
         return [
             f"{self.folder(table)}/{name}"
-            for name in Folder(self.spark, self.folder(table)).names()
-            if name.startswith("snapshot-") and name not in used
+            for table in tables
+            for name in names_in(self.folder(table))
+            if name.startswith(_SNAPSHOT_PREFIX) and name not in in_use
         ]
 
-    def _new_location(self, table: str) -> str:
-        self.catalog_name(table)
-        return f"{self.folder(table)}/snapshot-{uuid.uuid4().hex}"
+    def _new_snapshot(self, table: str, schema: StructType) -> Snapshot:
+        return Snapshot(f"{self.folder(table)}/{_SNAPSHOT_PREFIX}{uuid.uuid4().hex}", schema)
 
-    def _notes(self, table: str) -> tuple[Folder, list[str]]:
-        folder = Folder(self.spark, f"{self.folder(table)}/_definitions")
-        return folder, [name for name in folder.names() if name.endswith(".json")]
+    def _note_after(self, table: str, definition: Definition | None) -> str:
+        version = definition.version + 1 if definition else 1
+        return f"{self.folder(table)}/_definitions/{version}.json"
+
+    def _required(self, table: str) -> Definition:
+        definition = self._definition(table)
+        if definition is None:
+            raise LookupError(f"There is no table {table} in {self.root}")
+        return definition
 
-    def _definition(self, table: str) -> _Definition | None:
-        """The table's current definition. A catalog that lags behind the notes is brought in line."""
+    def _definition(self, table: str) -> Definition | None:
+        """A table's current definition. If it was changed elsewhere, the catalog catches up."""
         with self._locks[table]:
-            folder, names = self._notes(table)
-            if not names:
-                return None
-            current = self._known.get(table)
-            if current is None or current.version != len(names):
-                current = _Definition(**json.loads(folder.read_text(names[-1])))
-                for name in names if current.partition_column else []:
-                    current.partitions |= json.loads(folder.read_text(name))["partitions"]
-                if self._catalog_version(table) != current.version:
-                    self._register(table, current)
+            known = current = self._known.get(table)
+            while self._files.exists(note := self._note_after(table, current)):
+                change = Definition(**json.loads(self._files.read_text(note)))
+                current = current.updated(change) if current else change
+            if current is not known:
+                if self._catalog.version_of(table) != current.version:
+                    self._catalog.register(table, current)
                 self._known[table] = current
             return current
 
-    def _define(self, table: str, change: _Definition) -> None:
-        """Apply a new definition in the catalog and note it. Partitions it omits are kept."""
-        name = self.catalog_name(table)
+    def _define(self, table: str, change: Definition) -> None:
         with self._locks[table]:
             old = self._definition(table)
-            if old and old.partition_column != change.partition_column:
-                raise ValueError(f"Table {table} is partitioned by {old.partition_column}")
-            change = replace(change, version=old.version + 1 if old else 1)
-            new = replace(change, partitions=(old.partitions if old else {}) | change.partitions)
-            if old is None or list(old.columns.items()) != list(new.columns.items()):
-                self._register(table, new)
+            new = old.updated(change) if old else change
+            self._known.pop(table, None)
+            if old:
+                self._catalog.update(table, old, new)
             else:
-                self.spark.sql(f"ALTER TABLE {name} SET {self._properties(new)}")
-                if new.partition_column:
-                    self._point_partitions(name, change, known=old.partitions)
-                else:
-                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(new.location)}")
-            folder, _ = self._notes(table)
-            folder.write_text(f"{change.version:010d}.json", json.dumps(asdict(change)))
+                self._catalog.register(table, new)
+            self._files.add_file(self._note_after(table, old), json.dumps(asdict(change)))
             self._known[table] = new
 
-    def _catalog_version(self, table: str) -> int | None:
-        """Which definition the catalog holds, if any. Someone else's table is never touched."""
-        name = self.catalog_name(table)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if properties.get(_OWNER_PROPERTY) != self._owner:
-            raise TableExistsError(f"{name} is in the catalog but is not part of {self.root}")
-        return int(properties[_VERSION_PROPERTY])
-
-    def _properties(self, definition: _Definition) -> str:
-        return (
-            f"TBLPROPERTIES ('{_OWNER_PROPERTY}' = '{self._owner}', "
-            f"'{_VERSION_PROPERTY}' = '{definition.version}')"
-        )
-
-    def _register(self, table: str, definition: _Definition) -> None:
-        """Enter the table in the catalog anew. It is external, so dropping it leaves its files."""
-        name = self.catalog_name(table)
-        self._ensure_namespace(table.partition(".")[0])
-        if self._catalog_version(table):
-            self.spark.sql(f"DROP TABLE {name}")
-        columns = ", ".join(f"`{column}` {kind}" for column, kind in definition.columns.items())
-        partitioned = definition.partition_column
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet "
-            + (f"PARTITIONED BY (`{partitioned}` string) " if partitioned else "")
-            + f"LOCATION {_quoted(definition.location)} {self._properties(definition)}"
-        )
-        self._point_partitions(name, definition, known={})
-
-    def _ensure_namespace(self, namespace: str) -> None:
-        with self._locks[namespace]:
-            if namespace not in self._namespaces:
-                self.spark.sql(
-                    f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{namespace} "
-                    f"LOCATION {_quoted(f'{self.root}/{namespace}')}"
-                )
-                self._namespaces.add(namespace)
-
-    def _point_partitions(self, name: str, change: _Definition, known: Mapping[str, str]) -> None:
-        additions = []
-        for value, location in change.partitions.items():
-            partition = f"PARTITION (`{change.partition_column}` = {_quoted(value)})"
-            if value in known:
-                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {_quoted(location)}")
-            else:
-                additions.append(f"{partition} LOCATION {_quoted(location)}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(additions)}")
-
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Match columns to a schema by name: absent ones become null, unknown ones are an error."""
-    unknown = [column for column in rows.columns if column not in schema.fieldNames()]
+    """Match columns to a schema by name and cast them strictly.
+
+    Absent columns become null, and unknown ones are an error.
+    """
+    unknown = [name for name in rows.columns if name not in schema.fieldNames()]
     if unknown:
         raise ValueError(f"The table has no column {', '.join(unknown)}")
-    given = {column.name: column.dataType for column in rows.schema}
-    return rows.select(
-        *(
-            (
-                strict_cast(F.col(column.name), given[column.name], column.dataType, column.name)
-                if column.name in given
-                else F.lit(None).cast(column.dataType)
-            ).alias(column.name)
-            for column in schema
-        )
-    )
-
-
-def _columns(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
 
+    def value(column: StructField) -> Column:
+        if column.name not in rows.columns:
+            return F.lit(None).cast(column.dataType)
+        given = rows.schema[column.name].dataType
+        return strict_cast(F.col(column.name), given, column.dataType, column.name)
+
+    return rows.select(*(value(column).alias(column.name) for column in schema))
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+def _sql_types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}

@@ -11,13 +11,15 @@ from showledger.model import ENTITIES, USERS, Entity, Layer
 from showledger.operators import ingest, rules
 from showledger.operators.cleaning import clean
 from showledger.operators.frames import stack
+from showledger.operators.skew import lookup_join
 from showledger.plans.audit import append_rejected_rows, ensure_audit_table
+from showledger.plans.bronze import stage_exports
 from showledger.session import map_concurrently
 from showledger.sources.landing import from_landing_table
 from showledger.sources.warehouse import Snapshot, Warehouse
 from showledger.streaming.runtime import batch_name, configure, for_each_batch, store_batch
 
-CHECKED_FILES = "staging.checked_files"
+SOUND_FILES = "staging.files"
 QUARANTINED_FILES = "quarantine.files"
 
 
@@ -34,14 +36,13 @@ def ingest_files(
     """
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        judged = ingest.check_files(from_landing_table(arrived))
-        checked = warehouse.open(store_batch(warehouse, CHECKED_FILES, batch_id, judged))
-        broken = checked.where(F.col("verdict") != ingest.SOUND)
-        sound = from_landing_table(arrived.join(broken, "file_id", "left_anti"))
-        outputs = {QUARANTINED_FILES: broken} | {
-            staging_table(entity): ingest.typed_records(sound, entity).drop("defect")
-            for entity in ENTITIES
-        }
+        staged = stage_exports(warehouse, from_landing_table(arrived))
+        broken = ingest.broken_files(staged.review.files)
+        records = lookup_join(staged.records, broken.select("file_id"), "file_id", "left_anti")
+        outputs = {SOUND_FILES: ingest.sound_files(staged.review.files), QUARANTINED_FILES: broken}
+        for entity in ENTITIES:
+            columns = [*entity.columns, "file_id", "delivery_date"]
+            outputs[staging_table(entity)] = records.where(ingest.is_file_of([entity])).select(*columns)
         map_concurrently(
             warehouse.spark, lambda t: store_batch(warehouse, t, batch_id, outputs[t]), outputs
         )
@@ -52,9 +53,8 @@ def ingest_files(
 def ingest_report(warehouse: Warehouse) -> DataFrame:
     """Per delivery and table: the sound and broken files so far, and the rows staged."""
     one, export = F.lit(1), ["delivery_date", ingest.bronze_table_name()]
-    sound = warehouse.read(CHECKED_FILES).where(F.col("verdict") == ingest.SOUND)
     parts = [
-        sound.select(*export, one.alias("sound_files")),
+        warehouse.read(SOUND_FILES).select(*export, one.alias("sound_files")),
         warehouse.read(QUARANTINED_FILES).select(*export, one.alias("broken_files")),
         *(
             warehouse.read(staging_table(entity)).select(

@@ -29,7 +29,7 @@ def test_batches_of_payments_add_up_to_a_rebuild(spark, warehouse, awkward_datas
 
 def test_exports_can_be_merged_again_and_in_any_order(spark, warehouse, awkward_dataset):
     staged = stage_exports(warehouse, Dataset(spark, awkward_dataset).csv_files(), [SUBSCRIPTIONS])
-    loads = staged.sound[SUBSCRIPTIONS]
+    loads = staged.review.loads[SUBSCRIPTIONS]
     for day in [*reversed(loads), loads[-1], loads[0]]:
         merged = incremental.upsert_subscriptions(warehouse, staged.rows(SUBSCRIPTIONS, [day]))
     assert_same_table(merged, run_sql(awkward_dataset, "SELECT * FROM merged_subscriptions"))

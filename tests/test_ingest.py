@@ -106,7 +106,7 @@ def test_types_are_inferred_from_all_values(spark):
 def test_very_long_fields_do_not_exhaust_the_stack(spark):
     text = 'a",\n' * 200_000
     body = 'signup_date,country\n,"' + text.replace('"', '""') + '"\n'
-    records = ingest.typed_records(delivered(spark, (USERS.file_name, body)), USERS)
+    records = ingest.typed_records(delivered(spark, (USERS.file_name, body)), [USERS])
     assert rows_of(records.select("country", "defect")) == [(text, ingest.NO_DEFECT)]
 
 
@@ -123,12 +123,12 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path_factory, rows,
     expected = [[None if value in NULL_TOKENS else value for value in row] for row in rows]
 
     whole = delivered(spark, (USERS.file_name, text.getvalue()))
-    assert_same_rows(ingest.typed_records(whole, USERS).select(*columns), expected)
+    assert_same_rows(ingest.typed_records(whole, [USERS]).select(*columns), expected)
 
     folder = write_files(tmp_path_factory.mktemp("landing"), {USERS.file_name: text.getvalue()})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
         in_pieces = read_csv_folder(spark, folder, whole_file_bytes=0, records_per_block=2)
-    assert_same_rows(ingest.typed_records(in_pieces, USERS).select(*columns), expected)
+    assert_same_rows(ingest.typed_records(in_pieces, [USERS]).select(*columns), expected)
 
 
 def test_paths_give_the_export_and_the_delivery(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from showledger import cli
-from showledger.model import CONTENT, ENTITIES, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
+from showledger.model import CONTENT, ENTITIES, PAYMENTS, SUBSCRIPTIONS, TEXT, USERS, VIEWING_LOGS
 from showledger.operators.cleaning import COMPACT
 from showledger.operators.rules import audited_id
 from showledger.plans import gold, stages
@@ -207,6 +207,15 @@ def test_a_refresh_casts_text_and_changes_nothing_if_it_cannot(warehouse, bronze
         assert [rows_of(view.read(table)) for table in tables] == before
 
 
+def test_a_refresh_keeps_the_schema_of_a_stored_table(warehouse, bronze):
+    payments = {PAYMENTS: bronze[PAYMENTS]}
+    refresh_silver(warehouse, payments)
+    warehouse.add_column_if_missing(PAYMENTS.silver_table, "remark", TEXT)
+    schema = warehouse.read(PAYMENTS.silver_table).schema
+    refresh_silver(warehouse, payments)
+    assert warehouse.read(PAYMENTS.silver_table).schema == schema
+
+
 def test_one_table_can_be_refreshed_against_the_stored_users(warehouse, bronze):
     build_silver(warehouse, {USERS: bronze[USERS]})
     run = refresh_silver(warehouse, {SUBSCRIPTIONS: bronze[SUBSCRIPTIONS]})

@@ -5,7 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from showledger.model import BIGINT, TEXT, schema_of
-from showledger.sources.warehouse import TableExistsError, Warehouse
+from showledger.sources.catalog import TableExistsError
+from showledger.sources.warehouse import Warehouse
 from tests.support import frame, restarted, rows_of
 
 TABLE = "shop.items"
@@ -44,9 +45,9 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(stocked):
 
 def test_replaced_snapshots_are_listed_for_cleaning_up(spark, stocked):
     old_files = stocked.read(TABLE).inputFiles()
-    assert stocked.unused_folders(TABLE) == []
+    assert stocked.unused_folders() == []
     stocked.replace(TABLE, frame(spark, SCHEMA, []))
-    assert sorted(spark.read.parquet(*stocked.unused_folders(TABLE)).inputFiles()) == sorted(old_files)
+    assert sorted(spark.read.parquet(*stocked.unused_folders()).inputFiles()) == sorted(old_files)
 
 
 def test_reload_matches_columns_by_name_and_keeps_the_schema(spark, stocked):
