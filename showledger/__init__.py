@@ -1,3 +1 @@
 """Bronze, silver and gold data jobs for a video subscription service, on Apache Spark."""
-
-__version__ = "0.1.0"

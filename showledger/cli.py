@@ -48,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = get_session()
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
     files = read_csv_folder(spark, options.landing, options.delivery_date) if loads_files else None
-    reports = stages.run(warehouse, options.stage, files, LAYOUTS.get(options.layout), options.refresh)
+    layout = LAYOUTS.get(options.layout)
+    reports = stages.run(warehouse, options.stage, files, layout, options.refresh)
     for stage, report in reports.items():
         print(stage)
         report.orderBy(*report.columns).show(_REPORT_LINES, truncate=False)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from showledger.operators.frames import require, stack
 from showledger.operators.sequences import top_per_group, with_row_number
-from showledger.operators.skew import lookup_join, shuffle_partitions
+from showledger.operators.skew import lookup_join, task_count
 from showledger.operators.viewing import main_genres, title_moves
 from showledger.sources.folders import checkpointed
 
@@ -53,9 +53,8 @@ def recommend_titles(
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_seen"))
         .where(~F.col("is_seen"))
     )
-    return top_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("content_id")], places).select(
-        "user_id", "place", "content_id", "score"
-    )
+    best = top_per_group(unseen, ["user_id"], [F.desc("score"), F.asc("content_id")], places)
+    return best.select("user_id", "place", "content_id", "score")
 
 
 def _shelves() -> Column:
@@ -97,13 +96,14 @@ def _shelf_picks(seen: DataFrame, slots: DataFrame, places: int) -> DataFrame:
         .select("*", (count + places).alias("depth"), _slot(count + places))
     )
     # An account that has seen most of the catalog reaches deep, so its ranks are dealt out in runs.
+    run = F.sequence(first, F.least(depth, first + _RANKS_PER_RUN - 1))
     wanted = (
         lookup_join(tastes, slots, "slot", "left")
         .withColumn("taste", taste)
         .withColumn("bar", F.coalesce(F.max(score).over(of_user), F.lit(0.0)))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_RUN))))
-        .repartition(shuffle_partitions(seen.sparkSession), "user_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(depth, first + _RANKS_PER_RUN - 1))))
+        .repartition(task_count(seen), "user_id", "first")
+        .withColumn("rank", F.explode(run))
         .select("user_id", _slot(F.col("rank")), "taste", "bar")
     )
     return (

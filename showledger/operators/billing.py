@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.functions.business import has_status, money_sum, money_sum_or_zero, ratio, sum_or_zero
+from showledger.functions.business import has_status, money_sum, ratio, sum_or_zero
 from showledger.functions.dates import month_start
 from showledger.operators.attribution import payments_by_owner
 from showledger.operators.frames import require
@@ -57,13 +57,13 @@ def failed_payment_recovery(payments: DataFrame, grace_days: int = 45) -> DataFr
 def revenue_movements(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Why collected revenue changed from the month before, per ``movement`` of the payers.
 
-    A payer is ``new``, has ``returned`` after a gap, ``paid_more``, ``paid_less``, ``paid_same``, or
-    has ``lapsed``. A month's ``revenue_change`` values add up to its change in revenue; the month
-    after the last payment shows everyone as lapsed.
+    A payer is ``new``, has ``returned`` after a gap, ``paid_more``, ``paid_less``, ``paid_same``,
+    or has ``lapsed``. A month's ``revenue_change`` values add up to its change in revenue; the
+    month after the last payment shows everyone as lapsed.
     """
-    month, paid = F.col("month_start"), F.col("paid")
+    month, paid, paid_before = F.col("month_start"), F.col("paid"), F.col("paid_before")
     of_user = Window.partitionBy("user_id").orderBy(month)
-    paid_before, paid_last_month = F.col("paid_before"), F.col("last_month") == F.add_months(month, -1)
+    paid_last_month = F.col("last_month") == F.add_months(month, -1)
     arrival = (
         F.when(F.isnull("last_month"), "new")
         .when(~paid_last_month, "returned")

@@ -18,7 +18,7 @@ SUCCESS, FAILED, MISSING = "success", "failed", "missing"
 
 
 @dataclass(frozen=True)
-class Review:
+class Verdicts:
     """Which exports are fit to load.
 
     ``outcomes`` has one row per delivery and table, delivered or not: its ``status``,
@@ -45,14 +45,14 @@ class Review:
         )
 
 
-def review(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Review:
+def judge_exports(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Verdicts:
     """Settle the verdicts. Only the outcomes are collected: five rows per delivery day."""
     files = checkpointed(judged_files)
     outcomes = _outcomes(files, entities)
     status = {(row.table_name, row.delivery_date): row.status for row in outcomes.collect()}
     days = sorted({day for _, day in status})
     loads = {e: [day for day in days if status[e.bronze_table, day] == SUCCESS] for e in entities}
-    return Review(files, outcomes, days, loads)
+    return Verdicts(files, outcomes, days, loads)
 
 
 def _outcomes(judged_files: DataFrame, entities: Sequence[Entity]) -> DataFrame:

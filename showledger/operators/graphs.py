@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.frames import require, stack
-from showledger.operators.skew import SALT, HotKeys, lookup_join, shuffle_partitions
+from showledger.operators.skew import SALT, HotKeys, lookup_join, task_count
 from showledger.operators.viewing import title_moves
 from showledger.sources.folders import checkpointed
 
@@ -45,7 +45,7 @@ def linked_accounts(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another (columns ``a``, ``b``) with its ``component``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node merges into
+    This is randomized contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node merges into
     the neighbor with the lowest hash, so the graph shrinks by a constant factor per pass whatever
     its shape, and even one long chain needs only a logarithmic number of passes.
     """
@@ -61,9 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = lookup_join(earlier, labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        followed = lookup_join(earlier, labels.toDF("component", "final"), "component", "left")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return checkpointed(labels)
 
 
@@ -106,7 +105,7 @@ def page_rank(
     flows = _flows(checkpointed(edges))
     hot = HotKeys.find(flows, "node")
     keys = ["node", SALT] if hot else ["node"]
-    tasks = shuffle_partitions(edges.sparkSession)
+    tasks = task_count(flows)
     flows = (hot.scatter(flows) if hot else flows).repartition(tasks, *keys).persist()
     score, is_sink = F.col("score"), F.col("is_sink")
 

@@ -105,7 +105,7 @@ def version_history(entity: Entity, exports: DataFrame, loads: Sequence[date]) -
     )
 
 
-def merge_subscriptions(current: DataFrame | None, export: DataFrame) -> DataFrame:
+def merge_subscriptions(current: DataFrame, export: DataFrame) -> DataFrame:
     """One row per subscription in either input, with the values of its latest export.
 
     The merge only takes minima and maxima, so neither order nor repetition changes the outcome.
@@ -115,7 +115,7 @@ def merge_subscriptions(current: DataFrame | None, export: DataFrame) -> DataFra
         *SUBSCRIPTIONS.columns, delivered.alias("first_delivery"), delivered.alias("last_delivery")
     )
     return (
-        (incoming if current is None else current.unionByName(incoming))
+        current.unionByName(incoming)
         .groupBy("subscription_id")
         .agg(
             F.min("first_delivery").alias("first_delivery"),

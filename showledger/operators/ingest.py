@@ -71,7 +71,7 @@ def tally_records(records: DataFrame, *measures: Column) -> DataFrame:
 
 
 def judge_files(manifest: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The manifest with each file's ``columns`` and ``verdict``, and the sound ones' ``record_count``.
+    """The manifest with each file's ``columns``, ``verdict`` and, if sound, ``record_count``.
 
     The verdict is the first reason that breaks the file, or ``ok``; null for an unknown file name.
     """
@@ -144,7 +144,7 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
 
 
 def readings(files: CsvFiles, columns: Sequence[str], lost_only: bool = False) -> DataFrame:
-    """Each ``raw_value`` that sound files hold in the columns, and the text of what it ``loads_as``.
+    """Each ``raw_value`` that sound files hold in the columns, and what it ``loads_as``.
 
     Null tokens are left out, and with ``lost_only`` so is every value that loads as more than null.
     """
@@ -186,19 +186,19 @@ def _records(
     The header is resolved once per block, which leaves one array lookup per cell.
     """
     columns = tuple(column_types(entities))
-    names, record, has_quotes = F.col("names"), F.col("record"), F.col("has_quotes")
-    positions = F.transform(text_array(columns), lambda c: (F.array_position(names, c) - 1).cast("int"))
-    misshapen = f"if(is_open, {OPEN_QUOTE}, if(size(fields) > width, {LONG_RECORD}, null)) AS defect"
+    names, record = F.col("names"), F.col("record")
+    positions = F.transform(text_array(columns), lambda name: F.array_position(names, name) - 1)
+    is_open = F.col("has_quotes") & csv_text.ends_inside_quotes(record)
     cells = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(columns)]
     return (
         files.blocks.where(is_file_of(entities))
         .withColumn("names", _header_columns())
-        .withColumns({"width": F.size(names), "positions": positions})
+        .withColumns({"width": F.size(names), "positions": positions.cast("array<int>")})
         .withColumn("record", F.explode(csv_text.split_records(F.col("block"))))
         .withColumn("has_quotes", record.contains('"'))
-        .withColumns({"fields": _fields(), "is_open": has_quotes & csv_text.ends_inside_quotes(record)})
-        .selectExpr(*FILE_COLUMNS, misshapen, *cells)
-        .withColumns({"defect": _defect(columns)} | {name: value(name) for name in columns})
+        .withColumns({"fields": _fields(), "is_open": is_open})
+        .selectExpr(*FILE_COLUMNS, "is_open", "size(fields) > width AS is_too_long", *cells)
+        .select(*FILE_COLUMNS, _defect(columns), *(value(name).alias(name) for name in columns))
     )
 
 
@@ -220,10 +220,11 @@ def _fields() -> Column:
 def _defect(columns: tuple[str, ...]) -> Column:
     bad_numbers = (_is_bad_number(c) for c in columns if isinstance(_TYPES[c], NumericType))
     in_values = F.when(reduce(or_, bad_numbers), BAD_NUMBER).otherwise(NO_DEFECT)
+    in_shape = F.when(F.col("is_open"), OPEN_QUOTE).when(F.col("is_too_long"), LONG_RECORD)
     # A lambda keeps this projection out of whole-stage code generation, which would put the parsers
     # of all columns into one method that is too large for the JVM to compile.
-    in_shape = F.transform(F.array("defect"), lambda defect: defect)[0]
-    return F.greatest(in_shape, in_values)
+    in_shape = F.transform(F.array(in_shape), lambda defect: defect)[0]
+    return F.greatest(in_shape, in_values).alias("defect")
 
 
 @cache

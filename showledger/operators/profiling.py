@@ -17,7 +17,7 @@ from showledger.operators.rules import RULES
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A column of ``child`` that is named like the id of ``parent`` and should hold one."""
 
     child: Entity
@@ -28,12 +28,12 @@ class Reference:
         return f"{self.child.name}.{self.parent.id_column}"
 
 
-REFERENCES = (
-    Reference(SUBSCRIPTIONS, USERS),
-    Reference(PAYMENTS, USERS),
-    Reference(VIEWING_LOGS, USERS),
-    Reference(PAYMENTS, SUBSCRIPTIONS),
-    Reference(VIEWING_LOGS, CONTENT),
+FOREIGN_KEYS = (
+    ForeignKey(SUBSCRIPTIONS, USERS),
+    ForeignKey(PAYMENTS, USERS),
+    ForeignKey(VIEWING_LOGS, USERS),
+    ForeignKey(PAYMENTS, SUBSCRIPTIONS),
+    ForeignKey(VIEWING_LOGS, CONTENT),
 )
 
 
@@ -72,7 +72,7 @@ def summarize_layer(silver: Layer, audit_rows: DataFrame) -> DataFrame:
 
 
 def row_accounting(bronze: Layer) -> DataFrame:
-    """What becomes of every bronze row: dropped by cleaning and why, flagged by a rule, or clean."""
+    """What becomes of every bronze row: dropped and why, flagged by a rule, or clean."""
     parents = {USERS: clean(USERS, bronze[USERS])}
     kept = F.when(F.col("flagged"), "flagged").otherwise("clean")
     parts = []
@@ -102,7 +102,7 @@ def _outcome(outcome: Column, rows: Column) -> Column:
 
 
 def _user_outcomes(dropped: Column, kept: Column) -> Column:
-    """A dropped user row takes its copies with it; of a kept one, all copies but one are surplus."""
+    """A dropped user row takes its copies along; of a kept one, all but one are surplus."""
     dropped = dropped.when(F.col("age").isNull(), "null_age").when(
         ~has_possible_age(), "impossible_age"
     )
@@ -113,16 +113,16 @@ def _user_outcomes(dropped: Column, kept: Column) -> Column:
 
 
 def orphan_references(bronze: Layer) -> DataFrame:
-    """For each of ``REFERENCES``, how many cleaned rows have no key or one that matches nothing.
+    """For each of ``FOREIGN_KEYS``, how many cleaned rows have no key or one that matches nothing.
 
     It starts from bronze because silver payments no longer have their ``user_id``.
     """
     reports = []
-    for reference in REFERENCES:
-        column = reference.parent.id_column
+    for foreign_key in FOREIGN_KEYS:
+        column = foreign_key.parent.id_column
         key, copies = F.col(column), F.col("copies")
-        children = require(bronze[reference.child], reference.child.id_column)
-        parents = clean(reference.parent, bronze[reference.parent])
+        children = require(bronze[foreign_key.child], foreign_key.child.id_column)
+        parents = clean(foreign_key.parent, bronze[foreign_key.parent])
         sides = [
             children.select(column, F.lit(1).alias("copies"), F.lit(False).alias("known")),
             parents.select(column, F.lit(0).alias("copies"), F.lit(True).alias("known")),
@@ -133,7 +133,7 @@ def orphan_references(bronze: Layer) -> DataFrame:
             .groupBy(column)
             .agg(F.sum(copies).alias("copies"), F.bool_or("known").alias("known"))
             .agg(
-                F.lit(reference.name).alias("reference_name"),
+                F.lit(foreign_key.name).alias("reference_name"),
                 sum_or_zero(copies).alias("child_rows"),
                 sum_or_zero(F.when(key.isNull(), copies)).alias("null_rows"),
                 sum_or_zero(F.when(is_orphan, copies)).alias("orphan_rows"),
@@ -174,16 +174,11 @@ def column_profile(tables: Layer) -> DataFrame:
         values = (F.col(name) if t == data_type else F.lit(None).cast(t) for t in types)
         return F.struct(F.lit(number).alias("number"), *map(Column.alias, values, slots))
 
-    cells = stack(
-        rows.select(
-            F.inline(
-                F.array(
-                    *(cell(i, c.name, c.dataType) for i, (e, c) in enumerate(columns) if e == entity)
-                )
-            )
-        )
-        for entity, rows in tables.items()
-    )
+    def cells_of(entity: Entity) -> Column:
+        own = [cell(n, c.name, c.dataType) for n, (e, c) in enumerate(columns) if e == entity]
+        return F.inline(F.array(*own))
+
+    cells = stack(rows.select(cells_of(entity)) for entity, rows in tables.items())
     is_null = F.coalesce(*(F.when(F.col(slot).isNotNull(), False) for slot in slots), F.lit(True))
     profile = (
         count_copies(cells, "number", *slots)

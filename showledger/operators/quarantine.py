@@ -14,6 +14,7 @@ from showledger.model import PAYMENTS, SUBSCRIPTIONS, USERS, Entity, Layer
 from showledger.operators.frames import require, stack
 from showledger.operators.rules import AGE_RANGE, AMOUNT, KNOWN_SUBSCRIPTION, KNOWN_USER
 from showledger.operators.skew import lookup_join
+from showledger.sources.folders import checkpointed
 
 MISSING_ID = "Id is missing"
 MISSING_AGE = "Age is missing"
@@ -62,7 +63,7 @@ def held_back(screened: Layer) -> DataFrame:
 def monthly_revenue(screened: Layer) -> DataFrame:
     """Per month, the payments that pass beside those held back. Each payment counts once."""
     passed, amount = F.isnull("reason"), F.col("amount")
-    charges = (
+    charges = checkpointed(
         require(screened[PAYMENTS], "payment_id")
         .groupBy("subscription_id", month_timestamp("payment_date").alias("month"))
         .agg(

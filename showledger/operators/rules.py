@@ -81,7 +81,7 @@ class ValueRule(Rule):
 
 
 @dataclass(frozen=True)
-class ReferenceRule(Rule):
+class ForeignKeyRule(Rule):
     """Flags the rows whose value is null or is not the id of a ``parent`` row."""
 
     parent: Entity
@@ -105,7 +105,7 @@ AGE_RANGE = ValueRule(
 DURATION = ValueRule(
     CONTENT, "duration_check", "Duration must be > 0", "duration_min", lambda v: v <= 0
 )
-KNOWN_USER = ReferenceRule(
+KNOWN_USER = ForeignKeyRule(
     SUBSCRIPTIONS, "fk_user_check", "User does not exist", "user_id", parent=USERS
 )
 AMOUNT = ValueRule(
@@ -121,7 +121,7 @@ WATCH_TIME = ValueRule(
 RULES = (AGE_RANGE, DURATION, KNOWN_USER, AMOUNT, WATCH_TIME)
 
 # Not part of the audit, but it decides which payments reach the revenue mart.
-KNOWN_SUBSCRIPTION = ReferenceRule(
+KNOWN_SUBSCRIPTION = ForeignKeyRule(
     PAYMENTS,
     "fk_subscription_check",
     "Subscription does not exist",
@@ -141,11 +141,12 @@ def audit(tables: Layer, parents: Layer, rejected_at: Column) -> DataFrame:
 
 def audited_id() -> Column:
     """The id of the offending row of an audit row, as text, read from its JSON."""
-    row_id = F
-    for entity in ENTITIES:
+
+    def id_of(entity: Entity) -> Column:
         row = F.from_json("row_data", schema_of(**{entity.id_column: TEXT}))
-        row_id = row_id.when(F.col("table_name") == entity.silver_table, row[entity.id_column])
-    return row_id.alias("row_id")
+        return F.when(F.col("table_name") == entity.silver_table, row[entity.id_column])
+
+    return F.coalesce(*map(id_of, ENTITIES)).alias("row_id")
 
 
 def with_offending_values(audit_rows: DataFrame, rule: Rule) -> DataFrame:

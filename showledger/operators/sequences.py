@@ -41,7 +41,8 @@ def with_row_number(rows: DataFrame, key: str, order: Sequence[Column], name: st
     """Number the rows of each key from 1. The rows of a hot key are numbered range by range."""
 
     def numbered(part: DataFrame, *group: str) -> DataFrame:
-        return part.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return part.withColumn(name, F.row_number().over(in_order))
 
     hot = HotKeys.find(rows, key)
     if hot is None:
@@ -74,11 +75,12 @@ def top_per_group(
 
 def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``_range``, ascending with the order. Spark draws the cuts at random, so pin them."""
-    return checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return checkpointed(ranges)
 
 
 def _neighbors(steps: DataFrame, *group: str) -> DataFrame:
-    # Ids tend to start alike. Leading with a hash lets the sort tell groups apart by its key prefix.
+    # Ids tend to start alike. A leading hash lets the sort tell groups apart by their first bytes.
     in_order = Window.partitionBy(F.xxhash64(*group), *group).orderBy("later")
     return (
         steps.repartition(*group)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.showledger.hotKey.rowsPerTask"
@@ -19,16 +19,19 @@ SALT = "_salt"
 _SLICES = "_slices"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jconf.numShufflePartitions()
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many partitions to ask for where adaptive execution must not merge them."""
+    spark = rows.sparkSession
+    configured = spark._jconf.numShufflePartitions()
+    return min(configured, spark.sparkContext.defaultParallelism) if is_small(rows) else configured
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The most frequent values of a column, each with the number of tasks that should share it."""
@@ -46,7 +49,7 @@ class HotKeys:
         if is_small(rows):
             return None
         spark = rows.sparkSession
-        tasks = shuffle_partitions(spark)
+        tasks = task_count(rows)
         rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
         slices = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(tasks)).cast("int")
         largest = (

@@ -52,14 +52,15 @@ def monthly_churn(subscriptions: DataFrame) -> DataFrame:
     Periods that end before they start are left out.
     """
     start, end = F.col("start_date"), F.col("end_date")
-    no, yes = F.lit(False), F.lit(True)
-    events = [
-        (month_start(start), yes, no),
-        (month_start(end), no, month_start(start) < month_start(end)),
-    ]
-    names = ("month_start", "starts", "churns")
-    events = F.array(*(F.struct(*(c.alias(n) for c, n in zip(event, names))) for event in events))
+    first_month, last_month = month_start(start), month_start(end)
 
+    def event(month: Column, starts: bool, churns: Column) -> Column:
+        values = {"month_start": month, "starts": F.lit(starts), "churns": churns}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    events = F.array(
+        event(first_month, True, F.lit(False)), event(last_month, False, first_month < last_month)
+    )
     growth = F.col("started") - F.col("ended")
     at_end = F.sum(growth).over(Window.partitionBy("plan").orderBy("month_start"))
     return (

@@ -46,17 +46,17 @@ class StagedExports:
 
     snapshot: Snapshot
     records: DataFrame
-    review: exports.Review
+    verdicts: exports.Verdicts
 
     def rows(self, entity: Entity, deliveries: Sequence[date] | None = None) -> DataFrame:
         """The typed rows of some or all of an entity's sound exports, with ``delivery_date``."""
-        deliveries = self.review.loads[entity] if deliveries is None else list(deliveries)
+        deliveries = self.verdicts.loads[entity] if deliveries is None else list(deliveries)
         wanted = ingest.is_file_of([entity]) & F.col("delivery_date").isin(deliveries)
         return self.records.where(wanted).select(*entity.columns, "delivery_date")
 
     def as_of(self, entity: Entity, delivery: date) -> DataFrame:
         """The rows of the latest sound export up to a delivery; none if there is none."""
-        latest = [day for day in self.review.loads[entity] if day <= delivery][-1:]
+        latest = [day for day in self.verdicts.loads[entity] if day <= delivery][-1:]
         return self.rows(entity, latest).drop("delivery_date")
 
 
@@ -67,7 +67,7 @@ def stage_exports(
     snapshot = warehouse.stage(_EXPORTS, ingest.typed_records(files, entities), _EXPORT_COLUMNS)
     records = warehouse.open(snapshot)
     judged = ingest.judge_files(files.manifest, ingest.tally_records(records))
-    return StagedExports(snapshot, records, exports.review(judged, entities))
+    return StagedExports(snapshot, records, exports.judge_exports(judged, entities))
 
 
 def ensure_bronze_table(warehouse: Warehouse, entity: Entity) -> None:
@@ -98,16 +98,16 @@ def build_bronze(
         partial(warehouse.ensure, LOAD_LOG, LOAD_LOG_SCHEMA),
         *(partial(ensure_bronze_table, warehouse, entity) for entity in entities),
     )
-    review = staged.review
+    verdicts = staged.verdicts
     earlier_rows = {
         entity.bronze_table: warehouse.read(entity.bronze_table).count()
         for entity in existing
-        if review.loads[entity][:1] != review.deliveries[:1]
+        if verdicts.loads[entity][:1] != verdicts.deliveries[:1]
     }
 
-    loaded = [entity for entity in entities if review.loads[entity]]
+    loaded = [entity for entity in entities if verdicts.loads[entity]]
     map_concurrently(warehouse.spark, partial(_publish_latest, warehouse, staged), loaded)
-    log_rows = review.loaded_files().withColumn("load_timestamp", audit_timestamp(run_time))
+    log_rows = verdicts.loaded_files().withColumn("load_timestamp", audit_timestamp(run_time))
     warehouse.append(LOAD_LOG, log_rows)
 
     so_far = Window.partitionBy("table_name").orderBy("delivery_date")
@@ -116,12 +116,12 @@ def build_bronze(
         constant(earlier_rows, "map<string, bigint>")[F.col("table_name")],
         F.lit(0),
     )
-    return review.outcomes.withColumn("table_rows", table_rows)
+    return verdicts.outcomes.withColumn("table_rows", table_rows)
 
 
 def _publish_latest(warehouse: Warehouse, staged: StagedExports, entity: Entity) -> None:
     """Point a table at its latest sound export. One without records has no folder yet."""
-    table, day = entity.bronze_table, staged.review.loads[entity][-1]
+    table, day = entity.bronze_table, staged.verdicts.loads[entity][-1]
     schema = warehouse.read(table).schema
     of_entity = warehouse.split(staged.snapshot, "file_name").get(entity.file_name)
     export = of_entity and warehouse.split(of_entity, "delivery_date").get(day.isoformat())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.dates import audit_timestamp
-from showledger.model import ENTITIES, SUBSCRIPTIONS
+from showledger.model import DATE, ENTITIES, SUBSCRIPTIONS, column_types, schema_of
 from showledger.operators import history, marts, rules
 from showledger.operators.cleaning import clean
 from showledger.plans.audit import (
@@ -30,16 +30,22 @@ _DELIVERY_RUN = "delivery-"
 
 
 def upsert_subscriptions(warehouse: Warehouse, export: DataFrame) -> DataFrame:
-    """Merge an export, with its ``delivery_date``, into the table of all subscriptions ever seen."""
-    exists = warehouse.exists(CURRENT_SUBSCRIPTIONS)
-    current = warehouse.read(CURRENT_SUBSCRIPTIONS) if exists else None
-    return warehouse.replace(CURRENT_SUBSCRIPTIONS, history.merge_subscriptions(current, export))
+    """Merge an export, with its ``delivery_date``, into the table of every subscription seen."""
+    merged = history.merge_subscriptions(read_current_subscriptions(warehouse), export)
+    return warehouse.replace(CURRENT_SUBSCRIPTIONS, merged)
+
+
+def read_current_subscriptions(warehouse: Warehouse) -> DataFrame:
+    """The table that ``upsert_subscriptions`` maintains, created empty if it is absent."""
+    schema = schema_of(**column_types([SUBSCRIPTIONS]), first_delivery=DATE, last_delivery=DATE)
+    warehouse.ensure(CURRENT_SUBSCRIPTIONS, schema)
+    return warehouse.read(CURRENT_SUBSCRIPTIONS)
 
 
 def store_subscription_versions(warehouse: Warehouse, staged: StagedExports) -> DataFrame:
     """Replace the table of subscription versions and their validity periods."""
     versions = history.version_history(
-        SUBSCRIPTIONS, staged.rows(SUBSCRIPTIONS), staged.review.loads[SUBSCRIPTIONS]
+        SUBSCRIPTIONS, staged.rows(SUBSCRIPTIONS), staged.verdicts.loads[SUBSCRIPTIONS]
     )
     return warehouse.replace(SUBSCRIPTION_VERSIONS, versions)
 
@@ -57,7 +63,7 @@ def audit_deliveries(warehouse: Warehouse, staged: StagedExports) -> DataFrame:
         append_rejected_rows(warehouse, flagged, run_id=f"{_DELIVERY_RUN}{delivery}")
 
     ensure_audit_table(warehouse)
-    map_concurrently(warehouse.spark, audit, staged.review.deliveries)
+    map_concurrently(warehouse.spark, audit, staged.verdicts.deliveries)
     run = F.col(RUN_COLUMN)
     return (
         warehouse.read(REJECTED_ROWS)

@@ -48,10 +48,10 @@ def run(
     stages = stages_of(command)
     if "bronze" in stages and files is None:
         raise ValueError("The bronze stage needs delivered files")
-    store_silver, usual_layout = (refresh_silver, BY_METHOD) if refresh else (build_silver, STANDARD)
 
     def silver() -> DataFrame:
-        return store_silver(warehouse, read_bronze(warehouse), layout or usual_layout).summary()
+        store, usual_layout = (refresh_silver, BY_METHOD) if refresh else (build_silver, STANDARD)
+        return store(warehouse, read_bronze(warehouse), layout or usual_layout).summary()
 
     jobs = {
         "bronze": lambda: build_bronze(warehouse, files),

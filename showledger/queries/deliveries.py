@@ -14,23 +14,23 @@ from showledger.sources.warehouse import Warehouse
 
 def load_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load against its table's previous one, by row count and checksums."""
-    review = exports.review(ingest.check_files(Dataset(spark, data_dir).csv_files()))
-    return history.load_changes(review.loaded_files())
+    verdicts = exports.judge_exports(ingest.check_files(Dataset(spark, data_dir).csv_files()))
+    return history.load_changes(verdicts.loaded_files())
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids added, removed and changed by each load of each table."""
     staged = stage_exports(Warehouse.scratch(spark), Dataset(spark, data_dir).csv_files())
-    return history.snapshot_changes({e: staged.rows(e) for e in ENTITIES}, staged.review.loads)
+    return history.snapshot_changes({e: staged.rows(e) for e in ENTITIES}, staged.verdicts.loads)
 
 
 def subscriptions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored latest state of every subscription ever delivered, merged export by export."""
     warehouse = Warehouse.scratch(spark)
     staged = stage_exports(warehouse, Dataset(spark, data_dir).csv_files(), [SUBSCRIPTIONS])
-    for deliveries in [[day] for day in staged.review.loads[SUBSCRIPTIONS]] or [[]]:
-        incremental.upsert_subscriptions(warehouse, staged.rows(SUBSCRIPTIONS, deliveries))
-    return warehouse.read(incremental.CURRENT_SUBSCRIPTIONS)
+    for delivery in staged.verdicts.loads[SUBSCRIPTIONS]:
+        incremental.upsert_subscriptions(warehouse, staged.rows(SUBSCRIPTIONS, [delivery]))
+    return incremental.read_current_subscriptions(warehouse)
 
 
 def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every delivery, then tell for each offending id when it was flagged and if it still is."""
+    """Audit every delivery; tell when each offending id was flagged and whether it still is."""
     warehouse = Warehouse.scratch(spark)
     staged = stage_exports(warehouse, Dataset(spark, data_dir).csv_files())
     audit_rows = incremental.audit_deliveries(warehouse, staged)
-    return history.rejection_history(audit_rows, max(staged.review.deliveries, default=None))
+    return history.rejection_history(audit_rows, max(staged.verdicts.deliveries, default=None))

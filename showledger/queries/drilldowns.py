@@ -33,7 +33,7 @@ from showledger.sources.warehouse import Warehouse
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed record of every sound file as JSON, to trace a row back to its file."""
     staged = stage_exports(Warehouse.scratch(spark), Dataset(spark, data_dir).csv_files())
-    sound = ingest.sound_files(staged.review.files).select("file_id", ingest.bronze_table_name())
+    sound = ingest.sound_files(staged.verdicts.files).select("file_id", ingest.bronze_table_name())
     records = stack(
         staged.records.where(ingest.is_file_of([entity])).select(
             "file_id", row_to_json(entity.columns).alias("row_data")

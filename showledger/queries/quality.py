@@ -106,4 +106,5 @@ def revenue_after_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def _log_violations(spark: SparkSession, data_dir: str, rule: rules.Rule) -> DataFrame:
     silver = Dataset(spark, data_dir).silver_layer(rule.entity, USERS)
     flagged = rule.audit(silver[rule.entity], silver, audit_timestamp())
-    return rules.with_offending_values(append_rejected_rows(Warehouse.scratch(spark), flagged), rule)
+    stored = append_rejected_rows(Warehouse.scratch(spark), flagged)
+    return rules.with_offending_values(stored, rule)

@@ -33,7 +33,7 @@ def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in collected revenue, split into new, returned, lapsed and other payers."""
+    """Each month's change in collected revenue, by new, returned, lapsed and staying payers."""
     return billing.revenue_movements(*Dataset(spark, data_dir).silver(PAYMENTS, SUBSCRIPTIONS))
 
 

@@ -1,4 +1,4 @@
-"""Queries that read their inputs as streams until they have caught up, and return what is stored."""
+"""Queries that stream their inputs until they have caught up, and return what is stored."""
 
 from __future__ import annotations
 

@@ -35,7 +35,7 @@ class Definition:
 
 
 class Catalog:
-    """The catalog entries of the warehouse at ``root``. Entries of anyone else are never touched."""
+    """The catalog entries of the warehouse at ``root``. Other entries are never touched."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str):
         self._spark = spark

@@ -25,9 +25,8 @@ class FileSystem:
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, location: str) -> str:
         with closing(self._fs.open(self._path(location))) as stream:

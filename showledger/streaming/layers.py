@@ -14,10 +14,9 @@ from showledger.operators.frames import stack
 from showledger.operators.skew import lookup_join
 from showledger.plans.audit import append_rejected_rows, ensure_audit_table
 from showledger.plans.bronze import stage_exports
-from showledger.session import map_concurrently
 from showledger.sources.landing import from_landing_table
 from showledger.sources.warehouse import Snapshot, Warehouse
-from showledger.streaming.runtime import batch_name, configure, for_each_batch, store_batch
+from showledger.streaming.runtime import batch_name, configure, for_each_batch, store_batch_tables
 
 SOUND_FILES = "staging.files"
 QUARANTINED_FILES = "quarantine.files"
@@ -36,16 +35,15 @@ def ingest_files(
     """
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        staged = stage_exports(warehouse, from_landing_table(arrived))
-        broken = ingest.broken_files(staged.review.files)
+        staged = stage_exports(Warehouse.scratch(warehouse.spark), from_landing_table(arrived))
+        sound = ingest.sound_files(staged.verdicts.files)
+        broken = ingest.broken_files(staged.verdicts.files)
         records = lookup_join(staged.records, broken.select("file_id"), "file_id", "left_anti")
-        outputs = {SOUND_FILES: ingest.sound_files(staged.review.files), QUARANTINED_FILES: broken}
+        outputs = {SOUND_FILES: sound, QUARANTINED_FILES: broken}
         for entity in ENTITIES:
-            columns = [*entity.columns, "file_id", "delivery_date"]
-            outputs[staging_table(entity)] = records.where(ingest.is_file_of([entity])).select(*columns)
-        map_concurrently(
-            warehouse.spark, lambda t: store_batch(warehouse, t, batch_id, outputs[t]), outputs
-        )
+            own = records.where(ingest.is_file_of([entity]))
+            outputs[staging_table(entity)] = own.select(*entity.columns, "file_id", "delivery_date")
+        store_batch_tables(warehouse, batch_id, outputs)
 
     return for_each_batch(landing.where(ingest.is_file_of()), store, warehouse, "files", every)
 

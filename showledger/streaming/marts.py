@@ -7,6 +7,7 @@ everything. Each batch stores the whole mart, which is small, as a new snapshot
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,14 @@ from showledger.model import VIEWING_LOGS
 from showledger.operators import marts
 from showledger.operators.frames import require, stack
 from showledger.plans.gold import CONTENT_MART, REVENUE_MART
-from showledger.session import map_concurrently
 from showledger.sources.folders import checkpointed
 from showledger.sources.warehouse import Warehouse
-from showledger.streaming.runtime import for_each_batch, read_batches, store_batch
+from showledger.streaming.runtime import (
+    for_each_batch,
+    read_batches,
+    store_batch,
+    store_batch_tables,
+)
 
 DAILY_VIEWING = "gold.daily_viewing"
 
@@ -83,45 +88,43 @@ def maintain_revenue_metrics(
     payments joined with all subscriptions, and the earlier payments joined with its new ones.
     Spark's own join of two streams would instead hold every row and emit every pair of repeats.
     """
-
-    def increase(rows: DataFrame, batch_id: int) -> DataFrame:
-        is_payment = F.col("payment_id").isNotNull()
-        reduced = {
-            _CHARGES: marts.monthly_charges(rows.where(is_payment)),
-            _OWNERS: marts.count_copies(rows.where(~is_payment), "subscription_id", "user_id"),
-        }
-        map_concurrently(
-            warehouse.spark, lambda t: store_batch(warehouse, t, batch_id, reduced[t]), reduced
-        )
-        new, earlier, so_far = (batch_id, batch_id), (0, batch_id - 1), (0, batch_id)
-        matches = [
-            marts.owner_revenue(
-                read_batches(warehouse, _CHARGES, *charges), read_batches(warehouse, _OWNERS, *owners)
-            )
-            for charges, owners in [(new, so_far), (earlier, new)]
-        ]
-        paid = checkpointed(
-            stack(matches).groupBy("month", "user_id").agg(money_sum("revenue").alias("revenue"))
-        )
-        newcomers = paid.drop("revenue")
-        if batch_id > 0:
-            newcomers = newcomers.subtract(read_batches(warehouse, _PAYERS, *earlier))
-        newcomers = warehouse.open(store_batch(warehouse, _PAYERS, batch_id, newcomers))
-        return (
-            stack([paid.drop("user_id"), newcomers])
-            .groupBy("month")
-            .agg(money_sum("revenue").alias("total_revenue"), F.count("user_id").alias("paying_users"))
-        )
-
     both = stack(
         [
             payments.select("payment_id", "subscription_id", "payment_date", "amount"),
             subscriptions.select("subscription_id", "user_id"),
         ]
     )
+    increase = partial(_revenue_increase, warehouse)
     return _accumulate(warehouse, REVENUE_MART.table, both, increase, every)
 
 
+def _revenue_increase(warehouse: Warehouse, rows: DataFrame, batch_id: int) -> DataFrame:
+    is_payment = F.isnotnull("payment_id")
+    reduced = {
+        _CHARGES: marts.monthly_charges(rows.where(is_payment)),
+        _OWNERS: marts.count_copies(rows.where(~is_payment), "subscription_id", "user_id"),
+    }
+    store_batch_tables(warehouse, batch_id, reduced)
+
+    stored = partial(read_batches, warehouse)
+    new, earlier, so_far = (batch_id, batch_id), (0, batch_id - 1), (0, batch_id)
+    matches = stack(
+        marts.owner_revenue(stored(_CHARGES, *charges), stored(_OWNERS, *owners))
+        for charges, owners in [(new, so_far), (earlier, new)]
+    )
+    paid = checkpointed(matches.groupBy("month", "user_id").agg(money_sum("revenue").alias("paid")))
+
+    newcomers = paid.drop("paid")
+    if batch_id > 0:
+        newcomers = newcomers.subtract(stored(_PAYERS, *earlier))
+    newcomers = warehouse.open(store_batch(warehouse, _PAYERS, batch_id, newcomers))
+    return (
+        stack([paid.drop("user_id"), newcomers])
+        .groupBy("month")
+        .agg(money_sum("paid").alias("total_revenue"), F.count("user_id").alias("paying_users"))
+    )
+
+
 def maintain_daily_viewing(
     warehouse: Warehouse, viewing_logs: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -156,8 +159,9 @@ def _accumulate(
         totals = increase(batch, batch_id)
         if batch_id > 0:
             key, *measures = totals.schema
+            before = read_batches(warehouse, totals_table, batch_id - 1, batch_id - 1)
             totals = (
-                totals.unionByName(read_batches(warehouse, totals_table, batch_id - 1, batch_id - 1))
+                totals.unionByName(before)
                 .groupBy(key.name)
                 .agg(*(F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures))
             )

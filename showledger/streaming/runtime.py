@@ -6,12 +6,13 @@ twice, so every sink here stores a batch under the batch's own name: a repeat re
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from showledger.session import map_concurrently
 from showledger.sources.warehouse import Snapshot, Warehouse
 
 BATCH_COLUMN = "batch"
@@ -32,9 +33,9 @@ def for_each_batch(
     name: str,
     every: str | None,
 ) -> StreamingQuery:
-    return configure(rows.writeStream.outputMode("update"), warehouse, name, every).foreachBatch(
-        store
-    ).start()
+    """Start a stream that hands each batch and its number to ``store``."""
+    writer = configure(rows.writeStream.outputMode("update"), warehouse, name, every)
+    return writer.foreachBatch(store).start()
 
 
 def wait_for(*queries: StreamingQuery) -> None:
@@ -59,6 +60,11 @@ def store_batch(warehouse: Warehouse, table: str, batch_id: int, rows: DataFrame
     return snapshot
 
 
+def store_batch_tables(warehouse: Warehouse, batch_id: int, rows: Mapping[str, DataFrame]) -> None:
+    """``store_batch`` for several tables side by side."""
+    map_concurrently(warehouse.spark, lambda t: store_batch(warehouse, t, batch_id, rows[t]), rows)
+
+
 def read_batches(warehouse: Warehouse, table: str, first: int, last: int) -> DataFrame:
     """What the batches from ``first`` to ``last`` stored in a table."""
     stored_by = F.col(BATCH_COLUMN).between(batch_name(first), batch_name(last))

@@ -55,7 +55,7 @@ def _rows(chance: random.Random, entity: Entity, count: int) -> list[tuple]:
 
 
 def _files(chance: random.Random) -> list[tuple]:
-    """Five deliveries in which rows come and go, and exports are resent, empty, broken or absent."""
+    """Five deliveries: rows come and go, and exports are resent, empty, broken or absent."""
     days = [date(2025, month, 1) for month in range(1, 6)]
     files = [("notes.txt", "no table", date(2025, 6, 1)), ("Users_raw.csv", None, days[0])]
     for entity in ENTITIES:
@@ -88,4 +88,5 @@ def _csv(chance: random.Random, entity: Entity, rows: list[tuple]) -> str:
     lines = [",".join(names[i] for i in order) + chance.choice(["", ",", ",Unnamed: 9"])]
     for row in rows:
         lines += [",".join(spell(row[i]) for i in order), *chance.choice([[], [], [""], [" \t"]])]
-    return chance.choice(["", "\N{BYTE ORDER MARK}", "\n"]) + chance.choice(["\n", "\r\n"]).join(lines)
+    start = chance.choice(["", "\N{BYTE ORDER MARK}", "\n"])
+    return start + chance.choice(["\n", "\r\n"]).join(lines)

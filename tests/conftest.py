@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from showledger.operators.skew import ROWS_PER_TASK_SETTING
 from showledger.session import local_session
 from showledger.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_dataset
+from tests.support import LARGE_TABLES, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +25,7 @@ def warehouse(spark):
 
 @pytest.fixture
 def large_tables(spark):
-    """Plan as for tables too large to broadcast, in which a key with over five rows is hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "5"}):
+    with settings(spark, LARGE_TABLES):
         yield
 
 

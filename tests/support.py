@@ -18,12 +18,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showledger.model import ENTITIES
+from showledger.operators.skew import ROWS_PER_TASK_SETTING
 from showledger.queries.expected import self_contained
 from showledger.sources.landing import LANDING_SCHEMA, CsvFiles, from_landing_table
 from showledger.sources.warehouse import Warehouse
 
 SCHEMAS = {f"bronze_{e.name}": e.schema for e in ENTITIES} | {"landing_files": LANDING_SCHEMA}
 DELIVERY = date(2025, 1, 1)
+# Plan as for tables too large to broadcast, in which a key with over five rows is hot.
+LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "5"}
 
 
 def arrow_table(schema: StructType, rows: Iterable[Sequence]) -> pa.Table:
@@ -91,14 +94,13 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = rows_of(actual), rows_of(expected)
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        assert got == tuple(
-            pytest.approx(value, rel=1e-7) if isinstance(value, float) else value for value in wanted
-        )
+        nearly = [pytest.approx(v, rel=1e-7) if isinstance(v, float) else v for v in wanted]
+        assert list(got) == nearly
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, column types and rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(c.name, c.type) for c in table.schema] == [(c.name, c.type) for c in expected.schema]
     assert_same_rows(table, expected)
 

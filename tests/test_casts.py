@@ -53,13 +53,14 @@ def test_large_ids_and_amounts_lose_no_digit(spark):
 
 def test_years_must_be_whole(spark):
     expected = {"2019": 2019, "2019.0": 2019, "2.019e3": 2019, "20190e-1": 2019, "-0.0": 0}
-    expected |= dict.fromkeys(["2019.5", "2019." + "0" * 40 + "1", "1e-9999999", "2019-05-01", "TBA"])
+    fractions = ["2019.5", "2019." + "0" * 40 + "1", "1e-9999999"]
+    expected |= dict.fromkeys([*fractions, "2019-05-01", "TBA"])
     assert evaluate(spark, casts.parse_year, expected) == expected
 
 
 def test_dates_must_be_real_days_in_one_format(spark):
-    expected = dict.fromkeys(["2024-02-29", "2024-02-29 junk", "2024-02-29T23:59Z"], date(2024, 2, 29))
-    expected |= {"1582-10-10": date(1582, 10, 10)}
+    leap_days = ["2024-02-29", "2024-02-29 junk", "2024-02-29T23:59Z"]
+    expected = dict.fromkeys(leap_days, date(2024, 2, 29)) | {"1582-10-10": date(1582, 10, 10)}
     expected |= dict.fromkeys(
         ["2025-02-29", "2024-2-9", "2024", " 2024-02-29", "2024-02-29x", "0000-01-01", "17/03/2024"]
     )
@@ -67,7 +68,8 @@ def test_dates_must_be_real_days_in_one_format(spark):
 
 
 def test_null_tokens_match_exactly(spark):
-    expected = dict.fromkeys(casts.NULL_TOKENS) | {text: text for text in ["na", " NA", " ", "none"]}
+    expected = dict.fromkeys(casts.NULL_TOKENS)
+    expected |= {text: text for text in ["na", " NA", " ", "none"]}
     assert evaluate(spark, casts.null_if_token, expected) == expected
 
 

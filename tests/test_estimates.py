@@ -14,12 +14,13 @@ def dataset(request) -> str:
 
 
 def test_dashboard_users_equal_those_of_the_mart(spark, dataset):
-    exact = run_sql(dataset, "SELECT * EXCLUDE (total_revenue, total_watch_time) FROM dashboard_mart")
+    exact = run_sql(dataset, "SELECT * FROM dashboard_user_counts")
     assert_same_table(estimates.approx_dashboard_users(spark, dataset), exact)
 
 
 def test_genre_reach_is_within_five_percent(spark, dataset):
-    exact = {row[:2]: row[2] for row in rows_of(run_sql(dataset, "SELECT * FROM exact_genre_reach"))}
+    counted = rows_of(run_sql(dataset, "SELECT * FROM exact_genre_reach"))
+    exact = {(genre, period): viewers for genre, period, viewers in counted}
     estimated = rows_of(estimates.approx_genre_reach(spark, dataset))
     assert len(estimated) == len(exact)
     for genre, period, viewers in estimated:

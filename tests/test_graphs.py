@@ -16,7 +16,8 @@ def solved_page_rank(edges: list[tuple]) -> list[tuple]:
         moves[nodes.index(target), nodes.index(source)] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
     system = np.eye(len(nodes)) - 0.85 * moves / moves.sum(axis=0)
-    return list(zip(nodes, np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes))).tolist()))
+    scores = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
+    return list(zip(nodes, scores.tolist()))
 
 
 def test_title_scores_are_the_fixed_point(spark, small_dataset):
@@ -34,7 +35,8 @@ def test_no_moves_give_no_scores(spark, empty_dataset):
 
 
 def test_sinks_spread_their_score_and_sources_keep_one(spark):
-    edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("b", "d", 9), ("c", "b", 1), ("e", "f", 1)]
+    edges = [("a", "b", 3), ("a", "c", 1), ("b", "c", 1), ("c", "b", 1)]
+    edges += [("b", "sink", 9), ("source", "other sink", 1)]
     scores = page_rank(frame(spark, "source string, target string, weight long", edges))
     assert_same_rows(scores, solved_page_rank(edges))
 

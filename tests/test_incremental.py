@@ -24,12 +24,13 @@ def test_batches_of_payments_add_up_to_a_rebuild(spark, warehouse, awkward_datas
         expected = run_sql(awkward_dataset, "SELECT * FROM revenue_mart")
         assert_same_table(incremental.read_monthly_revenue(view), expected)
         rewritten = set(view.read(incremental.REVENUE_BY_MONTH).inputFiles()) - files_before
-        assert {path.split("/")[-2] for path in rewritten} == {"period=2024-12-01", "period=undated"}
+        partitions = {path.split("/")[-2] for path in rewritten}
+        assert partitions == {"period=2024-12-01", "period=undated"}
 
 
 def test_exports_can_be_merged_again_and_in_any_order(spark, warehouse, awkward_dataset):
     staged = stage_exports(warehouse, Dataset(spark, awkward_dataset).csv_files(), [SUBSCRIPTIONS])
-    loads = staged.review.loads[SUBSCRIPTIONS]
+    loads = staged.verdicts.loads[SUBSCRIPTIONS]
     for day in [*reversed(loads), loads[-1], loads[0]]:
         merged = incremental.upsert_subscriptions(warehouse, staged.rows(SUBSCRIPTIONS, [day]))
     assert_same_table(merged, run_sql(awkward_dataset, "SELECT * FROM merged_subscriptions"))

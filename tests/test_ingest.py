@@ -93,7 +93,8 @@ def test_header_names_are_cleaned(spark):
 
 
 def test_types_are_inferred_from_all_values(spark):
-    body = f"age,signup_date,country,user_id,device_type\n1,NA,TRUE,1,true\n-2,,false,{2**63},1\n3\n"
+    body = "age,signup_date,country,user_id,device_type\n"
+    body += f"1,NA,TRUE,1,true\n-2,,false,{2**63},1\n3\n"
     assert rows_of(ingest.infer_column_types(delivered(spark, (USERS.file_name, body)))) == [
         (0, "age", "bigint", 3, 0),
         (0, "country", "boolean", 2, 1),

@@ -13,12 +13,12 @@ from showledger.models import churn, completion, recommendations
 from showledger.queries import predictions
 from showledger.queries.predictions import FIRST_UNSEEN_DAY
 from showledger.sources.dataset import Dataset
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, run_sql
 
 CATALOG_VIEWS = """
     SELECT user_id, content_id, t.genre, date, log_id, watch_time_m FROM clean_viewing_logs
-    JOIN (SELECT content_id, min(genre) AS genre FROM clean_content GROUP BY ALL) t USING (content_id)
-    WHERE user_id IS NOT NULL"""
+    JOIN (SELECT content_id, min(genre) AS genre FROM clean_content GROUP BY ALL) t
+    USING (content_id) WHERE user_id IS NOT NULL"""
 
 
 @pytest.fixture(params=["awkward_dataset", "empty_dataset"])
@@ -28,7 +28,8 @@ def unusual_dataset(request, large_tables) -> str:
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def test_churn_scores_rank_and_average_like_the_outcomes(spark, medium_dataset):
@@ -49,7 +50,8 @@ def test_every_subscriber_at_the_cutoff_gets_a_churn_score(spark, unusual_datase
 
 
 def test_churn_scores_do_not_depend_on_the_future(spark, small_dataset):
-    timeline, silver = churn.Timeline(FIRST_UNSEEN_DAY), Dataset(spark, small_dataset).silver_layer()
+    timeline = churn.Timeline(FIRST_UNSEEN_DAY)
+    silver = Dataset(spark, small_dataset).silver_layer()
     dated_by = {
         USERS: "signup_date",
         SUBSCRIPTIONS: "start_date",
@@ -79,8 +81,8 @@ def test_every_view_outside_training_gets_a_probability(spark, unusual_dataset):
 
 def test_completion_does_not_depend_on_held_out_flags(spark, small_dataset):
     logs, content = Dataset(spark, small_dataset).silver(VIEWING_LOGS, CONTENT)
-    flag = F.col("completed")
-    flipped = logs.withColumn("completed", F.when(logs.date < FIRST_UNSEEN_DAY, flag).otherwise(~flag))
+    flag = F.when(logs.date < FIRST_UNSEEN_DAY, logs.completed).otherwise(~logs.completed)
+    flipped = logs.withColumn("completed", flag)
     results = [completion.predict_completion(v, content, FIRST_UNSEEN_DAY) for v in (logs, flipped)]
     assert_same_rows(*(result.drop("completed") for result in results))
 
@@ -96,8 +98,8 @@ def watched(dataset: str, when: str) -> dict[str, list[tuple]]:
 
 def test_recommendations_beat_the_most_popular_titles(spark, medium_dataset):
     seen, later = (
-        {user: {title for title, _ in views} for user, views in watched(medium_dataset, when).items()}
-        for when in ("<", ">=")
+        {user: {title for title, _ in views} for user, views in histories.items()}
+        for histories in (watched(medium_dataset, "<"), watched(medium_dataset, ">="))
     )
     viewers = Counter(title for titles in seen.values() for title in titles)
     popular = sorted(viewers, key=lambda title: (-viewers[title], title))

@@ -51,7 +51,7 @@ def test_pairs_of_a_hot_key_are_joined_across_its_ranges(spark, large_tables, ro
         for key in {key for key, _ in rows}
         for pair in pairwise(sorted({value for k, value in rows if k == key}))
     ]
-    assert_same_rows(pairs.select("key", F.col("earlier.value").alias("a"), "later.value"), expected)
+    assert_same_rows(pairs.selectExpr("key", "earlier.value AS a", "later.value AS b"), expected)
 
 
 def test_rows_of_a_hot_key_are_numbered_across_its_ranges(spark, large_tables, rows):

@@ -21,7 +21,8 @@ from showledger.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, delivered, frame, restarted, rows_of
 
 FILES = {
-    "users_raw.csv": """user_id,signup_date,country,age,device_type
+    "users_raw.csv": """\
+user_id,signup_date,country,age,device_type
 u1,2024-01-01,IN,17,mobile
 u1,2024-01-01,IN,17,mobile
 u2,2024-01-02,US,50,tv
@@ -32,12 +33,14 @@ u5,2024-01-05,IN,,web
 u6,2024-01-07,IN,25,web
 ,2024-01-06,IN,30,web
 """,
-    "content_raw.csv": """content_id,content_type,genre,release_date,duration_min
+    "content_raw.csv": """\
+content_id,content_type,genre,release_date,duration_min
 c1,movie,Drama,2019,120
 c2,series,Comedy,,0
 ,movie,Drama,2020,-5
 """,
-    "subscriptions_raw.csv": """,user_id,plan,start_date,end_date,status
+    "subscriptions_raw.csv": """\
+,user_id,plan,start_date,end_date,status
 1,u1,basic,2024-01-01,,active
 2,u2,premium,2024-01-02,2024-03-01,cancelled
 3,u4,basic,2024-01-04,,active
@@ -45,7 +48,8 @@ c2,series,Comedy,,0
 5,u6,basic,2024-01-07,,active
 ,u9,basic,2024-01-08,,active
 """,
-    "payments_raw.csv": """payment_id,subscription_id,amount,payment_date,payment_status,payment_method
+    "payments_raw.csv": """\
+payment_id,subscription_id,amount,payment_date,payment_status,payment_method
 1,1,10.00,2024-01-15,success,card
 2,1,10.00,2024-02-15,failed,card
 3,2,20.00,2024-01-31,success,card
@@ -55,7 +59,8 @@ c2,series,Comedy,,0
 7,1,1.00,,success,card
 ,1,-2.00,2024-01-12,success,card
 """,
-    "viewing_logs_raw.csv": """log_id,user_id,content_id,genre,watch_time_m,date,completion_flag
+    "viewing_logs_raw.csv": """\
+log_id,user_id,content_id,genre,watch_time_m,date,completion_flag
 1,u1,c1,Action,30,2024-01-03,Yes
 2,u1,c2,Comedy,20,2024-03-04,no
 3,u2,c1,Drama,-10,2024-01-05,true
@@ -193,7 +198,7 @@ def test_every_layout_gives_the_same_marts_and_audit_rows_accumulate(warehouse,
 
 
 def test_a_refresh_casts_text_and_changes_nothing_if_it_cannot(warehouse, bronze):
-    text = {e: rows.select(*(F.col(c).cast("string") for c in e.columns)) for e, rows in bronze.items()}
+    text = {e: bronze[e].select(*(F.col(c).cast("string") for c in e.columns)) for e in bronze}
     refresh_silver(warehouse, text)
     gold.build_gold(warehouse)
     assert_marts(warehouse)

@@ -83,9 +83,11 @@ def test_a_stream_resumes_and_repeats_a_batch_without_harm(spark, tmp_path, catc
     for commit in commits:
         commit.unlink()
     write_dataset(Path(data.folder), third)
-    assert_same_table(catch_up(restarted(warehouse), data), run_sql(data.folder, EXPECTED[catch_up]))
+    warehouse = restarted(warehouse)
+    assert_same_table(catch_up(warehouse, data), run_sql(data.folder, EXPECTED[catch_up]))
 
 
 def test_users_cannot_be_cleaned_as_a_stream(spark, warehouse, empty_dataset):
+    users = Dataset(spark, empty_dataset).bronze_stream(USERS)
     with pytest.raises(ValueError):
-        layers.clean_continuously(warehouse, USERS, Dataset(spark, empty_dataset).bronze_stream(USERS))
+        layers.clean_continuously(warehouse, USERS, users)

@@ -51,7 +51,8 @@ def test_replaced_snapshots_are_listed_for_cleaning_up(spark, stocked):
 
 
 def test_reload_matches_columns_by_name_and_keeps_the_schema(spark, stocked):
-    assert rows_of(stocked.reload(TABLE, frame(spark, "name string, id int", [("b", 2)]))) == [(2, "b")]
+    reordered = frame(spark, "name string, id int", [("b", 2)])
+    assert rows_of(stocked.reload(TABLE, reordered)) == [(2, "b")]
     assert rows_of(stocked.reload(TABLE, frame(spark, "id string", [("3",)]))) == [(3, None)]
     assert stocked.read(TABLE).schema == SCHEMA
 
@@ -59,7 +60,7 @@ def test_reload_matches_columns_by_name_and_keeps_the_schema(spark, stocked):
 def test_a_failed_reload_leaves_the_old_rows(spark, stocked):
     with pytest.raises(ValueError, match="colour"):
         stocked.reload(TABLE, frame(spark, "colour string", []))
-    last_row_is_bad = spark.range(100).select(F.when(F.col("id") < 99, "1").otherwise("x").alias("id"))
+    last_row_is_bad = spark.range(100).selectExpr("if(id < 99, '1', 'x') AS id")
     with pytest.raises(PySparkException):
         stocked.reload(TABLE, last_row_is_bad)
     assert rows_of(stocked.read(TABLE)) == rows_of(restarted(stocked).read(TABLE)) == [(1, "a")]
