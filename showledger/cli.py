@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from showledger.operators.cleaning import LAYOUTS
@@ -27,6 +28,7 @@ def _parser() -> argparse.ArgumentParser:
         type=date.fromisoformat,
         help="delivery of the files that are not in a folder named like a day (default: today)",
     )
+    parser.add_argument("--date-format", help="a second date format to accept, such as dd/MM/yyyy")
     parser.add_argument("--layout", choices=LAYOUTS, help="optional columns of the silver tables")
     parser.add_argument(
         "--refresh",
@@ -47,7 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = get_session()
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
-    files = read_csv_folder(spark, options.landing, options.delivery_date) if loads_files else None
+    files = None
+    if loads_files:
+        files = read_csv_folder(spark, options.landing, options.delivery_date)
+        files = replace(files, date_format=options.date_format)
     layout = LAYOUTS.get(options.layout)
     reports = stages.run(warehouse, options.stage, files, layout, options.refresh)
     for stage, report in reports.items():

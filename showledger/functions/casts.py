@@ -76,9 +76,10 @@ def _significant_digits(numeral: Column) -> Column:
     return F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written as yyyy-MM-dd, ignoring any time after it; anything else is null."""
-    return F.when(text.rlike(_DAY), F.substring(text, 1, 10).try_cast("date"))
+def parse_date(text: Column, other_format: str | None = None) -> Column:
+    """A real day as yyyy-MM-dd, ignoring any time after it, or in ``other_format``; else null."""
+    day = F.when(text.rlike(_DAY), F.substring(text, 1, 10).try_cast("date"))
+    return F.coalesce(day, F.try_to_date(text, other_format)) if other_format else day
 
 
 def strict_cast(value: Column, source: DataType, target: DataType, label: str) -> Column:

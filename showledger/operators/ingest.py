@@ -8,7 +8,7 @@ it is reported as data, and the caller decides what a broken file means for its
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cache, reduce
+from functools import cache, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -60,7 +60,7 @@ def typed_records(files: CsvFiles, entities: Sequence[Entity] = ENTITIES) -> Dat
 
     The rows have the bronze columns of all the entities; those that a file lacks are null.
     """
-    return _records(files, entities, _parsed)
+    return _records(files, entities, lambda column: _parsed(column, files.date_format))
 
 
 def tally_records(records: DataFrame, *measures: Column) -> DataFrame:
@@ -148,7 +148,12 @@ def readings(files: CsvFiles, columns: Sequence[str], lost_only: bool = False) -
 
     Null tokens are left out, and with ``lost_only`` so is every value that loads as more than null.
     """
-    cells = _records(files, ENTITIES, _if_lost if lost_only else F.col)
+    parsed = partial(_parsed, date_format=files.date_format)
+
+    def text(column: str) -> Column:
+        return F.when(parsed(column).isNull(), F.col(column)) if lost_only else F.col(column)
+
+    cells = _records(files, ENTITIES, text)
     # Both the verdicts and the values follow from this digest, so the files are parsed once.
     digest = checkpointed(cells.groupBy("file_id", "defect", *columns).count())
     sound = sound_files(judge_files(files.manifest, tally_records(digest)))
@@ -156,7 +161,7 @@ def readings(files: CsvFiles, columns: Sequence[str], lost_only: bool = False) -
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).alias("raw_value"),
-            _parsed(name).cast("string").alias("loads_as"),
+            parsed(name).cast("string").alias("loads_as"),
         )
         for name in columns
     ]
@@ -228,19 +233,15 @@ def _defect(columns: tuple[str, ...]) -> Column:
 
 
 @cache
-def _parsed(column: str) -> Column:
+def _parsed(column: str, date_format: str | None = None) -> Column:
     cell, data_type = F.col(column), _TYPES[column]
     if data_type == TEXT:
         return cell
     if data_type == DATE:
-        return casts.parse_date(cell)
+        return casts.parse_date(cell, date_format)
     return casts.parse_year(cell) if column in YEAR_COLUMNS else casts.parse_number(cell, data_type)
 
 
-def _if_lost(column: str) -> Column:
-    return F.when(_parsed(column).isNull(), F.col(column))
-
-
 def _is_bad_number(column: str) -> Column:
     """A numeric cell that can't be loaded. In a year column, text that is no number is excused."""
     must_load = casts.is_number(F.col(column)) if column in YEAR_COLUMNS else F.isnotnull(column)

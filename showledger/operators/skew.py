@@ -17,11 +17,13 @@ STREAM_SLICES = 16
 
 SALT = "_salt"
 _SLICES = "_slices"
+# Slices land on tasks at random, so they must be smaller than a task's share to even out.
+_SLICES_PER_TASK = 4
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark's size estimate is within a share of its limit for broadcasting."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold() * share
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
@@ -34,7 +36,7 @@ def task_count(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of a column, each with the number of tasks that should share it."""
+    """The most frequent values of a column, each with the number of slices to cut it into."""
 
     key: str
     slices: DataFrame
@@ -43,25 +45,30 @@ class HotKeys:
     def find(cls, rows: DataFrame, key: str) -> HotKeys | None:
         """Count the keys exactly, null included; None if no key needs splitting.
 
-        With n shuffle partitions only the n largest keys can exceed a task's fair share, so the
-        list never has more than n entries and is safe to broadcast.
+        A key is hot if its rows exceed both a task's fair share and ``ROWS_PER_TASK_SETTING``.
+        With n tasks fewer than n keys can be, so the list is safe to collect and to broadcast.
         """
-        if is_small(rows):
+        if is_small(rows, share=0.1):
             return None
-        spark = rows.sparkSession
-        tasks = task_count(rows)
-        rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-        slices = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(tasks)).cast("int")
-        largest = (
-            rows.groupBy(F.col(key).alias("_hot_key"))
-            .count()
-            .where(F.col("count") > rows_per_task)
-            .orderBy(F.desc("count"))
-            .limit(tasks)
-            .select("_hot_key", slices.alias(_SLICES))
+        spark, tasks = rows.sparkSession, task_count(rows)
+        # The total has a null key, which Arrow accepts in a struct only if its fields may be null.
+        nullable = rows.schema[key].dataType.simpleString()
+        counts = (
+            rows.select(F.col(key).cast(nullable).alias("_hot_key"))
+            .rollup("_hot_key")
+            .agg(F.count("*").alias("count"), F.grouping_id().alias("is_total"))
+            .orderBy(F.desc("is_total"), F.desc("count"))
+            .limit(1 + tasks)
             .toArrow()
         )
-        return cls(key, spark.createDataFrame(largest)) if largest.num_rows else None
+        total, *largest = counts["count"].to_pylist() or [0]
+        minimum = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+        hot_keys = sum(count > max(minimum, total / tasks) for count in largest)
+        if not hot_keys:
+            return None
+        slices = F.ceil(F.col("count") / total * tasks * _SLICES_PER_TASK).cast("int")
+        hot = spark.createDataFrame(counts.slice(1, hot_keys))
+        return cls(key, hot.select("_hot_key", slices.alias(_SLICES)))
 
     def partition(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and all others."""

@@ -24,10 +24,12 @@ class CsvFiles:
     ``manifest`` has one row per file: ``FILE_COLUMNS``, ``size_bytes``, ``checksum`` and
     ``header``, which is its first record, empty if it has none and null if it can't be read.
     ``blocks`` has ``FILE_COLUMNS``, ``header`` and ``block``, the text of some whole records.
+    ``date_format`` is a Spark datetime pattern for the dates that are not written as yyyy-MM-dd.
     """
 
     manifest: DataFrame
     blocks: DataFrame
+    date_format: str | None = None
 
 
 def from_landing_table(landing: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> CsvFiles:

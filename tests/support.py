@@ -25,7 +25,7 @@ from showledger.sources.warehouse import Warehouse
 
 SCHEMAS = {f"bronze_{e.name}": e.schema for e in ENTITIES} | {"landing_files": LANDING_SCHEMA}
 DELIVERY = date(2025, 1, 1)
-# Plan as for tables too large to broadcast, in which a key with over five rows is hot.
+# Plan as for tables too large to broadcast, and split a hot key however few rows it has.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "5"}
 
 

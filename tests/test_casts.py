@@ -30,6 +30,8 @@ def test_numbers_go_to_the_nearest_integer_with_halves_away_from_zero(spark):
         "2.5E1": 25,
         "0" * 60 + "3": 3,
         "0e99": 0,
+        "1e5": 100_000,
+        "1e-400": 0,
         "5e-99999999999": 0,
         "2147483647.4": 2**31 - 1,
         "2147483647.5": None,

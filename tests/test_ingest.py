@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -77,6 +78,14 @@ def test_text_in_a_year_column_passes_but_a_fraction_does_not(spark):
     assert rows_of(checked) == [(0, "ok"), (1, "bad_number"), (2, "bad_number")]
 
 
+def test_a_second_date_format_can_be_admitted(spark):
+    files = delivered(spark, (USERS.file_name, "signup_date\n2024-03-16\n17/03/2024\n30/02/2024\n"))
+    files = replace(files, date_format="dd/MM/yyyy")
+    days = ingest.typed_records(files).select("signup_date")
+    assert_same_rows(days, [[date(2024, 3, 16)], [date(2024, 3, 17)], [None]])
+    assert rows_of(ingest.coerced_values(files).select("raw_value")) == [("30/02/2024",)]
+
+
 def test_header_names_are_cleaned(spark):
     header = ', device  type ,"a,""b",Unnamed: 0.1,Unnamed:_0.2,,unnamed_x,Unnamed'
     mapping = ingest.header_mapping(delivered(spark, (USERS.file_name, header), ("other", header)))

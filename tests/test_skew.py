@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, frame, settings
 @pytest.fixture
 def rows():
     chance = random.Random(3)
-    keys = ["hot"] * 20 + [None] * 5 + [f"k{n}" for n in range(35)]
+    keys = ["hot"] * 20 + [None] * 15 + [f"k{n}" for n in range(35)]
     return [(chance.choice(keys), chance.randrange(150)) for _ in range(600)]
 
 
@@ -39,8 +39,10 @@ def test_exact_copies_of_one_row_are_shared_among_tasks(spark, large_tables):
     assert max(sizes) < 3_000
 
 
-def test_the_list_of_hot_keys_is_bounded_by_the_number_of_tasks(spark, large_tables, rows):
-    assert HotKeys.find(frame(spark, "key string, value int", rows), "key").slices.count() == 8
+def test_only_keys_above_a_fair_share_are_hot(spark, large_tables, rows):
+    hot = HotKeys.find(frame(spark, "key string, value int", rows), "key")
+    assert {key for key, _ in hot.slices.collect()} == {"hot", None}
+    assert HotKeys.find(spark.range(0), "id") is None
     assert HotKeys.find(spark.range(100), "id") is None
 
 
