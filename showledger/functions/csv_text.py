@@ -63,8 +63,11 @@ def split_fields(record: Column, has_quotes: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    bare = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Any text after the closing quote is kept as it stands."""
+    inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})', 1)
+    after = F.substr(field, F.length(inside) + 3)
+    unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -22,13 +22,15 @@ class Verdicts:
     """Which exports are fit to load.
 
     ``outcomes`` has one row per delivery and table, delivered or not: its ``status``,
-    ``file_count`` and ``rows_loaded``. ``loads`` lists each entity's successful days in order.
+    ``file_count`` and ``rows_loaded``. ``loads`` lists each entity's successful days in order,
+    and ``rows_loaded`` holds that column by table name and day.
     """
 
     files: DataFrame
     outcomes: DataFrame
     deliveries: list[date]
     loads: dict[Entity, list[date]]
+    rows_loaded: dict[tuple[str, date], int | None]
 
     def loaded_files(self) -> DataFrame:
         """The load log's rows, but for their time: one per file of each successful export."""
@@ -49,10 +51,10 @@ def judge_exports(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES
     """Settle the verdicts. Only the outcomes are collected: five rows per delivery day."""
     files = checkpointed(judged_files)
     outcomes = _outcomes(files, entities)
-    status = {(row.table_name, row.delivery_date): row.status for row in outcomes.collect()}
-    days = sorted({day for _, day in status})
-    loads = {e: [day for day in days if status[e.bronze_table, day] == SUCCESS] for e in entities}
-    return Verdicts(files, outcomes, days, loads)
+    rows = {(row.table_name, row.delivery_date): row.rows_loaded for row in outcomes.collect()}
+    days = sorted({day for _, day in rows})
+    loads = {e: [day for day in days if rows[e.bronze_table, day] is not None] for e in entities}
+    return Verdicts(files, outcomes, days, loads, rows)
 
 
 def _outcomes(judged_files: DataFrame, entities: Sequence[Entity]) -> DataFrame:

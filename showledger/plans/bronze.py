@@ -123,10 +123,12 @@ def _publish_latest(warehouse: Warehouse, staged: StagedExports, entity: Entity)
     """Point a table at its latest sound export. One without records has no folder yet."""
     table, day = entity.bronze_table, staged.verdicts.loads[entity][-1]
     schema = warehouse.read(table).schema
-    of_entity = warehouse.split(staged.snapshot, "file_name").get(entity.file_name)
-    export = of_entity and warehouse.split(of_entity, "delivery_date").get(day.isoformat())
-    location = (export or warehouse.stage_empty(table, schema)).location
-    warehouse.publish(table, Snapshot(location, schema))
+    if staged.verdicts.rows_loaded[table, day] == 0:
+        export = warehouse.stage_empty(table, schema)
+    else:
+        of_entity = warehouse.split(staged.snapshot, "file_name")[entity.file_name]
+        export = warehouse.split(of_entity, "delivery_date")[day.isoformat()]
+    warehouse.publish(table, Snapshot(export.location, schema))
 
 
 def read_bronze(warehouse: Warehouse) -> dict[Entity, DataFrame]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import hashlib
 import io
+import random
+import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from hypothesis import HealthCheck, given
@@ -141,6 +143,51 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path_factory, rows,
     assert_same_rows(ingest.typed_records(in_pieces, [USERS]).select(*columns), expected)
 
 
+def read_by_character(text: str) -> list[list[str]] | None:
+    """The records of a text, or None if it ends inside quotes."""
+    records, record, state, is_blank = [], [""], "start", True
+    for char in re.findall(r"\r\n|.", text + "\n", re.DOTALL):
+        is_blank &= char.isspace()
+        if char == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif state == "quoted" or (state, char) == ("closed", '"'):
+            record[-1], state = record[-1] + char, "quoted"
+        elif char == ",":
+            record, state = [*record, ""], "start"
+        elif char.endswith("\n"):
+            records += [] if is_blank else [record]
+            record, state, is_blank = [""], "start", True
+        else:
+            record[-1], state = record[-1] + char, "plain"
+    return None if state == "quoted" else records
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
+def test_random_text_is_read_as_a_plain_reader_would(spark, tmp_path, whole_file_bytes):
+    chance = random.Random(5)
+    scraps = ["a", " ", "\\", ",", "\n", "\n", "\r\n", '"', '"', '",', '"\n', ',"', '\n"']
+    bodies = {
+        DELIVERY + timedelta(days=n): "".join(chance.choices(scraps, k=chance.randrange(16)))
+        for n in range(400)
+    }
+    verdicts, rows = [], []
+    for day, body in bodies.items():
+        records = read_by_character(body)
+        if records is None or any(len(record) > 4 for record in records):
+            verdicts.append((day, "open_quote" if records is None else "long_record"))
+        else:
+            verdicts.append((day, "ok"))
+            rows += [(day, *(field or None for field in [*r, "", ""][:3])) for r in records]
+
+    header = "user_id,country,device_type,signup_date\n"
+    write_files(tmp_path, {f"{day}/users_raw.csv": header + body for day, body in bodies.items()})
+    files = read_csv_folder(spark, str(tmp_path), None, whole_file_bytes, records_per_block=2)
+    checked = ingest.check_files(files)
+    assert_same_rows(checked.select("delivery_date", "verdict"), verdicts)
+    records = ingest.typed_records(files).join(ingest.sound_files(checked), "file_id", "left_semi")
+    assert_same_rows(records.select("delivery_date", "user_id", "country", "device_type"), rows)
+
+
 def test_paths_give_the_export_and_the_delivery(spark, tmp_path):
     root = tmp_path / "2020-02-02" / "odd name+%20"
     small, large = HEADER, HEADER + "u1\n" * 100
