@@ -114,7 +114,8 @@ def _one_salt(rows: DataFrame, slices: Column) -> Column:
 
     A task that is run again therefore deals alike, and exact copies of a row are still spread out.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices).cast("int").alias(SALT)
+    mix = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return F.when(slices > 1, F.pmod(mix, slices).cast("int")).otherwise(0).alias(SALT)
 
 
 def _every_salt(slices: Column) -> Column:

@@ -84,8 +84,8 @@ def maintain_revenue_metrics(
 ) -> StreamingQuery:
     """Keep the revenue mart current from streams of silver payments and subscriptions.
 
-    Either may come first, so both are remembered, reduced to sums and counts. A batch adds its new
-    payments joined with all subscriptions, and the earlier payments joined with its new ones.
+    Either may come first, so both are remembered, reduced to sums and counts. A batch adds the
+    matches among its own rows and those between its rows and earlier ones.
     Spark's own join of two streams would instead hold every row and emit every pair of repeats.
     """
     both = stack(
@@ -106,17 +106,22 @@ def _revenue_increase(warehouse: Warehouse, rows: DataFrame, batch_id: int) -> D
     }
     store_batch_tables(warehouse, batch_id, reduced)
 
-    stored = partial(read_batches, warehouse)
-    new, earlier, so_far = (batch_id, batch_id), (0, batch_id - 1), (0, batch_id)
-    matches = stack(
-        marts.owner_revenue(stored(_CHARGES, *charges), stored(_OWNERS, *owners))
-        for charges, owners in [(new, so_far), (earlier, new)]
+    charges, owners = (read_batches(warehouse, table, batch_id, batch_id) for table in reduced)
+
+    def earlier(table: str, partners: DataFrame, key: str) -> DataFrame:
+        return _in_range_of(read_batches(warehouse, table, 0, batch_id - 1), partners, key)
+
+    matches = [marts.owner_revenue(charges, owners)]
+    if batch_id > 0:
+        matches.append(marts.owner_revenue(charges, earlier(_OWNERS, charges, "subscription_id")))
+        matches.append(marts.owner_revenue(earlier(_CHARGES, owners, "subscription_id"), owners))
+    paid = checkpointed(
+        stack(matches).groupBy("month", "user_id").agg(money_sum("revenue").alias("paid"))
     )
-    paid = checkpointed(matches.groupBy("month", "user_id").agg(money_sum("revenue").alias("paid")))
 
     newcomers = paid.drop("paid")
     if batch_id > 0:
-        newcomers = newcomers.subtract(stored(_PAYERS, *earlier))
+        newcomers = newcomers.subtract(earlier(_PAYERS, paid, "month"))
     newcomers = warehouse.open(store_batch(warehouse, _PAYERS, batch_id, newcomers))
     return (
         stack([paid.drop("user_id"), newcomers])
@@ -125,6 +130,13 @@ def _revenue_increase(warehouse: Warehouse, rows: DataFrame, batch_id: int) -> D
     )
 
 
+def _in_range_of(stored: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key may occur in ``partners``, by a filter that can skip files."""
+    lowest, highest = partners.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    bounds = (F.lit(bound).cast(stored.schema[key].dataType) for bound in (lowest, highest))
+    return stored.where(F.col(key).between(*bounds) | F.isnull(key))
+
+
 def maintain_daily_viewing(
     warehouse: Warehouse, viewing_logs: DataFrame, every: str | None = None
 ) -> StreamingQuery:
