@@ -72,6 +72,8 @@ def _examples(silver: Layer, timeline: Timeline) -> DataFrame:
     today, later = timeline.day(F.col("horizons_ago")), timeline.day(F.col("horizons_ago") - 1)
     start, end, days_before = F.col("start_date"), F.col("end_date"), F.col("days_before")
     example = ["user_id", "horizons_ago"]
+    # A number instead of the name, as Spark would sort all the facts to aggregate text.
+    plan_code = F.xxhash64(F.lower(F.trim("plan")))
 
     def covers(day: Column) -> Column:
         return (start <= day) & (end.isNull() | (end >= day))
@@ -93,7 +95,7 @@ def _examples(silver: Layer, timeline: Timeline) -> DataFrame:
         .groupBy(*example)
         .agg(
             (F.count_if(covers(later)) == 0).alias("churned"),
-            F.min(F.when(covers(today), F.lower(F.trim("plan")))).alias("plan"),
+            F.min(F.when(covers(today), plan_code)).alias("plan"),
             F.max(F.when(covers(today), F.datediff(today, start))).alias("tenure_days"),
             F.count_if(covers(today) & ~end.eqNullSafe(today)).alias("open_subscriptions"),
             F.max(F.datediff(today, "signup_date")).alias("account_days"),

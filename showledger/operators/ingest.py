@@ -18,7 +18,7 @@ from pyspark.sql.types import NumericType
 from showledger.functions import casts, csv_text, headers
 from showledger.functions.constants import constant, text_array
 from showledger.model import DATE, ENTITIES, TEXT, YEAR_COLUMNS, Entity, column_types
-from showledger.operators.frames import require
+from showledger.operators.frames import require, stack
 from showledger.sources.folders import checkpointed
 from showledger.sources.landing import FILE_COLUMNS, CsvFiles
 
@@ -70,17 +70,19 @@ def tally_records(records: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def judge_files(manifest: DataFrame, tallies: DataFrame) -> DataFrame:
+def judge_files(
+    manifest: DataFrame, tallies: DataFrame, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
     """The manifest with each file's ``columns``, ``verdict`` and, if sound, ``record_count``.
 
-    The verdict is the first reason that breaks the file, or ``ok``; null for an unknown file name.
+    The verdict is the first reason that breaks the file, or ``ok``. Files that belong to none of
+    the entities are not opened, and have nothing but their ``FILE_COLUMNS``.
     """
     header, columns, defect = F.col("header"), F.col("columns"), F.col("defect")
     allowed = _of_entity(lambda entity: entity.columns, "array<string>")
     required = _of_entity(lambda entity: entity.lenient_columns, "array<string>")
     verdict = (
-        F.when(allowed.isNull(), None)
-        .when(header.isNull(), "unreadable")
+        F.when(header.isNull(), "unreadable")
         .when(header == "", "empty")
         .when(csv_text.ends_inside_quotes(header) | (defect == OPEN_QUOTE), "open_quote")
         .when(defect == LONG_RECORD, "long_record")
@@ -91,13 +93,15 @@ def judge_files(manifest: DataFrame, tallies: DataFrame) -> DataFrame:
         .otherwise(SOUND)
     )
     record_count = F.when(F.col("verdict") == SOUND, F.coalesce("record_count", F.lit(0)))
-    return (
-        manifest.withColumn("columns", F.array_compact(_header_columns()))
+    judged = (
+        manifest.where(is_file_of(entities))
+        .withColumn("columns", F.array_compact(_header_columns()))
         .join(tallies, "file_id", "left")
         .withColumn("verdict", verdict)
         .withColumn("record_count", record_count)
         .drop("header", "defect")
     )
+    return stack([judged, manifest.where(~is_file_of(entities)).select(*FILE_COLUMNS)])
 
 
 def check_files(files: CsvFiles, *measures: Column) -> DataFrame:

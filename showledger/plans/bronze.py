@@ -66,7 +66,7 @@ def stage_exports(
     """Parse, store and judge the exports of all tables and deliveries in one pass."""
     snapshot = warehouse.stage(_EXPORTS, ingest.typed_records(files, entities), _EXPORT_COLUMNS)
     records = warehouse.open(snapshot)
-    judged = ingest.judge_files(files.manifest, ingest.tally_records(records))
+    judged = ingest.judge_files(files.manifest, ingest.tally_records(records), entities)
     return StagedExports(snapshot, records, exports.judge_exports(judged, entities))
 
 

@@ -1,3 +1,4 @@
+-- The table, name and reason that each rule writes to the audit table.
 SELECT * FROM (VALUES
     ('silver.users', 'age_range_check', 'Age must be between 5 and 120'),
     ('silver.content', 'duration_check', 'Duration must be > 0'),

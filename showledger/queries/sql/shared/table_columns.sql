@@ -1,3 +1,4 @@
+-- The columns of each bronze table, and how their text is read.
 SELECT entity || '_raw.csv' AS file_name, 'bronze.' || entity AS table_name,
        split_part(spec, ' ', 1) AS column_name, split_part(spec, ' ', 2) AS kind
 FROM (SELECT entity, unnest(specs) AS spec FROM (VALUES

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from showledger.operators import ingest, rules
 from showledger.plans.gold import CONTENT_MART, MARTS
 from showledger.queries import reports
 from showledger.sources.dataset import Dataset
-from showledger.sources.folders import checkpointed
+from showledger.sources.folders import checkpointed, shared_folder
 from tests.support import settings
 
 # The JVM interprets methods of more bytecode than this instead of compiling them.
@@ -70,3 +71,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     with settings(spark, unlocked), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         files = checkpointed(spark.range(10)).inputFiles()
     assert files and all(str(tmp_path) in name for name in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_falls_back_to_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -39,6 +39,13 @@ def test_exact_copies_of_one_row_are_shared_among_tasks(spark, large_tables):
     assert max(sizes) < 3_000
 
 
+def test_a_rerun_task_salts_alike_even_if_its_rows_come_in_another_order(spark, large_tables, rows):
+    facts = frame(spark, "key string, value int", rows).repartition(3, "value")
+    hot = HotKeys.find(facts, "key")
+    orders = (facts.sortWithinPartitions("value", ascending=up) for up in (True, False))
+    assert_same_rows(*map(hot.scatter, orders))
+
+
 def test_only_keys_above_a_fair_share_are_hot(spark, large_tables, rows):
     hot = HotKeys.find(frame(spark, "key string, value int", rows), "key")
     assert {key for key, _ in hot.slices.collect()} == {"hot", None}
