@@ -19,8 +19,8 @@ from showledger.functions.business import has_status
 from showledger.functions.constants import integers_below
 from showledger.model import PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Layer
 from showledger.operators.attribution import payments_by_owner
-from showledger.operators.frames import require, stack
-from showledger.sources.folders import checkpointed
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require, stack
 
 # The most common plans get a coefficient each; any others share the baseline.
 PLANS_WITH_COEFFICIENT = 4

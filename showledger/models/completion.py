@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.constants import constant
-from showledger.operators.skew import lookup_join
 from showledger.operators.viewing import title_durations
+from showledger.toolkit.skew import lookup_join
 
 BANDS_PER_DURATION = 40
 # A band is pulled towards the overall rate with the weight of this many views.

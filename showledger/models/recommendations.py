@@ -18,11 +18,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.operators.frames import require, stack
-from showledger.operators.sequences import top_per_group, with_row_number
-from showledger.operators.skew import lookup_join, task_count
 from showledger.operators.viewing import main_genres, title_moves
-from showledger.sources.folders import checkpointed
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require, stack
+from showledger.toolkit.sequences import top_per_group, with_row_number
+from showledger.toolkit.skew import lookup_join, task_count
 
 POPULARITY_WEIGHT = 0.05
 # A sequel is a title that at least this share of another's viewers watched next.
@@ -115,7 +115,7 @@ def _shelf_picks(seen: DataFrame, slots: DataFrame, places: int) -> DataFrame:
 
 def _sequel_picks(views: DataFrame, titles: DataFrame) -> DataFrame:
     """The sequels of each user's latest title."""
-    sequels = (
+    sequels = checkpointed(
         lookup_join(title_moves(views), titles.drop("genre"), "content_id")
         .withColumn("score", F.col("user_count") / (F.col("viewers") + SEQUEL_DOUBT))
         .where(F.col("score") >= SEQUEL_SHARE)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.constants import text_array
-from showledger.operators.frames import require
-from showledger.operators.skew import lookup_join
 from showledger.operators.viewing import main_genres
-from showledger.sources.folders import checkpointed
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require
+from showledger.toolkit.skew import lookup_join
 
 # Genres are free text. Should there be more than this many, the rarer ones share dimensions.
 MAX_DIMENSIONS = 64

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from showledger.functions.business import age_group
 from showledger.functions.dates import month_start
-from showledger.operators.frames import require
-from showledger.operators.skew import lookup_join
+from showledger.toolkit.frames import require
+from showledger.toolkit.skew import lookup_join
 
 
 def profiles(users: DataFrame) -> DataFrame:

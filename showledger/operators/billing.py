@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from showledger.functions.business import has_status, money_sum, ratio, sum_or_zero
 from showledger.functions.dates import month_start
 from showledger.operators.attribution import payments_by_owner
-from showledger.operators.frames import require
+from showledger.toolkit.frames import require
 
 
 def double_charges(payments: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from showledger.functions.business import flag_to_boolean
 from showledger.functions.casts import strict_cast
 from showledger.model import PAYMENTS, USERS, VIEWING_LOGS, Entity
-from showledger.operators.frames import require
-from showledger.operators.skew import lookup_join
+from showledger.toolkit.frames import require
+from showledger.toolkit.skew import lookup_join
 
 POSSIBLE_AGES = (0, 150)
 

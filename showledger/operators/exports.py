@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from showledger.functions.constants import text_array
 from showledger.model import ENTITIES, Entity
 from showledger.operators.ingest import SOUND, bronze_table_name
-from showledger.sources.folders import checkpointed
+from showledger.toolkit.checkpoints import checkpointed
 
 SUCCESS, FAILED, MISSING = "success", "failed", "missing"
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from showledger.functions.constants import text_array
 from showledger.model import SUBSCRIPTIONS, Entity
-from showledger.operators.frames import require, stack
 from showledger.operators.rules import audited_id
+from showledger.toolkit.frames import require, stack
 
 # Among the records of one subscription in one export, the greatest by these columns wins.
 SUBSCRIPTION_PRECEDENCE = ("start_date", "end_date", "user_id", "plan", "status")

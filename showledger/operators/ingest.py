@@ -18,9 +18,9 @@ from pyspark.sql.types import NumericType
 from showledger.functions import casts, csv_text, headers
 from showledger.functions.constants import constant, text_array
 from showledger.model import DATE, ENTITIES, TEXT, YEAR_COLUMNS, Entity, column_types
-from showledger.operators.frames import require, stack
-from showledger.sources.folders import checkpointed
 from showledger.sources.landing import FILE_COLUMNS, CsvFiles
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require, stack
 
 SOUND = "ok"
 

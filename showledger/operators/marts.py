@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from showledger.functions.business import age_group, money_sum, money_sum_or_zero, sum_or_zero
 from showledger.functions.dates import month_timestamp
-from showledger.operators.frames import require
-from showledger.operators.skew import lookup_join
+from showledger.toolkit.frames import require
+from showledger.toolkit.skew import lookup_join
 
 
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:

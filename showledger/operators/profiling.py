@@ -11,9 +11,9 @@ from pyspark.sql.types import DataType
 from showledger.functions.business import ratio, sum_or_zero
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Entity, Layer
 from showledger.operators.cleaning import clean, has_possible_age
-from showledger.operators.frames import require, stack
 from showledger.operators.marts import count_copies
 from showledger.operators.rules import RULES
+from showledger.toolkit.frames import require, stack
 
 
 @dataclass(frozen=True)
@@ -39,15 +39,10 @@ FOREIGN_KEYS = (
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, even an empty one."""
-    rows = stack(t.select(F.lit(name).alias("table_name")) for name, t in tables.items())
-    counts = [
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.count_if(F.col("table_name") == name).alias("row_count"),
-        )
-        for name in tables
-    ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return stack(
+        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
 
 
 def summarize_layer(silver: Layer, audit_rows: DataFrame) -> DataFrame:

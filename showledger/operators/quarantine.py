@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from showledger.functions.business import money_sum_or_zero, row_to_json, sum_or_zero
 from showledger.functions.dates import month_timestamp
 from showledger.model import PAYMENTS, SUBSCRIPTIONS, USERS, Entity, Layer
-from showledger.operators.frames import require, stack
 from showledger.operators.rules import AGE_RANGE, AMOUNT, KNOWN_SUBSCRIPTION, KNOWN_USER
-from showledger.operators.skew import lookup_join
-from showledger.sources.folders import checkpointed
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require, stack
+from showledger.toolkit.skew import lookup_join
 
 MISSING_ID = "Id is missing"
 MISSING_AGE = "Age is missing"
@@ -39,7 +39,7 @@ def screen(bronze: Layer) -> dict[Entity, DataFrame]:
         SUBSCRIPTIONS,
         KNOWN_USER.mark(bronze[SUBSCRIPTIONS], {USERS: _passing(users)}),
         F.when(flagged, HELD_USER),
-    )
+    ).transform(checkpointed)
     payments = judged(
         PAYMENTS,
         KNOWN_SUBSCRIPTION.mark(bronze[PAYMENTS], {SUBSCRIPTIONS: _passing(subscriptions)}),

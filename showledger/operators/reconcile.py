@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.business import money_sum, money_sum_or_zero, sum_or_zero
-from showledger.operators.frames import stack
 from showledger.operators.marts import count_copies, monthly_charges
+from showledger.toolkit.frames import stack
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:

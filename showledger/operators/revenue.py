@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from showledger.functions.business import money_sum_or_zero, ratio, sum_or_zero
 from showledger.functions.dates import calendar_months_between, month_timestamp
 from showledger.operators.attribution import payments_by_owner, profiles
-from showledger.operators.frames import stack
 from showledger.operators.marts import count_copies, monthly_charges, owner_revenue
+from showledger.toolkit.frames import stack
 
 
 def dashboard_without_fanout(

@@ -28,8 +28,8 @@ from showledger.model import (
     schema_of,
 )
 from showledger.operators.cleaning import typed_column
-from showledger.operators.frames import stack
-from showledger.operators.skew import lookup_join
+from showledger.toolkit.frames import stack
+from showledger.toolkit.skew import lookup_join
 
 AUDIT_SCHEMA = schema_of(
     table_name=TEXT, rule_name=TEXT, rejection_reason=TEXT, rejected_at=TIMESTAMP, row_data=TEXT

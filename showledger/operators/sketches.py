@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from showledger.functions.constants import bits, integers_below
 from showledger.functions.dates import month_start
-from showledger.operators.frames import require
 from showledger.operators.marts import audience
-from showledger.operators.skew import lookup_join
 from showledger.operators.viewing import catalog_genres
+from showledger.toolkit.frames import require
+from showledger.toolkit.skew import lookup_join
 
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 LOG_REGISTERS = 14

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.business import money_sum, money_sum_or_zero, ratio, sum_or_zero
 from showledger.functions.dates import calendar_months_between, month_start
 from showledger.operators.attribution import cohorts, payments_by_owner
-from showledger.operators.frames import require, stack
-from showledger.operators.sequences import consecutive_pairs
-from showledger.operators.skew import lookup_join
+from showledger.toolkit.frames import require, stack
+from showledger.toolkit.graphs import connected_components
+from showledger.toolkit.sequences import consecutive_pairs
+from showledger.toolkit.skew import lookup_join
 
 
 def user_summary(
@@ -191,3 +192,32 @@ def viewing_without_subscription(viewing_logs: DataFrame, subscriptions: DataFra
         )
         .where(F.col("uncovered_views") > 0)
     )
+
+
+def linked_accounts(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The accounts tied together, at any distance, by paying for each other's subscriptions.
+
+    ``payments`` must have the payer's ``user_id``, as in bronze. All payers and owners of a
+    subscription end up in one group, so each is linked to the smallest of them, not to all.
+    """
+    columns = ["subscription_id", "user_id"]
+    payers = require(payments, "payment_id", *columns).select(*columns, F.lit(True).alias("pays"))
+    owners = require(subscriptions, *columns).select(*columns, F.lit(False).alias("pays"))
+    parties = stack([payers, owners]).distinct()
+    shared = (
+        parties.groupBy("subscription_id")
+        .agg(
+            F.min("user_id").alias("b"),
+            (F.min("user_id") != F.max("user_id")).alias("several_accounts"),
+            (F.min("pays") != F.max("pays")).alias("both_roles"),
+        )
+        .where(F.col("several_accounts") & F.col("both_roles"))
+    )
+    links = lookup_join(parties, shared, "subscription_id").select(F.col("user_id").alias("a"), "b")
+    members = connected_components(links)
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return lookup_join(members, groups, "component").select(
+        F.col("node").alias("user_id"), "group_id", "group_size"
+    )

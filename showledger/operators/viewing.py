@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from showledger.functions.business import ratio, sum_or_zero
 from showledger.functions.constants import bits, integers_below
 from showledger.functions.dates import month_start
-from showledger.operators.frames import require
-from showledger.operators.sequences import consecutive_pairs, top_per_group
+from showledger.toolkit.frames import require
+from showledger.toolkit.graphs import page_rank
+from showledger.toolkit.sequences import consecutive_pairs, top_per_group
 
 _BLOCK_DAYS = 32
 
@@ -131,3 +132,9 @@ def watched_next(viewing_logs: DataFrame, places: int = 5) -> DataFrame:
     return top_per_group(title_moves(viewing_logs), ["content_id"], order, places).select(
         "content_id", "place", "next_content_id", "user_count"
     )
+
+
+def title_centrality(viewing_logs: DataFrame) -> DataFrame:
+    """PageRank of the titles, over the moves of viewers from one title to the next."""
+    moves = title_moves(viewing_logs).toDF("source", "target", "weight")
+    return page_rank(moves).withColumnRenamed("node", "content_id")

@@ -19,9 +19,9 @@ from showledger.functions.constants import constant
 from showledger.functions.dates import audit_timestamp
 from showledger.model import BIGINT, DATE, ENTITIES, TEXT, TIMESTAMP, Entity, schema_of
 from showledger.operators import exports, ingest
-from showledger.session import map_concurrently, run_concurrently
 from showledger.sources.landing import CsvFiles
 from showledger.sources.warehouse import Snapshot, Warehouse
+from showledger.toolkit.concurrency import map_concurrently, run_concurrently
 
 LOAD_LOG = "audit.bronze_load_log"
 LOAD_LOG_SCHEMA = schema_of(

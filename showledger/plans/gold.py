@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Entity, Layer
 from showledger.operators import marts, reconcile
-from showledger.operators.frames import stack
 from showledger.plans.silver import read_silver
-from showledger.session import map_concurrently
 from showledger.sources.warehouse import Warehouse
+from showledger.toolkit.concurrency import map_concurrently
+from showledger.toolkit.frames import stack
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ from showledger.plans.audit import (
     ensure_audit_table,
 )
 from showledger.plans.bronze import StagedExports
-from showledger.session import map_concurrently
 from showledger.sources.warehouse import Warehouse
+from showledger.toolkit.concurrency import map_concurrently
 
 CURRENT_SUBSCRIPTIONS = "history.subscriptions"
 SUBSCRIPTION_VERSIONS = "history.subscription_versions"

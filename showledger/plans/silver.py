@@ -14,8 +14,8 @@ from showledger.operators import rules
 from showledger.operators.cleaning import BY_METHOD, STANDARD, Layout, clean
 from showledger.operators.profiling import summarize_layer
 from showledger.plans.audit import REJECTED_ROWS, publish_rejected_rows
-from showledger.session import run_concurrently
 from showledger.sources.warehouse import Snapshot, Warehouse, conform
+from showledger.toolkit.concurrency import run_concurrently
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from showledger.model import ENTITIES, SUBSCRIPTIONS
 from showledger.operators import exports, history, ingest
 from showledger.plans import incremental
 from showledger.plans.bronze import stage_exports
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
 
 

@@ -22,12 +22,12 @@ from showledger.model import (
 )
 from showledger.operators import ingest, marts, rules
 from showledger.operators.cleaning import COMPACT, clean, has_possible_age
-from showledger.operators.frames import require, stack
-from showledger.operators.skew import lookup_join
 from showledger.plans.audit import append_rejected_rows
 from showledger.plans.bronze import stage_exports
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
+from showledger.toolkit.frames import require, stack
+from showledger.toolkit.skew import lookup_join
 
 
 def delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
 from showledger.operators import sketches
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
 
 VIEWER_SKETCHES = "gold.genre_viewer_sketches"

@@ -17,9 +17,9 @@ from showledger.operators.profiling import row_counts
 from showledger.operators.rules import audited_id
 from showledger.plans import gold, silver, stages
 from showledger.plans.audit import REJECTED_ROWS
-from showledger.sources.dataset import Dataset
-from showledger.sources.folders import checkpointed
+from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
+from showledger.toolkit.checkpoints import checkpointed
 
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:

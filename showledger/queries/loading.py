@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Entity
 from showledger.operators import ingest
 from showledger.plans import bronze
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
 
 

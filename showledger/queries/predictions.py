@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showledger.model import CONTENT, VIEWING_LOGS
 from showledger.models import churn, completion, recommendations, segments
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 
 # By default, the last quarter of 2025 is held out for evaluation.
 FIRST_UNSEEN_DAY = date(2025, 10, 1)

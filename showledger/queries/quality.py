@@ -8,7 +8,7 @@ from showledger.functions.dates import audit_timestamp
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
 from showledger.operators import cleaning, marts, profiling, quarantine, reconcile, rules
 from showledger.plans.audit import append_rejected_rows
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
 
 QUARANTINED_ROWS = "quarantine.rows"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
-from showledger.operators import billing, graphs, revenue, subscribers, viewing
+from showledger.operators import billing, revenue, subscribers, viewing
 from showledger.operators.cleaning import Layout, clean
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 
 
 def dashboard_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def viewing_without_subscription(spark: SparkSession, data_dir: str) -> DataFram
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts tied together by paying for each other's subscriptions."""
     data = Dataset(spark, data_dir)
-    return graphs.linked_accounts(data.bronze(PAYMENTS), *data.silver(SUBSCRIPTIONS))
+    return subscribers.linked_accounts(data.bronze(PAYMENTS), *data.silver(SUBSCRIPTIONS))
 
 
 def rolling_active_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +108,4 @@ def watched_next_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles scored by how much viewing flows into them from other much-watched titles."""
-    return graphs.title_centrality(*Dataset(spark, data_dir).silver(VIEWING_LOGS))
+    return viewing.title_centrality(*Dataset(spark, data_dir).silver(VIEWING_LOGS))

@@ -9,7 +9,7 @@ from showledger.operators.cleaning import clean
 from showledger.operators.rules import AUDIT_SCHEMA, audited_id
 from showledger.plans.audit import REJECTED_ROWS
 from showledger.plans.gold import CONTENT_MART, REVENUE_MART
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
 from showledger.streaming import layers, marts
 from showledger.streaming.runtime import wait_for

@@ -1,27 +1,18 @@
-"""Starting a Spark session, and running independent jobs in it side by side."""
+"""Starting a Spark session."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-_CONCURRENT_JOBS = 8
-
 # No result depends on these settings; they only make the jobs faster.
-_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Iterations and reruns repeat the same stages, which then need compiling only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_DEFAULTS = {
+    # Iterations repeat the same stages, which then need compiling only once.
     "spark.sql.codegen.useIdInClassName": "false",
     # Keeps a sketch per genre and month in memory instead of sorting all views.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
@@ -35,9 +26,14 @@ _SETTINGS = {
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on whatever cluster ``spark-submit`` chose."""
+    """A session on the cluster that ``spark-submit`` chose, whose settings outrank our defaults."""
     builder = SparkSession.builder.appName("showledger")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in _DEFAULTS.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
@@ -55,20 +51,3 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         }
     )
-
-
-def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Submit several jobs at once, so that a small table never leaves the cluster idle.
-
-    Every job has ended by the time this returns their results or raises the first one's error.
-    """
-    with ThreadPoolExecutor(max_workers=_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-    return [future.result() for future in futures]
-
-
-def map_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Collection[Item]
-) -> dict[Item, Result]:
-    """``run_concurrently`` with one job per item."""
-    return dict(zip(items, run_concurrently(spark, *(partial(job, item) for item in items))))

@@ -10,13 +10,13 @@ from showledger.functions.dates import audit_timestamp
 from showledger.model import ENTITIES, USERS, Entity, Layer
 from showledger.operators import ingest, rules
 from showledger.operators.cleaning import clean
-from showledger.operators.frames import stack
-from showledger.operators.skew import lookup_join
 from showledger.plans.audit import append_rejected_rows, ensure_audit_table
 from showledger.plans.bronze import stage_exports
 from showledger.sources.landing import from_landing_table
 from showledger.sources.warehouse import Snapshot, Warehouse
 from showledger.streaming.runtime import batch_name, configure, for_each_batch, store_batch_tables
+from showledger.toolkit.frames import stack
+from showledger.toolkit.skew import lookup_join
 
 SOUND_FILES = "staging.files"
 QUARANTINED_FILES = "quarantine.files"

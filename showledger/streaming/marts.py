@@ -16,9 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from showledger.functions.business import money_sum, sum_or_zero
 from showledger.model import VIEWING_LOGS
 from showledger.operators import marts
-from showledger.operators.frames import require, stack
 from showledger.plans.gold import CONTENT_MART, REVENUE_MART
-from showledger.sources.folders import checkpointed
 from showledger.sources.warehouse import Warehouse
 from showledger.streaming.runtime import (
     for_each_batch,
@@ -26,6 +24,8 @@ from showledger.streaming.runtime import (
     store_batch,
     store_batch_tables,
 )
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require, stack
 
 DAILY_VIEWING = "gold.daily_viewing"
 

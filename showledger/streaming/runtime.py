@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from showledger.session import map_concurrently
 from showledger.sources.warehouse import Snapshot, Warehouse
+from showledger.toolkit.concurrency import map_concurrently
 
 BATCH_COLUMN = "batch"
 

@@ -5,43 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.operators.frames import require, stack
-from showledger.operators.skew import SALT, HotKeys, lookup_join, task_count
-from showledger.operators.viewing import title_moves
-from showledger.sources.folders import checkpointed
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require, stack
+from showledger.toolkit.skew import SALT, HotKeys, lookup_join, task_count
 
 _STEPS_PER_CHECKPOINT = 8
 
 
-def linked_accounts(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The accounts tied together, at any distance, by paying for each other's subscriptions.
-
-    ``payments`` must have the payer's ``user_id``, as in bronze. All payers and owners of a
-    subscription end up in one group, so each is linked to the smallest of them, not to all.
-    """
-    columns = ["subscription_id", "user_id"]
-    payers = require(payments, "payment_id", *columns).select(*columns, F.lit(True).alias("pays"))
-    owners = require(subscriptions, *columns).select(*columns, F.lit(False).alias("pays"))
-    parties = stack([payers, owners]).distinct()
-    shared = (
-        parties.groupBy("subscription_id")
-        .agg(
-            F.min("user_id").alias("b"),
-            (F.min("user_id") != F.max("user_id")).alias("several_accounts"),
-            (F.min("pays") != F.max("pays")).alias("both_roles"),
-        )
-        .where(F.col("several_accounts") & F.col("both_roles"))
-    )
-    links = lookup_join(parties, shared, "subscription_id").select(F.col("user_id").alias("a"), "b")
-    members = connected_components(links)
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup_join(members, groups, "component").select(
-        F.col("node").alias("user_id"), "group_id", "group_size"
-    )
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` that is linked to another (columns ``a``, ``b``) with its ``component``.
 
@@ -85,12 +55,6 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def title_centrality(viewing_logs: DataFrame) -> DataFrame:
-    """PageRank of the titles, over the moves of viewers from one title to the next."""
-    moves = title_moves(viewing_logs).toDF("source", "target", "weight")
-    return page_rank(moves).withColumnRenamed("node", "content_id")
-
-
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_steps: int = 1000
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.operators.frames import stack
-from showledger.operators.skew import HotKeys
-from showledger.sources.folders import checkpointed
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import stack
+from showledger.toolkit.skew import HotKeys
 
 
 def consecutive_pairs(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showledger.model import ENTITIES
-from showledger.operators.skew import ROWS_PER_TASK_SETTING
 from showledger.queries.expected import self_contained
 from showledger.sources.landing import LANDING_SCHEMA, CsvFiles, from_landing_table
 from showledger.sources.warehouse import Warehouse
+from showledger.toolkit.skew import ROWS_PER_TASK_SETTING
 
 SCHEMAS = {f"bronze_{e.name}": e.schema for e in ENTITIES} | {"landing_files": LANDING_SCHEMA}
 DELIVERY = date(2025, 1, 1)

@@ -3,8 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from showledger.operators.graphs import connected_components, page_rank
 from showledger.queries import reports
+from showledger.toolkit.graphs import connected_components, page_rank
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 

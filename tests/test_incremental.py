@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from showledger.model import PAYMENTS, SUBSCRIPTIONS
 from showledger.plans import incremental
 from showledger.plans.bronze import stage_exports
-from showledger.sources.dataset import Dataset
+from showledger.queries.dataset import Dataset
 from tests.support import assert_same_table, restarted, run_sql
 
 

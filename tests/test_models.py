@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
 from showledger.models import churn, completion, recommendations
 from showledger.queries import predictions
+from showledger.queries.dataset import Dataset
 from showledger.queries.predictions import FIRST_UNSEEN_DAY
-from showledger.sources.dataset import Dataset
 from tests.support import assert_same_rows, run_sql
 
 CATALOG_VIEWS = """

@@ -12,8 +12,8 @@ from showledger.model import PAYMENTS
 from showledger.operators import ingest, rules
 from showledger.plans.gold import CONTENT_MART, MARTS
 from showledger.queries import reports
-from showledger.sources.dataset import Dataset
-from showledger.sources.folders import checkpointed, shared_folder
+from showledger.queries.dataset import Dataset
+from showledger.toolkit.checkpoints import checkpointed, shared_folder
 from tests.support import settings
 
 # The JVM interprets methods of more bytecode than this instead of compiling them.

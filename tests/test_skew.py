@@ -8,8 +8,8 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from showledger.operators.sequences import consecutive_pairs, with_row_number
-from showledger.operators.skew import HotKeys, lookup_join
+from showledger.toolkit.sequences import consecutive_pairs, with_row_number
+from showledger.toolkit.skew import HotKeys, lookup_join
 from tests.support import assert_same_rows, frame, settings
 
 
