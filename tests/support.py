@@ -45,7 +45,8 @@ def write_dataset(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         part = table / f"part-{len(list(table.iterdir()))}.parquet"
-        pq.write_table(arrow_table(schema, tables.get(name, [])), part)
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / "draft")
+        (folder / "draft").rename(part)
     return str(folder)
 
 

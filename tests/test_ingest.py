@@ -72,6 +72,15 @@ def test_files_in_a_folder_get_the_same_verdicts(spark, tmp_path, whole_file_byt
     assert_same_rows(checked, [(day, *outcome) for day, (_, *outcome) in cases])
 
 
+def test_a_file_that_cannot_be_read_does_not_stop_the_others(spark, tmp_path):
+    # Hadoop fails the read of a local file whose checksum file does not match it.
+    wrong_checksum = b"crc\0" + (512).to_bytes(4, "big") + bytes(4)
+    files = {"a.csv": HEADER + "u1", "b.csv": HEADER + "u2", ".b.csv.crc": wrong_checksum}
+    write_files(tmp_path / USERS.file_name, files)
+    checked = ingest.check_files(read_csv_folder(spark, str(tmp_path)))
+    assert rows_of(checked.select("verdict", "record_count")) == [("ok", 1), ("unreadable", None)]
+
+
 def test_text_in_a_year_column_passes_but_a_fraction_does_not(spark):
     files = delivered(
         spark, *(("content_raw.csv", f"release_date\n{year}") for year in ["TBA", "2019.5", "1e30"])

@@ -17,6 +17,7 @@ from showledger.plans import gold, stages
 from showledger.plans.audit import REJECTED_ROWS
 from showledger.plans.bronze import LOAD_LOG, build_bronze, read_bronze
 from showledger.plans.silver import build_silver, read_silver, refresh_silver
+from showledger.sources.csv_folder import read_csv_folder
 from showledger.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, delivered, frame, restarted, rows_of
 
@@ -127,6 +128,20 @@ def test_the_command_line_takes_a_folder_of_files_to_the_marts(warehouse, tmp_pa
     ]
 
 
+def test_the_command_line_refreshes_and_reads_other_dates(warehouse, tmp_path):
+    (tmp_path / USERS.file_name).write_text("user_id,signup_date,age\nu1,17/03/2024,30\nu2,,200\n")
+    where = ["--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    cli.main(["bronze", "--landing", str(tmp_path), "--date-format", "dd/MM/yyyy", *where])
+    cli.main(["silver", "--refresh", *where])
+    assert rows_of(read_silver(warehouse)[USERS]) == [("u1", date(2024, 3, 17), None, 30, None)]
+    assert rows_of(warehouse.read(REJECTED_ROWS).select(audited_id())) == [("u2",)]
+
+
+def test_an_empty_landing_folder_loads_nothing(spark, warehouse, tmp_path):
+    assert build_bronze(warehouse, read_csv_folder(spark, str(tmp_path))).isEmpty()
+    assert all(rows.isEmpty() for rows in read_bronze(warehouse).values())
+
+
 @pytest.mark.parametrize("command", ["platinum", "", "bronze"])
 def test_unknown_stages_and_bronze_without_files_are_refused(warehouse, command):
     with pytest.raises(ValueError):

@@ -87,6 +87,23 @@ def test_a_stream_resumes_and_repeats_a_batch_without_harm(spark, tmp_path, catc
     assert_same_table(catch_up(warehouse, data), run_sql(data.folder, EXPECTED[catch_up]))
 
 
+def test_a_running_stream_updates_its_mart_as_files_arrive(spark, warehouse, tmp_path):
+    logs = awkward_tables(seed=2)["bronze_viewing_logs"]
+    data = Dataset(spark, write_dataset(tmp_path, {"bronze_viewing_logs": logs[:400]}))
+    stream = silver_stream(data, VIEWING_LOGS)
+    query = marts.maintain_daily_viewing(warehouse, stream, every="200 milliseconds")
+    try:
+        for arriving in ([], logs[300:]):
+            write_dataset(tmp_path, {"bronze_viewing_logs": arriving})
+            # The first wait may end on a listing that was taken just before the file appeared.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            expected = run_sql(data.folder, EXPECTED[days])
+            assert_same_table(warehouse.read(marts.DAILY_VIEWING), expected)
+    finally:
+        query.stop()
+
+
 def test_users_cannot_be_cleaned_as_a_stream(spark, warehouse, empty_dataset):
     users = Dataset(spark, empty_dataset).bronze_stream(USERS)
     with pytest.raises(ValueError):
