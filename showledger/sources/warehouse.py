@@ -22,8 +22,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from showledger.functions.casts import strict_cast
 from showledger.sources.catalog import Catalog, Definition, TableExistsError
-from showledger.sources.filesystem import FileSystem
 from showledger.toolkit.checkpoints import shared_folder
+from showledger.toolkit.filesystem import FileSystem
 
 _TABLE_NAME = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII)
 _SNAPSHOT_PREFIX = "snapshot-"

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showledger.toolkit.filesystem import FileSystem
+
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -29,7 +38,26 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, Parquet tells the planner the true size of the result, so
     joins in later steps of an iteration are planned on facts rather than compounded estimates.
     """
-    spark = rows.sparkSession
-    location = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    return _stored(shared_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Like ``checkpointed``, for tables that are needed only inside the block and go with it.
+
+    What must outlive the block has to be ``checkpointed``. Since no step looks back past a stored
+    table, each step's shuffle files are released as soon as it ends.
+    """
+    parent, before = shared_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield partial(_stored, folder)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _stored(folder: str, rows: DataFrame) -> DataFrame:
+    location = f"{folder}/step-{uuid.uuid4().hex}"
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,13 @@ class FileSystem:
 
     def add_folder(self, location: str) -> None:
         self._fs.mkdirs(self._path(location))
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder with a random name, which is removed with its content when the block ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.add_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
