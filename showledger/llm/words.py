@@ -26,9 +26,9 @@ class WordRule:
 
     @cached_property
     def byte_table(self) -> bytes:
-        """For ``bytes.translate``: turns separators into spaces and folds the case."""
-        table = re.sub(f"[{self.separators}]".encode(), b" ", bytes(range(256)))
-        return table.lower() if self.lower_case else table
+        """For ``bytes.translate``: folds the case and then turns separators into spaces."""
+        table = bytes(range(256)).lower() if self.lower_case else bytes(range(256))
+        return re.sub(f"[{self.separators}]".encode(), b" ", table)
 
 
 SPACED = WordRule(r"\x20\x09-\x0D", lower_case=False)
