@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from showledger.toolkit.executors import share_library
+
 Columns = Mapping[str, Any]
 
 # Working arrays are some tens of times the text, and are fastest while they fit the CPU's cache.
@@ -83,20 +80,6 @@ def whole_groups(
     yield from held
 
 
-@cache
-def share_library(context: SparkContext) -> None:
-    """Send this library's code to the executors once, so that it need not be installed there."""
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return  # It was loaded from an archive that spark-submit distributes.
-    archive = Path(SparkFiles.getRootDirectory(), "code", f"{package.name}-{uuid.uuid4().hex}.zip")
-    archive.parent.mkdir(parents=True, exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for source in package.rglob("*.py"):
-            bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    context.addPyFile(str(archive))
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     absent = pa.nulls(len(next(iter(columns.values()))))
 

@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.batches import Columns, map_batches, map_texts, share_library, text_slices
+from showledger.llm.batches import Columns, map_batches, map_texts, text_slices
 from showledger.llm.identity import id_and_text
 from showledger.llm.isolation_forest import IsolationForest
 from showledger.llm.rule_statistics import STATISTICS, Statistics, features_of, measure
 from showledger.toolkit.checkpoints import checkpointed, scratch_tables
+from showledger.toolkit.executors import share_library
 from showledger.toolkit.frames import require
 
 _STATISTICS_SCHEMA = ", ".join(f"{name} long" for name in ("doc_id", *STATISTICS))

@@ -10,15 +10,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from showledger.llm import perfect_hash
 from showledger.llm.arrays import offsets_of
 from showledger.llm.perfect_hash import DISPLACEMENT
+from showledger.toolkit.executors import arrow_file_system
 
 ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("length", "<u4")])
 # Reading across a gap of this many bytes is cheaper than another request to a remote store.
@@ -39,7 +38,7 @@ class Shard:
     def write(cls, folder: str, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Shard:
         """Stream (ascending keys, lengths, ids) into files whose name no other attempt has."""
         name, key_parts, length_parts = f"shard-{uuid.uuid4().hex}", [], []
-        files, path = _file_system(folder)
+        files, path = arrow_file_system(folder)
         with files.open_output_stream(f"{path}/{name}.ids") as payload:
             for keys, lengths, ids in parts:
                 payload.write(ids.tobytes())
@@ -68,14 +67,10 @@ class Shard:
             return np.frombuffer(_read(payload, offsets * width, lengths * width), self.id_type)
 
     def _open(self, folder: str, suffix: str) -> pa.NativeFile:
-        files, path = _file_system(folder)
+        files, path = arrow_file_system(folder)
         return files.open_input_file(f"{path}/{self.name}.{suffix}")
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _index_bytes(keys: np.ndarray, lengths: np.ndarray) -> bytes:
     size, fingerprints = len(keys), perfect_hash.fingerprints_of(keys)
     displacements = perfect_hash.find_displacements(fingerprints)
