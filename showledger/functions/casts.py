@@ -40,6 +40,8 @@ _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 # Zero with any exponent, or anything scaled far below a cent. A decimal cast chokes on both.
 _VANISHING = r"\A[ +\-0.]++[eE]|[eE]-0*+\d{6}"
+# An exponent that no numeral can make up for. Even a lenient cast throws on some of these.
+_ENORMOUS = r"[eE]\+?+0*+\d{9}"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]|\z)"
 
 
@@ -60,8 +62,13 @@ def is_bigint(text: Column) -> Column:
 def parse_number(text: Column, target: DataType) -> Column:
     """The nearest value of the type, halves away from zero; null if there is none."""
     exact = target if isinstance(target, DecimalType) else DecimalType(38, 0)
-    vanishes = (text.contains("e") | text.contains("E")) & text.rlike(_VANISHING)
-    numeral = F.when(is_number(text), F.when(vanishes, "0").otherwise(text))
+    has_exponent = text.contains("e") | text.contains("E")
+    castable = (
+        F.when(has_exponent & text.rlike(_VANISHING), "0")
+        .when(has_exponent & text.rlike(_ENORMOUS), None)
+        .otherwise(text)
+    )
+    numeral = F.when(is_number(text), castable)
     return numeral.try_cast(exact).try_cast(target)
 
 
