@@ -3,7 +3,7 @@
 Overwriting a Parquet table empties it first, so a job that fails half way loses the old rows. Here
 new rows go to a new folder, a *snapshot*, and only a finished snapshot is *published* by pointing
 the catalog at it. Readers never see half a table, the data is written once, and several tables can
-be prepared before any of them changes. Nothing is ever deleted.
+be prepared before any of them changes. Nothing is deleted but by ``discard_replaced``.
 """
 
 from __future__ import annotations
@@ -72,6 +72,10 @@ class Warehouse:
         checked = self.catalog_name(table).removeprefix(self.prefix)
         return f"{self.root}/{checked.replace('.', '/')}"
 
+    def location(self, table: str) -> str:
+        """The folder that a table without partitions reads now."""
+        return self._required(table).location
+
     def exists(self, table: str) -> bool:
         return self._definition(table) is not None
 
@@ -172,8 +176,15 @@ class Warehouse:
             if name.startswith(_SNAPSHOT_PREFIX) and name not in in_use
         ]
 
+    def discard_replaced(self) -> list[str]:
+        """Delete the ``unused_folders`` that this object wrote itself, and return the others."""
+        unused = set(self.unused_folders())
+        self._files.discard_own(is_needed=lambda location: location not in unused)
+        return self.unused_folders()
+
     def _new_snapshot(self, table: str, schema: StructType) -> Snapshot:
-        return Snapshot(f"{self.folder(table)}/{_SNAPSHOT_PREFIX}{uuid.uuid4().hex}", schema)
+        location = self._files.new_location(f"{self.folder(table)}/{_SNAPSHOT_PREFIX}")
+        return Snapshot(location, schema)
 
     def _note_after(self, table: str, definition: Definition | None) -> str:
         version = definition.version + 1 if definition else 1

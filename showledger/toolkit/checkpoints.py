@@ -49,12 +49,13 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     table, each step's shuffle files are released as soon as it ends.
     """
     parent, before = shared_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
-    with FileSystem(spark, parent).temporary_folder(parent) as folder:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            yield partial(_stored, folder)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    files = FileSystem(spark, parent)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield partial(_stored, files.new_location(f"{parent}/scratch-"))
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        files.discard_own()
 
 
 def _stored(folder: str, rows: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable
+from contextlib import closing
+from itertools import filterfalse
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def qualified(self, location: str) -> str:
         """The absolute form of a location, with its scheme."""
@@ -34,21 +36,26 @@ class FileSystem:
 
     def add_file(self, location: str, text: str) -> None:
         """Write a new file. Readers see all of it or nothing."""
-        draft = self._path(f"{location}.{uuid.uuid4().hex}.draft")
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = f"{location}.{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        if not self._fs.rename(draft, self._path(location)):
-            raise OSError(f"Could not write {location}")
+        self.move_file(draft, location)
 
     def add_folder(self, location: str) -> None:
         self._fs.mkdirs(self._path(location))
 
-    @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
-        """A new folder with a random name, which is removed with its content when the block ends."""
-        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self.add_folder(folder)
-        try:
-            yield folder
-        finally:
-            self._fs.delete(self._path(folder), True)
+    def move_file(self, location: str, target: str) -> None:
+        if not self._fs.rename(self._path(location), self._path(target)):
+            raise OSError(f"Could not move {location} to {target}")
+
+    def new_location(self, prefix: str) -> str:
+        """A location with a random ending that nothing has yet. Only these can be discarded."""
+        location = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(location)
+        return location
+
+    def discard_own(self, is_needed: Callable[[str], bool] = lambda location: False) -> None:
+        """Delete what lies at the locations that this object gave out, unless it is still needed."""
+        for location in list(filterfalse(is_needed, self._own)):
+            self._fs.delete(self._path(location), True)
+            self._own.remove(location)
