@@ -21,9 +21,10 @@ from showledger.model import PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Layer
 from showledger.operators.attribution import payments_by_owner
 from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.frames import require, stack
+from showledger.toolkit.skew import lookup_join
 
-# The most common plans get a coefficient each; any others share the baseline.
-PLANS_WITH_COEFFICIENT = 4
+# A plan's churn rate is pulled towards the overall one with the weight of this many examples.
+PRIOR_EXAMPLES = 50
 RECENT_DAYS = 30
 
 
@@ -60,7 +61,7 @@ def score_churn(silver: Layer, timeline: Timeline) -> DataFrame:
 
     Nothing after the cutoff affects a score; ``churned`` is only there to evaluate it.
     """
-    examples = checkpointed(_examples(silver, timeline))
+    examples = _with_plan_effect(checkpointed(_examples(silver, timeline)))
     training = examples.where(F.col("horizons_ago") > 0)
     return examples.where(F.col("horizons_ago") == 0).select(
         "user_id", "churned", _fit(training).alias("churn_score")
@@ -108,11 +109,19 @@ def _examples(silver: Layer, timeline: Timeline) -> DataFrame:
     )
 
 
+def _with_plan_effect(examples: DataFrame) -> DataFrame:
+    """Add how far the plan's churn lay from that of all plans in training, in log-odds; else 0."""
+    training, churned = examples.where(F.col("horizons_ago") > 0), F.count_if("churned")
+    (overall,) = training.agg((churned + 1) / (F.count("*") + 2)).first()
+    rate = (churned + PRIOR_EXAMPLES * overall) / (F.count("*") + PRIOR_EXAMPLES)
+    effect = F.log(rate / (1 - rate) * (1 - overall) / overall).alias("plan_effect")
+    effects = checkpointed(training.groupBy("plan").agg(effect))
+    return lookup_join(examples, effects, "plan", "left").fillna({"plan_effect": 0.0})
+
+
 def _fit(training: DataFrame) -> Column:
     """A logistic regression, as an expression that scores an example."""
-    by_plan = training.groupBy("plan").count().orderBy(F.desc("count"), "plan")
-    plans = [row.plan for row in by_plan.take(PLANS_WITH_COEFFICIENT)]
-    if not plans:
+    if training.isEmpty():
         return F.lit(0.5)
     counts = [
         F.col("tenure_days"),
@@ -120,10 +129,7 @@ def _fit(training: DataFrame) -> Column:
         F.least("idle_days", "tenure_days"),
         *map(F.col, ("open_subscriptions", "failed_payments", "views", "recent_views")),
     ]
-    features = [
-        *map(F.log1p, counts),
-        *(F.col("plan").eqNullSafe(plan).cast("double") for plan in plans),
-    ]
+    features = [*map(F.log1p, counts), F.col("plan_effect")]
     model = LogisticRegression(family="binomial", regParam=0.002, tol=1e-5).fit(
         training.select(
             array_to_vector(F.array(*features)).alias("features"),

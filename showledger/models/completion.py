@@ -29,15 +29,21 @@ _BANDS = _NO_DURATION + 63
 def predict_completion(viewing_logs: DataFrame, content: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the flagged views before ``cutoff``; give every other view a ``probability``."""
     identity = ["log_id", "user_id", "content_id", "completed"]
-    trains = (F.col("date") < cutoff) & F.isnotnull("completed")
+    trains = (F.col("date") < cutoff).eqNullSafe(True) & F.isnotnull("completed")
+    durations = checkpointed(title_durations(content))
 
-    def with_duration(wanted: Column, *columns: str) -> DataFrame:
-        views = viewing_logs.where(wanted).select(*columns, "watch_time_m")
-        return lookup_join(views, title_durations(content), "content_id", "left")
-
-    rates = _completion_rates(with_duration(trains, "content_id", "completed"))
-    probability = constant(rates, "array<double>")[_band()].alias("probability")
-    return with_duration(~trains | F.isnull("date"), *identity).select(*identity, probability)
+    # One pass sums up what the model learns from, and counts the other views of each title.
+    minutes = F.when(trains, F.col("watch_time_m")).alias("watch_time_m")
+    summary = checkpointed(
+        viewing_logs.groupBy("content_id", trains.alias("trains"), minutes).agg(
+            F.count("*").alias("count"), F.count_if("completed").alias("finished")
+        )
+    )
+    rates = _completion_rates(lookup_join(summary.where("trains"), durations, "content_id", "left"))
+    others = viewing_logs.where(~trains).select(*identity, "watch_time_m")
+    return lookup_join(others, durations, "content_id", "left", summary.where("NOT trains")).select(
+        *identity, constant(rates, "array<double>")[_band()].alias("probability")
+    )
 
 
 def _band() -> Column:
@@ -54,7 +60,7 @@ def _band() -> Column:
 
 def _completion_rates(training: DataFrame) -> list[float]:
     """A smoothed rate for every band, also those that no training view fell in."""
-    counts = training.groupBy(_band()).agg(F.count("*"), F.count_if("completed"))
+    counts = training.groupBy(_band()).agg(F.sum("count"), F.sum("finished"))
     views, finished = [0] * _BANDS, [0] * _BANDS
     for band, view_count, finished_count in counts.collect():
         views[band], finished[band] = view_count, finished_count

@@ -39,9 +39,8 @@ def recommend_titles(
 ) -> DataFrame:
     """For each user with a view before ``cutoff``, the best titles that only others had watched."""
     logs = require(viewing_logs, "user_id").where(F.col("date") < cutoff)
-    views = lookup_join(
-        logs.select("user_id", "content_id", "date", "log_id"), main_genres(content), "content_id"
-    )
+    logs = logs.select("user_id", "content_id", "date", "log_id")
+    views = checkpointed(lookup_join(logs, main_genres(content), "content_id"))
     seen = checkpointed(views.select("user_id", "content_id", "genre").distinct())
     titles = checkpointed(seen.groupBy("content_id", "genre").agg(F.count("*").alias("viewers")))
     slots = checkpointed(_rank_titles(titles))
@@ -89,20 +88,19 @@ def _shelf_picks(seen: DataFrame, slots: DataFrame, places: int) -> DataFrame:
         count / F.max(count).over(of_user)
     )
     score = (F.col("taste") * F.col("share")).alias("score")
-    tastes = (
-        seen.select("user_id", _shelves())
-        .groupBy("user_id", "shelf")
-        .count()
-        .select("*", (count + places).alias("depth"), _slot(count + places))
-    )
+    shelves = checkpointed(seen.select("user_id", _shelves()).groupBy("user_id", "shelf").count())
+    tastes = shelves.select("*", (count + places).alias("depth"), _slot(count + places))
     # An account that has seen most of the catalog reaches deep, so its ranks are dealt out in runs.
     run = F.sequence(first, F.least(depth, first + _RANKS_PER_RUN - 1))
-    wanted = (
+    runs = checkpointed(
         lookup_join(tastes, slots, "slot", "left")
         .withColumn("taste", taste)
         .withColumn("bar", F.coalesce(F.max(score).over(of_user), F.lit(0.0)))
+        .select("user_id", "shelf", "taste", "bar", depth)
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_RUN))))
-        .repartition(task_count(seen), "user_id", "first")
+    )
+    wanted = (
+        runs.repartition(task_count(seen), "user_id", "first")
         .withColumn("rank", F.explode(run))
         .select("user_id", _slot(F.col("rank")), "taste", "bar")
     )
@@ -115,14 +113,16 @@ def _shelf_picks(seen: DataFrame, slots: DataFrame, places: int) -> DataFrame:
 
 def _sequel_picks(views: DataFrame, titles: DataFrame) -> DataFrame:
     """The sequels of each user's latest title."""
+    # The titles with the most viewers are also the hot keys of both joins.
+    popularity = titles.withColumnRenamed("viewers", "count")
     sequels = checkpointed(
-        lookup_join(title_moves(views), titles.drop("genre"), "content_id")
+        lookup_join(title_moves(views), titles.drop("genre"), "content_id", key_counts=popularity)
         .withColumn("score", F.col("user_count") / (F.col("viewers") + SEQUEL_DOUBT))
         .where(F.col("score") >= SEQUEL_SHARE)
     )
     latest = views.groupBy("user_id").agg(
         F.max(F.struct("date", "log_id", "content_id"))["content_id"].alias("content_id")
     )
-    return lookup_join(latest, sequels, "content_id").select(
+    return lookup_join(latest, sequels, "content_id", key_counts=popularity).select(
         "user_id", F.col("next_content_id").alias("content_id"), "score"
     )

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.functions.constants import text_array
+from showledger.model import schema_of
 from showledger.operators.viewing import main_genres
 from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.frames import require
+from showledger.toolkit.sequences import with_row_number
 from showledger.toolkit.skew import lookup_join
 
-# Genres are free text. Should there be more than this many, the rarer ones share dimensions.
-MAX_DIMENSIONS = 64
-
 
 def viewer_segments(
     viewing_logs: DataFrame, content: DataFrame, segments: int = 8, seed: int = 0
@@ -27,33 +25,38 @@ def viewer_segments(
     profiles = checkpointed(genre_profiles(viewing_logs, content))
     if profiles.isEmpty():
         return profiles.select("user_id", "watch_minutes", F.lit(0).alias("segment"))
-    points = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).select("user_id", "watch_minutes", "segment")
+    kmeans = KMeans(k=segments, seed=seed, tol=1e-3, featuresCol="shares", predictionCol="segment")
+    return kmeans.fit(profiles).transform(profiles).select("user_id", "watch_minutes", "segment")
 
 
 def genre_profiles(viewing_logs: DataFrame, content: DataFrame) -> DataFrame:
-    """Each viewer's ``watch_minutes``, and their ``shares`` by genre as an array."""
-    titles = require(main_genres(content), "genre")
-    common = titles.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_DIMENSIONS)
-    genres = [row.genre for row in common] or [""]
-    position = F.array_position(text_array(genres), F.col("genre"))
-    dimension = F.when(position > 0, position - 1).otherwise(
-        F.pmod(F.xxhash64("genre"), F.lit(len(genres)))
+    """Each viewer's ``watch_minutes``, and their ``shares`` as a sparse vector over all genres."""
+    titles = checkpointed(require(main_genres(content), "genre"))
+    genres = titles.select("genre", F.lit("all").alias("catalog")).distinct()
+    genres = checkpointed(with_row_number(genres, "catalog", [F.asc("genre")], "number"))
+    dimensions = lookup_join(titles, genres, "genre").select(
+        "content_id", (F.col("number") - 1).cast("int").alias("dimension")
     )
 
-    minutes = F.col("watch_time_m")
-    views = require(viewing_logs, "user_id").where(minutes > 0)
-    shares = [
-        F.sum(F.when(F.col("dimension") == i, minutes).otherwise(0)) / F.sum(minutes)
-        for i in range(len(genres))
-    ]
+    views = require(viewing_logs, "user_id").where(F.col("watch_time_m") > 0)
+    views = views.select("user_id", "content_id", "watch_time_m")
+    shares = F.transform("by_genre.minutes", lambda minutes: minutes / F.col("watch_minutes"))
+    vector = _sparse_vector(genres.count(), F.col("by_genre.dimension"), shares)
     return (
-        lookup_join(
-            views.select("user_id", "content_id", minutes),
-            titles.select("content_id", dimension.alias("dimension")),
-            "content_id",
-        )
+        lookup_join(views, checkpointed(dimensions), "content_id")
+        .groupBy("user_id", "dimension")
+        .agg(F.sum("watch_time_m").alias("minutes"))
         .groupBy("user_id")
-        .agg(F.sum(minutes).alias("watch_minutes"), F.array(*shares).alias("shares"))
+        .agg(
+            F.sum("minutes").alias("watch_minutes"),
+            F.sort_array(F.collect_list(F.struct("dimension", "minutes"))).alias("by_genre"),
+        )
+        .select("user_id", "watch_minutes", vector.alias("shares"))
     )
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds one, but it reads the fields of its vector type from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), schema_of(vector=VectorUDT()))["vector"]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.showledger.hotKey.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 50_000
-STREAM_SLICES = 16
 
 SALT = "_salt"
 _SLICES = "_slices"
@@ -42,21 +41,23 @@ class HotKeys:
     slices: DataFrame
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys | None:
+    def find(cls, rows: DataFrame, key: str, weight: str | None = None) -> HotKeys | None:
         """Count the keys exactly, null included; None if no key needs splitting.
 
         A key is hot if its rows exceed both a task's fair share and ``ROWS_PER_TASK_SETTING``.
         With n tasks fewer than n keys can be, so the list is safe to collect and to broadcast.
+        With ``weight``, the rows are a summary, and that column says how many each stands for.
         """
-        if is_small(rows, share=0.1):
+        if not weight and is_small(rows, share=0.1):
             return None
-        spark, tasks = rows.sparkSession, task_count(rows)
+        spark = rows.sparkSession
+        tasks = spark._jconf.numShufflePartitions() if weight else task_count(rows)
         # The total has a null key, which Arrow accepts in a struct only if its fields may be null.
         nullable = rows.schema[key].dataType.simpleString()
         counts = (
-            rows.select(F.col(key).cast(nullable).alias("_hot_key"))
+            rows.withColumn("_hot_key", F.col(key).cast(nullable))
             .rollup("_hot_key")
-            .agg(F.count("*").alias("count"), F.grouping_id().alias("is_total"))
+            .agg(F.sum(weight or F.lit(1)).alias("count"), F.grouping_id().alias("is_total"))
             .orderBy(F.desc("is_total"), F.desc("count"))
             .limit(1 + tasks)
             .toArrow()
@@ -87,20 +88,24 @@ class HotKeys:
         return rows.join(F.broadcast(self.slices), same_key, how)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti equi-join of skewed ``facts`` with a few rows per key.
 
     A lookup that Spark can broadcast needs no shuffle and knows no skew. Beyond that size, the
     facts of each hot key are dealt out to several tasks and its lookup rows are copied to each.
-    A stream can't be counted in advance, so all its keys are treated as hot.
+    Finding those keys costs a pass over the facts, unless ``key_counts`` already has the key with a
+    ``count`` of facts. A stream can't be counted, so it needs the counts of a typical period.
     """
     columns, keys = facts.columns, [key]
-    if not is_small(lookup):
-        if facts.isStreaming:
-            facts = facts.select("*", _one_salt(facts, F.lit(STREAM_SLICES)))
-            lookup, keys = lookup.select("*", _every_salt(F.lit(STREAM_SLICES))), [key, SALT]
-        elif hot := HotKeys.find(facts, key):
-            facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [key, SALT]
+    counted = (facts, key) if key_counts is None else (key_counts, key, "count")
+    if not is_small(lookup) and (hot := HotKeys.find(*counted)):
+        facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [key, SALT]
     joined = facts.join(lookup, keys, how)
     return joined.select(*columns, *(c for c in joined.columns if c not in (*columns, SALT)))
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
-from showledger.models import churn, completion, recommendations
+from showledger.models import churn, completion, recommendations, segments
 from showledger.queries import predictions
 from showledger.queries.dataset import Dataset
 from showledger.queries.predictions import FIRST_UNSEEN_DAY
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, frame, run_sql
 
 CATALOG_VIEWS = """
     SELECT user_id, content_id, t.genre, date, log_id, watch_time_m FROM clean_viewing_logs
@@ -151,3 +152,39 @@ def test_every_viewer_gets_a_segment(spark, unusual_dataset):
         WHERE watch_time_m > 0 AND genre IS NOT NULL GROUP BY ALL"""
     assert_same_rows(found.drop("segment"), run_sql(unusual_dataset, expected))
     assert all(row.segment in range(8) for row in found.collect())
+
+
+def test_every_genre_has_a_dimension_of_its_own(spark):
+    rows = spark.range(200).selectExpr(
+        *(f"string(id) AS {name}" for name in ("user_id", "content_id", "genre")), "5 AS watch_time_m"
+    )
+    profiles = segments.genre_profiles(rows, rows).collect()
+    assert len({profile.shares for profile in profiles}) == 200
+
+
+def test_rare_plans_are_scored_apart(spark, empty_dataset):
+    plans = [*(f"common {n % 4}" for n in range(400)), *["rare and left"] * 30, *["rare"] * 30]
+    periods = [
+        (n, f"u{n}", plan, date(2025, 6, 1), date(2025, 8, 1) if leaves else None, None)
+        for n, plan in enumerate(plans)
+        for leaves in [n % 10 > 0 if "left" in plan else n % 5 == 0 and "common" in plan]
+    ]
+    subscriptions = frame(spark, SUBSCRIPTIONS.schema, periods)
+    silver = Dataset(spark, empty_dataset).silver_layer() | {SUBSCRIPTIONS: subscriptions}
+    scored = churn.score_churn(silver, churn.Timeline(FIRST_UNSEEN_DAY)).join(subscriptions, "user_id")
+    scores = dict(scored.select("plan", "churn_score").collect())
+    assert scores["rare"] < scores["common 0"] < scores["rare and left"]
+
+
+@pytest.mark.parametrize("model", [completion.predict_completion, recommendations.recommend_titles])
+def test_a_model_scans_the_views_at_most_twice(spark, awkward_dataset, large_tables, model):
+    logs, content = Dataset(spark, awkward_dataset).silver(VIEWING_LOGS, CONTENT)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert model(logs.mapInArrow(counted, logs.schema), content, FIRST_UNSEEN_DAY).collect()
+    assert 0 < rows_read.value <= 2 * logs.count()
