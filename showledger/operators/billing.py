@@ -1,4 +1,8 @@
-"""Checks on billing itself, from silver tables. Unlike the marts, these heed a payment's status."""
+"""Reports on the money that was really collected.
+
+Unlike the marts, these heed a payment's status, and rows that are equal in every column count as one
+payment that was exported twice.
+"""
 
 from __future__ import annotations
 
@@ -8,13 +12,15 @@ from pyspark.sql import functions as F
 from showledger.functions.business import has_status, money_sum, ratio, sum_or_zero
 from showledger.functions.dates import month_start
 from showledger.operators.attribution import payments_by_owner
-from showledger.toolkit.frames import require
+from showledger.toolkit.checkpoints import checkpointed
+from showledger.toolkit.frames import require, stack
+from showledger.toolkit.skew import lookup_join
 
 
 def double_charges(payments: DataFrame) -> DataFrame:
     """Days on which one positive amount was collected more than once for one subscription.
 
-    Rows with one ``payment_id`` are a single charge that was exported twice.
+    Only different values of ``payment_id`` are evidence of different charges.
     """
     return (
         require(payments, "subscription_id", "payment_date")
@@ -29,6 +35,7 @@ def double_charges(payments: DataFrame) -> DataFrame:
 def failed_payment_recovery(payments: DataFrame, grace_days: int = 45) -> DataFrame:
     """Per month, the failed payments and those after which the subscription paid within the grace.
 
+    A failure without a subscription or a date counts as not recovered, the latter in a null month.
     Payments are first reduced to one row per subscription and day, so the calendar bounds the
     window that finds each next success.
     """
@@ -37,11 +44,11 @@ def failed_payment_recovery(payments: DataFrame, grace_days: int = 45) -> DataFr
     next_success = F.min(F.when(F.col("succeeded"), day)).over(from_then_on)
     recovered = F.when(F.col("wait_days") <= grace_days, failures)
     return (
-        require(payments, "subscription_id", "payment_date")
+        payments.distinct()
         .groupBy("subscription_id", day)
         .agg(
             F.count_if(has_status("failed")).alias("failures"),
-            F.bool_or(has_status("success")).alias("succeeded"),
+            F.bool_or(has_status("success") & F.isnotnull("subscription_id")).alias("succeeded"),
         )
         .withColumn("wait_days", F.datediff(next_success, day))
         .where(failures > 0)
@@ -58,8 +65,8 @@ def revenue_movements(payments: DataFrame, subscriptions: DataFrame) -> DataFram
     """Why collected revenue changed from the month before, per ``movement`` of the payers.
 
     A payer is ``new``, has ``returned`` after a gap, ``paid_more``, ``paid_less``, ``paid_same``,
-    or has ``lapsed``. A month's ``revenue_change`` values add up to its change in revenue; the
-    month after the last payment shows everyone as lapsed.
+    or has ``lapsed``. A month's ``revenue_change`` values add up to its change in revenue. The
+    report ends with the last month in which anything was collected.
     """
     month, paid, paid_before = F.col("month_start"), F.col("paid"), F.col("paid_before")
     of_user = Window.partitionBy("user_id").orderBy(month)
@@ -76,11 +83,10 @@ def revenue_movements(payments: DataFrame, subscriptions: DataFrame) -> DataFram
         _movement(month, arrival, F.when(paid_last_month, paid - paid_before).otherwise(paid)),
         _movement(F.add_months(month, 1), lapse, -paid),
     )
-    collected = require(payments, "payment_date", "amount").where(has_status("success"))
+    # This window sees the finished report, which has six rows a month at most.
+    final_month = F.max(F.when(F.col("movement") != "lapsed", month)).over(Window.partitionBy())
     return (
-        payments_by_owner(collected, subscriptions)
-        .groupBy("user_id", month_start("payment_date").alias("month_start"))
-        .agg(F.sum("amount").alias("paid"))
+        _collected_per_month(payments, subscriptions)
         .withColumns(
             {
                 "paid_before": F.lag(paid).over(of_user),
@@ -92,6 +98,53 @@ def revenue_movements(payments: DataFrame, subscriptions: DataFrame) -> DataFram
         .where(F.isnotnull("movement"))
         .groupBy(month, "movement")
         .agg(F.count("*").alias("user_count"), money_sum("change").alias("revenue_change"))
+        .withColumn("is_observed", month <= final_month)
+        .where("is_observed")
+        .drop("is_observed")
+    )
+
+
+def title_revenue(
+    payments: DataFrame, subscriptions: DataFrame, viewing_logs: DataFrame
+) -> DataFrame:
+    """Share each payer's positive payments of a month among the titles by the minutes watched.
+
+    A payer who watched nothing in that month pays for a null title. Copies of a view count once.
+    """
+    payer_month = F.struct("user_id", "month_start").alias("payer_month")
+    watched = checkpointed(
+        require(viewing_logs, "user_id", "date", "content_id")
+        .where(F.col("watch_time_m") > 0)
+        .distinct()
+        .withColumn("month_start", month_start("date"))
+        .groupBy(payer_month, "content_id")
+        .agg(F.sum("watch_time_m").alias("minutes"))
+    )
+    paid = _collected_per_month(payments.where(F.col("amount") > 0), subscriptions)
+    budgets = checkpointed(
+        stack([paid.select(payer_month, "paid"), watched])
+        .groupBy("payer_month")
+        .agg(F.sum("paid").cast("double").alias("paid"), F.sum("minutes").alias("all_minutes"))
+        .where(F.isnotnull("paid"))
+    )
+    share = F.coalesce(F.col("minutes") / F.col("all_minutes"), F.lit(1.0))
+    return (
+        stack([lookup_join(watched, budgets, "payer_month"), budgets.where(F.isnull("all_minutes"))])
+        .groupBy("payer_month.month_start", "content_id")
+        .agg(
+            F.sum(F.col("paid") * share).alias("attributed_revenue"),
+            F.count("*").alias("payer_count"),
+        )
+    )
+
+
+def _collected_per_month(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """What each subscription's owner ``paid`` with success in each month."""
+    collected = require(payments, "payment_date", "amount").where(has_status("success")).distinct()
+    return (
+        payments_by_owner(collected, subscriptions)
+        .groupBy("user_id", month_start("payment_date").alias("month_start"))
+        .agg(F.sum("amount").alias("paid"))
     )
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from showledger.model import ENTITIES, Entity
+from showledger.model import ENTITIES, PAYMENTS, Entity
 from showledger.operators.cleaning import clean
 from showledger.sources.landing import LANDING_SCHEMA, CsvFiles, from_landing_table
 
@@ -37,6 +37,10 @@ class Dataset:
         """The cleaned tables in the order asked for."""
         return list(self.silver_layer(*entities).values())
 
+    def gateway_payments(self) -> DataFrame:
+        """The payment gateway's ledger, which has the columns of bronze payments."""
+        return self._read("gateway_payments", PAYMENTS.schema)
+
     def csv_files(self) -> CsvFiles:
         return from_landing_table(self._read(_LANDING, LANDING_SCHEMA))
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS
-from showledger.operators import billing, revenue, subscribers, viewing
+from showledger.operators import billing, revenue, subscribers, survival, viewing
 from showledger.operators.cleaning import Layout, clean
 from showledger.queries.dataset import Dataset
+from showledger.toolkit.frames import require
 
 
 def dashboard_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,14 @@ def payment_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in collected revenue, by new, returned, lapsed and staying payers."""
-    return billing.revenue_movements(*Dataset(spark, data_dir).silver(PAYMENTS, SUBSCRIPTIONS))
+    data = Dataset(spark, data_dir)
+    return billing.revenue_movements(_whole_payments(data), *data.silver(SUBSCRIPTIONS))
+
+
+def title_revenue_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each title earns a month, if every payer's money follows the minutes that they watch."""
+    data = Dataset(spark, data_dir)
+    return billing.title_revenue(_whole_payments(data), *data.silver(SUBSCRIPTIONS, VIEWING_LOGS))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +52,21 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.double_charges(*Dataset(spark, data_dir).silver(PAYMENTS))
 
 
+def gateway_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same in the payment gateway's own ledger, which also has the charges that it ran again."""
+    return billing.double_charges(Dataset(spark, data_dir).gateway_payments())
+
+
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's failed payments were followed by a successful one within 45 days."""
-    return billing.failed_payment_recovery(*Dataset(spark, data_dir).silver(PAYMENTS))
+    return billing.failed_payment_recovery(_whole_payments(Dataset(spark, data_dir)))
+
+
+def subscriber_survival(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 12, 31)
+) -> DataFrame:
+    """The share of subscribers who are still there after each number of days, by their first plan."""
+    return survival.survival_by_plan(*Dataset(spark, data_dir).silver(SUBSCRIPTIONS), cutoff)
 
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,3 +131,8 @@ def watched_next_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles scored by how much viewing flows into them from other much-watched titles."""
     return viewing.title_centrality(*Dataset(spark, data_dir).silver(VIEWING_LOGS))
+
+
+def _whole_payments(data: Dataset) -> DataFrame:
+    """The rows of silver payments with all bronze columns, which tell a copy from a correction."""
+    return require(data.bronze(PAYMENTS), PAYMENTS.id_column)

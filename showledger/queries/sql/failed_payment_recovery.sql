@@ -5,7 +5,5 @@ FROM (SELECT month, (SELECT min(s.payment_date) FROM clean_payments s
                        AND lower(trim(s.payment_status, ' ')) = 'success'
                        AND s.payment_date BETWEEN f.payment_date AND f.payment_date + 45)
                     - f.payment_date AS wait_days
-      FROM dated_payments f
-      WHERE lower(trim(payment_status, ' ')) = 'failed'
-        AND subscription_id IS NOT NULL AND payment_date IS NOT NULL)
+      FROM distinct_payments f WHERE status = 'failed')
 GROUP BY month

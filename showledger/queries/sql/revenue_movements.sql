@@ -1,8 +1,6 @@
 WITH monthly AS (
     SELECT user_id, month, sum(amount) AS paid, min(month) OVER (PARTITION BY user_id) AS first_month
-    FROM owned_payments
-    WHERE lower(trim(payment_status, ' ')) = 'success'
-      AND user_id IS NOT NULL AND month IS NOT NULL AND amount IS NOT NULL
+    FROM collected_payments
     GROUP BY user_id, month
 )
 SELECT coalesce(m.month, previous.month + INTERVAL 1 MONTH)::DATE AS month_start,
@@ -14,4 +12,5 @@ SELECT coalesce(m.month, previous.month + INTERVAL 1 MONTH)::DATE AS month_start
 FROM monthly m
 FULL JOIN monthly previous
        ON previous.user_id = m.user_id AND previous.month + INTERVAL 1 MONTH = m.month
+WHERE month_start <= (SELECT max(month) FROM monthly)
 GROUP BY ALL

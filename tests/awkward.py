@@ -37,6 +37,7 @@ _HOT = {"user_id": "u0", "content_id": "c0", "subscription_id": 0}
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     tables = {f"bronze_{e.name}": _rows(chance, e, _ROWS[e.name]) for e in ENTITIES}
+    tables["gateway_payments"] = tables["bronze_payments"]
     return tables | {"landing_files": landing_rows(_files(chance))}
 
 

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from showledger.model import ENTITIES
+from showledger.model import ENTITIES, PAYMENTS
 from showledger.queries.expected import self_contained
 from showledger.sources.landing import LANDING_SCHEMA, CsvFiles, from_landing_table
 from showledger.sources.warehouse import Warehouse
 from showledger.toolkit.skew import ROWS_PER_TASK_SETTING
 
-SCHEMAS = {f"bronze_{e.name}": e.schema for e in ENTITIES} | {"landing_files": LANDING_SCHEMA}
+SCHEMAS = {f"bronze_{e.name}": e.schema for e in ENTITIES}
+SCHEMAS |= {"landing_files": LANDING_SCHEMA, "gateway_payments": PAYMENTS.schema}
 DELIVERY = date(2025, 1, 1)
 # Plan as for tables too large to broadcast, and split a hot key however few rows it has.
 LARGE_TABLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK_SETTING: "5"}
@@ -50,6 +51,13 @@ def write_dataset(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    for name, body in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(body.encode() if isinstance(body, str) else body)
+    return str(folder)
+
+
 def landing_rows(files: Iterable[tuple]) -> list[tuple]:
     """Landing rows numbered from 0, for files given as (name, body) or (name, body, delivery)."""
     return [

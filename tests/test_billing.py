@@ -7,9 +7,10 @@ from decimal import Decimal
 
 from showledger.model import PAYMENTS
 from showledger.operators import billing
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 PRICE = Decimal("7.99")
+JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
 
 def payments(spark, *rows: tuple[int, int, date, str]):
@@ -18,6 +19,10 @@ def payments(spark, *rows: tuple[int, int, date, str]):
     return frame(spark, PAYMENTS.schema, full)
 
 
+def owners(spark, *rows: tuple[int, str]):
+    return frame(spark, "subscription_id long, user_id string", rows)
+
+
 def test_only_separate_successful_charges_are_double(spark):
     day = date(2025, 3, 1)
     charged = payments(
@@ -39,3 +44,43 @@ def test_a_failure_is_recovered_up_to_the_last_day_of_grace(spark):
         (6, 3, date(2025, 2, 28), "success"),
     )
     assert rows_of(billing.failed_payment_recovery(charged)) == [(failed, 3, 1, 45.0)]
+
+
+def test_every_failure_counts_once_even_without_subscription_or_date(spark):
+    charged = payments(
+        spark,
+        *[(1, 1, MARCH, "failed")] * 2,
+        *[(2, None, MARCH, "failed"), (3, None, MARCH, "success")],
+        *[(4, 2, None, "failed"), (5, 2, MARCH, "success")],
+    )
+    assert_same_rows(billing.failed_payment_recovery(charged), [(MARCH, 2, 0, None), (None, 1, 0, None)])
+
+
+def test_movements_ignore_copies_and_end_with_the_last_month_of_payments(spark):
+    charged = payments(
+        spark,
+        *[(1, 1, JANUARY, "success"), *[(2, 1, FEBRUARY, "success")] * 2],
+        *[(3, 1, MARCH, "success"), (4, 1, MARCH, "success")],
+        *[(5, 2, JANUARY, "success"), (6, 2, FEBRUARY, "failed"), (7, 2, MARCH, "success")],
+    )
+    assert_same_rows(
+        billing.revenue_movements(charged, owners(spark, (1, "a"), (2, "b"))),
+        [
+            (JANUARY, "new", 2, 2 * PRICE),
+            (FEBRUARY, "paid_same", 1, 0 * PRICE),
+            (FEBRUARY, "lapsed", 1, -PRICE),
+            (MARCH, "paid_more", 1, PRICE),
+            (MARCH, "returned", 1, PRICE),
+        ],
+    )
+
+
+def test_a_payment_follows_the_minutes_of_its_month(spark):
+    charged = payments(spark, *[(1, 1, JANUARY, "success")] * 2, (2, 2, JANUARY, "success"))
+    views = [*[("a", "x", JANUARY, 30)] * 2, ("a", "y", JANUARY, 10), ("a", "z", JANUARY, -5)]
+    views += [("b", "x", FEBRUARY, 10), ("c", "x", JANUARY, 10)]
+    logs = frame(spark, "user_id string, content_id string, date date, watch_time_m int", views)
+    assert_same_rows(
+        billing.title_revenue(charged, owners(spark, (1, "a"), (1, "c"), (2, "b")), logs),
+        [(JANUARY, "x", 7.99 * 3 / 4, 1), (JANUARY, "y", 7.99 / 4, 1), (JANUARY, None, 7.99, 1)],
+    )
