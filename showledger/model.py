@@ -25,6 +25,7 @@ DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(38, 2)
+WIDE_TOTAL = DecimalType(38, 0)
 
 # Despite its name, this column holds a year number.
 YEAR_COLUMNS = ("release_date",)

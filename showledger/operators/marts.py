@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.business import age_group, money_sum, money_sum_or_zero, sum_or_zero
+from showledger.functions.casts import strict_cast
 from showledger.functions.dates import month_timestamp
+from showledger.model import BIGINT, WIDE_TOTAL
 from showledger.toolkit.frames import require
 from showledger.toolkit.skew import lookup_join
 
@@ -39,11 +41,16 @@ def owner_revenue(charges: DataFrame, owners: DataFrame) -> DataFrame:
     return lookup_join(owners, charges, "subscription_id").withColumn("revenue", revenue)
 
 
-def genre_views(viewing_logs: DataFrame, content: DataFrame) -> DataFrame:
-    """Each view under each catalog genre of its title, with ``minutes`` for all catalog copies."""
+def catalog_copies(content: DataFrame) -> DataFrame:
+    return count_copies(content, "content_id", "genre")
+
+
+def genre_views(
+    viewing_logs: DataFrame, catalog: DataFrame, title_counts: DataFrame | None = None
+) -> DataFrame:
+    """Each view under each genre of its title in ``catalog_copies``, with ``minutes`` for all."""
     views = viewing_logs.select("content_id", "user_id", "watch_time_m")
-    catalog = count_copies(content, "content_id", "genre")
-    return lookup_join(views, catalog, "content_id").select(
+    return lookup_join(views, catalog, "content_id", key_counts=title_counts).select(
         "genre", "user_id", (F.col("watch_time_m") * F.col("copies")).alias("minutes")
     )
 
@@ -60,7 +67,7 @@ def user_metrics(users: DataFrame) -> DataFrame:
 def content_metrics(viewing_logs: DataFrame, content: DataFrame) -> DataFrame:
     """Distinct viewers and minutes per catalog genre. Views of unknown titles drop out."""
     return (
-        genre_views(viewing_logs, content)
+        genre_views(viewing_logs, catalog_copies(content))
         .groupBy("genre")
         .agg(
             F.count_distinct("user_id").alias("unique_viewers"),
@@ -93,15 +100,16 @@ def dashboard_contributions(
 
     The mart sums over every combination of a user row, its billing rows and its views, where an
     empty row stands in for a missing side. So ``revenue`` is the amount paid times the number of
-    views, and ``watch_time`` is the lifetime minutes times the number of billing rows.
+    views, and ``watch_time`` is the lifetime minutes times the number of billing rows. One heavy
+    account can take that beyond 64 bits, so it is a ``decimal(38,0)``.
     """
-    copies, one = F.col("copies"), F.lit(1)
+    copies, one, minutes = F.col("copies"), F.lit(1), F.col("minutes").cast(WIDE_TOTAL)
     owners = count_copies(require(subscriptions, "user_id"), "subscription_id", "user_id")
     billing = (
         lookup_join(owners, monthly_charges(payments), "subscription_id", "left")
         .groupBy("user_id", "month")
         .agg(
-            F.sum(copies * F.coalesce("payments", one)).alias("billing_rows"),
+            F.sum(copies.cast(WIDE_TOTAL) * F.coalesce("payments", one)).alias("billing_rows"),
             F.sum(copies * F.col("amount")).alias("amount"),
         )
     )
@@ -118,21 +126,30 @@ def dashboard_contributions(
             "country",
             "age_group",
             F.isnotnull("billing_rows").alias("has_subscription"),
-            (F.col("amount") * (copies * F.coalesce("views", one))).alias("revenue"),
-            (F.col("minutes") * copies * F.coalesce("billing_rows", one)).alias("watch_time"),
+            (F.col("amount") * copies * F.coalesce("views", one)).alias("revenue"),
+            (minutes * copies * F.coalesce("billing_rows", one)).alias("watch_time"),
         )
     )
 
 
 def dashboard_metrics(
-    users: DataFrame, subscriptions: DataFrame, payments: DataFrame, viewing_logs: DataFrame
+    users: DataFrame,
+    subscriptions: DataFrame,
+    payments: DataFrame,
+    viewing_logs: DataFrame,
+    wide_totals: bool = False,
 ) -> DataFrame:
     """Users, subscribers, revenue and minutes per payment month, country and age group.
 
     The sums are multiplied, as ``dashboard_contributions`` explains, and ``paying_users`` counts
     all who have a subscription. Existing dashboards rely on these figures; for true ones use
     ``revenue_metrics`` or ``revenue.dashboard_without_fanout``.
+
+    Minutes are summed exactly. A total that is no ``bigint`` fails the job in either ANSI mode,
+    unless ``wide_totals`` asks for a ``decimal(38,0)``.
     """
+    minutes_type = WIDE_TOTAL if wide_totals else BIGINT
+    minutes = strict_cast(sum_or_zero("watch_time"), WIDE_TOTAL, minutes_type, "total_watch_time")
     return (
         dashboard_contributions(users, subscriptions, payments, viewing_logs)
         .groupBy("month", "country", "age_group")
@@ -140,6 +157,6 @@ def dashboard_metrics(
             F.count("user_id").alias("total_users"),
             F.count_if("has_subscription").alias("paying_users"),
             money_sum_or_zero("revenue").alias("total_revenue"),
-            sum_or_zero("watch_time").alias("total_watch_time"),
+            minutes.alias("total_watch_time"),
         )
     )

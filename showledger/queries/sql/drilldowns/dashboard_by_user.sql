@@ -1,5 +1,5 @@
 SELECT user_id, month, country, age_group, count(subscription_id) > 0 AS has_subscription,
-       sum(amount) AS revenue, sum(watch_time_m)::BIGINT AS watch_time
+       sum(amount) AS revenue, sum(watch_time_m)::DECIMAL(38, 0) AS watch_time
 FROM banded_users
 LEFT JOIN clean_subscriptions USING (user_id)
 LEFT JOIN dated_payments USING (subscription_id)

@@ -42,7 +42,7 @@ def stream_content_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre mart, kept current from the stream of views."""
     warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
     logs = _silver_stream(data, VIEWING_LOGS)
-    wait_for(marts.maintain_content_metrics(warehouse, logs, *data.silver(CONTENT)))
+    wait_for(marts.maintain_content_metrics(warehouse, logs, *data.silver(CONTENT, VIEWING_LOGS)))
     return warehouse.read(CONTENT_MART.table)
 
 
@@ -50,7 +50,7 @@ def stream_revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue mart, kept current from the streams of payments and subscriptions."""
     warehouse, data = Warehouse.scratch(spark), Dataset(spark, data_dir)
     streams = _silver_stream(data, PAYMENTS), _silver_stream(data, SUBSCRIPTIONS)
-    wait_for(marts.maintain_revenue_metrics(warehouse, *streams))
+    wait_for(*marts.maintain_revenue_metrics(warehouse, *streams))
     return warehouse.read(REVENUE_MART.table)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,18 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from showledger.functions.dates import audit_timestamp
 from showledger.model import ENTITIES, USERS, Entity, Layer
 from showledger.operators import ingest, rules
-from showledger.operators.cleaning import clean
+from showledger.operators.cleaning import STANDARD, Layout, clean
 from showledger.plans.audit import append_rejected_rows, ensure_audit_table
-from showledger.plans.bronze import stage_exports
 from showledger.sources.landing import from_landing_table
-from showledger.sources.warehouse import Snapshot, Warehouse
-from showledger.streaming.runtime import batch_name, configure, for_each_batch, store_batch_tables
+from showledger.sources.warehouse import Warehouse
+from showledger.streaming.runtime import (
+    append_batch,
+    batch_name,
+    for_each_batch,
+    store_batch_tables,
+)
+from showledger.toolkit.checkpoints import scratch_tables
 from showledger.toolkit.frames import stack
-from showledger.toolkit.skew import lookup_join
 
 SOUND_FILES = "staging.files"
 QUARANTINED_FILES = "quarantine.files"
 
+_ORIGIN = ("file_id", "delivery_date")
+
 
 def staging_table(entity: Entity) -> str:
     return f"staging.{entity.name}"
@@ -35,15 +43,15 @@ def ingest_files(
     """
 
     def store(arrived: DataFrame, batch_id: int) -> None:
-        staged = stage_exports(Warehouse.scratch(warehouse.spark), from_landing_table(arrived))
-        sound = ingest.sound_files(staged.verdicts.files)
-        broken = ingest.broken_files(staged.verdicts.files)
-        records = lookup_join(staged.records, broken.select("file_id"), "file_id", "left_anti")
-        outputs = {SOUND_FILES: sound, QUARANTINED_FILES: broken}
-        for entity in ENTITIES:
-            own = records.where(ingest.is_file_of([entity]))
-            outputs[staging_table(entity)] = own.select(*entity.columns, "file_id", "delivery_date")
-        store_batch_tables(warehouse, batch_id, outputs)
+        with scratch_tables(warehouse.spark) as keep:
+            judged = keep(ingest.check_files(from_landing_table(arrived)))
+            broken = ingest.broken_files(judged)
+            sound = from_landing_table(arrived.join(broken, "file_id", "left_anti"))
+            outputs = {SOUND_FILES: ingest.sound_files(judged), QUARANTINED_FILES: broken}
+            for entity in ENTITIES:
+                records = ingest.typed_records(sound, [entity])
+                outputs[staging_table(entity)] = records.select(*entity.columns, *_ORIGIN)
+            store_batch_tables(warehouse, batch_id, outputs)
 
     return for_each_batch(landing.where(ingest.is_file_of()), store, warehouse, "files", every)
 
@@ -71,19 +79,21 @@ def ingest_report(warehouse: Warehouse) -> DataFrame:
 
 
 def clean_continuously(
-    warehouse: Warehouse, entity: Entity, bronze: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    entity: Entity,
+    bronze: DataFrame,
+    every: str | None = None,
+    layout: Layout = STANDARD,
 ) -> StreamingQuery:
-    """Make an entity's silver table the cleaned rows of a bronze stream, each written once.
+    """Append the cleaned rows of a bronze stream to the silver table, each exactly once.
 
-    Spark caches a table's file list, so a reader runs ``REFRESH TABLE`` to see newer batches.
+    The table keeps the rows and the schema that it has, and is created if it is absent.
     """
     if entity == USERS:
         raise ValueError("Users lose their copies across the whole table; clean them in batch")
-    cleaned = clean(entity, bronze)
-    sink = Snapshot(f"{warehouse.folder(entity.silver_table)}/stream", cleaned.schema)
-    warehouse.publish(entity.silver_table, sink)
-    writer = configure(cleaned.writeStream, warehouse, entity.silver_table, every)
-    return writer.format("parquet").toTable(warehouse.catalog_name(entity.silver_table))
+    cleaned, table = clean(entity, bronze, layout), entity.silver_table
+    warehouse.ensure(table, cleaned.schema)
+    return for_each_batch(cleaned, partial(append_batch, warehouse, table), warehouse, table, every)
 
 
 def audit_continuously(

@@ -6,32 +6,32 @@ everything. Each batch stores the whole mart, which is small, as a new snapshot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showledger.functions.business import money_sum, sum_or_zero
-from showledger.model import VIEWING_LOGS
+from showledger.functions.dates import month_timestamp
+from showledger.model import MONEY_TOTAL, VIEWING_LOGS
 from showledger.operators import marts
 from showledger.plans.gold import CONTENT_MART, REVENUE_MART
 from showledger.sources.warehouse import Warehouse
 from showledger.streaming.runtime import (
+    configure,
     for_each_batch,
     read_batches,
     store_batch,
-    store_batch_tables,
+    wait_for,
 )
-from showledger.toolkit.checkpoints import checkpointed
-from showledger.toolkit.frames import require, stack
+from showledger.toolkit.frames import require
 
 DAILY_VIEWING = "gold.daily_viewing"
 
-_CHARGES = "stream_state.charges"
-_OWNERS = "stream_state.owners"
-_PAYERS = "stream_state.payers"
+_CATALOG = "stream_state.catalog"
+_MATCHES = "stream_state.matched_payments"
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -50,91 +50,87 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str], *measures: Column) -> D
 
 
 def maintain_content_metrics(
-    warehouse: Warehouse, viewing_logs: DataFrame, content: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    viewing_logs: DataFrame,
+    content: DataFrame,
+    typical_views: DataFrame,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the genre mart current from a stream of silver views and a static catalog.
 
-    A view is entered twice: under its viewer, who is new to the genre only once, and with its
-    minutes under the batch, which is always new.
+    The catalog is reduced and stored once. If it is too large to broadcast, ``typical_views``, a
+    static table such as last week's, shows which titles must be dealt out to several tasks.
     """
 
-    def increase(arrivals: DataFrame, batch_id: int) -> DataFrame:
+    def increase(arrivals: DataFrame) -> DataFrame:
         return arrivals.groupBy("genre").agg(
-            F.count("viewer").alias("unique_viewers"), F.sum("minutes").alias("total_watch_time")
+            F.count("user_id").alias("unique_viewers"), F.sum("minutes").alias("total_watch_time")
         )
 
-    by_viewer = F.col("by_viewer")
-    entries = (
-        marts.genre_views(viewing_logs, content)
-        .withColumn("by_viewer", F.explode(F.lit([True, False])))
-        .select(
-            "genre",
-            F.when(by_viewer, F.col("user_id")).alias("viewer"),
-            F.when(~by_viewer, F.current_timestamp()).alias("batch"),
-            F.when(~by_viewer, F.col("minutes")).alias("minutes"),
-        )
-    )
-    minutes = F.sum("minutes").alias("minutes")
-    arrivals = first_arrivals(entries, ["genre", "viewer", "batch"], minutes)
+    catalog = warehouse.replace(_CATALOG, marts.catalog_copies(content))
+    views = marts.genre_views(viewing_logs, catalog, typical_views.groupBy("content_id").count())
+    arrivals = _new_users_and_sums(views, "genre", "minutes")
     return _accumulate(warehouse, CONTENT_MART.table, arrivals, increase, every)
 
 
 def maintain_revenue_metrics(
     warehouse: Warehouse, payments: DataFrame, subscriptions: DataFrame, every: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Keep the revenue mart current from streams of silver payments and subscriptions.
 
-    Either may come first, so both are remembered, reduced to sums and counts. A batch adds the
-    matches among its own rows and those between its rows and earlier ones.
-    Spark's own join of two streams would instead hold every row and emit every pair of repeats.
+    Either may come first. One stream joins them and writes out the new matches, and a second adds
+    those to the mart. Both look up their state by key, so a batch costs what it brings, however long
+    the history. Both sides are summed up before the join, which tames a hot subscription.
     """
-    both = stack(
-        [
-            payments.select("payment_id", "subscription_id", "payment_date", "amount"),
-            subscriptions.select("subscription_id", "user_id"),
-        ]
+
+    def increase(arrivals: DataFrame) -> DataFrame:
+        return arrivals.groupBy("month").agg(
+            money_sum("revenue").alias("total_revenue"), F.count("user_id").alias("paying_users")
+        )
+
+    month, amount = month_timestamp("payment_date").alias("month"), F.col("amount")
+    charges = _combined(payments.select("subscription_id", month, amount.cast(MONEY_TOTAL)))
+    copies = F.lit(1).cast("bigint").alias("copies")
+    owners = _combined(subscriptions.select("subscription_id", "user_id", copies))
+    matches = charges.join(owners, "subscription_id").select(
+        "month", "user_id", (amount * F.col("copies")).alias("revenue")
     )
-    increase = partial(_revenue_increase, warehouse)
-    return _accumulate(warehouse, REVENUE_MART.table, both, increase, every)
+    folder = warehouse.folder(_MATCHES)
+    matching = configure(matches.writeStream, warehouse, _MATCHES, every).start(folder, "parquet")
+    if every is None:
+        wait_for(matching)
 
+    matched = warehouse.spark.readStream.schema(matches.schema).option("maxFileAge", "36500d")
+    arrivals = _new_users_and_sums(matched.parquet(folder), "month", "revenue")
+    return [matching, _accumulate(warehouse, REVENUE_MART.table, arrivals, increase, every)]
 
-def _revenue_increase(warehouse: Warehouse, rows: DataFrame, batch_id: int) -> DataFrame:
-    is_payment = F.isnotnull("payment_id")
-    reduced = {
-        _CHARGES: marts.monthly_charges(rows.where(is_payment)),
-        _OWNERS: marts.count_copies(rows.where(~is_payment), "subscription_id", "user_id"),
-    }
-    store_batch_tables(warehouse, batch_id, reduced)
 
-    charges, owners = (read_batches(warehouse, table, batch_id, batch_id) for table in reduced)
+def _combined(rows: DataFrame) -> DataFrame:
+    """Sum the last column by the others within each task, as Spark can't before joining streams."""
+    *keys, measure = rows.columns
 
-    def earlier(table: str, partners: DataFrame, key: str) -> DataFrame:
-        return _in_range_of(read_batches(warehouse, table, 0, batch_id - 1), partners, key)
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(measure, "sum")])
+            yield from sums.rename_columns([*keys, measure]).to_batches()
 
-    matches = [marts.owner_revenue(charges, owners)]
-    if batch_id > 0:
-        matches.append(marts.owner_revenue(charges, earlier(_OWNERS, charges, "subscription_id")))
-        matches.append(marts.owner_revenue(earlier(_CHARGES, owners, "subscription_id"), owners))
-    paid = checkpointed(
-        stack(matches).groupBy("month", "user_id").agg(money_sum("revenue").alias("paid"))
-    )
+    return require(rows, keys[0]).mapInArrow(combine, rows.schema.toNullable())
 
-    newcomers = paid.drop("paid")
-    if batch_id > 0:
-        newcomers = newcomers.subtract(earlier(_PAYERS, paid, "month"))
-    newcomers = warehouse.open(store_batch(warehouse, _PAYERS, batch_id, newcomers))
-    return (
-        stack([paid.drop("user_id"), newcomers])
-        .groupBy("month")
-        .agg(money_sum("paid").alias("total_revenue"), F.count("user_id").alias("paying_users"))
-    )
 
+def _new_users_and_sums(rows: DataFrame, key: str, measure: str) -> DataFrame:
+    """In each batch, the users that are new to a key, and that batch's sum of the measure.
 
-def _in_range_of(stored: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key may occur in ``partners``, by a filter that can skip files."""
-    lowest, highest = partners.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    bounds = (F.lit(bound).cast(stored.schema[key].dataType) for bound in (lowest, highest))
-    return stored.where(F.col(key).between(*bounds) | F.isnull(key))
+    A row is entered twice: under its user, who is new to the key only once, and with its measure
+    under the batch, which is always new.
+    """
+    by_user = F.col("by_user")
+    entries = rows.withColumn("by_user", F.explode(F.lit([True, False]))).select(
+        key,
+        F.when(by_user, F.col("user_id")).alias("user_id"),
+        F.when(~by_user, F.current_timestamp()).alias("batch"),
+        F.when(~by_user, F.col(measure)).alias(measure),
+    )
+    return first_arrivals(entries, [key, "user_id", "batch"], F.sum(measure).alias(measure))
 
 
 def maintain_daily_viewing(
@@ -142,7 +138,7 @@ def maintain_daily_viewing(
 ) -> StreamingQuery:
     """Keep views, minutes and completions per day. A log that is sent again counts once."""
 
-    def increase(new_logs: DataFrame, batch_id: int) -> DataFrame:
+    def increase(new_logs: DataFrame) -> DataFrame:
         return new_logs.groupBy(F.col("date").alias("view_date")).agg(
             F.count("*").alias("view_count"),
             sum_or_zero("watch_time_m").alias("watch_minutes"),
@@ -157,7 +153,7 @@ def _accumulate(
     warehouse: Warehouse,
     mart: str,
     rows: DataFrame,
-    increase: Callable[[DataFrame, int], DataFrame],
+    increase: Callable[[DataFrame], DataFrame],
     every: str | None,
 ) -> StreamingQuery:
     """Add each batch's ``increase``, a key column followed by measures, to a mart.
@@ -168,7 +164,7 @@ def _accumulate(
     totals_table = f"stream_state.{mart.partition('.')[2]}"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        totals = increase(batch, batch_id)
+        totals = increase(batch)
         if batch_id > 0:
             key, *measures = totals.schema
             before = read_batches(warehouse, totals_table, batch_id - 1, batch_id - 1)

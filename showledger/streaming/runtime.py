@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from showledger.sources.warehouse import Snapshot, Warehouse
+from showledger.sources.warehouse import Snapshot, Warehouse, conform
 from showledger.toolkit.concurrency import map_concurrently
+from showledger.toolkit.filesystem import FileSystem
 
 BATCH_COLUMN = "batch"
 
 
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_streams/{name}"
+
+
 def configure(
     writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None
 ) -> DataStreamWriter:
     """Run a batch at the interval ``every``, such as "5 minutes"; if None, catch up and stop."""
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+    writer = writer.option("checkpointLocation", stream_folder(warehouse, name))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
@@ -60,6 +65,24 @@ def store_batch(warehouse: Warehouse, table: str, batch_id: int, rows: DataFrame
     return snapshot
 
 
+def append_batch(warehouse: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch to a table without partitions, exactly once, for the stream named like the table.
+
+    The batch is written aside and noted in the checkpoint; then its files move into the table. A
+    repeat finds the note and moves whatever is left.
+    """
+    files = FileSystem(warehouse.spark, warehouse.root)
+    note = f"{stream_folder(warehouse, table)}/written/{batch_name(batch_id)}"
+    if not files.exists(note):
+        conformed = conform(rows, warehouse.read(table).schema)
+        files.add_file(note, warehouse.stage(table, conformed).location)
+    written, home = files.read_text(note), warehouse.location(table)
+    for name in files.names_in(written):
+        if name.endswith(".parquet"):
+            files.move_file(f"{written}/{name}", f"{home}/{name}")
+    warehouse.spark.catalog.refreshTable(warehouse.catalog_name(table))
+
+
 def store_batch_tables(warehouse: Warehouse, batch_id: int, rows: Mapping[str, DataFrame]) -> None:
     """``store_batch`` for several tables side by side."""
     map_concurrently(warehouse.spark, lambda t: store_batch(warehouse, t, batch_id, rows[t]), rows)

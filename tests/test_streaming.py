@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from showledger.sources.warehouse import Warehouse
 from showledger.streaming import layers, marts
 from showledger.streaming.runtime import wait_for
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, restarted, run_sql, write_dataset
+from tests.support import assert_same_table, restarted, rows_of, run_sql, settings, write_dataset
 
 
 def silver_stream(data: Dataset, entity):
@@ -41,13 +42,13 @@ def auditing(warehouse, data):
 
 def genres(warehouse, data):
     logs = silver_stream(data, VIEWING_LOGS)
-    wait_for(marts.maintain_content_metrics(warehouse, logs, *data.silver(CONTENT)))
+    wait_for(marts.maintain_content_metrics(warehouse, logs, *data.silver(CONTENT, VIEWING_LOGS)))
     return warehouse.read(CONTENT_MART.table)
 
 
 def revenue(warehouse, data):
     streams = silver_stream(data, PAYMENTS), silver_stream(data, SUBSCRIPTIONS)
-    wait_for(marts.maintain_revenue_metrics(warehouse, *streams))
+    wait_for(*marts.maintain_revenue_metrics(warehouse, *streams))
     return warehouse.read(REVENUE_MART.table)
 
 
@@ -87,6 +88,36 @@ def test_a_stream_resumes_and_repeats_a_batch_without_harm(spark, tmp_path, catc
     assert_same_table(catch_up(warehouse, data), run_sql(data.folder, EXPECTED[catch_up]))
 
 
+def test_the_cleaning_stream_keeps_the_stored_rows_across_a_restart(spark, warehouse, tmp_path):
+    def logs(*ids: int) -> dict[str, list[tuple]]:
+        return {"bronze_viewing_logs": [(log_id, *[None] * 6) for log_id in ids]}
+
+    earlier = Dataset(spark, write_dataset(tmp_path / "earlier", logs(1, 2)))
+    warehouse.create(VIEWING_LOGS.silver_table, *earlier.silver(VIEWING_LOGS))
+    for log_id in (3, 4):
+        data = Dataset(spark, write_dataset(tmp_path / "arriving", logs(log_id)))
+        stored = cleaning(restarted(warehouse), data).select("log_id")
+        assert rows_of(stored) == [(n,) for n in range(1, log_id + 1)]
+    assert warehouse.location(VIEWING_LOGS.silver_table) not in warehouse.unused_folders()
+
+
+def test_a_revenue_batch_costs_the_same_however_many_came_before(spark, warehouse, tmp_path):
+    owners = [(n, f"u{n}", *[None] * 4) for n in range(50)]
+    for batch in range(20):
+        payments = [(n, n, 1, date(2000 + batch, 1, 1), None, None, None) for n in range(50)]
+        tables = {"bronze_payments": payments * 3, "bronze_subscriptions": owners * (batch == 0)}
+        data = Dataset(spark, write_dataset(tmp_path, tables))
+    streams = silver_stream(data, PAYMENTS), silver_stream(data, SUBSCRIPTIONS)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        matching, summing = marts.maintain_revenue_metrics(warehouse, *streams)
+        wait_for(summing)
+
+    work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in matching.recentProgress]
+    assert work[1:] == [(150, 50)] * 19
+    assert sum(progress.numInputRows for progress in summing.recentProgress) == 20 * 50
+    assert_same_table(warehouse.read(REVENUE_MART.table), run_sql(data.folder, EXPECTED[revenue]))
+
+
 def test_a_running_stream_updates_its_mart_as_files_arrive(spark, warehouse, tmp_path):
     logs = awkward_tables(seed=2)["bronze_viewing_logs"]
     data = Dataset(spark, write_dataset(tmp_path, {"bronze_viewing_logs": logs[:400]}))
