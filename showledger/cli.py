@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from showledger.operators.cleaning import LAYOUTS
 from showledger.plans import stages
 from showledger.session import get_session
 from showledger.sources.csv_folder import read_csv_folder
 from showledger.sources.warehouse import Warehouse
 
-_REPORT_LINES = 1000
-
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
@@ -35,6 +35,11 @@ def _parser() -> argparse.ArgumentParser:
         action="store_true",
         help="in the silver stage, audit the bronze rows instead of the cleaned ones",
     )
+    parser.add_argument(
+        "--wide-totals",
+        action="store_true",
+        help="in the gold stage, store the dashboard's minutes as decimal(38,0), not bigint",
+    )
     parser.add_argument("--prefix", default="", help="goes before each namespace in the catalog")
     return parser
 
@@ -54,10 +59,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         files = read_csv_folder(spark, options.landing, options.delivery_date)
         files = replace(files, date_format=options.date_format)
     layout = LAYOUTS.get(options.layout)
-    reports = stages.run(warehouse, options.stage, files, layout, options.refresh)
-    for stage, report in reports.items():
-        print(stage)
-        report.orderBy(*report.columns).show(_REPORT_LINES, truncate=False)
+    stages.run(warehouse, options.stage, files, layout, options.refresh, options.wide_totals, _show)
+
+
+def _show(title: str, report: DataFrame) -> None:
+    """Print a whole report. None has more than a line per export or file."""
+    print(title)
+    report.orderBy(*report.columns).show(report.count(), truncate=False)
 
 
 if __name__ == "__main__":

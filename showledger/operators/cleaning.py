@@ -33,6 +33,11 @@ STANDARD = Layout(dropped=("payment_method",))
 COMPACT = Layout(("payment_method", "completion_flag"), {"release_date": "release_year"})
 BY_METHOD = Layout(("payment_status", "completion_flag"), {"release_date": "release_year"})
 LAYOUTS = {"standard": STANDARD, "compact": COMPACT, "by_method": BY_METHOD}
+OPTIONAL_COLUMNS = frozenset(
+    name
+    for layout in LAYOUTS.values()
+    for name in (*layout.dropped, *layout.renamed, *layout.renamed.values())
+)
 
 
 def has_possible_age() -> Column:

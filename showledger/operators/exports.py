@@ -2,77 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.constants import text_array
 from showledger.model import ENTITIES, Entity
 from showledger.operators.ingest import SOUND, bronze_table_name
-from showledger.toolkit.checkpoints import checkpointed
 
-SUCCESS, FAILED, MISSING = "success", "failed", "missing"
+SUCCESS, FAILED, MISSING, SUPERSEDED = "success", "failed", "missing", "superseded"
+
+# An export's bronze table and delivery day.
+Export = tuple[str, date]
 
 
 @dataclass(frozen=True)
 class Verdicts:
     """Which exports are fit to load.
 
-    ``outcomes`` has one row per delivery and table, delivered or not: its ``status``,
-    ``file_count`` and ``rows_loaded``. ``loads`` lists each entity's successful days in order,
-    and ``rows_loaded`` holds that column by table name and day.
+    ``files`` holds the stored rows of ``judge_exports``, and ``outcomes`` one row per export with its
+    ``status``, ``file_count`` and ``rows_loaded``. ``loads`` lists each entity's successful days in
+    order, and ``rows_loaded`` holds that column by export.
     """
 
     files: DataFrame
     outcomes: DataFrame
-    deliveries: list[date]
     loads: dict[Entity, list[date]]
-    rows_loaded: dict[tuple[str, date], int | None]
-
-    def loaded_files(self) -> DataFrame:
-        """The load log's rows, but for their time: one per file of each successful export."""
-        loaded = [f"{day}/{e.file_name}" for e, days in self.loads.items() for day in days]
-        export = F.concat_ws("/", F.col("delivery_date").cast("string"), "file_name")
-        return self.files.where(F.array_contains(text_array(loaded), export)).select(
-            "file_id",
-            "delivery_date",
-            bronze_table_name(),
-            "file_name",
-            F.col("record_count").alias("row_count"),
-            "checksum",
-            F.lit(SUCCESS).alias("status"),
+    rows_loaded: dict[Export, int | None]
+
+    @classmethod
+    def of(cls, files: DataFrame, entities: Sequence[Entity]) -> Verdicts:
+        """Only the outcomes are collected: five rows per delivery day."""
+        outcomes = files.where("is_first").select(
+            "delivery_date", "table_name", "status", "file_count", "rows_loaded"
         )
+        rows = {(row.table_name, row.delivery_date): row.rows_loaded for row in outcomes.collect()}
+        sound = sorted(export for export, count in rows.items() if count is not None)
+        loads = {e: [day for table, day in sound if table == e.bronze_table] for e in entities}
+        return cls(files, outcomes, loads, rows)
 
 
-def judge_exports(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Verdicts:
-    """Settle the verdicts. Only the outcomes are collected: five rows per delivery day."""
-    files = checkpointed(judged_files)
-    outcomes = _outcomes(files, entities)
-    rows = {(row.table_name, row.delivery_date): row.rows_loaded for row in outcomes.collect()}
-    days = sorted({day for _, day in rows})
-    loads = {e: [day for day in days if rows[e.bronze_table, day] is not None] for e in entities}
-    return Verdicts(files, outcomes, days, loads, rows)
+def is_among(exports: Iterable[Export], table_name: Column) -> Column:
+    export = F.concat_ws("/", table_name, F.col("delivery_date").cast("string"))
+    return F.array_contains(text_array(f"{table}/{day}" for table, day in exports), export)
 
 
-def _outcomes(judged_files: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+def judge_exports(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """The entities' files with their export's ``status``, ``file_count`` and ``rows_loaded``.
+
+    An export that a delivery lacks gets one row without a file, whose verdict is ``missing``. One row
+    of each export ``is_first``.
+    """
+    export, verdict = ["delivery_date", "table_name"], F.col("verdict")
     tables = F.explode(text_array(entity.bronze_table for entity in entities)).alias("table_name")
-    belongs = bronze_table_name() == F.col("table_name")
-    file_count = F.count_if(belongs)
+    file = F.struct(*(name for name in judged_files.columns if name not in export))
+    in_order = Window.partitionBy(*export).orderBy(F.asc_nulls_last("file_id"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     status = (
-        F.when(file_count == 0, MISSING)
-        .when(F.count_if(belongs & (F.col("verdict") != SOUND)) > 0, FAILED)
+        F.when(F.count("file_id").over(whole) == 0, MISSING)
+        .when(F.bool_or(verdict == SUPERSEDED).over(whole), SUPERSEDED)
+        .when(F.bool_or(verdict != SOUND).over(whole), FAILED)
         .otherwise(SUCCESS)
     )
-    records = F.sum(F.when(belongs, F.col("record_count")))
     return (
         judged_files.select("*", tables)
-        .groupBy("delivery_date", "table_name")
-        .agg(
-            status.alias("status"),
-            file_count.alias("file_count"),
-            F.when(status == SUCCESS, records).alias("rows_loaded"),
+        .select(*export, F.when(bronze_table_name() == F.col("table_name"), file).alias("file"))
+        .select(*export, "file.*")
+        .withColumns(
+            {
+                "verdict": F.coalesce(verdict, F.lit(MISSING)),
+                "row_count": F.col("record_count"),
+                "status": status,
+                "file_count": F.count("file_id").over(whole),
+                "rows_loaded": F.when(status == SUCCESS, F.sum("record_count").over(whole)),
+                "is_first": F.row_number().over(in_order) == 1,
+            }
         )
+        .where(F.col("is_first") | F.isnotnull("file_id"))
     )

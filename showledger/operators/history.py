@@ -25,8 +25,12 @@ def load_changes(load_log: DataFrame) -> DataFrame:
     """Each load beside its table's previous one, to spot unchanged resends and sudden shrinkage.
 
     An export's fingerprint is the sum of its files' checksums, in two halves that can't overflow.
-    It ignores the order of the files, counts repeated ones, and needs no list of them.
+    It ignores the order of the files, counts repeated ones, and needs no list of them. Of an export
+    that a stored log has under several values of ``run_id``, the latest load counts.
     """
+    if "run_id" in load_log.columns:
+        latest = F.max("run_id").over(Window.partitionBy("table_name", "delivery_date"))
+        load_log = load_log.withColumn("latest", latest).where("run_id = latest")
     halves = [F.conv(F.substring("checksum", start, 16), 16, 10) for start in (1, 17)]
     fingerprint = F.struct(F.count("*"), *(F.sum(half.cast("decimal(28,0)")) for half in halves))
     by_table = Window.partitionBy("table_name").orderBy("delivery_date")

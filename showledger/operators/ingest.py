@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import cache, partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -58,7 +58,8 @@ def header_mapping(files: CsvFiles) -> DataFrame:
 def typed_records(files: CsvFiles, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """One row per record of the entities' files, with ``FILE_COLUMNS`` and its ``defect``.
 
-    The rows have the bronze columns of all the entities; those that a file lacks are null.
+    The rows have the bronze columns of all the entities; those that a file lacks are null. For
+    ``examine_files`` they also have their ``block_number`` and, with a defect, its ``fault``.
     """
     return _records(files, entities, lambda column: _parsed(column, files.date_format))
 
@@ -78,30 +79,37 @@ def judge_files(
     The verdict is the first reason that breaks the file, or ``ok``. Files that belong to none of
     the entities are not opened, and have nothing but their ``FILE_COLUMNS``.
     """
-    header, columns, defect = F.col("header"), F.col("columns"), F.col("defect")
-    allowed = _of_entity(lambda entity: entity.columns, "array<string>")
-    required = _of_entity(lambda entity: entity.lenient_columns, "array<string>")
-    verdict = (
-        F.when(header.isNull(), "unreadable")
-        .when(header == "", "empty")
-        .when(csv_text.ends_inside_quotes(header) | (defect == OPEN_QUOTE), "open_quote")
-        .when(defect == LONG_RECORD, "long_record")
-        .when(F.size(F.array_distinct(columns)) < F.size(columns), "repeated_column")
-        .when(F.size(F.array_except(columns, allowed)) > 0, "unknown_column")
-        .when(F.size(F.array_except(required, columns)) > 0, "missing_column")
-        .when(defect == BAD_NUMBER, "bad_number")
-        .otherwise(SOUND)
+    judged = _with_verdict(manifest.where(is_file_of(entities)).join(tallies, "file_id", "left"))
+    return stack([judged, manifest.where(~is_file_of(entities)).select(*FILE_COLUMNS)])
+
+
+def examine_files(
+    manifest: DataFrame, records: DataFrame, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
+    """``judge_files`` from ``typed_records``, with the place of each broken file's fault.
+
+    ``record_number`` is the first record with that fault, from 1 after the header, ``column_name``
+    the least name at fault, and ``bad_value`` the field that is no fitting number.
+    """
+    blocks = records.groupBy("file_id", "block_number", "defect").agg(
+        F.count("*").alias("records"), F.min("fault").alias("fault")
     )
-    record_count = F.when(F.col("verdict") == SOUND, F.coalesce("record_count", F.lit(0)))
-    judged = (
-        manifest.where(is_file_of(entities))
-        .withColumn("columns", F.array_compact(_header_columns()))
-        .join(tallies, "file_id", "left")
-        .withColumn("verdict", verdict)
-        .withColumn("record_count", record_count)
-        .drop("header", "defect")
+    in_order = Window.partitionBy("file_id").orderBy("block_number")
+    before = F.sum("records").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    number = F.coalesce(before, F.lit(0)) + F.col("fault.position") + 1
+    tallied = (
+        stack([manifest.where(is_file_of(entities)), blocks])
+        .withColumn("fault", F.col("fault").withField("position", number))
+        .groupBy("file_id")
+        .agg(
+            *(F.max(name).alias(name) for name in manifest.columns if name != "file_id"),
+            F.sum("records").alias("record_count"),
+            F.max("defect").alias("defect"),
+            F.min(F.when(F.isnotnull("fault"), F.struct(-F.col("defect"), "fault"))).alias("worst"),
+        )
     )
-    return stack([judged, manifest.where(~is_file_of(entities)).select(*FILE_COLUMNS)])
+    examined = _with_verdict(tallied).withColumns(_fault_columns()).drop("worst")
+    return stack([examined, manifest.where(~is_file_of(entities)).select(*FILE_COLUMNS)])
 
 
 def check_files(files: CsvFiles, *measures: Column) -> DataFrame:
@@ -187,6 +195,16 @@ def _of_entity(value: Callable[[Entity], object], data_type: str) -> Column:
     return constant(by_file_name, f"map<string, {data_type}>")[F.col("file_name")]
 
 
+def _with_verdict(tallied: DataFrame) -> DataFrame:
+    record_count = F.when(F.col("verdict") == SOUND, F.coalesce("record_count", F.lit(0)))
+    return (
+        tallied.withColumn("columns", F.array_compact(_header_columns()))
+        .withColumn("verdict", _verdict())
+        .withColumn("record_count", record_count)
+        .drop("header", "defect")
+    )
+
+
 def _records(
     files: CsvFiles, entities: Sequence[Entity], value: Callable[[str], Column]
 ) -> DataFrame:
@@ -199,15 +217,21 @@ def _records(
     positions = F.transform(text_array(columns), lambda name: F.array_position(names, name) - 1)
     is_open = F.col("has_quotes") & csv_text.ends_inside_quotes(record)
     cells = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(columns)]
+    place = (*FILE_COLUMNS, "block_number")
     return (
         files.blocks.where(is_file_of(entities))
         .withColumn("names", _header_columns())
         .withColumns({"width": F.size(names), "positions": positions.cast("array<int>")})
-        .withColumn("record", F.explode(csv_text.split_records(F.col("block"))))
+        .select("*", F.posexplode(csv_text.split_records(F.col("block"))).alias("position", "record"))
         .withColumn("has_quotes", record.contains('"'))
         .withColumns({"fields": _fields(), "is_open": is_open})
-        .selectExpr(*FILE_COLUMNS, "is_open", "size(fields) > width AS is_too_long", *cells)
-        .select(*FILE_COLUMNS, _defect(columns), *(value(name).alias(name) for name in columns))
+        .selectExpr(*place, "position", "is_open", "size(fields) > width AS is_too_long", *cells)
+        .select(
+            *place,
+            _defect(columns).alias("defect"),
+            _fault(columns).alias("fault"),
+            *(value(name).alias(name) for name in columns),
+        )
     )
 
 
@@ -233,7 +257,59 @@ def _defect(columns: tuple[str, ...]) -> Column:
     # A lambda keeps this projection out of whole-stage code generation, which would put the parsers
     # of all columns into one method that is too large for the JVM to compile.
     in_shape = F.transform(F.array(in_shape), lambda defect: defect)[0]
-    return F.greatest(in_shape, in_values).alias("defect")
+    return F.greatest(in_shape, in_values)
+
+
+@cache
+def _fault(columns: tuple[str, ...]) -> Column:
+    """A defective record's position in its block, and the first by name of its bad numbers."""
+    cells = [
+        F.when(_is_bad_number(name), F.struct(F.lit(name).alias("name"), F.col(name).alias("text")))
+        for name in sorted(columns)
+        if isinstance(_TYPES[name], NumericType)
+    ]
+    fault = F.struct("position", F.coalesce(*cells).alias("cell"))
+    return F.when(_defect(columns) != NO_DEFECT, fault)
+
+
+@cache
+def _names_at_fault() -> dict[str, Column]:
+    """For each verdict on a header, the names that bring it about."""
+    columns = F.col("columns")
+    allowed = _of_entity(lambda entity: entity.columns, "array<string>")
+    required = _of_entity(lambda entity: entity.lenient_columns, "array<string>")
+    return {
+        "repeated_column": F.filter(columns, lambda name, i: F.array_position(columns, name) <= i),
+        "unknown_column": F.array_except(columns, allowed),
+        "missing_column": F.array_except(required, columns),
+    }
+
+
+@cache
+def _verdict() -> Column:
+    header, defect = F.col("header"), F.col("defect")
+    verdict = (
+        F.when(header.isNull(), "unreadable")
+        .when(header == "", "empty")
+        .when(csv_text.ends_inside_quotes(header) | (defect == OPEN_QUOTE), "open_quote")
+        .when(defect == LONG_RECORD, "long_record")
+    )
+    for reason, names in _names_at_fault().items():
+        verdict = verdict.when(F.size(names) > 0, reason)
+    return verdict.when(defect == BAD_NUMBER, "bad_number").otherwise(SOUND)
+
+
+@cache
+def _fault_columns() -> dict[str, Column]:
+    verdict, fault = F.col("verdict"), F.col("worst.fault")
+    column_name = F.when(verdict == "bad_number", fault["cell"]["name"])
+    for reason, names in _names_at_fault().items():
+        column_name = column_name.when(verdict == reason, F.array_min(names))
+    return {
+        "record_number": F.when(verdict.isin("long_record", "bad_number"), fault["position"]),
+        "column_name": column_name,
+        "bad_value": F.when(verdict == "bad_number", fault["cell"]["text"]),
+    }
 
 
 @cache

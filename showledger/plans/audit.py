@@ -14,6 +14,11 @@ REJECTED_ROWS = "audit.rejected_rows"
 RUN_COLUMN = "run_id"
 
 
+def new_run_id() -> str:
+    """A name that no other run has, and that sorts by time."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
 def ensure_audit_table(warehouse: Warehouse) -> None:
     warehouse.ensure(REJECTED_ROWS, AUDIT_SCHEMA, partition_column=RUN_COLUMN)
 
@@ -23,8 +28,7 @@ def publish_rejected_rows(warehouse: Warehouse, rows: Snapshot, run_id: str | No
 
     A caller that may be retried passes its own ``run_id``, and its rows are then stored once.
     """
-    run_id = run_id or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    warehouse.publish_partitions(REJECTED_ROWS, RUN_COLUMN, {run_id: rows})
+    warehouse.publish_partitions(REJECTED_ROWS, RUN_COLUMN, {run_id or new_run_id(): rows})
 
 
 def append_rejected_rows(

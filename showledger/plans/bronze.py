@@ -1,8 +1,8 @@
 """Loading delivered CSV files into the bronze tables.
 
 The files of one delivery that share a name form an *export*: a full snapshot of one table. Loading
-is write, audit, publish. Every export is parsed once into a folder of its own, the files are judged
-from what was written, and a table moves on only to an export without a broken file.
+is write, audit, publish. Every new export is parsed once into a folder of its own, the files are
+judged from what was written, and a table moves on only to a later export without a broken file.
 """
 
 from __future__ import annotations
@@ -17,35 +17,27 @@ from pyspark.sql import functions as F
 
 from showledger.functions.constants import constant
 from showledger.functions.dates import audit_timestamp
-from showledger.model import BIGINT, DATE, ENTITIES, TEXT, TIMESTAMP, Entity, schema_of
+from showledger.model import ENTITIES, Entity
 from showledger.operators import exports, ingest
-from showledger.sources.landing import CsvFiles
+from showledger.plans import load_logs
+from showledger.plans.load_logs import LOG_COLUMN, LoadHistory
+from showledger.sources.landing import FILE_COLUMNS, CsvFiles
 from showledger.sources.warehouse import Snapshot, Warehouse
 from showledger.toolkit.concurrency import map_concurrently, run_concurrently
+from showledger.toolkit.frames import stack
 
-LOAD_LOG = "audit.bronze_load_log"
-LOAD_LOG_SCHEMA = schema_of(
-    file_id=BIGINT,
-    delivery_date=DATE,
-    table_name=TEXT,
-    file_name=TEXT,
-    row_count=BIGINT,
-    checksum=TEXT,
-    status=TEXT,
-    load_timestamp=TIMESTAMP,
-)
-
-# All bronze tables keep their files here, in one folder per export.
-_EXPORTS = "bronze.exports"
+# All bronze tables keep their files here, in one folder per export, and the logs in the second.
+_EXPORTS, _LOG_ENTRIES = "bronze.exports", "audit.bronze_runs"
 _EXPORT_COLUMNS = ("file_name", "delivery_date")
 
 
 @dataclass(frozen=True)
 class StagedExports:
-    """Exports that are parsed, stored and judged, but not yet visible in any table."""
+    """Exports that are parsed, stored and judged, but not yet visible in any table or log."""
 
     snapshot: Snapshot
     records: DataFrame
+    log_entries: Snapshot
     verdicts: exports.Verdicts
 
     def rows(self, entity: Entity, deliveries: Sequence[date] | None = None) -> DataFrame:
@@ -54,20 +46,47 @@ class StagedExports:
         wanted = ingest.is_file_of([entity]) & F.col("delivery_date").isin(deliveries)
         return self.records.where(wanted).select(*entity.columns, "delivery_date")
 
-    def as_of(self, entity: Entity, delivery: date) -> DataFrame:
-        """The rows of the latest sound export up to a delivery; none if there is none."""
-        latest = [day for day in self.verdicts.loads[entity] if day <= delivery][-1:]
-        return self.rows(entity, latest).drop("delivery_date")
+
+@dataclass(frozen=True)
+class BronzeRun:
+    """What a run did.
+
+    ``outcomes`` has one row per export that it took or found missing: ``status``, ``file_count`` and
+    ``rows_loaded``, and the table's ``held_delivery`` and ``table_rows`` after it. ``failures`` has
+    the rows that it added to the failure log.
+    """
+
+    outcomes: DataFrame
+    failures: DataFrame
 
 
 def stage_exports(
-    warehouse: Warehouse, files: CsvFiles, entities: Sequence[Entity] = ENTITIES
+    warehouse: Warehouse,
+    files: CsvFiles,
+    entities: Sequence[Entity] = ENTITIES,
+    history: LoadHistory = LoadHistory(),
+    run_time: datetime | None = None,
 ) -> StagedExports:
-    """Parse, store and judge the exports of all tables and deliveries in one pass."""
-    snapshot = warehouse.stage(_EXPORTS, ingest.typed_records(files, entities), _EXPORT_COLUMNS)
+    """Parse, store and judge in one pass all exports that the ``history`` has not dealt with."""
+    files = history.news(files, list(entities))
+    current = files.only(~history.is_superseded()) if history.holds else files
+    snapshot = warehouse.stage(_EXPORTS, ingest.typed_records(current, entities), _EXPORT_COLUMNS)
     records = warehouse.open(snapshot)
-    judged = ingest.judge_files(files.manifest, ingest.tally_records(records), entities)
-    return StagedExports(snapshot, records, exports.judge_exports(judged, entities))
+
+    judged = ingest.examine_files(current.manifest, records, entities)
+    if history.holds:
+        too_late = files.listing.where(history.is_superseded())
+        verdict = F.lit(exports.SUPERSEDED).alias("verdict")
+        judged = stack([judged, too_late.select(*FILE_COLUMNS, "path", "stamp", verdict)])
+    is_known_gap = F.isnull("file_id") & exports.is_among(history.reported, F.col("table_name"))
+    entries = (
+        exports.judge_exports(judged, entities)
+        .where(~is_known_gap)
+        .withColumns({"load_timestamp": audit_timestamp(run_time), LOG_COLUMN: load_logs.log_name()})
+    )
+    log_entries = warehouse.stage(_LOG_ENTRIES, entries, [LOG_COLUMN])
+    verdicts = exports.Verdicts.of(warehouse.open(log_entries), entities)
+    return StagedExports(snapshot, records, log_entries, verdicts)
 
 
 def ensure_bronze_table(warehouse: Warehouse, entity: Entity) -> None:
@@ -84,39 +103,43 @@ def build_bronze(
     files: CsvFiles,
     entities: Sequence[Entity] = ENTITIES,
     run_time: datetime | None = None,
-) -> DataFrame:
-    """Load the deliveries and log the files of every sound export.
+) -> BronzeRun:
+    """Load the exports that have a new or changed file, each with all its files, and log them.
 
-    Each table ends up with its latest sound export. A missing or broken export leaves the table as
-    it was and does not hold up the others. Returns one row per delivery and table with the
-    ``status``, ``file_count`` and ``rows_loaded`` of the export and the ``table_rows`` after it.
+    Each table ends up with its latest sound export, in whatever order the deliveries came. A missing,
+    broken or superseded export leaves the table as it was and does not hold up the others.
     """
-    existing = [entity for entity in entities if warehouse.exists(entity.bronze_table)]
+    existing = [entity.bronze_table for entity in entities if warehouse.exists(entity.bronze_table)]
+    history = LoadHistory.of(warehouse)
     staged, *_ = run_concurrently(
         warehouse.spark,
-        partial(stage_exports, warehouse, files, entities),
-        partial(warehouse.ensure, LOAD_LOG, LOAD_LOG_SCHEMA),
+        partial(stage_exports, warehouse, files, entities, history, run_time),
+        *(partial(load_logs.ensure_log, warehouse, log) for log in load_logs.SCHEMAS),
         *(partial(ensure_bronze_table, warehouse, entity) for entity in entities),
     )
     verdicts = staged.verdicts
-    earlier_rows = {
-        entity.bronze_table: warehouse.read(entity.bronze_table).count()
-        for entity in existing
-        if verdicts.loads[entity][:1] != verdicts.deliveries[:1]
-    }
+    kept = {table for (table, _), rows in verdicts.rows_loaded.items() if rows is None}
+    earlier_rows = map_concurrently(
+        warehouse.spark, lambda table: warehouse.read(table).count(), kept.intersection(existing)
+    )
 
     loaded = [entity for entity in entities if verdicts.loads[entity]]
     map_concurrently(warehouse.spark, partial(_publish_latest, warehouse, staged), loaded)
-    log_rows = verdicts.loaded_files().withColumn("load_timestamp", audit_timestamp(run_time))
-    warehouse.append(LOAD_LOG, log_rows)
-
-    so_far = Window.partitionBy("table_name").orderBy("delivery_date")
-    table_rows = F.coalesce(
-        F.last("rows_loaded", ignorenulls=True).over(so_far),
-        constant(earlier_rows, "map<string, bigint>")[F.col("table_name")],
-        F.lit(0),
-    )
-    return verdicts.outcomes.withColumn("table_rows", table_rows)
+    load_logs.append_to_logs(warehouse, staged.log_entries)
+
+    table, so_far = F.col("table_name"), Window.partitionBy("table_name").orderBy("delivery_date")
+    last_load = F.max(F.when(F.isnotnull("rows_loaded"), F.col("delivery_date"))).over(so_far)
+    after = {
+        "held_delivery": F.coalesce(last_load, history.held_delivery(table)),
+        "table_rows": F.coalesce(
+            F.last("rows_loaded", ignorenulls=True).over(so_far),
+            constant(earlier_rows, "map<string, bigint>")[table],
+            F.lit(0),
+        ),
+    }
+    failures = verdicts.files.where(F.col(LOG_COLUMN) == load_logs.FAILURE_LOG)
+    failure_columns = load_logs.SCHEMAS[load_logs.FAILURE_LOG].names
+    return BronzeRun(verdicts.outcomes.withColumns(after), failures.select(*failure_columns))
 
 
 def _publish_latest(warehouse: Warehouse, staged: StagedExports, entity: Entity) -> None:

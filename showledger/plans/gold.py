@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +41,19 @@ DASHBOARD_MART = Mart(
     "dashboard", marts.dashboard_metrics, (USERS, SUBSCRIPTIONS, PAYMENTS, VIEWING_LOGS)
 )
 MARTS = (USER_MART, CONTENT_MART, REVENUE_MART, DASHBOARD_MART)
+CONTROL_TOTALS = "audit.control_totals"
 
 
-def build_gold(warehouse: Warehouse) -> DataFrame:
-    """Replace the four marts from the stored silver tables and return the control totals."""
+def build_gold(warehouse: Warehouse, wide_totals: bool = False) -> DataFrame:
+    """Replace the four marts from the stored silver tables; store and return the control totals.
+
+    With ``wide_totals`` the dashboard's minutes are a ``decimal(38,0)`` instead of a ``bigint``.
+    """
     silver = read_silver(warehouse)
-    map_concurrently(warehouse.spark, lambda mart: mart.store(warehouse, silver), MARTS)
-    return control_totals(warehouse)
+    wide = replace(DASHBOARD_MART, compute=partial(marts.dashboard_metrics, wide_totals=True))
+    chosen = [wide if wide_totals and mart is DASHBOARD_MART else mart for mart in MARTS]
+    map_concurrently(warehouse.spark, lambda mart: mart.store(warehouse, silver), chosen)
+    return warehouse.replace(CONTROL_TOTALS, control_totals(warehouse))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

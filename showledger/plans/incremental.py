@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.functions.dates import audit_timestamp
-from showledger.model import DATE, ENTITIES, SUBSCRIPTIONS, column_types, schema_of
-from showledger.operators import history, marts, rules
-from showledger.operators.cleaning import clean
-from showledger.plans.audit import (
-    REJECTED_ROWS,
-    RUN_COLUMN,
-    append_rejected_rows,
-    ensure_audit_table,
-)
-from showledger.plans.bronze import StagedExports
+from showledger.model import DATE, SUBSCRIPTIONS, column_types, schema_of
+from showledger.operators import history, marts
+from showledger.plans.audit import REJECTED_ROWS, RUN_COLUMN, ensure_audit_table
+from showledger.plans.bronze import StagedExports, build_bronze, read_bronze
+from showledger.plans.silver import build_silver
+from showledger.sources.landing import CsvFiles
 from showledger.sources.warehouse import Warehouse
-from showledger.toolkit.concurrency import map_concurrently
 
 CURRENT_SUBSCRIPTIONS = "history.subscriptions"
 SUBSCRIPTION_VERSIONS = "history.subscription_versions"
@@ -50,20 +42,15 @@ def store_subscription_versions(warehouse: Warehouse, staged: StagedExports) ->
     return warehouse.replace(SUBSCRIPTION_VERSIONS, versions)
 
 
-def audit_deliveries(warehouse: Warehouse, staged: StagedExports) -> DataFrame:
-    """Append the audit rows of one silver run per delivery; return them with their ``run_date``.
+def replay_deliveries(warehouse: Warehouse, files: CsvFiles) -> DataFrame:
+    """Load and clean one delivery after the other; return all audit rows with their ``run_date``.
 
-    A delivery's run sees the latest sound export of each table. The runs do not depend on each
-    other, so they go side by side, and their short-lived silver tables are not stored.
+    A table whose export is missing or broken keeps its rows, which are then audited again.
     """
-
-    def audit(delivery: date) -> None:
-        silver = {entity: clean(entity, staged.as_of(entity, delivery)) for entity in ENTITIES}
-        flagged = rules.audit(silver, silver, audit_timestamp())
-        append_rejected_rows(warehouse, flagged, run_id=f"{_DELIVERY_RUN}{delivery}")
-
     ensure_audit_table(warehouse)
-    map_concurrently(warehouse.spark, audit, staged.verdicts.deliveries)
+    for (delivery,) in sorted(files.listing.select("delivery_date").distinct().collect()):
+        build_bronze(warehouse, files.only(F.col("delivery_date") == delivery))
+        build_silver(warehouse, read_bronze(warehouse), run_id=f"{_DELIVERY_RUN}{delivery}")
     run = F.col(RUN_COLUMN)
     return (
         warehouse.read(REJECTED_ROWS)

@@ -7,11 +7,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from showledger.functions.dates import audit_timestamp
 from showledger.model import ENTITIES, SUBSCRIPTIONS, USERS, Entity, Layer
 from showledger.operators import rules
-from showledger.operators.cleaning import BY_METHOD, STANDARD, Layout, clean
+from showledger.operators.cleaning import BY_METHOD, OPTIONAL_COLUMNS, STANDARD, Layout, clean
 from showledger.operators.profiling import summarize_layer
 from showledger.plans.audit import REJECTED_ROWS, publish_rejected_rows
 from showledger.sources.warehouse import Snapshot, Warehouse, conform
@@ -31,11 +32,18 @@ class SilverRun:
 
 
 def build_silver(
-    warehouse: Warehouse, bronze: Layer, layout: Layout = STANDARD, run_time: datetime | None = None
+    warehouse: Warehouse,
+    bronze: Layer,
+    layout: Layout = STANDARD,
+    run_time: datetime | None = None,
+    run_id: str | None = None,
 ) -> SilverRun:
-    """Replace the silver tables of the entities in ``bronze`` and audit the cleaned rows."""
+    """Replace the silver tables of the entities in ``bronze`` and audit the cleaned rows.
+
+    A run that is repeated under the same ``run_id`` replaces its earlier audit rows.
+    """
     cleaned = {entity: clean(entity, rows, layout) for entity, rows in bronze.items()}
-    return _store(warehouse, cleaned, cleaned, run_time)
+    return _store(warehouse, cleaned, cleaned, run_time, run_id)
 
 
 def refresh_silver(
@@ -47,15 +55,15 @@ def refresh_silver(
     """Reload the silver tables and audit the bronze rows, including those that cleaning drops.
 
     Bronze may hold dates and numbers as text. They are cast strictly, and one bad value fails the
-    refresh with every table as it was. A stored table keeps its schema unless the layout changes.
+    refresh with every table as it was. A stored table keeps its schema, added columns included,
+    except that the optional columns of ``layout`` take the place of those of another.
     """
 
     def reloaded(entity: Entity) -> DataFrame:
         rows = clean(entity, bronze[entity], layout)
         if not warehouse.exists(entity.silver_table):
             return rows
-        stored = warehouse.read(entity.silver_table).drop(*layout.dropped)
-        return conform(rows, stored.schema) if set(rows.columns) <= set(stored.columns) else rows
+        return conform(rows, _relaid(warehouse.read(entity.silver_table).schema, rows.schema))
 
     return _store(warehouse, {entity: reloaded(entity) for entity in bronze}, bronze, run_time)
 
@@ -64,8 +72,20 @@ def read_silver(warehouse: Warehouse) -> dict[Entity, DataFrame]:
     return {entity: warehouse.read(entity.silver_table) for entity in ENTITIES}
 
 
+def _relaid(stored: StructType, cleaned: StructType) -> StructType:
+    """The stored schema, with new columns where those of another layout stood, or else at its end."""
+    leaving = OPTIONAL_COLUMNS.difference(cleaned.names)
+    arriving = (column for column in cleaned if column.name not in stored.names)
+    columns = [next(arriving, None) if column.name in leaving else column for column in stored]
+    return StructType([*filter(None, columns), *arriving])
+
+
 def _store(
-    warehouse: Warehouse, cleaned: Layer, audited: Layer, run_time: datetime | None
+    warehouse: Warehouse,
+    cleaned: Layer,
+    audited: Layer,
+    run_time: datetime | None,
+    run_id: str | None = None,
 ) -> SilverRun:
     """Write everything first and publish afterwards, so that bad data changes no table."""
     parents = dict(cleaned)
@@ -85,5 +105,5 @@ def _store(
         warehouse.spark,
         *(partial(warehouse.publish, e.silver_table, s) for e, s in zip(cleaned, snapshots)),
     )
-    publish_rejected_rows(warehouse, rejected)
+    publish_rejected_rows(warehouse, rejected, run_id)
     return SilverRun(dict(zip(cleaned, map(warehouse.open, snapshots))), warehouse.open(rejected))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from showledger.operators.cleaning import BY_METHOD, STANDARD, Layout
@@ -38,30 +40,39 @@ def run(
     files: CsvFiles | None = None,
     layout: Layout | None = None,
     refresh: bool = False,
+    wide_totals: bool = False,
+    report: Callable[[str, DataFrame], None] = lambda title, rows: None,
 ) -> dict[str, DataFrame]:
-    """Run one stage or all in order, and return each one's report.
+    """Run one stage or all in order, and return their reports by title.
 
     Stages share nothing but stored tables, so a run that stopped is resumed by running the
     remaining stages, in this process or another. Only bronze needs ``files``. With ``refresh``,
-    the silver stage is ``refresh_silver`` instead of ``build_silver``.
+    the silver stage is ``refresh_silver`` instead of ``build_silver``. Each report also goes to
+    ``report`` as soon as its stage ends, so that a later failure does not hide it.
     """
     stages = stages_of(command)
     if "bronze" in stages and files is None:
         raise ValueError("The bronze stage needs delivered files")
 
-    def silver() -> DataFrame:
+    def bronze() -> dict[str, DataFrame]:
+        loaded = build_bronze(warehouse, files)
+        failures = loaded.failures.drop("file_name", "status", "load_timestamp", "stamp")
+        return {"bronze": loaded.outcomes, "failures": failures}
+
+    def silver() -> dict[str, DataFrame]:
         store, usual_layout = (refresh_silver, BY_METHOD) if refresh else (build_silver, STANDARD)
-        return store(warehouse, read_bronze(warehouse), layout or usual_layout).summary()
-
-    jobs = {
-        "bronze": lambda: build_bronze(warehouse, files),
-        "silver": silver,
-        "gold": lambda: build_gold(warehouse),
-    }
-    reports = {}
+        return {"silver": store(warehouse, read_bronze(warehouse), layout or usual_layout).summary()}
+
+    def gold() -> dict[str, DataFrame]:
+        return {"gold": build_gold(warehouse, wide_totals)}
+
+    jobs, reports = {"bronze": bronze, "silver": silver, "gold": gold}, {}
     for stage in stages:
         try:
-            reports[stage] = jobs[stage]()
+            new_reports = jobs[stage]()
         except Exception as error:
             raise StageError(stage) from error
+        for title, rows in new_reports.items():
+            report(title, rows)
+        reports |= new_reports
     return reports

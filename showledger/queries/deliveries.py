@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showledger.model import ENTITIES, SUBSCRIPTIONS
 from showledger.operators import exports, history, ingest
@@ -14,8 +15,8 @@ from showledger.sources.warehouse import Warehouse
 
 def load_log_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load against its table's previous one, by row count and checksums."""
-    verdicts = exports.judge_exports(ingest.check_files(Dataset(spark, data_dir).csv_files()))
-    return history.load_changes(verdicts.loaded_files())
+    files = exports.judge_exports(ingest.check_files(Dataset(spark, data_dir).csv_files()))
+    return history.load_changes(files.where(files.status == exports.SUCCESS))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def subscription_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit every delivery; tell when each offending id was flagged and whether it still is."""
-    warehouse = Warehouse.scratch(spark)
-    staged = stage_exports(warehouse, Dataset(spark, data_dir).csv_files())
-    audit_rows = incremental.audit_deliveries(warehouse, staged)
-    return history.rejection_history(audit_rows, max(staged.verdicts.deliveries, default=None))
+    """Load and clean every delivery; tell when each offending id was flagged and if it still is."""
+    files = Dataset(spark, data_dir).csv_files()
+    audit_rows = incremental.replay_deliveries(Warehouse.scratch(spark), files)
+    (last_delivery,) = files.listing.agg(F.max("delivery_date")).first()
+    return history.rejection_history(audit_rows, last_delivery)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.model import (
@@ -87,9 +89,10 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all stages from the delivered files, and return the stored dashboard mart."""
+    """Run all stages from the delivered files, log the control totals, and return the dashboard."""
     warehouse = Warehouse.scratch(spark)
-    stages.run(warehouse, "all", Dataset(spark, data_dir).csv_files())
+    totals = stages.run(warehouse, "all", Dataset(spark, data_dir).csv_files())["gold"]
+    logging.getLogger(__name__).info("Control totals: %s", totals.first().asDict())
     return warehouse.read(gold.DASHBOARD_MART.table)
 
 

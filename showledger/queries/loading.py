@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Entity
+from showledger.model import CONTENT, ENTITIES, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LOGS, Entity
 from showledger.operators import ingest
 from showledger.plans import bronze
+from showledger.plans.audit import RUN_COLUMN
+from showledger.plans.load_logs import FAILURE_LOG, LOAD_LOG
 from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
 
@@ -43,14 +45,20 @@ def coerced_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all deliveries into the five bronze tables and report each export's outcome."""
-    return bronze.build_bronze(Warehouse.scratch(spark), Dataset(spark, data_dir).csv_files())
+    run = bronze.build_bronze(Warehouse.scratch(spark), Dataset(spark, data_dir).csv_files())
+    return run.outcomes.drop("held_delivery")
 
 
 def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after all deliveries: record count and checksum of every loaded file."""
-    warehouse = Warehouse.scratch(spark)
-    bronze.build_bronze(warehouse, Dataset(spark, data_dir).csv_files())
-    return warehouse.read(bronze.LOAD_LOG)
+    return _loaded(spark, data_dir, *ENTITIES).read(LOAD_LOG).drop("path", "stamp", RUN_COLUMN)
+
+
+def load_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing export and broken file, down to the record, column and value to mend."""
+    where = "record_number", "column_name", "bad_value"
+    failures = _loaded(spark, data_dir, *ENTITIES).read(FAILURE_LOG)
+    return failures.select("delivery_date", "table_name", "file_id", "verdict", *where)
 
 
 def load_bronze_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +87,10 @@ def load_bronze_viewing_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+    return _loaded(spark, data_dir, entity).read(entity.bronze_table)
+
+
+def _loaded(spark: SparkSession, data_dir: str, *entities: Entity) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    bronze.build_bronze(warehouse, Dataset(spark, data_dir).csv_files(), [entity])
-    return warehouse.read(entity.bronze_table)
+    bronze.build_bronze(warehouse, Dataset(spark, data_dir).csv_files(), entities)
+    return warehouse

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.csv_text import first_record, split_blocks, without_byte_order_mark
@@ -16,42 +18,74 @@ LANDING_SCHEMA = schema_of(
 FILE_COLUMNS = ("file_id", "delivery_date", "file_name")
 RECORDS_PER_BLOCK = 1000
 
+# An export is parsed by a few tasks, and by as many more for every so many blocks of a large file.
+_LANES, _BLOCKS_PER_LANES = 3, 256
+
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A set of delivered files, whatever they were read from.
+    """A set of delivered files, whatever they are read from. None is opened before it is needed.
 
-    ``manifest`` has one row per file: ``FILE_COLUMNS``, ``size_bytes``, ``checksum`` and
-    ``header``, which is its first record, empty if it has none and null if it can't be read.
-    ``blocks`` has ``FILE_COLUMNS``, ``header`` and ``block``, the text of some whole records.
+    ``listing`` has one row per file: ``FILE_COLUMNS``, its ``path`` if it has one, and a ``stamp``
+    that changes when the file does. ``read`` turns such rows into a manifest and blocks.
     ``date_format`` is a Spark datetime pattern for the dates that are not written as yyyy-MM-dd.
     """
 
-    manifest: DataFrame
-    blocks: DataFrame
+    listing: DataFrame
+    read: Callable[[DataFrame], tuple[DataFrame, DataFrame]]
     date_format: str | None = None
 
+    def only(self, condition: Column) -> CsvFiles:
+        return replace(self, listing=self.listing.where(condition))
+
+    @property
+    def manifest(self) -> DataFrame:
+        """The listing with ``size_bytes``, the MD5 as ``checksum``, and ``header``.
+
+        The header is a file's first record: empty if it has none, and null if it can't be read.
+        """
+        return self._contents[0]
+
+    @property
+    def blocks(self) -> DataFrame:
+        """``FILE_COLUMNS``, ``header``, an ascending ``block_number``, and records as ``block``."""
+        return self._contents[1]
+
+    @cached_property
+    def _contents(self) -> tuple[DataFrame, DataFrame]:
+        return self.read(self.listing)
+
 
 def from_landing_table(landing: DataFrame, records_per_block: int = RECORDS_PER_BLOCK) -> CsvFiles:
-    """The files of a table that holds one per row, with its whole text in ``body``.
+    """The files of a table that holds one per row, with its whole text in ``body``."""
+    identity = {"path": F.lit(None).cast("string"), "stamp": F.coalesce(F.md5("body"), F.lit(""))}
+    return CsvFiles(landing.withColumns(identity), partial(_read_bodies, records_per_block))
+
+
+def _read_bodies(records_per_block: int, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """File sizes are uneven, so the task that reads a body only finds record boundaries.
 
-    File sizes are uneven, so the task that reads a body only finds record boundaries. The blocks
-    are then spread over the cluster, which shares the far greater work of parsing them.
+    The blocks then go to tasks by export, which shares the far greater work of parsing them, yet
+    keeps every task from writing a small file for every export. Spark splits lanes that grow large.
     """
-    body = F.col("body")
+    body, number = F.col("body"), F.col("block_number")
     text = without_byte_order_mark(body)
-    manifest = landing.select(
+    manifest = listing.select(
         *FILE_COLUMNS,
+        "path",
+        "stamp",
         F.octet_length(body).cast("bigint").alias("size_bytes"),
         F.md5(body).alias("checksum"),
         first_record(text).alias("header"),
     )
+    lane = F.pmod(F.hash("file_id", number), _LANES) + _LANES * F.floor(number / _BLOCKS_PER_LANES)
     blocks = (
-        landing.select(*FILE_COLUMNS, split_blocks(text, records_per_block).alias("blocks"))
+        listing.select(*FILE_COLUMNS, split_blocks(text, records_per_block).alias("blocks"))
         .withColumn("header", first_record(F.get("blocks", 0)))
-        .select(*FILE_COLUMNS, "header", F.posexplode_outer("blocks").alias("number", "block"))
-        .where(F.col("number") > 0)
-        .repartition("file_id", "number")
-        .drop("number")
+        .select(*FILE_COLUMNS, "header", F.posexplode_outer("blocks").alias("block_number", "block"))
+        .where(number > 0)
+        .withColumn("lane", lane)
+        .hint("rebalance", "delivery_date", "file_name", "lane")
+        .drop("lane")
     )
-    return CsvFiles(manifest, blocks)
+    return manifest, blocks

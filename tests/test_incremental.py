@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from showledger.model import PAYMENTS, SUBSCRIPTIONS
 from showledger.plans import incremental
 from showledger.plans.bronze import stage_exports
+from showledger.plans.load_logs import LOAD_LOG
 from showledger.queries.dataset import Dataset
 from tests.support import assert_same_table, restarted, run_sql
 
@@ -34,3 +35,10 @@ def test_exports_can_be_merged_again_and_in_any_order(spark, warehouse, awkward_
     for day in [*reversed(loads), loads[-1], loads[0]]:
         merged = incremental.upsert_subscriptions(warehouse, staged.rows(SUBSCRIPTIONS, [day]))
     assert_same_table(merged, run_sql(awkward_dataset, "SELECT * FROM merged_subscriptions"))
+
+
+def test_replaying_deliveries_leaves_the_layers_and_the_log(spark, warehouse, small_dataset):
+    incremental.replay_deliveries(warehouse, Dataset(spark, small_dataset).csv_files())
+    loaded = run_sql(small_dataset, "SELECT * FROM clean_payments", from_deliveries=True)
+    assert_same_table(warehouse.read(PAYMENTS.silver_table), loaded)
+    assert warehouse.read(LOAD_LOG).count() == len(run_sql(small_dataset, "SELECT * FROM load_log"))

@@ -19,8 +19,7 @@ from showledger.functions.casts import NULL_TOKENS
 from showledger.model import USERS
 from showledger.operators import ingest
 from showledger.sources.csv_folder import read_csv_folder
-from showledger.sources.csv_lines import LINE_CHECKSUM_SUFFIX
-from tests.support import DELIVERY, assert_same_rows, delivered, rows_of, settings
+from tests.support import DELIVERY, assert_same_rows, delivered, rows_of, write_files
 
 HEADER = "user_id,signup_date,age\n"
 VERDICTS = [
@@ -48,13 +47,6 @@ VERDICTS = [
 ]
 
 
-def write_files(folder, files: dict[str, str | bytes]) -> str:
-    for name, body in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(body.encode() if isinstance(body, str) else body)
-    return str(folder)
-
-
 def test_each_file_gets_the_first_verdict_that_applies(spark):
     cases = [*VERDICTS, (None, "unreadable", None)]
     files = delivered(spark, *((USERS.file_name, body) for body, *_ in cases))
@@ -62,25 +54,31 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
     assert_same_rows(checked, [(n, *outcome) for n, (_, *outcome) in enumerate(cases)])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_files_in_a_folder_get_the_same_verdicts(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("piece_bytes", [3, 1000])
+def test_files_in_a_folder_get_the_same_verdicts(spark, tmp_path, piece_bytes):
     days = [date(2025, 1, n + 1) for n in range(len(VERDICTS))]
     cases = [*zip(days, VERDICTS), (date(2025, 2, 1), (b"signup_date\n\xff\n", "unreadable", None))]
     folder = write_files(tmp_path, {f"{day}/users_raw.csv": body for day, (body, *_) in cases})
-    files = read_csv_folder(spark, folder, whole_file_bytes=whole_file_bytes, records_per_block=2)
+    files = read_csv_folder(spark, folder, piece_bytes=piece_bytes)
     checked = ingest.check_files(files).select("delivery_date", "verdict", "record_count")
     assert_same_rows(checked, [(day, *outcome) for day, (_, *outcome) in cases])
 
 
 def test_a_file_that_cannot_be_read_does_not_stop_the_others(spark, tmp_path):
-    # Hadoop fails the read of a local file whose checksum file does not match it.
-    wrong_checksum = b"crc\0" + (512).to_bytes(4, "big") + bytes(4)
-    files = {"a.csv": HEADER + "u1", "b.csv": HEADER + "u2", ".b.csv.crc": wrong_checksum}
-    write_files(tmp_path / USERS.file_name, files)
-    checked = ingest.check_files(read_csv_folder(spark, str(tmp_path)))
+    write_files(tmp_path / USERS.file_name, {"a.csv": HEADER + "u1", "b.csv": HEADER + "u2"})
+    files = read_csv_folder(spark, str(tmp_path))
+    (tmp_path / USERS.file_name / "b.csv").unlink()
+    checked = ingest.check_files(files)
     assert rows_of(checked.select("verdict", "record_count")) == [("ok", 1), ("unreadable", None)]
 
 
+def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, tmp_path):
+    folder = write_files(tmp_path, {USERS.file_name: HEADER + '"u0\n' + "u1\n" * 500 + 'u2"\n'})
+    files = read_csv_folder(spark, folder, piece_bytes=50, max_record_bytes=200)
+    assert rows_of(ingest.check_files(files).select("verdict")) == [("open_quote",)]
+    assert max(len(row.block) for row in files.blocks.collect()) < 200
+
+
 def test_text_in_a_year_column_passes_but_a_fraction_does_not(spark):
     files = delivered(
         spark, *(("content_raw.csv", f"release_date\n{year}") for year in ["TBA", "2019.5", "1e30"])
@@ -147,8 +145,7 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path_factory, rows,
     assert_same_rows(ingest.typed_records(whole, [USERS]).select(*columns), expected)
 
     folder = write_files(tmp_path_factory.mktemp("landing"), {USERS.file_name: text.getvalue()})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        in_pieces = read_csv_folder(spark, folder, whole_file_bytes=0, records_per_block=2)
+    in_pieces = read_csv_folder(spark, folder, piece_bytes=20)
     assert_same_rows(ingest.typed_records(in_pieces, [USERS]).select(*columns), expected)
 
 
@@ -171,8 +168,8 @@ def read_by_character(text: str) -> list[list[str]] | None:
     return None if state == "quoted" else records
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1000])
-def test_random_text_is_read_as_a_plain_reader_would(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("piece_bytes", [3, 1000])
+def test_random_text_is_read_as_a_plain_reader_would(spark, tmp_path, piece_bytes):
     chance = random.Random(5)
     scraps = ["a", " ", "\\", ",", "\n", "\n", "\r\n", '"', '"', '",', '"\n', ',"', '\n"']
     bodies = {
@@ -190,31 +187,27 @@ def test_random_text_is_read_as_a_plain_reader_would(spark, tmp_path, whole_file
 
     header = "user_id,country,device_type,signup_date\n"
     write_files(tmp_path, {f"{day}/users_raw.csv": header + body for day, body in bodies.items()})
-    files = read_csv_folder(spark, str(tmp_path), None, whole_file_bytes, records_per_block=2)
+    files = read_csv_folder(spark, str(tmp_path), piece_bytes=piece_bytes)
     checked = ingest.check_files(files)
     assert_same_rows(checked.select("delivery_date", "verdict"), verdicts)
     records = ingest.typed_records(files).join(ingest.sound_files(checked), "file_id", "left_semi")
     assert_same_rows(records.select("delivery_date", "user_id", "country", "device_type"), rows)
 
 
-def test_paths_give_the_export_and_the_delivery(spark, tmp_path):
+def test_paths_give_export_and_delivery_and_every_file_has_its_md5(spark, tmp_path):
     root = tmp_path / "2020-02-02" / "odd name+%20"
-    small, large = HEADER, HEADER + "u1\n" * 100
-    write_files(
-        root,
-        {
-            "users_raw.csv": small,
-            "2025-03-01/users_raw.csv/part 1+.csv": small,
-            "2025-03-01/users_raw.csv/part%202.csv": large,
-            "2025-03-01/users_raw.csv/_SUCCESS": "",
-            "day=2025-04-01/notes.txt": "",
-        },
+    small, large = HEADER.encode(), (HEADER + "u1\n" * 500_000).encode()
+    files = {
+        "users_raw.csv": (DELIVERY, "users_raw.csv", small),
+        "2025-03-01/users_raw.csv/part 1+.csv": (date(2025, 3, 1), "users_raw.csv", b"\xff"),
+        "2025-03-01/users_raw.csv/part%202.csv": (date(2025, 3, 1), "users_raw.csv", large),
+        "day=2025-04-01/notes.txt": (date(2025, 4, 1), "notes.txt", b""),
+        "other.bin": (DELIVERY, "other.bin", large),
+    }
+    write_files(root, {name: body for name, (*_, body) in files.items()})
+    write_files(root, {"2025-03-01/users_raw.csv/_SUCCESS": ""})
+    manifest = read_csv_folder(spark, str(root), DELIVERY, piece_bytes=100_000).manifest
+    assert_same_rows(
+        manifest.select("delivery_date", "file_name", "size_bytes", "checksum"),
+        [(*export, len(body), hashlib.md5(body).hexdigest()) for *export, body in files.values()],
     )
-    manifest = read_csv_folder(spark, str(root), DELIVERY, whole_file_bytes=100).manifest
-    found = rows_of(manifest.select("delivery_date", "file_name", "size_bytes", "checksum"))
-    assert found.pop(2)[3].endswith(LINE_CHECKSUM_SUFFIX)
-    assert found == [
-        (DELIVERY, "users_raw.csv", len(small), hashlib.md5(small.encode()).hexdigest()),
-        (date(2025, 3, 1), "users_raw.csv", len(small), hashlib.md5(small.encode()).hexdigest()),
-        (date(2025, 4, 1), "notes.txt", 0, hashlib.md5(b"").hexdigest()),
-    ]

@@ -15,7 +15,8 @@ from showledger.operators.cleaning import COMPACT
 from showledger.operators.rules import audited_id
 from showledger.plans import gold, stages
 from showledger.plans.audit import REJECTED_ROWS
-from showledger.plans.bronze import LOAD_LOG, build_bronze, read_bronze
+from showledger.plans.bronze import build_bronze, read_bronze
+from showledger.plans.load_logs import LOAD_LOG
 from showledger.plans.silver import build_silver, read_silver, refresh_silver
 from showledger.sources.csv_folder import read_csv_folder
 from showledger.sources.warehouse import Warehouse
@@ -138,7 +139,7 @@ def test_the_command_line_refreshes_and_reads_other_dates(warehouse, tmp_path):
 
 
 def test_an_empty_landing_folder_loads_nothing(spark, warehouse, tmp_path):
-    assert build_bronze(warehouse, read_csv_folder(spark, str(tmp_path))).isEmpty()
+    assert build_bronze(warehouse, read_csv_folder(spark, str(tmp_path))).outcomes.isEmpty()
     assert all(rows.isEmpty() for rows in read_bronze(warehouse).values())
 
 
@@ -163,6 +164,7 @@ def test_a_run_stops_at_a_failed_stage_and_resumes_from_storage(spark, warehouse
     later = restarted(warehouse)
     stages.run(later, "Silver")
     assert rows_of(stages.run(later, "gold")["gold"]) == CONTROL_TOTALS
+    assert rows_of(later.read(gold.CONTROL_TOTALS)) == CONTROL_TOTALS
     assert (later.read(LOAD_LOG).count(), later.read(REJECTED_ROWS).count()) == (5, 6)
 
 
@@ -176,8 +178,8 @@ def test_later_runs_replace_or_keep_each_bronze_table(spark, warehouse):
         (PAYMENTS.file_name, "payment_date\n2025-01-01\n", day),
         (PAYMENTS.file_name, "payment_date,amount\n,lots\n", day),
     )
-    report = build_bronze(warehouse, files, run_time=FEBRUARY)
-    assert rows_of(report.drop("delivery_date")) == [
+    report = build_bronze(warehouse, files, run_time=FEBRUARY).outcomes
+    assert rows_of(report.drop("delivery_date", "held_delivery")) == [
         ("bronze.content", "success", 1, 0, 0),
         ("bronze.payments", "failed", 2, None, 8),
         ("bronze.subscriptions", "missing", 0, None, 6),
@@ -236,6 +238,15 @@ def test_a_refresh_keeps_the_schema_of_a_stored_table(warehouse, bronze):
     assert warehouse.read(PAYMENTS.silver_table).schema == schema
 
 
+def test_a_refresh_swaps_status_for_method_and_keeps_an_added_column(warehouse, bronze):
+    build_silver(warehouse, {PAYMENTS: bronze[PAYMENTS]})
+    warehouse.add_column_if_missing(PAYMENTS.silver_table, "remark", TEXT)
+    refresh_silver(warehouse, {PAYMENTS: bronze[PAYMENTS].where("payment_id = 7")})
+    stored = warehouse.read(PAYMENTS.silver_table)
+    assert stored.columns[-3:] == ["payment_date", "payment_method", "remark"]
+    assert rows_of(stored) == [(7, 1, Decimal("1.00"), None, "card", None)]
+
+
 def test_one_table_can_be_refreshed_against_the_stored_users(warehouse, bronze):
     build_silver(warehouse, {USERS: bronze[USERS]})
     run = refresh_silver(warehouse, {SUBSCRIPTIONS: bronze[SUBSCRIPTIONS]})
