@@ -23,8 +23,8 @@ Ratios = dict[TagPath, float]
 _PUNCTUATION = re.compile(r"[.,;:!?…،؟।、。！，：；？]")
 # The share of a ratio that reaches the paths beside it, and that survives each step outwards.
 _SIBLING_SHARE, _OUTWARD_SHARE = 0.7, 0.25
-# Where a page names its article, text outside it needs that much more to count.
-_OUTSIDE_ARTICLE_WEIGHT = 0.1
+# The weight of text outside the story, if that is an article element or is only guessed.
+_OUTSIDE_ARTICLE, _OUTSIDE_GUESS = 0.1, 0.3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
@@ -50,7 +50,12 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     page = PageOutline(html)
     furniture = _furniture(page)
     blocks = [block for block in page.blocks if block.path not in furniture]
-    lengths, punctuation = (_smoothed(page.paths, ratios) for ratios in _path_ratios(blocks))
+    raw_ratios = _path_ratios(blocks)
+    weights = _story_weights(page.paths, raw_ratios[0])
+    lengths, punctuation = (
+        _smoothed(page.paths, {path: weights[path] * ratio for path, ratio in ratios.items()})
+        for ratios in raw_ratios
+    )
     fused = {path: math.sqrt(lengths[path] * punctuation[path]) for path in lengths}
     cutoff = threshold * max(fused.values(), default=0)
     content = {path for path, ratio in fused.items() if ratio >= cutoff}
@@ -93,18 +98,39 @@ def _path_ratios(blocks: list[Block]) -> tuple[Ratios, Ratios]:
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    has_article = any(path.in_article for path in by_path)
     lengths, punctuation = {}, {}
     for path, own in by_path.items():
         text, linked = "".join(b.text for b in own), sum(b.link_chars for b in own)
         if linked <= 0.7 * len(text) or (path.tag == "h1" and path.in_article):
-            weight = _OUTSIDE_ARTICLE_WEIGHT if has_article and not path.in_article else 1
-            weight /= math.sqrt(len(own))
-            lengths[path] = weight * (len(text) - linked)
-            punctuation[path] = weight * (1 + len(_PUNCTUATION.findall(text)))
+            lengths[path] = (len(text) - linked) / math.sqrt(len(own))
+            punctuation[path] = (1 + len(_PUNCTUATION.findall(text))) / math.sqrt(len(own))
     return lengths, punctuation
 
 
+def _story_weights(paths: list[TagPath], lengths: Ratios) -> Ratios:
+    """Weigh down what lies outside the story, such as unmarked comments that outweigh it.
+
+    The story is the article element if that has the headline or a fair share of the text. Otherwise
+    it is the innermost element around the headline that has such a share.
+    """
+    fair_share = _OUTSIDE_GUESS * max(lengths.values(), default=0)
+    headlines = [path for path in lengths if path.tag == "h1"]
+    holders = {path for path, n in lengths.items() if n >= fair_share and path.tag != "h1"}
+    if any(path.in_article for path in (*headlines, *holders)):
+        return {path: 1 if path.in_article else _OUTSIDE_ARTICLE for path in lengths}
+
+    for path in reversed(paths):
+        if path in holders:
+            holders.add(path.parent)
+    story = headlines[-1] if headlines else paths[0]
+    while story.parent and story not in holders:
+        story = story.parent
+    weights = {}
+    for path in paths:
+        weights[path] = 1 if path is story else weights.get(path.parent, _OUTSIDE_GUESS)
+    return weights
+
+
 def _smoothed(paths: list[TagPath], ratios: Ratios) -> Ratios:
     """Raise each ratio towards those of related paths, which lifts headings, lists and quotes."""
 

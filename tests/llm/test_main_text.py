@@ -30,6 +30,10 @@ LAYOUTS = {
     "unnamed": f"""<div class="a"><ul>{LINKS}</ul></div><div class="b">Buy now, pay later.</div>
         <div class="c"><h1>Harbor opens</h1><div class="d">{BODY}</div></div>
         <div class="e"><p>Printed somewhere, 2020.</p></div>""",
+    "unnamed comments": f"""<div><div class="k"><h1>Harbor opens</h1>{BODY}</div>
+        <div class="m">{f'<div class="n"><b>Reader</b><p>{CHATTER}</p></div>' * 3}</div></div>""",
+    "teaser article": f"""<div class="k"><h1>Harbor opens</h1>{BODY}</div>
+        <div class="m"><article><p>Also today: rain, again.</p></article></div>""",
     "table": f"""<form id="all"><table><tr><td><ul>{LINKS}</ul><td class="x"><h1>Harbor opens</h1>
         {BODY.replace("</p>", "")}<tr><td>Contact us.</table></form>""",
 }
