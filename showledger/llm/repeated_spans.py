@@ -142,6 +142,9 @@ def _anchored_passages(min_words: int, batch: pa.RecordBatch) -> Columns:
 
 
 def _passage_texts(batch: pa.RecordBatch) -> Columns:
+    # Repeated rows share their findings and their blocks, so two of them stand for any number.
+    is_new = opens_run(*(batch[name].to_numpy() for name in ROW))
+    batch = batch.filter(is_new | np.roll(is_new, 1))
     words, (rows, places) = Words(batch["text"], SPACED), _places_of(batch)
     texts = words.phrases(words.first[rows] + places["start"], places["length"])
     return _keys(batch, rows) | places | {"text": texts}
