@@ -1,8 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
-Each stage takes a session, the documents that the stage before kept, and the dataset's folder, where
-it finds ``labels`` and ``benchmark``. All but the last return the columns that they were given,
-whatever their names, and every stage turns an empty table into an empty table.
+Each stage takes a session, the documents that the stage before kept, and the dataset's folder,
+where it finds ``labels`` and ``benchmark``. All but the last return the columns that they were
+given, whatever their names, and every stage turns an empty table into an empty table.
 """
 
 from __future__ import annotations

@@ -22,7 +22,8 @@ class BloomFilter:
         size = min(1 << (_CELLS_PER_HASH * rows.count()).bit_length(), _MAX_CELLS)
         value, one = F.col(column), F.lit(1).cast("long")
         places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
-        bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, p) for p in places))
+        masks = (F.call_function("shiftleft", one, place) for place in places)
+        bits = reduce(lambda left, right: left.bitwiseOR(right), masks)
         used = rows.groupBy(value.bitwiseAND(size - 1)).agg(F.bit_or(bits)).toArrow()
         self._cells = np.zeros(size, np.int64)
         self._cells[used[0].to_numpy()] = used[1].to_numpy()

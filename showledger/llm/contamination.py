@@ -1,13 +1,13 @@
 """Finding benchmark text in documents by a prefix-filtered set join (Xiao and others, WWW 2008).
 
-A *probe*, a window of a benchmark item, is a set of shingles with their offsets. Text that holds all
-but m of them must hold one of any m + 1, so only each probe's m + 1 rarest shingles are joined with
-the corpus. A common phrase thus never becomes a join key unless a probe has nothing rarer.
+A *probe*, a window of a benchmark item, is a set of shingles with their offsets. Text that holds
+all but m of them must hold one of any m + 1, so only each probe's m + 1 rarest shingles are joined
+with the corpus. A common phrase thus never becomes a join key unless a probe has nothing rarer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import as_lists, owners_of, ranges
+from showledger.llm.arrays import as_lists, as_structs, owners_of, ranges
 from showledger.llm.batches import Columns, map_texts
 from showledger.llm.bloom_filter import BloomFilter
 from showledger.llm.identity import ROW, ROW_SCHEMA, identified, wrapped
@@ -93,8 +93,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
             )
         )
         lists = (F.sort_array(F.coalesce(n, F.array())).alias(n) for n in ("hits", "item_ids"))
-        every_row = sighted.join(store(found), ROW, "left").select(*ROW, "doc_id", "n_words", *lists)
-        return checkpointed(every_row.withColumn("n_hit", _covered_words(F.col("hits"))))
+        rows = sighted.join(store(found), ROW, "left").select(*ROW, "doc_id", "n_words", *lists)
+        return checkpointed(rows.withColumn("n_hit", _covered_words(F.col("hits"))))
 
 
 def _prefixes(
@@ -128,11 +128,12 @@ def _verified(candidates: DataFrame) -> DataFrame:
     def shingle_agrees(offset: Column) -> Column:
         return F.slice("seen", offset, size) == F.slice("sought", offset, size)
 
+    seen = F.slice(F.split("context", " "), start - F.col("context_start") + 1, length)
     agreeing = F.filter(F.sequence(F.lit(1), length - size + 1), shingle_agrees)
     return (
         candidates.withColumn("start", F.col("position") - F.col("offset"))
         .where((length <= F.col("n_words")) & start.between(0, F.col("n_words") - length))
-        .withColumn("seen", F.slice(F.split("context", " "), start - F.col("context_start") + 1, length))
+        .withColumn("seen", seen)
         .withColumn("sought", F.split("probe", " "))
         .where(F.size(agreeing) >= F.col("needed"))
         .select(*ROW, "start", "length", "probe")
@@ -174,16 +175,17 @@ def _probes(overlap: Overlap, batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _passing_shingles(wanted: BloomFilter, sizes: Sequence[int], words: Words) -> Iterator[np.ndarray]:
-    """Text, first word and hash of the shingles that pass the filter, ordered by text."""
+def _passing_shingles(wanted: BloomFilter, sizes: Sequence[int], words: Words) -> np.ndarray:
+    """Three rows: text, first word and hash of the shingles that pass, ordered by text."""
     found = [np.zeros((3, 0), np.int64)]
     for size in sizes:
         hashes = words.window_hashes(size)
         first = wanted.passing(hashes)
         texts = np.searchsorted(words.first, first, side="right") - 1
-        found.append(np.stack([texts, first, hashes[first]])[:, first + size <= words.first[texts + 1]])
-    found = np.hstack(found)
-    return iter(found[:, np.argsort(found[0], kind="stable")].copy())
+        in_one_text = first + size <= words.first[texts + 1]
+        found.append(np.stack([texts, first, hashes[first]])[:, in_one_text])
+    shingles = np.hstack(found)
+    return shingles.take(np.argsort(shingles[0], kind="stable"), axis=1)
 
 
 def _shingle_counts(
@@ -206,7 +208,7 @@ def _sightings(
         "context_start": start - words.first[texts],
         "context": words.phrases(start, np.minimum(first + window, words.first[texts + 1]) - start),
     }
-    sightings = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    sightings = as_structs(fields)
     return {name: batch[name] for name in (*ROW, "doc_id")} | {
         "n_words": words.counts,
         "sightings": as_lists(sightings, np.bincount(texts, minlength=len(batch))),

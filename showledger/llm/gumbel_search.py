@@ -1,10 +1,11 @@
 """Sampling paths of a lattice without replacement (Kool, van Hoof and Welling, ICML 2019).
 
 Adding Gumbel noise to every path's log-probability and taking the k best is such a sample. An A*
-search finds them without listing the paths. A *hypothesis* stands for all paths with some beginning,
-and its *key* is the best perturbed score among them: a Gumbel variable around their joint
-log-probability, truncated at its parent's key. That heuristic is exact, so the best hypothesis is
-followed straight to its best path, and the turns not taken on the way join the frontier.
+search finds them without listing the paths. A *hypothesis* stands for all paths with some
+beginning, and its *key* is the best perturbed score among them: a Gumbel variable around their
+joint log-probability, truncated at its parent's key. That heuristic is exact, so the best
+hypothesis is followed straight to its best path, and the turns not taken on the way join the
+frontier.
 """
 
 from __future__ import annotations

@@ -54,7 +54,7 @@ class Lattice:
         return np.bincount(self._word_texts, self._log_rest[self._word_nodes], len(self.bounds) - 1)
 
     def steps_from(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every piece that starts at one of the places: index of the place, piece, log-probability."""
+        """Index of the place, piece and log-probability of every step from these places."""
         words = np.searchsorted(self._cuts, places, side="right") - 1
         nodes = self._word_nodes[words] + places - self._cuts[words]
         index, pieces, weights = map(np.concatenate, zip(*self._edges(nodes)))

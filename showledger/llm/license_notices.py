@@ -1,7 +1,7 @@
 """Finding short license notices, misspelt ones too.
 
-A phrase cut into k + 1 pieces keeps one piece intact under k edits. One pass over the text finds all
-pieces of all phrases, and the costly bounded-error match runs only around them.
+A phrase cut into k + 1 pieces keeps one piece intact under k edits. One pass over the text finds
+all pieces of all phrases, and the costly bounded-error match runs only around them.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ class Notice:
 
     def __post_init__(self) -> None:
         words = self.phrase.encode().translate(ALPHANUMERIC.byte_table).split()
-        if b" ".join(words).decode() != self.phrase or not 0 <= 2 * self.max_edits < len(self.phrase):
-            raise ValueError(f"Expected plain lower-case words and fewer edits in {self}")
+        if b" ".join(words).decode() != self.phrase:
+            raise ValueError(f"Expected plain lower-case words in {self}")
+        if not 0 <= 2 * self.max_edits < len(self.phrase):
+            raise ValueError(f"Edits must leave more than half of the phrase in {self}")
 
 
 # The usual names of licenses. Short names allow no edit, as one would turn them into other words.

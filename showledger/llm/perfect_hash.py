@@ -1,7 +1,7 @@
 """A minimal perfect hash by hash and displace (Belazzougui, Botelho and Dietzfelbinger, ESA 2009).
 
-The n keys fall into n buckets. Each bucket stores one *displacement*: the seed of a second hash that
-sends its keys to free slots, or, for a single key, the complement of its slot.
+The n keys fall into n buckets. Each bucket stores one *displacement*: the seed of a second hash
+that sends its keys to free slots, or, for a single key, the complement of its slot.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The vocabulary of a SentencePiece model as arrays, for matching and decoding many texts at once."""
+"""A SentencePiece vocabulary as arrays, for matching and decoding many texts at once."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ class Pieces:
         self._build_trie(ordinary)
 
     def longest_matches(self, data: np.ndarray) -> np.ndarray:
-        """The longest piece at each byte, or else its byte piece. ``data`` ends in ``STOP_BYTE``."""
+        """The longest piece at each byte, or its byte piece. ``data`` ends in ``STOP_BYTE``."""
         longest = self._byte_pieces[data].astype(np.int64)
         starts, nodes = np.arange(len(data)), np.zeros(len(data), np.int64)
         while len(starts):

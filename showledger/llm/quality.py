@@ -7,7 +7,7 @@ whose statistics are unusual together, and labelled documents decide how unusual
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +58,8 @@ class QualityFilter:
             labelled = store(statistics.join(known, "doc_id"))
             shuffled = labelled.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), *STATISTICS)
             sample = features_of(_as_arrays(shuffled.limit(rules.training_rows).toArrow()))
-            draft = cls(rules, IsolationForest(sample, rules.trees, rules.rows_per_tree, rules.seed))
-            return replace(draft, threshold=_best_threshold(draft.judge(labelled)))
+            forest = IsolationForest(sample, rules.trees, rules.rows_per_tree, rules.seed)
+            return cls(rules, forest, _best_threshold(cls(rules, forest).judge(labelled)))
 
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add ``base_failed``, ``kept`` and ``anomaly_score`` to rows of ``rule_statistics``."""
@@ -104,9 +104,9 @@ def judge_quality(
 ) -> DataFrame:
     """Fit a filter to the labelled documents, and return every row's statistics and verdict.
 
-    Every row is judged on its own whole text, whatever its id, so copies agree. A null or empty text
-    has no words and fails the fixed rules. A score equal to the threshold passes. Empty tables give
-    no rows, and other columns are ignored.
+    Every row is judged on its own whole text, whatever its id, so copies agree. A null or empty
+    text has no words and fails the fixed rules. A score equal to the threshold passes. Empty tables
+    give no rows, and other columns are ignored.
     """
     statistics = checkpointed(rule_statistics(docs))
     return QualityFilter.fit(statistics, labels, rules).judge(statistics)
@@ -120,10 +120,11 @@ def without_low_quality(
 
 
 def _best_threshold(judged: DataFrame) -> float:
-    """The middle one of the thresholds with the fewest errors where the forest has the last word."""
+    """The median of the thresholds with the fewest errors among rows that pass the rules."""
     step = F.ceil(F.col("anomaly_score") * _THRESHOLD_STEPS)
     good, bad = counts = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
-    for is_bad, at, count in judged.where("NOT base_failed").groupBy("is_bad", step).count().collect():
+    histogram = judged.where("NOT base_failed").groupBy("is_bad", step).count()
+    for is_bad, at, count in histogram.collect():
         counts[int(is_bad), at] = count
     if not bad.any():
         return 1.0

@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a dataset folder, with its settings for production.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``. Where an
-operator's output is bulky, the query reports digests by which two runs can be compared.
+The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``. Where
+an operator's output is bulky, the query reports digests by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all documents to a new token store, and fetch each by its key to check what is there."""
+    """Write all documents to a new token store, and check it by fetching each by its key."""
     docs = read_table(spark, folder, "documents")
     found = TokenStore.write(docs, _new_folder(spark, "tokens"), _END_ID).read(docs)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -85,7 +85,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeated runs of 35 words, and a digest of the other words."""
+    """How much of each document lies in repeated runs of 35 words, and a digest of the rest."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s\s+|[\t-\r]", " "))
     return remove_repeated_spans(read_table(spark, folder, "documents"), min_words=35).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
@@ -113,7 +113,8 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``shard`` of eight with near-equal bytes, and its position there as ``slot``.
 
-    The ``law`` is balance by bytes. No shard follows from the key alone, so ``grown_shard`` is null.
+    The ``law`` is balance by bytes. No shard follows from the key alone, so ``grown_shard`` is
+    null.
     """
     maps = SlotMaps(spark, _new_folder(spark, "slot-maps"))
     return assign_shards(read_table(spark, folder, "documents"), maps, _SHARDS).select(

@@ -62,5 +62,6 @@ class ReferenceBlock:
         others = self._suffixes.take(self._order[places] + side, mode="clip")
         lengths, has_neighbor = np.zeros(len(places), np.int64), others != places
         for level, rank in reversed(list(enumerate(self._ranks))):
-            lengths += (has_neighbor & (rank[places + lengths] == rank[others + lengths])) * 2**level
+            agrees = has_neighbor & (rank[places + lengths] == rank[others + lengths])
+            lengths += agrees * 2**level
         return lengths

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from showledger.llm.arrays import (
     as_binary,
     as_lists,
+    as_structs,
     bytes_of,
     offsets_of,
     opens_run,
@@ -102,13 +103,14 @@ def _routed(passages: DataFrame, passages_per_anchor: int, store: Store) -> Data
 
 
 def _by_row(places: DataFrame, *more: str) -> DataFrame:
-    return places.groupBy(*ROW).agg(F.collect_set(F.struct("start", "length", *more)).alias("places"))
+    place = F.struct("start", "length", *more)
+    return places.groupBy(*ROW).agg(F.collect_set(place).alias("places"))
 
 
 def _places_of(batch: pa.RecordBatch) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Undo ``_by_row``: the row of each place, and the places' fields."""
     places = batch["places"].flatten()
-    fields = {f.name: c.to_numpy(zero_copy_only=False) for f, c in zip(places.type, places.flatten())}
+    fields = {name: np.asarray(places.field(name)) for name in places.type.names}
     return owners_of(batch["places"].value_lengths().fill_null(0).to_numpy()), fields
 
 
@@ -129,7 +131,8 @@ def _anchored_passages(min_words: int, batch: pa.RecordBatch) -> Columns:
     runs = np.flatnonzero(opens_run(anchors, rows))
     parts = -(-np.diff(runs, append=len(windows)) // _WINDOWS_PER_PASSAGE)
     first = np.repeat(runs, parts) + _WINDOWS_PER_PASSAGE * ranges(np.zeros_like(runs), parts)
-    # If an anchor outlasts the words that gave it, the passage has them twice and may repeat itself.
+    # If an anchor outlasts the words that gave it, the passage has them twice and may repeat
+    # itself.
     outlasts = np.flatnonzero((hashes[windows] == anchors)[:-1] & (anchors[1:] == anchors[:-1]))
     recurs = np.zeros(len(first), bool)
     recurs[np.searchsorted(first, outlasts, side="right") - 1] = True
@@ -201,7 +204,7 @@ def _without_spans(batch: pa.RecordBatch) -> Columns:
     def per_row(values: np.ndarray | None) -> np.ndarray:
         return np.bincount(rows, values, len(batch)).astype(np.int64)
 
-    spans = pa.StructArray.from_arrays([first - words.first[rows], end - first], ["start", "length"])
+    spans = as_structs({"start": first - words.first[rows], "length": end - first})
     return {
         "doc_id": batch["doc_id"],
         "n_words": words.counts,

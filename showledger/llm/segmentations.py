@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import as_lists
+from showledger.llm.arrays import as_lists, as_structs
 from showledger.llm.batches import SLICE_BYTES, Columns, map_batches, map_texts, slices_by_size
 from showledger.llm.gumbel_search import GumbelSearch
 from showledger.llm.identity import id_and_text
@@ -36,9 +36,9 @@ def sample_segmentations(
     """Draw ``samples`` distinct segmentations of each whole text, or all if it has fewer.
 
     Returns for each row ``doc_id``, ``segmentations`` in the order drawn, and ``round_trips``:
-    whether all of them decode to the text. Each has ``ids``, ``log_prob`` and ``log_inclusion``, its
-    chance to be in the sample; weights of ``exp(log_prob - log_inclusion)`` give unbiased means. A
-    higher ``alpha`` favors few and common pieces.
+    whether all of them decode to the text. Each has ``ids``, ``log_prob`` and ``log_inclusion``,
+    its chance to be in the sample; weights of ``exp(log_prob - log_inclusion)`` give unbiased
+    means. A higher ``alpha`` favors few and common pieces.
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so a retried task and a repeated row
     get the same. A null id is a key like any other. A null or empty text has one segmentation,
@@ -58,7 +58,7 @@ def sample_segmentations(
             "log_prob": np.concatenate([draw.log_probs for draw in draws]),
             "log_inclusion": np.concatenate([search.log_inclusion(draw) for draw in draws]),
         }
-        drawn = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        drawn = as_structs(fields)
         by_text = drawn.take(np.argsort(owners, kind="stable"))
         differs = pc.not_equal(pieces.value.decode(fields["ids"]), texts.take(owners))
         return {

@@ -1,8 +1,8 @@
 """One shard of token ids as two little-endian files.
 
 ``<name>.ids`` holds nothing but the ids of its documents, end to end, so a trainer can map it into
-memory. ``<name>.index`` holds one displacement per document (see ``perfect_hash``) and then, slot by
-slot, an ``ENTRY``: the key's fingerprint, and the offset and length of its ids.
+memory. ``<name>.index`` holds one displacement per document (see ``perfect_hash``) and then, slot
+by slot, an ``ENTRY``: the key's fingerprint, and the offset and length of its ids.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ class Shard:
     id_type: str
 
     @classmethod
-    def write(cls, folder: str, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Shard:
+    def write(
+        cls, folder: str, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    ) -> Shard:
         """Stream (ascending keys, lengths, ids) into files whose name no other attempt has."""
         name, key_parts, length_parts = f"shard-{uuid.uuid4().hex}", [], []
         files, path = arrow_file_system(folder)
@@ -50,7 +52,7 @@ class Shard:
         return cls(name, int(keys[0]), len(keys), int(lengths.sum()), ids.dtype.str)
 
     def locate(self, folder: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Offset and length for each key, by two reads of the index. An unknown key has length 0."""
+        """Offset and length of each key, by two reads of the index. Length 0 means unknown."""
         size, fingerprints = self.n_docs, perfect_hash.fingerprints_of(keys)
         with self._open(folder, "index") as index:
             buckets = perfect_hash.buckets_of(fingerprints, size)

@@ -1,7 +1,8 @@
 """A tokenized corpus as raw binary shards in key order, with keyed access in constant time.
 
-Executors write and read the shards (``token_shard``) through Arrow's file systems. A Parquet manifest
-that Spark commits names the shards that count, so the files of a lost or repeated task do no harm.
+Executors write and read the shards (``token_shard``) through Arrow's file systems. A Parquet
+manifest that Spark commits names the shards that count, so the files of a lost or repeated task do
+no harm.
 """
 
 from __future__ import annotations

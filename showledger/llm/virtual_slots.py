@@ -1,8 +1,8 @@
 """Shards of near-equal bytes that can be rebalanced by editing a small, versioned map.
 
 A record hashes into one of a fixed number of *virtual slots*, and a map names each slot's shard.
-When the corpus or the number of shards changes, a few slots move and all other records stay. Records
-are handled by built-in functions only; just the totals of the slots are collected.
+When the corpus or the number of shards changes, a few slots move and all other records stay.
+Records are handled by built-in functions only; just the totals of the slots are collected.
 """
 
 from __future__ import annotations

@@ -15,8 +15,8 @@ Row = tuple[int | None, str | None]
 
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
-    "row_id row_hash doc count start starts lines kept n_words n_removed n_shingles node group copy "
-    "leader places seed shard size anchor shingle ids"
+    "row_id row_hash doc count start starts lines kept n_words n_removed n_shingles node group "
+    "copy leader places seed shard size anchor shingle ids"
 ).split()
 
 

@@ -45,7 +45,9 @@ def found(spark, rows: list[Row], items: list[Row], overlap: Overlap) -> list[tu
 
 def test_planted_items_short_items_and_odd_rows(spark, large_tables):
     long = prose(1, 30).split()
-    items = [(10, " ".join(long)), (9, " ".join(long[:12])), (9, "Two words"), (3, "WORD"), (3, "WORD")]
+    items = [
+        (10, " ".join(long)), (9, " ".join(long[:12])), (9, "Two words"), (3, "WORD"), (3, "WORD")
+    ]
     items += [(4, "?!"), (5, None), (None, "one two three four"), (6, prose(900, 30_000)[-90:])]
     texts = [
         f"{prose(2, 20)} {'; '.join(long).upper()}",

@@ -15,7 +15,8 @@ FOOTER = "\n".join(prose(60 + line, 5) for line in range(3))
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{path}/benchmark.parquet")
+    benchmark = frame(spark, "item_id long, text string", [(1, ITEM)])
+    benchmark.write.parquet(f"{path}/benchmark.parquet")
     frame(spark, "doc_id long, quality int", [(1, 1)]).write.parquet(f"{path}/labels.parquet")
     return str(path)
 
@@ -35,7 +36,9 @@ def test_every_stage_takes_effect(spark, folder):
     assert rows_of(decode_ids(encoded)) == rows_of([rows[1], (2, prose(2, 80)), rows[6]] * 2)
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1], ids=lambda value: str(value)[:16])
+@pytest.mark.parametrize(
+    "name, stage", corpus_pipeline.STAGES[:-1], ids=lambda value: str(value)[:16]
+)
 def test_a_cleaning_stage_passes_on_odd_rows_and_extra_columns(spark, folder, name, stage):
     expected = {
         "quality_rules": [row for row in odd_rows() if len(spaced_words(row[1])) >= 50],

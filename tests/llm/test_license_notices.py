@@ -23,7 +23,8 @@ def misspelt(phrase: str, generator: random.Random) -> str:
     """The phrase with up to four typing errors, made up for the test."""
     for _ in range(generator.randrange(5)):
         at = generator.choice([0, len(phrase) - 1, len(phrase), generator.randrange(len(phrase))])
-        phrase = phrase[:at] + generator.choice(["", "x", "e", " "]) + phrase[at + generator.randrange(2) :]
+        typed = generator.choice(["", "x", "e", " "])
+        phrase = phrase[:at] + typed + phrase[at + generator.randrange(2) :]
     return phrase
 
 
@@ -56,7 +57,8 @@ def test_the_report_counts_every_exact_place_and_adds_inexact_labels(spark, tmp_
         "general publik license",
         f"{prose(0, 20_000)} General Public License",
     ]
-    documents(spark, [*enumerate(texts), *odd_rows()]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.license_labels(spark, str(tmp_path))) == rows_of(
         [
             (0, 16, 5, 0, 13, "cc-by,reserved", "cc-by,reserved", 1.0, 5),

@@ -10,12 +10,12 @@ from showledger.llm.main_text import extract_main_text, main_text
 from tests.support import frame, rows_of
 
 # The pages, with their notices and reader comments, are made up for the test.
-FIRST = "The harbor reopened on Monday, after a winter of repairs, and the first ferries left on time."
-SECOND = "Traders, who had waited for months, said that the delay cost them dearly. Few will return."
+FIRST = "The harbor reopened on Monday, after a winter of repairs, and the ferries left on time."
+SECOND = "Traders, who had waited for months, said that the delay cost them dearly. Few remain."
 THIRD = "The council, for its part, promised a review; it has not said when that work will begin."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>Not yet.</p><p>{THIRD}</p>"
 STORY = ["Harbor opens", FIRST, SECOND, "Not yet.", THIRD]
-CHATTER = "I read this twice, and honestly, I disagree with every word of it. Who checks these, anyway?"
+CHATTER = "I read this twice, and honestly, I disagree with every word of it. Who checks these?"
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range(30))
 
 LAYOUTS = {

@@ -16,7 +16,8 @@ LABELS = "doc_id long, quality int, n_words string"
 
 def base_columns(text: str | None) -> tuple:
     words, windows = spaced_words(text), runs(spaced_words(text), 3)
-    lines, seen = [line for line in (text or "").split("\n") if spaced_words(line)], Counter(windows)
+    lines = [line for line in (text or "").split("\n") if spaced_words(line)]
+    seen = Counter(windows)
     repeated = {start + i for start, run in enumerate(windows) if seen[run] > 1 for i in range(3)}
     return (
         len(words),
@@ -32,7 +33,8 @@ def test_counts_and_fixed_rules_on_odd_rows_and_odd_labels(spark, tmp_path):
     half = prose(1, 25)
     texts = ["a a a a", "a\n\n \na\n \na \r\na", "#*$%&|<>!", prose(2, 49), prose(2, 50)]
     texts += [f"{half} {prose(3, 50)} {half}", f"{half} {prose(3, 49)} {half}"]
-    rows, labels = [*enumerate(texts), *odd_rows()], [(4, 1, ""), (4, 1, ""), (5, None, ""), (None, 0, "")]
+    rows = [*enumerate(texts), *odd_rows()]
+    labels = [(4, 1, ""), (4, 1, ""), (5, None, ""), (None, 0, "")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, labels).write.parquet(f"{tmp_path}/labels.parquet")
     assert rows_of(quality_verdicts(spark, str(tmp_path)).drop("anomaly_score")) == rows_of(

@@ -39,7 +39,9 @@ def distribution(model, pieces, text: str) -> dict[tuple[int, ...], float]:
         known = [(piece, tail) for piece, tail in heads if piece != model.unk_id()]
         return [(piece, *way) for piece, tail in known for way in ways(tail)] if rest else [()]
 
-    weights = {w: math.exp(ALPHA * pieces.log_probs[list(w)].sum()) for w in ways(model.normalize(text))}
+    weights = {
+        w: math.exp(ALPHA * pieces.log_probs[list(w)].sum()) for w in ways(model.normalize(text))
+    }
     return {way: weight / sum(weights.values()) for way, weight in weights.items()}
 
 
@@ -51,7 +53,8 @@ def test_drawing_on_gives_every_segmentation_once_with_its_probability(model, pi
     expected, search = distribution(model, pieces, "the cat"), searches(pieces, "the cat", 1)
     *draws, exhausted = [search.draw() for _ in range(len(expected) + 1)]
     assert not len(exhausted.texts)
-    assert {tuple(d.ids[0].as_py()): math.exp(d.log_probs[0]) for d in draws} == pytest.approx(expected)
+    drawn = {tuple(draw.ids[0].as_py()): math.exp(draw.log_probs[0]) for draw in draws}
+    assert drawn == pytest.approx(expected)
     assert all(search.log_inclusion(draw) == 0 for draw in draws)
 
 
@@ -63,7 +66,8 @@ def test_draws_follow_the_law_of_sampling_without_replacement(model, pieces):
     assert set(seen) <= set(permutations(chances, 2))
     for a, b in permutations(chances, 2):
         expected = trials * chances[a] * chances[b] / (1 - chances[a])
-        # The root of a count has a standard deviation of at most about one half, for rare pairs too.
+        # The root of a count has a standard deviation of at most about one half, for rare pairs
+        # too.
         assert abs(math.sqrt(seen[a, b]) - math.sqrt(expected)) <= 2
 
 

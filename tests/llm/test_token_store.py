@@ -76,7 +76,8 @@ def test_ids_come_back_by_key_and_lie_in_key_order(spark, encode, tmp_path):
 
 
 def test_an_empty_store_knows_no_key_and_is_not_overwritten(spark, tmp_path):
-    store, docs = TokenStore.write(documents(spark, []), str(tmp_path), 2), documents(spark, [(1, "a")])
+    store = TokenStore.write(documents(spark, []), str(tmp_path), 2)
+    docs = documents(spark, [(1, "a")])
     assert store.get(1) is None
     assert rows_of(store.read(docs)) == [(1, None, None, None)]
     with pytest.raises(AnalysisException):

@@ -10,11 +10,15 @@ from showledger.llm.batches import slices_by_size, whole_groups
 from showledger.llm.words import ALPHANUMERIC, SPACED, Words
 from tests.llm.corpora import alphanumeric_words, runs, spaced_words
 
-FRAGMENTS = ["a", "B", "é", "東", " ", "\n", "\x0b", "\x1c", "\xa0", "\x00", "_", "7", "x" * 8, "y" * 40]
+FRAGMENTS = [
+    "a", "B", "é", "東", " ", "\n", "\x0b", "\x1c", "\xa0", "\x00", "_", "7", "x" * 8, "y" * 40
+]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 
 
-@pytest.mark.parametrize("rule, split", [(SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)])
+@pytest.mark.parametrize(
+    "rule, split", [(SPACED, spaced_words), (ALPHANUMERIC, alphanumeric_words)]
+)
 @settings(deadline=None)
 @given(texts=TEXTS, size=st.integers(1, 6))
 def test_windows_have_equal_hashes_exactly_if_their_words_are_equal(rule, split, texts, size):
