@@ -56,7 +56,7 @@ def genre_profiles(viewing_logs: DataFrame, content: DataFrame) -> DataFrame:
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds one, but it reads the fields of its vector type from JSON."""
+    """Spark has no function that builds one, but it reads its vector type from JSON."""
     fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
     vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
     return F.from_json(F.to_json(F.struct(vector)), schema_of(vector=VectorUDT()))["vector"]

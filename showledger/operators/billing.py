@@ -1,7 +1,7 @@
 """Reports on the money that was really collected.
 
-Unlike the marts, these heed a payment's status, and rows that are equal in every column count as one
-payment that was exported twice.
+Unlike the marts, these heed a payment's status, and rows that are equal in every column count as
+one payment that was exported twice.
 """
 
 from __future__ import annotations
@@ -128,8 +128,9 @@ def title_revenue(
         .where(F.isnotnull("paid"))
     )
     share = F.coalesce(F.col("minutes") / F.col("all_minutes"), F.lit(1.0))
+    unwatched = budgets.where(F.isnull("all_minutes"))
     return (
-        stack([lookup_join(watched, budgets, "payer_month"), budgets.where(F.isnull("all_minutes"))])
+        stack([lookup_join(watched, budgets, "payer_month"), unwatched])
         .groupBy("payer_month.month_start", "content_id")
         .agg(
             F.sum(F.col("paid") * share).alias("attributed_revenue"),

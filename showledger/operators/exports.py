@@ -23,9 +23,9 @@ Export = tuple[str, date]
 class Verdicts:
     """Which exports are fit to load.
 
-    ``files`` holds the stored rows of ``judge_exports``, and ``outcomes`` one row per export with its
-    ``status``, ``file_count`` and ``rows_loaded``. ``loads`` lists each entity's successful days in
-    order, and ``rows_loaded`` holds that column by export.
+    ``files`` holds the stored rows of ``judge_exports``, and ``outcomes`` one row per export with
+    its ``status``, ``file_count`` and ``rows_loaded``. ``loads`` lists each entity's successful
+    days in order, and ``rows_loaded`` holds that column by export.
     """
 
     files: DataFrame
@@ -53,8 +53,8 @@ def is_among(exports: Iterable[Export], table_name: Column) -> Column:
 def judge_exports(judged_files: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """The entities' files with their export's ``status``, ``file_count`` and ``rows_loaded``.
 
-    An export that a delivery lacks gets one row without a file, whose verdict is ``missing``. One row
-    of each export ``is_first``.
+    An export that a delivery lacks gets one row without a file, whose verdict is ``missing``. One
+    row of each export ``is_first``.
     """
     export, verdict = ["delivery_date", "table_name"], F.col("verdict")
     tables = F.explode(text_array(entity.bronze_table for entity in entities)).alias("table_name")

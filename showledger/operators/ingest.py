@@ -217,12 +217,13 @@ def _records(
     positions = F.transform(text_array(columns), lambda name: F.array_position(names, name) - 1)
     is_open = F.col("has_quotes") & csv_text.ends_inside_quotes(record)
     cells = [f"get(fields, positions[{i}]) AS `{name}`" for i, name in enumerate(columns)]
+    records = F.posexplode(csv_text.split_records(F.col("block")))
     place = (*FILE_COLUMNS, "block_number")
     return (
         files.blocks.where(is_file_of(entities))
         .withColumn("names", _header_columns())
         .withColumns({"width": F.size(names), "positions": positions.cast("array<int>")})
-        .select("*", F.posexplode(csv_text.split_records(F.col("block"))).alias("position", "record"))
+        .select("*", records.alias("position", "record"))
         .withColumn("has_quotes", record.contains('"'))
         .withColumns({"fields": _fields(), "is_open": is_open})
         .selectExpr(*place, "position", "is_open", "size(fields) > width AS is_too_long", *cells)

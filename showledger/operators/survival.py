@@ -13,8 +13,8 @@ from showledger.toolkit.frames import require
 def spells(subscriptions: DataFrame, cutoff: date) -> DataFrame:
     """Each user's unbroken runs of subscribed days up to ``cutoff``, with their ``first_plan``.
 
-    Repeated, overlapping and adjoining periods merge. They are first reduced to one row per user and
-    starting day, so the calendar bounds what one user brings into the window.
+    Repeated, overlapping and adjoining periods merge. They are first reduced to one row per user
+    and starting day, so the calendar bounds what one user brings into the window.
     """
     start, last_day = F.col("start_date"), F.least("end_date", F.lit(cutoff))
     in_order = Window.partitionBy("user_id").orderBy(start)

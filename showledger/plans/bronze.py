@@ -51,9 +51,9 @@ class StagedExports:
 class BronzeRun:
     """What a run did.
 
-    ``outcomes`` has one row per export that it took or found missing: ``status``, ``file_count`` and
-    ``rows_loaded``, and the table's ``held_delivery`` and ``table_rows`` after it. ``failures`` has
-    the rows that it added to the failure log.
+    ``outcomes`` has one row per export that it took or found missing: ``status``, ``file_count``
+    and ``rows_loaded``, and the table's ``held_delivery`` and ``table_rows`` after it. ``failures``
+    has the rows that it added to the failure log.
     """
 
     outcomes: DataFrame
@@ -82,7 +82,8 @@ def stage_exports(
     entries = (
         exports.judge_exports(judged, entities)
         .where(~is_known_gap)
-        .withColumns({"load_timestamp": audit_timestamp(run_time), LOG_COLUMN: load_logs.log_name()})
+        .withColumn("load_timestamp", audit_timestamp(run_time))
+        .withColumn(LOG_COLUMN, load_logs.log_name())
     )
     log_entries = warehouse.stage(_LOG_ENTRIES, entries, [LOG_COLUMN])
     verdicts = exports.Verdicts.of(warehouse.open(log_entries), entities)
@@ -106,8 +107,8 @@ def build_bronze(
 ) -> BronzeRun:
     """Load the exports that have a new or changed file, each with all its files, and log them.
 
-    Each table ends up with its latest sound export, in whatever order the deliveries came. A missing,
-    broken or superseded export leaves the table as it was and does not hold up the others.
+    Each table ends up with its latest sound export, in whatever order the deliveries came. A
+    missing, broken or superseded export leaves the table as it was and does not hold up the others.
     """
     existing = [entity.bronze_table for entity in entities if warehouse.exists(entity.bronze_table)]
     history = LoadHistory.of(warehouse)

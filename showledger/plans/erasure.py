@@ -9,19 +9,22 @@ from showledger.model import PAYMENTS, SUBSCRIPTIONS, TEXT, USERS, VIEWING_LOGS,
 from showledger.operators.rules import AUDIT_SCHEMA
 from showledger.plans.audit import REJECTED_ROWS, RUN_COLUMN
 from showledger.plans.gold import build_gold
-from showledger.sources.warehouse import Warehouse
+from showledger.sources.warehouse import Snapshot, Warehouse
 from showledger.toolkit.checkpoints import scratch_tables
 from showledger.toolkit.concurrency import map_concurrently
 from showledger.toolkit.frames import require, stack
 from showledger.toolkit.skew import lookup_join
 
 
-def erase_accounts(warehouse: Warehouse, accounts: DataFrame, wide_totals: bool = False) -> list[str]:
+def erase_accounts(
+    warehouse: Warehouse, accounts: DataFrame, wide_totals: bool = False
+) -> list[str]:
     """Remove all rows of the accounts (``user_id``), and the payments of their subscriptions.
 
-    A payment that one of them made for another's subscription stays, without the payer. Erasing again
-    changes nothing, and completes a run that broke off. Replaced folders that ``warehouse`` itself
-    wrote are deleted. Those of earlier processes are returned: they hold copies until they are removed.
+    A payment that one of them made for another's subscription stays, without the payer. Erasing
+    again changes nothing, and completes a run that broke off. Replaced folders that ``warehouse``
+    itself wrote are deleted. Those of earlier processes are returned: they hold copies until they
+    are removed.
     """
     # Subscriptions change last, because a second attempt finds the payments through them.
     entities = (USERS, VIEWING_LOGS, PAYMENTS, SUBSCRIPTIONS)
@@ -32,10 +35,11 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame, wide_totals: bool
         owned = lookup_join(owners, accounts, "user_id", "left_semi")
         subscriptions = store(owned.select("subscription_id").distinct())
 
-        def remaining(table: str) -> DataFrame:
-            return _remaining(tables[table], warehouse.read(table), accounts, subscriptions)
+        def stage(table: str) -> Snapshot:
+            rows = _remaining(tables[table], warehouse.read(table), accounts, subscriptions)
+            return warehouse.stage(table, rows)
 
-        staged = map_concurrently(warehouse.spark, lambda t: warehouse.stage(t, remaining(t)), tables)
+        staged = map_concurrently(warehouse.spark, stage, tables)
         _erase_audit_rows(warehouse, accounts, subscriptions)
         for table, snapshot in staged.items():
             warehouse.publish(table, snapshot)

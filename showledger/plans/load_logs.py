@@ -1,7 +1,7 @@
 """What the bronze stage remembers: every file that it has seen is in one of three logs.
 
-The logs only grow, by one partition per run. They tell later runs which exports have nothing new and
-which delivery each table holds.
+The logs only grow, by one partition per run. They tell later runs which exports have nothing new
+and which delivery each table holds.
 """
 
 from __future__ import annotations

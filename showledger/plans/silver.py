@@ -73,7 +73,7 @@ def read_silver(warehouse: Warehouse) -> dict[Entity, DataFrame]:
 
 
 def _relaid(stored: StructType, cleaned: StructType) -> StructType:
-    """The stored schema, with new columns where those of another layout stood, or else at its end."""
+    """The stored schema, with new columns where those of another layout stood, or at its end."""
     leaving = OPTIONAL_COLUMNS.difference(cleaned.names)
     arriving = (column for column in cleaned if column.name not in stored.names)
     columns = [next(arriving, None) if column.name in leaving else column for column in stored]

@@ -61,7 +61,8 @@ def run(
 
     def silver() -> dict[str, DataFrame]:
         store, usual_layout = (refresh_silver, BY_METHOD) if refresh else (build_silver, STANDARD)
-        return {"silver": store(warehouse, read_bronze(warehouse), layout or usual_layout).summary()}
+        cleaned = store(warehouse, read_bronze(warehouse), layout or usual_layout)
+        return {"silver": cleaned.summary()}
 
     def gold() -> dict[str, DataFrame]:
         return {"gold": build_gold(warehouse, wide_totals)}

@@ -53,7 +53,7 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gateway_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same in the payment gateway's own ledger, which also has the charges that it ran again."""
+    """Double charges in the payment gateway's ledger, which also has those that it ran again."""
     return billing.double_charges(Dataset(spark, data_dir).gateway_payments())
 
 
@@ -65,7 +65,7 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscriber_survival(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 12, 31)
 ) -> DataFrame:
-    """The share of subscribers who are still there after each number of days, by their first plan."""
+    """The share of subscribers who remain after each number of days, by their first plan."""
     return survival.survival_by_plan(*Dataset(spark, data_dir).silver(SUBSCRIPTIONS), cutoff)
 
 

@@ -82,7 +82,8 @@ def _read_bodies(records_per_block: int, listing: DataFrame) -> tuple[DataFrame,
     blocks = (
         listing.select(*FILE_COLUMNS, split_blocks(text, records_per_block).alias("blocks"))
         .withColumn("header", first_record(F.get("blocks", 0)))
-        .select(*FILE_COLUMNS, "header", F.posexplode_outer("blocks").alias("block_number", "block"))
+        .select("*", F.posexplode_outer("blocks").alias("block_number", "block"))
+        .drop("blocks")
         .where(number > 0)
         .withColumn("lane", lane)
         .hint("rebalance", "delivery_date", "file_name", "lane")

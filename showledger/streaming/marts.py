@@ -79,8 +79,8 @@ def maintain_revenue_metrics(
     """Keep the revenue mart current from streams of silver payments and subscriptions.
 
     Either may come first. One stream joins them and writes out the new matches, and a second adds
-    those to the mart. Both look up their state by key, so a batch costs what it brings, however long
-    the history. Both sides are summed up before the join, which tames a hot subscription.
+    those to the mart. Both look up their state by key, so a batch costs what it brings, however
+    long the history. Both sides are summed up before the join, which tames a hot subscription.
     """
 
     def increase(arrivals: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class FileSystem:
         return location
 
     def discard_own(self, is_needed: Callable[[str], bool] = lambda location: False) -> None:
-        """Delete what lies at the locations that this object gave out, unless it is still needed."""
+        """Delete what lies at the locations that this object gave out, unless it is needed."""
         for location in list(filterfalse(is_needed, self._own)):
             self._fs.delete(self._path(location), True)
             self._own.remove(location)

@@ -53,7 +53,9 @@ def test_every_failure_counts_once_even_without_subscription_or_date(spark):
         *[(2, None, MARCH, "failed"), (3, None, MARCH, "success")],
         *[(4, 2, None, "failed"), (5, 2, MARCH, "success")],
     )
-    assert_same_rows(billing.failed_payment_recovery(charged), [(MARCH, 2, 0, None), (None, 1, 0, None)])
+    assert_same_rows(
+        billing.failed_payment_recovery(charged), [(MARCH, 2, 0, None), (None, 1, 0, None)]
+    )
 
 
 def test_movements_ignore_copies_and_end_with_the_last_month_of_payments(spark):

@@ -18,14 +18,18 @@ REFUND = Decimal("-1.00")
 BRONZE = {
     USERS: [("leaver", None, "US", 3, None), ("stayer", None, "US", 3, None)],
     CONTENT: [("c", None, "Drama", None, 0)],
-    SUBSCRIPTIONS: [(n, user, *[None] * 4) for n, user in [(1, "leaver"), (1, "stayer"), (2, "stayer")]],
+    SUBSCRIPTIONS: [
+        (n, user, *[None] * 4) for n, user in [(1, "leaver"), (1, "stayer"), (2, "stayer")]
+    ],
     PAYMENTS: [(n, n or None, REFUND, None, None, None, "leaver") for n in (0, 1, 2)],
     VIEWING_LOGS: [(n, user, "c", None, -1, None, None) for n, user in enumerate(["leaver", None])],
 }
 
 
 def test_an_account_leaves_no_trace_and_others_keep_their_rows(spark, warehouse):
-    bronze = {e: warehouse.create(e.bronze_table, frame(spark, e.schema, BRONZE[e])) for e in BRONZE}
+    bronze = {
+        e: warehouse.create(e.bronze_table, frame(spark, e.schema, BRONZE[e])) for e in BRONZE
+    }
     build_silver(warehouse, bronze)
     others = "row_data NOT LIKE '%leaver%' AND row_data NOT LIKE '%payment_id\":1,%'"
     audit_rows = rows_of(warehouse.read(REJECTED_ROWS).where(others))
@@ -33,7 +37,9 @@ def test_an_account_leaves_no_trace_and_others_keep_their_rows(spark, warehouse)
 
     def assert_erased() -> None:
         for layer in ("bronze", "silver"):
-            assert [warehouse.read(f"{layer}.{e.name}").count() for e in ENTITIES] == [1, 1, 2, 2, 1]
+            assert [
+                warehouse.read(f"{layer}.{e.name}").count() for e in ENTITIES
+            ] == [1, 1, 2, 2, 1]
         payers = warehouse.read(PAYMENTS.bronze_table).select("payment_id", "user_id")
         assert rows_of(payers) == [(0, None), (2, None)]
         assert rows_of(warehouse.read(REVENUE_MART.table)) == [(None, REFUND, 1)]

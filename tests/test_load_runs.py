@@ -1,4 +1,4 @@
-"""Loading run after run into a filled warehouse. The files are made up, the broken ones on purpose."""
+"""Loading run after run into a filled warehouse. The files and their faults are made up."""
 
 from __future__ import annotations
 
@@ -36,13 +36,17 @@ def users(*ids: str) -> str:
 def test_runs_take_only_news_and_an_older_delivery_never_wins(spark, warehouse, tmp_path):
     def run(files: dict[str, str]) -> list[tuple]:
         folder = read_csv_folder(spark, write_files(tmp_path, files))
-        return rows_of(build_bronze(restarted(warehouse), folder, [USERS]).outcomes.select(*OUTCOME))
+        return rows_of(
+            build_bronze(restarted(warehouse), folder, [USERS]).outcomes.select(*OUTCOME)
+        )
 
     assert run({f"{FEBRUARY}/users_raw.csv/0": users("a", "b")}) == [
         (FEBRUARY, "success", 1, FEBRUARY, 2)
     ]
     late = {f"{JANUARY}/users_raw.csv": users("old"), f"{FEBRUARY}/users_raw.csv/1": users("c")}
-    reordered = {f"{MARCH}/users_raw.csv/0": users("b", "a"), f"{MARCH}/users_raw.csv/1": users("c")}
+    reordered = {
+        f"{MARCH}/users_raw.csv/0": users("b", "a"), f"{MARCH}/users_raw.csv/1": users("c")
+    }
     assert run(late | reordered) == [
         (JANUARY, "superseded", 1, FEBRUARY, 2),
         (FEBRUARY, "success", 2, FEBRUARY, 3),
@@ -80,7 +84,8 @@ def test_the_command_line_names_each_broken_file_and_its_fault(warehouse, tmp_pa
 
     path = f"file:{tmp_path}/users_raw.csv/broken"
     failures = warehouse.read(load_logs.FAILURE_LOG)
-    assert rows_of(failures.select("path", "verdict", "record_number", "column_name", "bad_value")) == [
+    faults = failures.select("path", "verdict", "record_number", "column_name", "bad_value")
+    assert rows_of(faults) == [
         (path, "bad_number", 3, "age", " x "),
         *[(None, "missing", None, None, None)] * 4,
     ]
@@ -90,7 +95,9 @@ def test_the_command_line_names_each_broken_file_and_its_fault(warehouse, tmp_pa
 def test_the_printed_report_is_complete(warehouse, tmp_path, capsys):
     days = [DELIVERY + timedelta(days=n) for n in range(210)]
     folder = write_files(tmp_path, {f"{day}/notes.txt": "" for day in days})
-    cli.main(["bronze", "--landing", folder, "--warehouse", warehouse.root, "--prefix", warehouse.prefix])
+    cli.main(
+        ["bronze", "--landing", folder, "--warehouse", warehouse.root, "--prefix", warehouse.prefix]
+    )
     assert capsys.readouterr().out.count("|missing") == 2 * 5 * len(days)
 
 

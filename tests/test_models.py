@@ -156,7 +156,9 @@ def test_every_viewer_gets_a_segment(spark, unusual_dataset):
 
 def test_every_genre_has_a_dimension_of_its_own(spark):
     rows = spark.range(200).selectExpr(
-        *(f"string(id) AS {name}" for name in ("user_id", "content_id", "genre")), "5 AS watch_time_m"
+        *(
+            f"string(id) AS {name}" for name in ("user_id", "content_id", "genre")
+        ), "5 AS watch_time_m"
     )
     profiles = segments.genre_profiles(rows, rows).collect()
     assert len({profile.shares for profile in profiles}) == 200
@@ -171,7 +173,9 @@ def test_rare_plans_are_scored_apart(spark, empty_dataset):
     ]
     subscriptions = frame(spark, SUBSCRIPTIONS.schema, periods)
     silver = Dataset(spark, empty_dataset).silver_layer() | {SUBSCRIPTIONS: subscriptions}
-    scored = churn.score_churn(silver, churn.Timeline(FIRST_UNSEEN_DAY)).join(subscriptions, "user_id")
+    scored = churn.score_churn(
+        silver, churn.Timeline(FIRST_UNSEEN_DAY)
+    ).join(subscriptions, "user_id")
     scores = dict(scored.select("plan", "churn_score").collect())
     assert scores["rare"] < scores["common 0"] < scores["rare and left"]
 

@@ -79,7 +79,9 @@ def test_survival(spark):
 
 
 def test_cohort_retention(spark, users):
-    views = [("a", JANUARY), ("a", day(1, 2)), ("a", MARCH), ("b", MARCH), ("c", JANUARY), ("d", MARCH)]
+    views = [
+        ("a", JANUARY), ("a", day(1, 2)), ("a", MARCH), ("b", MARCH), ("c", JANUARY), ("d", MARCH)
+    ]
     assert_same_rows(
         subscribers.cohort_retention(users, frame(spark, "user_id string, date date", views)),
         [(JANUARY, 0, 2, 1, 0.5), (JANUARY, 2, 2, 2, 1.0)],
