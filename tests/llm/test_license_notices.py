@@ -30,7 +30,8 @@ def misspelt(phrase: str, generator: random.Random) -> str:
 
 def test_the_fewest_edits_are_those_of_a_search_over_all_runs_of_words(spark):
     notice, generator = Notice("reserved", "all rights reserved", 2), random.Random(1)
-    texts = [f"{prose(n, n % 3)} {misspelt(notice.phrase, generator)} {'a' * (n % 2)}" for n in range(600)]
+    typed = [misspelt(notice.phrase, generator) for _ in range(600)]
+    texts = [f"{prose(n, n % 3)} {phrase} {'a' * (n % 2)}" for n, phrase in enumerate(typed)]
     for doc_id, _, found in find_notices(documents(spark, enumerate(texts)), [notice]).collect():
         words = alphanumeric_words(texts[doc_id])
         phrases = [" ".join(run) for size in range(1, 7) for run in runs(words, size)]
@@ -58,6 +59,7 @@ def test_the_report_counts_every_exact_place_and_adds_inexact_labels(spark, tmp_
         f"{prose(0, 20_000)} General Public License",
     ]
     docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    nothing = 0, None, None, "", "", 0.0, 0
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.license_labels(spark, str(tmp_path))) == rows_of(
         [
@@ -65,7 +67,7 @@ def test_the_report_counts_every_exact_place_and_adds_inexact_labels(spark, tmp_
             (1, 7, 0, None, None, "", "mit,reserved", 1.0, 2),
             (2, 3, 0, None, None, "", "gpl", 1 - 1 / 22, 1),
             (3, 20_003, 1, 20_000, 20_000, "gpl", "gpl", 1.0, 1),
-            *((i, len(alphanumeric_words(t)), 0, None, None, "", "", 0.0, 0) for i, t in odd_rows()),
+            *((key, len(alphanumeric_words(text)), *nothing) for key, text in odd_rows()),
         ]
     )
 

@@ -24,7 +24,7 @@ def brute_force(rows: list[Row], size: int) -> list[tuple]:
 def found(spark, rows: list[Row], size: int, passages_per_anchor: int) -> list[tuple]:
     result = remove_repeated_spans(documents(spark, rows), size, passages_per_anchor).collect()
     return rows_of(
-        (key, words, removed, [s + i for s, length in spans for i in range(length)], spaced_words(text))
+        (key, words, removed, [s + i for s, n in spans for i in range(n)], spaced_words(text))
         for key, words, removed, spans, text in result
     )
 
