@@ -48,11 +48,18 @@ def catalog_copies(content: DataFrame) -> DataFrame:
 def genre_views(
     viewing_logs: DataFrame, catalog: DataFrame, title_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Each view under each genre of its title in ``catalog_copies``, with ``minutes`` for all."""
+    """Each view under each genre of its title in ``catalog_copies``, with ``minutes`` for all.
+
+    Both sides reach the join straight from a shuffle, so adaptive execution splits a hot title. A
+    stream runs without it, and names the hot titles by the ``title_counts`` of a typical period.
+    """
     views = viewing_logs.select("content_id", "user_id", "watch_time_m")
-    return lookup_join(views, catalog, "content_id", key_counts=title_counts).select(
-        "genre", "user_id", (F.col("watch_time_m") * F.col("copies")).alias("minutes")
-    )
+    if title_counts is None:
+        joined = views.join(catalog, "content_id")
+    else:
+        joined = lookup_join(views, catalog, "content_id", key_counts=title_counts)
+    minutes = F.col("watch_time_m") * F.col("copies")
+    return joined.select("genre", "user_id", minutes.alias("minutes"))
 
 
 def user_metrics(users: DataFrame) -> DataFrame:

@@ -54,6 +54,21 @@ def test_a_mart_broadcasts_no_table_that_is_too_large(data, plan, large_tables,
     assert all("LocalTableScan" in line for line in re.findall("BroadcastExchange.*\n(.*)", text))
 
 
+def test_spark_splits_a_hot_title_without_a_counting_pass(spark, plan, large_tables):
+    title = "string(if(id % 3 = 0, 0, id)) AS content_id"
+    views = spark.range(60_000).selectExpr(title, "string(id) AS user_id", "1 AS watch_time_m")
+    content = spark.range(60_000).selectExpr("string(id) AS content_id", "'Drama' AS genre")
+    tiny_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, tiny_partitions):
+        mart = CONTENT_MART.compute(views, content)
+        assert mart.collect() == [("Drama", 60_000, 60_000)]
+    assert "skew=true" in plan(mart, "simple")
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dataset, plan):
     text = plan(reports.top_titles_by_genre(spark, awkward_dataset), "simple")
     assert re.search("WindowGroupLimit.*Partial", text)
