@@ -56,8 +56,7 @@ class QualityFilter:
         known = known.agg((F.min("quality") <= 0).alias("is_bad"))
         with scratch_tables(labels.sparkSession) as store:
             labelled = store(statistics.join(known, "doc_id"))
-            shuffled = labelled.orderBy(F.xxhash64(F.lit(rules.seed), "doc_id"), *STATISTICS)
-            sample = features_of(_as_arrays(shuffled.limit(rules.training_rows).toArrow()))
+            sample = features_of(_as_arrays(_sample(labelled, rules.training_rows, rules.seed)))
             forest = IsolationForest(sample, rules.trees, rules.rows_per_tree, rules.seed)
             return cls(rules, forest, _best_threshold(cls(rules, forest).judge(labelled)))
 
@@ -119,6 +118,12 @@ def without_low_quality(
     return QualityFilter.fit(rule_statistics(docs), labels, rules).keep(docs)
 
 
+def _sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:
+    """Rows chosen by a hash of their id. Thinning comes first, so that no task sees many more."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(max(1, labelled.count())))
+    return labelled.where(lot < 2 * size).orderBy(lot, *STATISTICS).limit(size).toArrow()
+
+
 def _best_threshold(judged: DataFrame) -> float:
     """The median of the thresholds with the fewest errors among rows that pass the rules."""
     step = F.ceil(F.col("anomaly_score") * _THRESHOLD_STEPS)
