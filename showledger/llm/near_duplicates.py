@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents, by MinHash with bottom-k sketches from one hash function.
 
 Documents with equal shingle sets become one node. Inverted lists of sketch values propose pairs
-(``overlap_lists``), the union sketch's estimate weeds them out, and the exact Jaccard index of the full
-sets confirms each link. A pair that is connected already is not looked at again.
+(``overlap_lists``), the union sketch's estimate weeds them out, and the exact Jaccard index of the
+full sets confirms each link. A pair that is connected already is not looked at again.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ from showledger.toolkit.checkpoints import Store, checkpointed, scratch_tables
 from showledger.toolkit.frames import stack
 from showledger.toolkit.graphs import connected_components
 
-_SKETCHES = (
-    f"{ROW_SCHEMA}, doc_id long, n_shingles long, fingerprint binary, sketch array<long>, "
-    "parity binary"
-)
+_SKETCHES = f"{ROW_SCHEMA}, doc_id long, n_shingles long, fingerprint binary, sketch array<long>"
+_SETS = "node long, n_shingles long, sketch array<long>, parity binary, shingles array<long>"
 _PARTNER_GROWTH = 32
 
 
@@ -53,7 +51,7 @@ def near_duplicate_groups(
 def without_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_size: int = 1024
 ) -> DataFrame:
-    """One row of each group, with all its columns: the least id, and only once if it is repeated."""
+    """The row with the least id of each group, with all its columns, and once if repeated."""
     rows = _grouped_rows(docs, similarity, tile_size)
     is_leader = F.struct(*ROW) == F.struct(*(f"leader.{name}" for name in ROW))
     copy = F.row_number().over(Window.partitionBy(*ROW).orderBy(*ROW))
@@ -70,14 +68,14 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
         nodes = store(
             rows.where(F.col("n_shingles") > 0)
             .groupBy("fingerprint", "n_shingles")
-            .agg(F.min(own).alias("leader"), *(F.first(c).alias(c) for c in ("sketch", "parity")))
+            .agg(F.min(own).alias("leader"), F.first("sketch").alias("sketch"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         postings = store(overlap_lists.postings_of(nodes, similarity, store))
         listed = nodes.select("node", "leader.*").join(postings, "node", "left_semi")
         texts = docs.join(listed, ROW).select("node", "text")
-        sets = store(map_texts(texts, partial(_sets, similarity), "node long, shingles array<long>"))
-        groups = _Linker(nodes, sets, similarity, tile_size, store).groups(postings)
+        sets = store(map_texts(texts, partial(_sets, similarity), _SETS))
+        groups = _Linker(sets, similarity, tile_size, store).groups(postings)
 
         members = store(
             nodes.join(groups, "node", "left").select(
@@ -92,7 +90,6 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
 
 @dataclass(frozen=True)
 class _Linker:
-    nodes: DataFrame
     sets: DataFrame
     similarity: Similarity
     tile_size: int
@@ -101,44 +98,47 @@ class _Linker:
     def groups(self, postings: DataFrame) -> DataFrame:
         """The ``group`` of every listed ``node``.
 
-        Each pass tries every outsider's closest strangers. If one had more than it was allowed to
-        try, another pass allows many times as many, so that in the end no link is left out.
+        Each pass tries every outsider's closest strangers. If that leaves untried ones in groups
+        that it has not joined, another pass allows many times as many, so no link is left out.
         """
         to_hubs = self._confirmed(overlap_lists.hub_pairs(postings, self.store))
         best_hub = F.coalesce(F.max("rank")["node"], F.col("node")).alias("group")
         groups = stack([to_hubs, self.sets.select("node")]).groupBy("node").agg(best_hub)
-        groups, places = self.store(groups), 1
+        groups, places = self.store(groups), max(1, self.tile_size // 4)
         while True:
-            places *= _PARTNER_GROWTH
             open_lists = self._open_lists(self.store(postings.join(groups, "node")))
             pairs = self.store(
                 overlap_lists.nearest_strangers(open_lists, self.similarity, self.tile_size, places)
             )
             groups = self.store(_merged(groups, self._confirmed(pairs)))
-            if pairs.where(F.col("place") == places).isEmpty():
+            unsettled = self.store(_unsettled(pairs, groups, places))
+            if unsettled.isEmpty():
                 return groups
+            lists = postings.join(unsettled, "node", "left_semi").select("value").distinct()
+            postings = postings.join(self.store(lists), "value")
+            places *= _PARTNER_GROWTH
 
     def _open_lists(self, postings: DataFrame) -> DataFrame:
-        """The postings that may still join two groups, with sizes and parity maps.
+        """The postings that may still join two groups, each with a summary of its node.
 
         Long lists arise from texts that share much boilerplate, and lose those that share no more.
         """
         mixed = self.store(overlap_lists.mixed_lists(postings, self.store))
         is_long = F.col("members") > self.tile_size
-        crowded = self.sets.join(mixed.where(is_long), "node", "left_semi")
-        loners = self.store(overlap_lists.loners(crowded, self.similarity))
-        thinned = mixed.where(is_long).join(loners, "node", "left_anti").select(*postings.columns)
-        thinned = overlap_lists.mixed_lists(thinned, self.store)
-        summaries = self.nodes.select("node", "n_shingles", "parity")
-        return self.store(stack([mixed.where(~is_long), thinned]).join(summaries, "node"))
+        if not (long := mixed.where(is_long)).isEmpty():
+            crowded = self.sets.join(long, "node", "left_semi")
+            loners = self.store(overlap_lists.loners(crowded, self.similarity))
+            thinned = long.join(loners, "node", "left_anti").select(*postings.columns)
+            mixed = stack([mixed.where(~is_long), overlap_lists.mixed_lists(thinned, self.store)])
+        values = postings.groupBy("node").agg(F.collect_list("value").alias("values"))
+        summaries = self.sets.select("node", "n_shingles", "parity")
+        return self.store(mixed.join(summaries, "node").join(values, "node"))
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``other`` that pass the estimate and then the exact test."""
-        tests = (
-            (self.nodes.select("node", "sketch"), self.similarity.estimate_passes),
-            (self.sets, self.similarity.is_linked),
-        )
-        for table, passes in tests:
+        tests = {"sketch": self.similarity.estimate_passes, "shingles": self.similarity.is_linked}
+        for column, passes in tests.items():
+            table = self.sets.select("node", column)
             pairs = (
                 pairs.join(table.toDF("node", "ours"), "node")
                 .join(table.toDF("other", "theirs"), "other")
@@ -150,25 +150,44 @@ class _Linker:
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Join the groups that links connect."""
-    ends = links.join(groups.toDF("node", "a"), "node").join(groups.toDF("other", "b"), "other")
-    joined = connected_components(ends.select("a", "b")).toDF("group", "merged")
+    joined = connected_components(_with_groups(links, groups)).toDF("group", "merged")
     merged = F.coalesce("merged", "group").alias("group")
     return groups.join(joined, "group", "left").select("node", merged)
 
 
+def _unsettled(pairs: DataFrame, groups: DataFrame, places: int) -> DataFrame:
+    """The nodes that used up their places for groups, or for a group that they have not joined."""
+    crowded = pairs.where("place = 1").groupBy("node").count().where(F.col("count") >= places)
+    apart = _with_groups(pairs.where(F.col("place") == places), groups).where("a <> b")
+    return crowded.select("node").union(apart.select("node"))
+
+
+def _with_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    return pairs.join(groups.toDF("node", "a"), "node").join(groups.toDF("other", "b"), "other")
+
+
 def _sketches(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     sets = list(similarity.shingle_sets(batch["text"]))
-    return {name: batch[name] for name in (*ROW, "doc_id")} | {
-        "n_shingles": [len(shingles) for shingles in sets],
+    return {
+        **{name: batch[name] for name in (*ROW, "doc_id")},
+        **_sizes_and_sketches(similarity, sets),
         "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-        "sketch": _as_lists([shingles[: similarity.sketch_size] for shingles in sets]),
-        "parity": [parity_map(shingles) for shingles in sets],
     }
 
 
 def _sets(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     sets = list(similarity.shingle_sets(batch["text"]))
-    return {"node": batch["node"], "shingles": _as_lists(sets)}
+    return {
+        "node": batch["node"],
+        **_sizes_and_sketches(similarity, sets),
+        "parity": [parity_map(shingles) for shingles in sets],
+        "shingles": _as_lists(sets),
+    }
+
+
+def _sizes_and_sketches(similarity: Similarity, sets: list[np.ndarray]) -> Columns:
+    sketches = [shingles[: similarity.sketch_size] for shingles in sets]
+    return {"n_shingles": [len(shingles) for shingles in sets], "sketch": _as_lists(sketches)}
 
 
 def _as_lists(sets: list[np.ndarray]) -> pa.ListArray:

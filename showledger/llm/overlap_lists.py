@@ -1,8 +1,8 @@
 """Inverted lists of sketch values, and the pairs worth verifying that they yield.
 
-A *node* is a distinct shingle set, and a *posting* puts a node in the list of a sketch ``value``. No
-list is expanded into all its pairs: first every member is paired with the list's most typical one,
-and only the members that this leaves outside the list's main group are searched for further.
+A *node* is a distinct shingle set, and a *posting* puts a node in the list of a sketch ``value``.
+No list is expanded into all its pairs: first every member is paired with the list's most typical
+one, and only the members that this leaves outside the list's main group are searched for further.
 """
 
 from __future__ import annotations
@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import opens_run
+from showledger.llm.arrays import opens_run, ranges
 from showledger.llm.batches import Columns, map_batches, whole_groups
 from showledger.llm.bottom_k import Similarity, folded, parity_width
 from showledger.toolkit.checkpoints import Store
 from showledger.toolkit.frames import stack
 from showledger.toolkit.sequences import top_per_group
 
+_PAIR_COLUMNS = ("node", "other", "distance", "other_group")
+
 
 def postings_of(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """List each node under so many of its rarest values that any linked node shares a list with it.
@@ -48,7 +50,7 @@ def postings_of(nodes: DataFrame, similarity: Similarity, store: Store) -> DataF
 
 
 def hub_pairs(postings: DataFrame, store: Store) -> DataFrame:
-    """Each ``node`` with the most typical ``other`` node of each of its lists, and that ``rank``."""
+    """Each ``node`` with the most typical ``other`` of each of its lists, and its ``rank``."""
     rank = F.struct("typicality", "node")
     hubs = store(postings.groupBy("value").agg(F.max(rank).alias("rank")))
     pairs = postings.join(hubs, "value").select("node", F.col("rank.node").alias("other"), "rank")
@@ -71,7 +73,9 @@ def loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles"))
     return (
         shingles.groupBy("col")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(
+            F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+        )
         .where(F.col("holders") == 1)
         .groupBy("node", F.col("size").cast("long").alias("size"))
         .count()
@@ -83,10 +87,12 @@ def loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def nearest_strangers(
     postings: DataFrame, similarity: Similarity, tile_size: int, places: int
 ) -> DataFrame:
-    """For each outsider of ``mixed_lists``, the closest ``other`` nodes of other groups by ``place``.
+    """For each outsider of ``mixed_lists``, the closest ``other`` nodes of the closest groups.
 
     A list is searched in tiles of about ``tile_size`` outsiders and members, on sizes and parity
-    maps alone. If no node fills its last place, no possible link was left out.
+    maps alone, and a pair comes only from the first list that it shares. ``place`` ranks a node's
+    partners within their group. Possible links are left out only where a node has ``places``
+    groups, or as many partners in one group.
     """
 
     def tile_count(rows: str) -> Column:
@@ -109,23 +115,27 @@ def nearest_strangers(
     ).select(
         F.xxhash64("value", "row", "column").alias("tile"),
         *("seeks", "node", "group", "n_shingles", "parity"),
+        F.filter("values", lambda value: value < F.col("value")).alias("earlier_lists"),
     )
     pairs = map_batches(
         tiles.repartition("tile").sortWithinPartitions("tile"),
         partial(_search_tiles, similarity.min_percent, places),
-        "node long, other long, distance long",
+        ", ".join(f"{name} long" for name in _PAIR_COLUMNS),
     )
-    return top_per_group(pairs.distinct(), ["node"], [F.col("distance"), F.col("other")], places)
+    closest = [F.col("distance"), F.col("other")]
+    return top_per_group(pairs.distinct(), ["node", "other_group"], closest, places)
 
 
-def _search_tiles(percent: int, places: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+def _search_tiles(
+    percent: int, places: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch in whole_groups(batches, "tile"):
         columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.schema.names}
-        found = [np.zeros((3, 0), np.int64)]
+        found = [np.zeros((len(_PAIR_COLUMNS), 0), np.int64)]
         for start, end in pairwise([*np.flatnonzero(opens_run(columns["tile"])), len(batch)]):
             tile = {name: values[start:end] for name, values in columns.items()}
             found += _search_tile(tile, percent, places)
-        yield dict(zip(("node", "other", "distance"), np.hstack(found)))
+        yield dict(zip(_PAIR_COLUMNS, np.hstack(found)))
 
 
 def _search_tile(tile: Columns, percent: int, places: int) -> Iterator[np.ndarray]:
@@ -137,6 +147,10 @@ def _search_tile(tile: Columns, percent: int, places: int) -> Iterator[np.ndarra
         """A narrower map is padded, but its set is then too small to be compared."""
         return np.array([folded(own.ljust(width), width) for own in tile["parity"][members]])
 
+    @cache
+    def member_lists() -> list[list[int]]:
+        return [values.tolist() for values in tile["earlier_lists"][members]]
+
     for seeker in np.flatnonzero(tile["seeks"]):
         size = int(tile["n_shingles"][seeker])
         fits = (100 * sizes >= percent * size) & (100 * size >= percent * sizes)
@@ -147,6 +161,18 @@ def _search_tile(tile: Columns, percent: int, places: int) -> Iterator[np.ndarra
         distances = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
         close = distances * (100 + percent) <= (sizes[others] + size) * (100 - percent)
         if close.any():
-            others, distances = nodes[others[close]], distances[close]
-            pairs = np.stack([np.full(len(others), tile["node"][seeker]), others, distances])
-            yield pairs[:, np.lexsort((others, distances))[:places]]
+            earlier = set(tile["earlier_lists"][seeker].tolist())
+            close[close] = [earlier.isdisjoint(member_lists()[other]) for other in others[close]]
+            others = others[close]
+            own = np.full(len(others), tile["node"][seeker])
+            yield _closest(np.stack([own, nodes[others], distances[close], groups[others]]), places)
+
+
+def _closest(pairs: np.ndarray, places: int) -> np.ndarray:
+    """Of one node's pairs, those with the ``places`` closest members of as many closest groups."""
+    if pairs.shape[1] <= places:
+        return pairs
+    *_, distances, groups = pairs = pairs[:, np.lexsort(pairs)]
+    firsts = np.flatnonzero(opens_run(groups))
+    sizes, best = np.diff(firsts, append=len(groups)), np.argsort(distances[firsts])[:places]
+    return pairs[:, ranges(firsts[best], np.minimum(sizes[best], places))]
