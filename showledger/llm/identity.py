@@ -27,6 +27,15 @@ def wrapped(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(), F.struct("*").alias("doc"))
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join findings that grow with the corpus to their rows, by the same plan at every size.
+
+    They are never broadcast. Being far smaller than the texts, they are hashed partition by
+    partition, which spares sorting the texts.
+    """
+    return docs.join(findings.hint("shuffle_hash"), ROW, how)
+
+
 def _doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -20,7 +20,7 @@ from showledger.llm import overlap_lists
 from showledger.llm.arrays import as_lists
 from showledger.llm.batches import Columns, map_texts
 from showledger.llm.bottom_k import Similarity, parity_map
-from showledger.llm.identity import ROW, ROW_SCHEMA, identified, wrapped
+from showledger.llm.identity import ROW, ROW_SCHEMA, identified, with_findings, wrapped
 from showledger.toolkit.checkpoints import Store, checkpointed, scratch_tables
 from showledger.toolkit.frames import stack
 from showledger.toolkit.graphs import connected_components
@@ -55,7 +55,7 @@ def without_near_duplicates(
     rows = _grouped_rows(docs, similarity, tile_size)
     is_leader = F.struct(*ROW) == F.struct(*(f"leader.{name}" for name in ROW))
     copy = F.row_number().over(Window.partitionBy(*ROW).orderBy(*ROW))
-    leaders = wrapped(docs).join(rows.where(is_leader), ROW, "left_semi")
+    leaders = with_findings(wrapped(docs), rows.where(is_leader), "left_semi")
     return leaders.withColumn("copy", copy).where(F.col("copy") == 1).select("doc.*")
 
 
@@ -71,11 +71,12 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
             .agg(F.min(own).alias("leader"), F.first("sketch").alias("sketch"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        postings = store(overlap_lists.postings_of(nodes, similarity, store))
-        listed = nodes.select("node", "leader.*").join(postings, "node", "left_semi")
-        texts = docs.join(listed, ROW).select("node", "text")
+        listings = store(overlap_lists.listings_of(nodes, similarity, store))
+        listed = nodes.select("node", "leader.*").join(listings, "node", "left_semi")
+        texts = with_findings(docs, listed, "inner").select("node", "text")
         sets = store(map_texts(texts, partial(_sets, similarity), _SETS))
-        groups = _Linker(sets, similarity, tile_size, store).groups(postings)
+        listings = overlap_lists.without_loners(listings, sets, similarity, tile_size, store)
+        groups = _Linker(listings, sets, similarity, tile_size, store).groups()
 
         members = store(
             nodes.join(groups, "node", "left").select(
@@ -90,49 +91,37 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
 
 @dataclass(frozen=True)
 class _Linker:
+    listings: DataFrame
     sets: DataFrame
     similarity: Similarity
     tile_size: int
     store: Store
 
-    def groups(self, postings: DataFrame) -> DataFrame:
+    def groups(self) -> DataFrame:
         """The ``group`` of every listed ``node``.
 
         Each pass tries every outsider's closest strangers. If that leaves untried ones in groups
         that it has not joined, another pass allows many times as many, so no link is left out.
         """
-        to_hubs = self._confirmed(overlap_lists.hub_pairs(postings, self.store))
+        to_hubs = self._confirmed(overlap_lists.hub_pairs(self.listings, self.store))
         best_hub = F.coalesce(F.max("rank")["node"], F.col("node")).alias("group")
-        groups = stack([to_hubs, self.sets.select("node")]).groupBy("node").agg(best_hub)
-        groups, places = self.store(groups), max(1, self.tile_size // 4)
+        groups = stack([to_hubs, self.listings.select("node")]).groupBy("node").agg(best_hub)
+        groups = self.store(groups).withColumn("is_unsettled", F.lit(True))
+        places = max(1, self.tile_size // 4)
         while True:
-            open_lists = self._open_lists(self.store(postings.join(groups, "node")))
-            pairs = self.store(
-                overlap_lists.nearest_strangers(open_lists, self.similarity, self.tile_size, places)
-            )
-            groups = self.store(_merged(groups, self._confirmed(pairs)))
+            pairs = self.store(self._strangers(groups, places))
+            groups = self.store(_merged(groups.drop("is_unsettled"), self._confirmed(pairs)))
             unsettled = self.store(_unsettled(pairs, groups, places))
             if unsettled.isEmpty():
                 return groups
-            lists = postings.join(unsettled, "node", "left_semi").select("value").distinct()
-            postings = postings.join(self.store(lists), "value")
-            places *= _PARTNER_GROWTH
-
-    def _open_lists(self, postings: DataFrame) -> DataFrame:
-        """The postings that may still join two groups, each with a summary of its node.
+            marks = unsettled.distinct().withColumn("is_unsettled", F.lit(True))
+            groups, places = groups.join(marks, "node", "left"), places * _PARTNER_GROWTH
 
-        Long lists arise from texts that share much boilerplate, and lose those that share no more.
-        """
-        mixed = self.store(overlap_lists.mixed_lists(postings, self.store))
-        is_long = F.col("members") > self.tile_size
-        if not (long := mixed.where(is_long)).isEmpty():
-            crowded = self.sets.join(long, "node", "left_semi")
-            loners = self.store(overlap_lists.loners(crowded, self.similarity))
-            thinned = long.join(loners, "node", "left_anti").select(*postings.columns)
-            mixed = stack([mixed.where(~is_long), overlap_lists.mixed_lists(thinned, self.store)])
-        values = postings.groupBy("node").agg(F.collect_list("value").alias("values"))
+    def _strangers(self, groups: DataFrame, places: int) -> DataFrame:
         summaries = self.sets.select("node", "n_shingles", "parity")
-        return self.store(mixed.join(summaries, "node").join(values, "node"))
+        nodes = self.store(self.listings.join(groups, "node").join(summaries, "node"))
+        postings = overlap_lists.open_postings(nodes, self.store).join(nodes, "node")
+        return overlap_lists.nearest_strangers(postings, self.similarity, self.tile_size, places)
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``other`` that pass the estimate and then the exact test."""

@@ -1,8 +1,8 @@
 """Inverted lists of sketch values, and the pairs worth verifying that they yield.
 
-A *node* is a distinct shingle set, and a *posting* puts a node in the list of a sketch ``value``.
-No list is expanded into all its pairs: first every member is paired with the list's most typical
-one, and only the members that this leaves outside the list's main group are searched for further.
+A *node* is a distinct shingle set. No list is expanded into all its pairs: first every member is
+paired with the list's most typical one, and only the *outsiders*, which this leaves outside the
+list's main group, are searched for further.
 """
 
 from __future__ import annotations
@@ -20,14 +20,13 @@ from showledger.llm.arrays import opens_run, ranges
 from showledger.llm.batches import Columns, map_batches, whole_groups
 from showledger.llm.bottom_k import Similarity, folded, parity_width
 from showledger.toolkit.checkpoints import Store
-from showledger.toolkit.frames import stack
 from showledger.toolkit.sequences import top_per_group
 
 _PAIR_COLUMNS = ("node", "other", "distance", "other_group")
 
 
-def postings_of(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """List each node under so many of its rarest values that any linked node shares a list with it.
+def listings_of(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """The ``lists`` of each ``node``: so many of its rarest values that any linked node shares one.
 
     Values that only one sketch has count towards that number but need no list, so a text that is
     mostly its own is in no list at all, whatever boilerplate it carries.
@@ -44,50 +43,64 @@ def postings_of(nodes: DataFrame, similarity: Similarity, store: Store) -> DataF
             F.sum(F.floor(100 * F.log2("count"))).alias("typicality"),
         )
         .where(listed > 0)
-        .select("node", "typicality", F.inline(F.slice("by_rarity", 1, listed.cast("int"))))
-        .drop("count")
+        .select("node", "typicality", F.slice("by_rarity", 1, listed.cast("int")).alias("lists"))
     )
 
 
-def hub_pairs(postings: DataFrame, store: Store) -> DataFrame:
+def without_loners(
+    listings: DataFrame, sets: DataFrame, similarity: Similarity, long_list: int, store: Store
+) -> DataFrame:
+    """Take out of the long lists each node with too many shingles that no other such node has.
+
+    Long lists arise from boilerplate, and most of their members share nothing else.
+    """
+    short_lists = F.filter("lists", lambda entry: entry["count"] <= long_list)
+    if (crowd := listings.where(F.size(short_lists) < F.size("lists"))).isEmpty():
+        return listings
+    allowance = F.size("shingles").cast("long") * (100 - similarity.min_percent)
+    loners = (
+        sets.join(crowd, "node", "left_semi")
+        .select("node", allowance.alias("allowance"), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(c).alias(c) for c in ("node", "allowance")))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg((100 * F.count("*") > F.min("allowance")).alias("is_loner"))
+    )
+    lists = F.when(F.col("is_loner"), short_lists).otherwise(F.col("lists")).alias("lists")
+    return store(listings.join(loners, "node", "left").select("node", "typicality", lists))
+
+
+def hub_pairs(listings: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` with the most typical ``other`` of each of its lists, and its ``rank``."""
-    rank = F.struct("typicality", "node")
-    hubs = store(postings.groupBy("value").agg(F.max(rank).alias("rank")))
+    postings = _postings(listings, "typicality")
+    hubs = store(postings.groupBy("value").agg(F.max(F.struct("typicality", "node")).alias("rank")))
     pairs = postings.join(hubs, "value").select("node", F.col("rank.node").alias("other"), "rank")
     return pairs.where(F.col("node") != F.col("other")).distinct()
 
 
-def mixed_lists(postings: DataFrame, store: Store) -> DataFrame:
-    """The postings of lists with several values of ``group``, with the list's counts."""
-    groups = postings.groupBy("value", "group").count().groupBy("value")
-    lists = groups.agg(
-        F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
-        F.max(F.struct("count", "group"))["group"].alias("main_group"),
-    )
-    return postings.join(store(lists.where(F.col("outsiders") > 0)), "value")
-
-
-def loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with too many shingles of their own to be linked to any other of these sets."""
-    shingles = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles"))
-    return (
-        shingles.groupBy("col")
+def open_postings(listings: DataFrame, store: Store) -> DataFrame:
+    """The ``value`` and ``node`` of lists with several groups and a node that ``is_unsettled``."""
+    postings = _postings(listings, "group", "is_unsettled")
+    lists = (
+        postings.groupBy("value", "group")
+        .agg(F.count("*").alias("count"), F.max("is_unsettled").alias("is_open"))
+        .groupBy("value")
         .agg(
-            F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+            F.sum("count").alias("members"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.max_by("group", "count").alias("main_group"),
+            F.max("is_open").alias("is_open"),
         )
-        .where(F.col("holders") == 1)
-        .groupBy("node", F.col("size").cast("long").alias("size"))
-        .count()
-        .where(100 * F.col("count") > (100 - similarity.min_percent) * F.col("size"))
-        .select("node")
+        .where(F.col("is_open") & (F.col("outsiders") > 0))
     )
+    return postings.select("value", "node").join(store(lists), "value")
 
 
 def nearest_strangers(
     postings: DataFrame, similarity: Similarity, tile_size: int, places: int
 ) -> DataFrame:
-    """For each outsider of ``mixed_lists``, the closest ``other`` nodes of the closest groups.
+    """For each outsider of ``open_postings``, the closest ``other`` nodes of the closest groups.
 
     A list is searched in tiles of about ``tile_size`` outsiders and members, on sizes and parity
     maps alone, and a pair comes only from the first list that it shares. ``place`` ranks a node's
@@ -95,27 +108,22 @@ def nearest_strangers(
     groups, or as many partners in one group.
     """
 
-    def tile_count(rows: str) -> Column:
-        return F.ceil(F.col(rows) / tile_size)
+    def tiles_of(seeks: bool, own_side: str, other_side: str) -> Column:
+        """A node is in one part of its own side of a list, which meets every part of the other."""
+        own = F.pmod(F.xxhash64("node"), F.ceil(F.col(own_side) / tile_size))
 
-    def own_tile(rows: str) -> Column:
-        return F.pmod(F.xxhash64("node"), tile_count(rows))
+        def tile(other: Column) -> Column:
+            key = F.xxhash64("value", *((own, other) if seeks else (other, own)))
+            return F.struct(key.alias("tile"), F.lit(seeks).alias("seeks"))
 
-    def every_tile(rows: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), tile_count(rows) - 1))
+        return F.transform(F.sequence(F.lit(0), F.ceil(F.col(other_side) / tile_size) - 1), tile)
 
-    outsiders = postings.where(F.col("group") != F.col("main_group"))
-    sides = (
-        (outsiders, True, own_tile("outsiders"), every_tile("members")),
-        (postings, False, every_tile("outsiders"), own_tile("members")),
-    )
-    tiles = stack(
-        rows.select("*", F.lit(seeks).alias("seeks"), row.alias("row"), column.alias("column"))
-        for rows, seeks, row, column in sides
-    ).select(
-        F.xxhash64("value", "row", "column").alias("tile"),
-        *("seeks", "node", "group", "n_shingles", "parity"),
-        F.filter("values", lambda value: value < F.col("value")).alias("earlier_lists"),
+    as_member = tiles_of(False, "members", "outsiders")
+    as_both = F.concat(as_member, tiles_of(True, "outsiders", "members"))
+    tiles = postings.select(
+        *("node", "group", "n_shingles", "parity"),
+        F.filter("lists.value", lambda value: value < F.col("value")).alias("earlier_lists"),
+        F.inline(F.when(F.col("group") == F.col("main_group"), as_member).otherwise(as_both)),
     )
     pairs = map_batches(
         tiles.repartition("tile").sortWithinPartitions("tile"),
@@ -126,6 +134,10 @@ def nearest_strangers(
     return top_per_group(pairs.distinct(), ["node", "other_group"], closest, places)
 
 
+def _postings(listings: DataFrame, *columns: str) -> DataFrame:
+    return listings.select("node", *columns, F.explode("lists.value").alias("value"))
+
+
 def _search_tiles(
     percent: int, places: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[Columns]:
