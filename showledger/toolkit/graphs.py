@@ -23,12 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges: list[DataFrame] = []
         links = store(_distinct_links(links))
         while not merges or not links.isEmpty():
-            leaders = store(_leaders(links, seed=len(merges)))
+            # The last passes see a tiny graph, which is not worth a file per shuffle partition.
+            tasks = task_count(links)
+            leaders = store(_leaders(links, seed=len(merges)).coalesce(tasks))
             merges.append(leaders)
             for end in ("a", "b"):
                 merged = lookup_join(links, leaders.withColumnRenamed("node", end), end)
                 links = merged.withColumn(end, F.col("component")).drop("component")
-            links = store(_distinct_links(links))
+            links = store(_distinct_links(links).coalesce(tasks))
 
         labels = merges.pop()
         for earlier in reversed(merges):
