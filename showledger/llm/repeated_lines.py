@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.identity import ROW, identified, wrapped
+from showledger.llm.identity import ROW, identified, with_findings, wrapped
 from showledger.toolkit.checkpoints import checkpointed, scratch_tables
 
 _DIGEST = ["high", "low"]
@@ -38,8 +38,7 @@ def _edited(docs: DataFrame, window: int) -> DataFrame:
         raise ValueError("A window needs at least one line")
     text, starts = F.col("doc.text"), F.col("starts")
     return (
-        wrapped(docs)
-        .join(_later_occurrences(docs, window), ROW, "left")
+        with_findings(wrapped(docs), _later_occurrences(docs, window), "left")
         .withColumn("lines", _lines(text))
         .withColumn("kept", F.coalesce(_uncovered(F.col("lines"), starts, window), "lines"))
         .select(
