@@ -83,10 +83,11 @@ class Pieces:
         branches = defaultdict(dict)
         for prefix in prefixes[1:]:
             branches[nodes[prefix[:-1]]][prefix[-1]] = nodes[prefix]
-        self._bases, children = np.zeros(len(nodes), np.int64), []
+        # The root is nobody's child. It fills the gaps and both ends, where stray lookups land.
+        self._bases, children = np.zeros(len(nodes), np.int64), [0]
         for node, by_byte in branches.items():
             self._bases[node] = len(children) - min(by_byte)
             children += [by_byte.get(byte, 0) for byte in range(min(by_byte), max(by_byte) + 1)]
-        self._children = np.array(children)
+        self._children = np.array([*children, 0])
         self._parents = np.array([nodes[prefix[:-1]] if prefix else -1 for prefix in prefixes])
         self._ends = np.array([pieces.get(prefix, NO_PIECE) for prefix in prefixes])

@@ -33,7 +33,7 @@ def odd_rows() -> list[Row]:
         (9001, ""),
         (9002, " \t\r\n\x0b\x0c "),
         (9003, "Word"),
-        (9004, "ÄÖÜ Straße 東京 🙂 a b c d\x00e ▁ \x85f\x1cg"),
+        (9004, "ÄÖÜ Straße 東京 🙂 a\xa0b c\u2003d\x00e ▁ \x85f\x1cg"),
         (9005, prose(900, 30_000)),
         (9006, "x" * 300 + " " + "x" * 299 + "y"),
         (9007, repeated),

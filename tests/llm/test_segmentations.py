@@ -83,6 +83,13 @@ def test_inclusion_scores_give_unbiased_estimates(model, pieces):
     assert total / trials == pytest.approx(mean_length, rel=0.015)
 
 
+def test_every_character_survives_alone_and_inside_a_word(pieces):
+    characters = [chr(code) for code in range(0x20000) if not 0xD800 <= code < 0xE000]
+    texts = pa.array([f"{character} th{character}e" for character in characters])
+    search = GumbelSearch(Lattice(pieces, texts, ALPHA), np.arange(len(texts)))
+    assert pieces.decode(search.draw().ids).equals(texts)
+
+
 def test_odd_rows_get_distinct_segmentations_that_decode_to_their_text(spark, model):
     docs = documents(spark, odd_rows())
     result = sample_segmentations(docs, samples=3)
@@ -108,4 +115,4 @@ def test_empty_tables_and_unusual_ids(spark):
     assert sample_segmentations(documents(spark, [])).isEmpty()
     rows = [(1, None), (2, []), (3, [1, 272, None, 2]), (4, [258])]
     decoded = decode_ids(frame(spark, "doc_id long, ids array<int>", rows))
-    assert rows_of(decoded) == [(1, None), (2, ""), (3, "the"), (4, "�")]
+    assert rows_of(decoded) == [(1, None), (2, ""), (3, "the"), (4, "\ufffd")]

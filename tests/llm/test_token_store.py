@@ -19,7 +19,7 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import rows_of
 from tests.support import settings as spark_settings
 
-FRAGMENTS = [*" \n\t.,'aé1\xa0 \x85\x1c🙂", "  ", "the", "'s", "'ll", "<|endoftext|>", "z" * 40]
+FRAGMENTS = [*" \n\t.,'aé1\xa0\u2003\x85\x1c🙂", "  ", "the", "'s", "'ll", "<|endoftext|>", "z" * 40]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(max_size=20)
 
 
