@@ -38,6 +38,9 @@ _FURNITURE_WORDS = frozenset(
     "subscribe widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_TAG_START = re.compile(r"<[a-zA-Z!/?]")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,8 +83,10 @@ class PageOutline(HTMLParser):
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
-        self.feed(html)
-        self.close()
+        self.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        # Browsers drop a tag that never ends. Closing would retry it from every later bracket.
+        if not _TAG_START.match(self.rawdata):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -62,8 +62,10 @@ def test_smoothing_keeps_headings_lists_and_quotes_between_paragraphs():
         ("</p></div>1 < 2 <![odd[ x ]]>and more", "1 < 2 and more"),
         ("<nav>Home</nav><div class='ad'>Buy.</div><article></article><footer>End.</footer>", ""),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<p>cut" + '<a b="' * 50_000, "cut"),
+        ("a&#" + "1" * 5000 + ";b &amp", "a\ufffdb &"),
     ],
-    ids=["references", "code", "hidden", "breaks", "stray", "no article", "deep"],
+    ids=["references", "code", "hidden", "breaks", "stray", "no article", "deep", "cut", "number"],
 )
 def test_markup_is_resolved(page, text):
     assert main_text(page) == text
