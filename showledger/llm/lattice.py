@@ -8,9 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from showledger.llm.arrays import GOLDEN, as_binary, bytes_of, mixed, offsets_of, owners_of
+from showledger.llm.arrays import GOLDEN, as_binary, bytes_of, mixed, offsets_of, owners_of, ranges
 from showledger.llm.pieces import NO_PIECE, STOP_BYTE, Pieces
 
+# Words are worked through byte by byte, side by side, so one endless word would hold up a batch.
+_MAX_WORD_BYTES = 512
+
 
 def uniform(streams: np.ndarray, counters: np.ndarray) -> np.ndarray:
     """Random numbers strictly between 0 and 1 that depend on nothing but the arguments."""
@@ -22,8 +25,9 @@ class Lattice:
     """A segmentation's probability is the product of its pieces' to the power ``alpha``, scaled.
 
     *Places* count the bytes of all texts, and text t lies between ``bounds[t]`` and the next bound.
-    Texts fall into *words* at the cuts that no piece spans. Equal words share their *nodes*, one
-    per byte and one for the end, so the work on the lattice follows the distinct words.
+    Texts fall into *words* at the cuts that no piece spans, and every 512 bytes where there is no
+    such cut. Equal words share their *nodes*, one per byte and one for the end, so the work on the
+    lattice follows the distinct words.
     """
 
     def __init__(self, pieces: Pieces, texts: pa.Array, alpha: float):
@@ -36,7 +40,7 @@ class Lattice:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~pieces.joins.ravel().take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[self.bounds] = True
-        self._cuts = np.flatnonzero(is_cut)
+        self._cuts = _with_long_words_cut(np.flatnonzero(is_cut), data)
         self._word_texts = owners_of(np.diff(np.searchsorted(self._cuts, self.bounds)))
 
         words = pc.dictionary_encode(as_binary(data, self._cuts))
@@ -116,3 +120,13 @@ class Lattice:
 
     def _weights(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return self.scores[pieces] + self._log_rest[nodes + self.pieces.lengths[pieces]]
+
+
+def _with_long_words_cut(cuts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    long = np.flatnonzero(np.diff(cuts) > _MAX_WORD_BYTES)
+    counts = (cuts[long + 1] - cuts[long] - 1) // _MAX_WORD_BYTES
+    words = np.repeat(long, counts)
+    added = cuts[words] + _MAX_WORD_BYTES * ranges(np.ones_like(long), counts)
+    for _ in range(3):
+        added -= data[added] >> 6 == 0b10  # Back to the first byte of a character.
+    return np.insert(cuts, words + 1, added)

@@ -90,6 +90,13 @@ def test_every_character_survives_alone_and_inside_a_word(pieces):
     assert pieces.decode(search.draw().ids).equals(texts)
 
 
+def test_endless_words_are_cut_between_characters(model, pieces):
+    texts = pa.array(["ab" * 200_000, " " * 5000, "на" * 5000])
+    ids = GumbelSearch(Lattice(pieces, texts, ALPHA), np.arange(3)).draw().ids
+    assert pieces.decode(ids).equals(texts)
+    assert not any(map(model.is_byte, ids.flatten().unique().to_pylist()))
+
+
 def test_odd_rows_get_distinct_segmentations_that_decode_to_their_text(spark, model):
     docs = documents(spark, odd_rows())
     result = sample_segmentations(docs, samples=3)
