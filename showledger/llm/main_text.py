@@ -65,8 +65,9 @@ def main_text(html: str, threshold: float = 0.4) -> str:
 def _furniture(page: PageOutline) -> set[TagPath]:
     """The paths at or under an element that is marked as menu, advert, comment or the like.
 
-    A mark is void on a wrapper such as ``<div class="has-sidebar">``: an element around the
-    headline that has other text too, and more of it than the unmarked rest of the page.
+    A mark is void on a wrapper such as ``<div class="sidebar-layout">``: an element around the
+    headline, or a form around the menu or the article, that has other text too, and more of it than
+    the unmarked rest of the page.
     """
     region: dict[TagPath | None, TagPath | None] = {None: None}
     for path in page.paths:
@@ -77,8 +78,10 @@ def _furniture(page: PageOutline) -> set[TagPath]:
 
     wrappers = set()
     for path in page.paths:
-        around = region[path]
-        if path.tag in ("h1", "main") and around and prose[around] > prose[None]:
+        outer = region[path.parent]
+        in_page_form = path.tag in ("article", "nav") and outer and outer.tag == "form"
+        around = outer if in_page_form else region[path]
+        if (in_page_form or path.tag in ("h1", "main")) and around and prose[around] > prose[None]:
             while around and around.tag != "header" and around not in wrappers:
                 wrappers.add(around)
                 around = region[around.parent]

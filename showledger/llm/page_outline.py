@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page's text.
@@ -18,7 +19,7 @@ _NEVER_TEXT = frozenset(
     "audio button canvas datalist iframe label noscript object script select style svg template "
     "textarea title video".split()
 )
-_MARKABLE_INLINE = frozenset("a ins small span".split())
+_MARKABLE_INLINE = frozenset("a b em i ins small span strong sup time".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -29,14 +30,18 @@ _IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role by which authors mark what is not the article.
+# Words in an element's names by which authors mark what is not the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
+    "ad ads adsbygoogle advert advertisement advertising alertdialog banner breadcrumb breadcrumbs "
+    "byline comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "disclaimer discussion disqus footer gdpr header masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination paywall popup promo related replies reply share sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
+# What follows these words in a name, as in "tag-social" or "has-sidebar", is a topic or a layout.
+_QUALIFIERS = frozenset("category has no tag with without".split())
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TAG_START = re.compile(r"<[a-zA-Z!/?]")
 # Python refuses to read a number of thousands of digits.
@@ -79,7 +84,7 @@ class PageOutline(HTMLParser):
         self.paths = [TagPath("")]
         self.blocks: list[Block] = []
         self._open = [_Element("", self.paths[0], False, False)]
-        self._open_tags: Counter[str] = Counter()
+        self._open_by_tag: dict[str, list[_Element]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
@@ -104,7 +109,12 @@ class PageOutline(HTMLParser):
             self._after_break = True
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
+        if not self._open_by_tag.get(tag):
+            return
+        element = self._open_by_tag[tag][-1]
+        only_styles = not (tag in _BLOCKS or element.is_silent or element.is_link)
+        # As in browsers, a block outlives the styling inside which it began.
+        if not only_styles or element.path is self._open[-1].path:
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
@@ -120,13 +130,13 @@ class PageOutline(HTMLParser):
 
     def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
         outer = self._open[-1]
-        path, names = outer.path, _names(attributes)
-        marks = (names & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        path, (names, marks) = outer.path, _names_and_marks(tag, attributes)
         # An article's own header holds its headline.
         is_marked = bool(marks - {"header"} if path.in_article else marks)
         is_silent = outer.is_silent or tag in _NEVER_TEXT or _is_hidden(attributes)
         if tag not in _BLOCKS:
-            is_silent |= is_marked
+            # In a listing, names such as "comment" only color the code.
+            is_silent |= is_marked and not self._open_by_tag["pre"]
         elif (tag, names) in path.children:
             path = path.children[tag, names]
         else:
@@ -136,7 +146,7 @@ class PageOutline(HTMLParser):
             self.paths.append(path)
         is_link = outer.is_link or (tag == "a" and "href" in attributes)
         self._open.append(_Element(tag, path, is_silent, is_link))
-        self._open_tags[tag] += 1
+        self._open_by_tag[tag].append(self._open[-1])
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -145,7 +155,7 @@ class PageOutline(HTMLParser):
             if closed in _BLOCKS:
                 self._end_block()
             self._open.pop()
-            self._open_tags[closed] -= 1
+            self._open_by_tag[closed].pop()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
@@ -153,11 +163,21 @@ class PageOutline(HTMLParser):
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    if not attributes:
-        return frozenset()
-    given = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(given))
+def _names_and_marks(
+    tag: str, attributes: dict[str, str | None]
+) -> tuple[frozenset[str], set[str]]:
+    """All words in an element's names, and those of them, or its tag, that mark it as furniture."""
+    names, marks = set(), {tag} & _FURNITURE_TAGS
+    for attribute in attributes.keys() & _NAMING_ATTRIBUTES:
+        # The id of a heading usually repeats its text.
+        can_mark = attribute != "id" or tag not in _HEADINGS
+        for name in (attributes[attribute] or "").split():
+            words = [word.lower() for word in _NAME_WORD.findall(name)]
+            names.update(words)
+            if can_mark:
+                own = takewhile(lambda word: word not in _QUALIFIERS, words)
+                marks |= _FURNITURE_WORDS.intersection(own)
+    return frozenset(names), marks
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

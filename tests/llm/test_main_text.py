@@ -36,6 +36,15 @@ LAYOUTS = {
         <div class="m"><article><p>Also today: rain, again.</p></article></div>""",
     "table": f"""<form id="all"><table><tr><td><ul>{LINKS}</ul><td class="x"><h1>Harbor opens</h1>
         {BODY.replace("</p>", "")}<tr><td>Contact us.</table></form>""",
+    "topic names": f"""<nav><ul>{LINKS}</ul></nav><article class="post category-social tag-ads">
+        <h2>Harbor opens</h2>{BODY}</article><div class="widget_tag_cloud">{CHATTER}</div>""",
+    "layout names": f"""<div class="content-with-sidebar"><div class="story no-comments">
+        <h2>Harbor opens</h2>{BODY}</div><div class="sidebar-no-border">{CHATTER}</div></div>""",
+    "page in a form": f"""<form id="all"><nav><ul>{LINKS}</ul></nav><div><h2>Harbor opens</h2>
+        {BODY}</div><footer>{CHATTER}</footer></form>""",
+    "insets": f"""<article><h1>Harbor opens</h1><div role="alertdialog">{CHATTER}</div>{BODY}
+        <div class="paywall"><p>{CHATTER}</p></div><div id="disqus_thread">{CHATTER}</div>
+        <div itemprop="comment"><p>{CHATTER}</p></div></article>""",
 }
 
 
@@ -52,6 +61,28 @@ def test_smoothing_keeps_headings_lists_and_quotes_between_paragraphs():
     assert main_text(f"<div><p>{FIRST}{inset}<p>{SECOND}</div>").split("\n\n") == blocks
 
 
+def test_names_that_come_from_the_text_itself_mark_nothing():
+    heading = '<h2 id="social-effects">Social effects</h2>'
+    code = '<pre>fare = 2 <span class="comment"># per trip</span></pre>'
+    blocks = main_text(f"<article><p>{FIRST}{heading}{code}</article>").split("\n\n")
+    assert blocks == [FIRST, "Social effects", "fare = 2 # per trip"]
+
+
+def test_a_form_with_a_footer_of_its_own_is_no_article():
+    form = f"<form><p>{CHATTER}</p><footer>We never share it.</footer></form>"
+    assert main_text(form) == ""
+
+
+def test_hidden_emphasis_ends_with_its_own_end_tag():
+    page = "<p>One <em hidden>no <em>no</em> no</em>two, <b>three.<p>Four,</b> five."
+    assert main_text(page) == "One two, three.\n\nFour, five."
+
+
+def test_an_inline_end_tag_does_not_end_a_block_that_began_inside_it():
+    page = f"<article><span><p>{FIRST}</span> {SECOND}</p><p>{THIRD}</p></article>"
+    assert main_text(page).split("\n\n") == [f"{FIRST} {SECOND}", THIRD]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
