@@ -42,7 +42,8 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, ``doc_id`` and the text, so a retried task and a repeated row
     get the same. A null id is a key like any other. A null or empty text has one segmentation,
-    without ids. Other columns are ignored.
+    without ids. Where pieces could overlap without a break for over 512 bytes, as in one endlessly
+    repeated letter, every segmentation has a cut each 512 bytes. Other columns are ignored.
     """
     if samples < 1:
         raise ValueError("At least one sample must be drawn")
