@@ -74,7 +74,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
         listings = store(overlap_lists.listings_of(nodes, similarity, store))
         listed = nodes.select("node", "leader.*").join(listings, "node", "left_semi")
         texts = with_findings(docs, listed, "inner").select("node", "text")
-        sets = store(map_texts(texts, partial(_sets, similarity), _SETS))
+        # Repeated rows share a key. A set for each would multiply every pair that it is joined to.
+        sets = store(map_texts(texts.dropDuplicates(["node"]), partial(_sets, similarity), _SETS))
         listings = overlap_lists.without_loners(listings, sets, similarity, tile_size, store)
         groups = _Linker(listings, sets, similarity, tile_size, store).groups()
 
