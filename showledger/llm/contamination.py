@@ -85,7 +85,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         sightings = sighted.select(*ROW, "n_words", F.inline("sightings"))
         found = (
             _verified(sightings.join(prefixes, "shingle"))
-            .join(probes.select("probe", "item_id"), "probe")
+            .join(probes.select("probe", "item_id").distinct(), "probe")
             .groupBy(*ROW)
             .agg(
                 F.collect_set(F.struct("start", "length")).alias("hits"),
