@@ -76,7 +76,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     docs = identified(docs)
     items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text")))
     with scratch_tables(docs.sparkSession) as store:
-        probes = store(map_texts(items, partial(_probes, overlap), _PROBES))
+        # An item that is repeated, or repeats itself, would multiply every hit that it is joined to.
+        probes = store(map_texts(items, partial(_probes, overlap), _PROBES).distinct())
         sizes = sorted(size for (size,) in probes.select("size").distinct().collect())
         prefixes = store(_prefixes(docs, probes, sizes, overlap, store))
 

@@ -42,13 +42,19 @@ def test_near_duplicates(docs):
     assert_each_repeated(near_duplicate_groups(docs), (1, 116, 1, True), (None, 117, 1, False))
 
 
-@pytest.mark.xfail(run=False, reason="Hits are still joined to every repetition of an item")
 def test_contamination_by_a_repeated_item(spark, docs):
     benchmark = frame(spark, "item_id long, text string", [(7, " ".join(WORDS[:100]))] * REPEATS)
     found = find_contamination(docs, benchmark).selectExpr("doc_id", "n_hit", "string(item_ids)")
     assert_each_repeated(found, (1, 100, "[7]"), (None, 100, "[7]"))
 
 
+def test_contamination_by_an_item_that_repeats_itself(spark):
+    echo = "again " * 10 * REPEATS
+    benchmark = frame(spark, "item_id long, text string", [(7, echo)])
+    found = find_contamination(documents(spark, [(1, echo)]), benchmark)
+    assert rows_of(found.select("doc_id", "n_hit", "item_ids")) == [(1, 10 * REPEATS, ["7"])]
+
+
 def test_repeated_lines(docs):
     removed = remove_repeated_lines(docs).select("doc_id", "n_removed")
     assert_each_repeated(removed, (1, 0), (None, 120))
