@@ -58,8 +58,9 @@ def maintain_content_metrics(
 ) -> StreamingQuery:
     """Keep the genre mart current from a stream of silver views and a static catalog.
 
-    The catalog is reduced and stored once. If it is too large to broadcast, ``typical_views``, a
-    static table such as last week's, shows which titles must be dealt out to several tasks.
+    The catalog is reduced and stored at the start, and no batch shuffles it. If it is too large to
+    broadcast, ``typical_views``, a static table such as last week's, shows which titles must be
+    dealt out to several tasks.
     """
 
     def increase(arrivals: DataFrame) -> DataFrame:

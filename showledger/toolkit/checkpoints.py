@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -41,6 +41,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return _stored(shared_folder(rows.sparkSession), rows)
 
 
+def bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like ``checkpointed``, laid out so that joins on ``keys`` shuffle only their other side.
+
+    Spark writes buckets only for a catalog table. The result keeps the layout without that entry.
+    """
+    spark, name = rows.sparkSession, f"buckets_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, "parquet", path=f"{shared_folder(spark)}/{name}")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Like ``checkpointed``, for tables that are needed only inside the block and go with it.

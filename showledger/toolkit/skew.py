@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.toolkit.checkpoints import bucketed
+
 ROWS_PER_TASK_SETTING = "spark.showledger.hotKey.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 50_000
 
@@ -101,11 +103,15 @@ def lookup_join(
     facts of each hot key are dealt out to several tasks and its lookup rows are copied to each.
     Finding those keys costs a pass over the facts, unless ``key_counts`` already has the key with a
     ``count`` of facts. A stream can't be counted, so it needs the counts of a typical period.
+    Its large lookup is stored in buckets once, and each batch then shuffles only its own rows.
     """
     columns, keys = facts.columns, [key]
     counted = (facts, key) if key_counts is None else (key_counts, key, "count")
-    if not is_small(lookup) and (hot := HotKeys.find(*counted)):
-        facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [key, SALT]
+    if not is_small(lookup):
+        if hot := HotKeys.find(*counted):
+            facts, lookup, keys = hot.scatter(facts), hot.replicate(lookup), [key, SALT]
+        if facts.isStreaming:
+            lookup = bucketed(lookup, keys, task_count(lookup))
     joined = facts.join(lookup, keys, how)
     return joined.select(*columns, *(c for c in joined.columns if c not in (*columns, SALT)))
 

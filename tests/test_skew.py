@@ -27,6 +27,23 @@ def test_a_salted_join_equals_a_plain_one(spark, large_tables, rows, how):
     assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("typical_key", ["hot", "absent"])
+def test_a_stream_shuffles_only_its_batch(spark, large_tables, rows, tmp_path, capsys, typical_key):
+    facts = frame(spark, "key string, value int", rows)
+    facts.repartition(2).write.parquet(f"{tmp_path}/facts")
+    arriving = spark.readStream.schema(facts.schema).option("maxFilesPerTrigger", 1)
+    lookup = frame(spark, "key string, label int", [("hot", 1), ("hot", 2), ("k1", 3), (None, 4)])
+    counts = frame(spark, "key string, count long", [(typical_key, 1000)])
+    joined = lookup_join(arriving.parquet(f"{tmp_path}/facts"), lookup, "key", key_counts=counts)
+    writer = joined.writeStream.trigger(availableNow=True)
+    stream = writer.start(f"{tmp_path}/joined", "parquet", checkpointLocation=f"{tmp_path}/state")
+    stream.awaitTermination()
+    stream.explain()
+    final_plan, _, _ = capsys.readouterr().out.partition("== Initial Plan ==")
+    assert final_plan.count("Exchange hashpartitioning") == 1
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/joined"), facts.join(lookup, "key"))
+
+
 def test_exact_copies_of_one_row_are_shared_among_tasks(spark, large_tables):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
     facts = spark.range(30_000, numPartitions=64).select(key)
