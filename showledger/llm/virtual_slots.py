@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from showledger.llm.identity import id_and_text
 from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.filesystem import FileSystem
+from showledger.toolkit.skew import task_count
 
 _VERSION_PREFIX = "version-"
+_REPEATS_PER_RUN = 4096
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class SlotMap:
     """The shard of each virtual slot.
 
     Records hash by text, which keeps copies together. A slot that would outweigh a whole shard is
-    *spread*: its records hash by ``doc_id`` instead, over all slots.
+    *spread*: its records hash over all slots by ``doc_id`` and, if a row is repeated, by which
+    repetition they are.
     """
 
     version: int
@@ -83,8 +86,8 @@ def assign_shards(docs: DataFrame, maps: SlotMaps, shards: int, slots: int = 409
     ``virtual_slot``, ``shard``, ``position`` and ``map_version``. Positions run from 0 in each
     shard, without gaps, in a fixed pseudo-random order. Choose some hundred slots per shard.
 
-    A null text counts as empty, and a null id like any other. Repeated rows get a position each.
-    An empty table still stores a map. Other columns are ignored.
+    A null text counts as empty, and a null id like any other. Repeated rows get a position each,
+    and are spread like other copies. An empty table still stores a map. Other columns are ignored.
     """
     previous = maps.latest()
     if not 0 < shards <= slots:
@@ -92,29 +95,22 @@ def assign_shards(docs: DataFrame, maps: SlotMaps, shards: int, slots: int = 409
     if previous and len(previous.shards) != slots:
         raise ValueError(f"The stored map has {len(previous.shards)} slots, which cannot change")
 
-    content = F.coalesce("text", F.lit("")).cast("binary")
-    records = checkpointed(
-        id_and_text(docs).select(
-            "doc_id",
-            (F.length(content).cast("long") + 1).alias("size"),
-            F.crc32(content).alias("text_crc32"),
-            _hashed(slots, content).alias("virtual_slot"),
-        )
-    )
+    records = checkpointed(_records(docs, slots))
     sizes = _slot_sizes(records, slots)
     fair_share = sum(sizes) / shards
     spread = frozenset(slot for slot, size in enumerate(sizes) if size > fair_share)
     spread |= previous.spread if previous else frozenset()
     if spread:
         slot = F.col("virtual_slot")
-        by_id = F.when(slot.isin(sorted(spread)), _hashed(slots, "doc_id"))
+        by_id = F.when(slot.isin(sorted(spread)), _hashed(slots, "doc_id", "repeat"))
         records = records.withColumn("virtual_slot", by_id.otherwise(slot))
         sizes = _slot_sizes(records, slots)
 
     current = previous.shards if previous else [slot % shards for slot in range(slots)]
     new = maps.add(rebalanced(current, sizes, shards), sizes, spread)
     placed = records.withColumn("shard", _constant(new.shards)[F.col("virtual_slot")].cast("int"))
-    return _with_position(placed, slots // shards).withColumn("map_version", F.lit(new.version))
+    numbered = _with_position(placed, slots // shards).drop("repeat")
+    return numbered.withColumn("map_version", F.lit(new.version))
 
 
 def rebalanced(current: Sequence[int], sizes: Sequence[int], shards: int) -> list[int]:
@@ -138,6 +134,30 @@ def rebalanced(current: Sequence[int], sizes: Sequence[int], shards: int) -> lis
     return edited
 
 
+def _records(docs: DataFrame, slots: int) -> DataFrame:
+    """Each row without its text. ``repeat`` is null for the first of equal rows, then 1, 2 and on.
+
+    Equal rows are counted and made anew in short runs, so that they never meet in one task.
+    """
+    content, count = F.coalesce("text", F.lit("")).cast("binary"), F.col("count")
+    run = F.sequence("first", F.least(F.col("first") + _REPEATS_PER_RUN, count) - 1)
+    return (
+        id_and_text(docs)
+        .groupBy(
+            "doc_id",
+            (F.length(content).cast("long") + 1).alias("size"),
+            F.crc32(content).alias("text_crc32"),
+            _hashed(slots, content).alias("virtual_slot"),
+        )
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_REPEATS_PER_RUN))))
+        .repartition(task_count(docs), "doc_id", "text_crc32", "first")
+        .withColumn("repeat", F.explode(run))
+        .withColumn("repeat", F.nullifzero("repeat"))
+        .drop("count", "first")
+    )
+
+
 def _slot_sizes(records: DataFrame, slots: int) -> list[int]:
     totals = dict(records.groupBy("virtual_slot").agg(F.sum("size")).collect())
     return [totals.get(slot, 0) for slot in range(slots)]
@@ -145,11 +165,11 @@ def _slot_sizes(records: DataFrame, slots: int) -> list[int]:
 
 def _with_position(placed: DataFrame, lanes: int) -> DataFrame:
     """Number each shard lane by lane, so that no task sorts a whole shard or group of copies."""
-    laned = placed.withColumn("lane", _hashed(lanes, "doc_id", "text_crc32"))
+    laned = placed.withColumn("lane", _hashed(lanes, "doc_id", "text_crc32", "repeat"))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     # There are no more lanes in all than virtual slots.
     offsets = laned.groupBy("shard", "lane").count().withColumn("before", before)
-    in_lane = Window.partitionBy("shard", "lane").orderBy("doc_id", "text_crc32", "size")
+    in_lane = Window.partitionBy("shard", "lane").orderBy("doc_id", "text_crc32", "size", "repeat")
     return (
         laned.withColumn("rank", F.row_number().over(in_lane))
         .join(F.broadcast(offsets), ["shard", "lane"])

@@ -49,6 +49,18 @@ def test_copies_stay_together_unless_they_outweigh_a_shard(spark, tmp_path):
     assert len({row.shard for row in placed if row.text_crc32 == zlib.crc32(few.encode())}) == 1
 
 
+def test_repeated_rows_are_spread_alike_however_they_are_partitioned(spark, tmp_path):
+    rows = ROWS + [(None, prose(-1, 30))] * 8192 + [(1, prose(-2, 30))] * 4097
+    placed, again = (
+        assign_shards(documents(spark, rows).repartition(n), SlotMaps(spark, f"{tmp_path}/{n}"), 8)
+        for n in (2, 5)
+    )
+    found = placed.collect()
+    assert_balanced_and_gapless(found, 8)
+    assert Counter(row.doc_id for row in found) == Counter(key for key, _ in rows)
+    assert rows_of(found) == rows_of(again)
+
+
 def test_odd_rows_and_empty_tables(spark, tmp_path):
     maps = SlotMaps(spark, str(tmp_path))
     assert assign_shards(documents(spark, []), maps, 1).isEmpty()
