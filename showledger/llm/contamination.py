@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -61,41 +62,53 @@ def find_contamination(
     Items that share an id count as one, and an item without id causes hits but is not listed. An
     empty benchmark hits nothing. Other columns are ignored.
     """
-    return _findings(docs, benchmark, overlap).drop(*ROW)
+    with scratch_tables(docs.sparkSession) as store:
+        search = _search(docs, benchmark, overlap, store)
+        found = store(
+            search.hits.join(search.probes.select("probe", "item_id"), "probe")
+            .groupBy(*ROW)
+            .agg(
+                F.collect_set(F.struct("start", "length")).alias("hits"),
+                F.collect_set("item_id").alias("item_ids"),
+            )
+        )
+        lists = (F.sort_array(F.coalesce(n, F.array())).alias(n) for n in ("hits", "item_ids"))
+        rows = search.rows.join(found, ROW, "left").select("doc_id", "n_words", *lists)
+        return checkpointed(rows.withColumn("n_hit", _covered_words(F.col("hits"))))
 
 
 def without_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """The rows in which ``find_contamination`` finds no hit, with all their columns."""
-    hit = checkpointed(_findings(docs, benchmark, overlap).where("n_hit > 0").select(*ROW))
+    """The rows in which ``find_contamination`` finds no hit, with all their columns.
+
+    Hits are not traced to their items, so a passage costs the same however many items share it.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        hit = checkpointed(_search(docs, benchmark, overlap, store).hits.select(*ROW).distinct())
     return wrapped(docs).join(hit, ROW, "left_anti").select("doc.*")
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+class _Search(NamedTuple):
+    """Each item's distinct ``probes``, the corpus's ``rows``, and the ``hits`` between them."""
+
+    probes: DataFrame
+    rows: DataFrame
+    hits: DataFrame
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, store: Store) -> _Search:
     docs = identified(docs)
     items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text")))
-    with scratch_tables(docs.sparkSession) as store:
-        # An item that is repeated, or repeats itself, would multiply every hit that it is joined to.
-        probes = store(map_texts(items, partial(_probes, overlap), _PROBES).distinct())
-        sizes = sorted(size for (size,) in probes.select("size").distinct().collect())
-        prefixes = store(_prefixes(docs, probes, sizes, overlap, store))
-
-        sight = partial(_sightings, _shingle_filter(prefixes), sizes, overlap.window)
-        sighted = store(map_texts(docs, sight, _SIGHTINGS))
-        sightings = sighted.select(*ROW, "n_words", F.inline("sightings"))
-        found = (
-            _verified(sightings.join(prefixes, "shingle"))
-            .join(probes.select("probe", "item_id"), "probe")
-            .groupBy(*ROW)
-            .agg(
-                F.collect_set(F.struct("start", "length")).alias("hits"),
-                F.collect_set("item_id").alias("item_ids"),
-            )
-        )
-        lists = (F.sort_array(F.coalesce(n, F.array())).alias(n) for n in ("hits", "item_ids"))
-        rows = sighted.join(store(found), ROW, "left").select(*ROW, "doc_id", "n_words", *lists)
-        return checkpointed(rows.withColumn("n_hit", _covered_words(F.col("hits"))))
+    # An item that is repeated, or repeats itself, would multiply every hit that it is joined to.
+    probes = store(map_texts(items, partial(_probes, overlap), _PROBES).distinct())
+    sizes = sorted(size for (size,) in probes.select("size").distinct().collect())
+    prefixes = store(_prefixes(docs, probes, sizes, overlap, store))
+
+    sight = partial(_sightings, _shingle_filter(prefixes), sizes, overlap.window)
+    rows = store(map_texts(docs, sight, _SIGHTINGS))
+    sightings = rows.select(*ROW, "n_words", F.inline("sightings"))
+    return _Search(probes, rows, _verified(sightings.join(prefixes, "shingle")))
 
 
 def _prefixes(
