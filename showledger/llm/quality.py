@@ -55,7 +55,8 @@ class QualityFilter:
         known = require(labels, "doc_id", "quality").groupBy("doc_id")
         known = known.agg((F.min("quality") <= 0).alias("is_bad"))
         with scratch_tables(labels.sparkSession) as store:
-            labelled = store(statistics.join(known, "doc_id"))
+            # Stored, so that the join reads two plain shuffles and Spark can split a frequent id.
+            labelled = store(statistics.join(store(known), "doc_id"))
             sample = features_of(_as_arrays(_sample(labelled, rules.training_rows, rules.seed)))
             forest = IsolationForest(sample, rules.trees, rules.rows_per_tree, rules.seed)
             return cls(rules, forest, _best_threshold(cls(rules, forest).judge(labelled)))
