@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.llm import overlap_lists
@@ -24,6 +24,7 @@ from showledger.llm.identity import ROW, ROW_SCHEMA, identified, with_findings,
 from showledger.toolkit.checkpoints import Store, checkpointed, scratch_tables
 from showledger.toolkit.frames import stack
 from showledger.toolkit.graphs import connected_components
+from showledger.toolkit.sequences import top_per_group
 
 _SKETCHES = f"{ROW_SCHEMA}, doc_id long, n_shingles long, fingerprint binary, sketch array<long>"
 _SETS = "node long, n_shingles long, sketch array<long>, parity binary, shingles array<long>"
@@ -54,9 +55,10 @@ def without_near_duplicates(
     """The row with the least id of each group, with all its columns, and once if repeated."""
     rows = _grouped_rows(docs, similarity, tile_size)
     is_leader = F.struct(*ROW) == F.struct(*(f"leader.{name}" for name in ROW))
-    copy = F.row_number().over(Window.partitionBy(*ROW).orderBy(*ROW))
-    leaders = with_findings(wrapped(docs), rows.where(is_leader), "left_semi")
-    return leaders.withColumn("copy", copy).where(F.col("copy") == 1).select("doc.*")
+    leaders = rows.where(is_leader).select(*ROW).distinct()
+    # Each task drops repeated rows before the shuffle. Spark would move a semi join ahead of that.
+    once = top_per_group(wrapped(docs), ROW, [F.col(name) for name in ROW], places=1)
+    return with_findings(once, leaders, "inner").select("doc.*")
 
 
 def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:

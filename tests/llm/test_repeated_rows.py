@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections import Counter
 
 import pytest
 
-from showledger.llm.contamination import find_contamination
-from showledger.llm.near_duplicates import near_duplicate_groups
+from showledger.llm.contamination import find_contamination, without_contamination
+from showledger.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from showledger.llm.repeated_lines import remove_repeated_lines
 from showledger.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpora import documents, prose
@@ -42,6 +43,18 @@ def test_near_duplicates(docs):
     assert_each_repeated(near_duplicate_groups(docs), (1, 116, 1, True), (None, 117, 1, False))
 
 
+def test_the_near_duplicate_filter_drops_repetitions_before_it_shuffles(docs, capsys):
+    kept = without_near_duplicates(docs)
+    kept.explain()
+    assert re.search(r"Exchange hash.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+    assert rows_of(kept.select("doc_id")) == [(1,)]
+
+
+def test_the_contamination_filter_with_a_passage_that_all_items_share(spark, docs):
+    items = [(item, " ".join(WORDS[:100])) for item in range(REPEATS)]
+    assert without_contamination(docs, frame(spark, "item_id long, text string", items)).isEmpty()
+
+
 def test_contamination_by_a_repeated_item(spark, docs):
     benchmark = frame(spark, "item_id long, text string", [(7, " ".join(WORDS[:100]))] * REPEATS)
     found = find_contamination(docs, benchmark).selectExpr("doc_id", "n_hit", "string(item_ids)")
