@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +14,7 @@ from showledger.toolkit.filesystem import FileSystem
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,6 +41,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return _stored(shared_folder(rows.sparkSession), rows)
 
 
+def compacted(rows: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, so that a small result is not written as tiny files.
+
+    One task stays for each core, and for each split's worth of the tables that ``rows`` reads.
+    Large inputs, and those of unknown size, thus keep all their partitions.
+    """
+    spark = rows.sparkSession
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    splits = min(1 + size // spark._jconf.filesMaxPartitionBytes(), _MOST_PARTITIONS)
+    return rows.coalesce(max(splits, spark.sparkContext.defaultParallelism))
+
+
 def bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """Like ``checkpointed``, laid out so that joins on ``keys`` shuffle only their other side.
 
@@ -56,17 +69,19 @@ def bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+def scratch_tables(spark: SparkSession, compact: bool = False) -> Iterator[Store]:
     """Like ``checkpointed``, for tables that are needed only inside the block and go with it.
 
     What must outlive the block has to be ``checkpointed``. Since no step looks back past a stored
-    table, each step's shuffle files are released as soon as it ends.
+    table, each step's shuffle files are released as soon as it ends. With ``compact`` every table is
+    ``compacted``, which suits a job whose steps differ widely in size.
     """
     parent, before = shared_folder(spark), spark.conf.get(_SHUFFLE_CLEANUP)
     files = FileSystem(spark, parent)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        yield partial(_stored, files.new_location(f"{parent}/scratch-"))
+        folder = files.new_location(f"{parent}/scratch-")
+        yield lambda rows: _stored(folder, compacted(rows) if compact else rows)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
         files.discard_own()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.toolkit.checkpoints import checkpointed, scratch_tables
+from showledger.toolkit.checkpoints import checkpointed, compacted, scratch_tables
 from showledger.toolkit.frames import require, stack
 from showledger.toolkit.skew import SALT, HotKeys, lookup_join, task_count
 
@@ -19,24 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     the neighbor with the lowest hash, so the graph shrinks by a constant factor per pass whatever
     its shape, and even one long chain needs only a logarithmic number of passes.
     """
-    with scratch_tables(links.sparkSession) as store:
+    with scratch_tables(links.sparkSession, compact=True) as store:
         merges: list[DataFrame] = []
         links = store(_distinct_links(links))
         while not merges or not links.isEmpty():
-            # The last passes see a tiny graph, which is not worth a file per shuffle partition.
-            tasks = task_count(links)
-            leaders = store(_leaders(links, seed=len(merges)).coalesce(tasks))
+            leaders = store(_leaders(links, seed=len(merges)))
             merges.append(leaders)
             for end in ("a", "b"):
                 merged = lookup_join(links, leaders.withColumnRenamed("node", end), end)
                 links = merged.withColumn(end, F.col("component")).drop("component")
-            links = store(_distinct_links(links).coalesce(tasks))
+            links = store(_distinct_links(links))
 
         labels = merges.pop()
         for earlier in reversed(merges):
             followed = lookup_join(earlier, labels.toDF("component", "final"), "component", "left")
             labels = followed.select("node", F.coalesce("final", "component").alias("component"))
-        return checkpointed(labels)
+        return checkpointed(compacted(labels))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from showledger.operators import ingest, rules
 from showledger.plans.gold import CONTENT_MART, MARTS
 from showledger.queries import reports
 from showledger.queries.dataset import Dataset
-from showledger.toolkit.checkpoints import checkpointed, shared_folder
+from showledger.toolkit.checkpoints import checkpointed, compacted, shared_folder
 from tests.support import settings
 
 # The JVM interprets methods of more bytecode than this instead of compiling them.
@@ -81,6 +81,16 @@ def test_the_generated_parsers_are_small_enough_to_be_compiled(spark, data, plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) < JIT_METHOD_LIMIT
 
 
+def test_only_a_small_input_of_known_size_is_compacted(spark):
+    stored, cores = checkpointed(spark.range(5000)), spark.sparkContext.defaultParallelism
+    unsized, wide = stored.rdd.toDF(stored.schema), 5 * cores
+    small = compacted(stored.repartition(wide, "id"))
+    assert (small.rdd.getNumPartitions(), small.count()) == (cores, 5000)
+    assert compacted(unsized.repartition(wide, "id")).rdd.getNumPartitions() == wide
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        assert compacted(stored.repartition(wide, "id")).rdd.getNumPartitions() == wide
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, unlocked), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
