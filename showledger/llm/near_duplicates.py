@@ -21,7 +21,7 @@ from showledger.llm.arrays import as_lists
 from showledger.llm.batches import Columns, map_texts
 from showledger.llm.bottom_k import Similarity, parity_map
 from showledger.llm.identity import ROW, ROW_SCHEMA, identified, with_findings, wrapped
-from showledger.toolkit.checkpoints import Store, checkpointed, scratch_tables
+from showledger.toolkit.checkpoints import Store, checkpointed, compacted, scratch_tables
 from showledger.toolkit.frames import stack
 from showledger.toolkit.graphs import connected_components
 from showledger.toolkit.sequences import top_per_group
@@ -65,7 +65,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
     """Every row's key and ``n_shingles``, with the first row of its group as ``leader``."""
     docs = identified(docs)
     own = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", *ROW)
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession, compact=True) as store:
         rows = store(map_texts(docs, partial(_sketches, similarity), _SKETCHES))
         nodes = store(
             rows.where(F.col("n_shingles") > 0)
@@ -77,7 +77,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
         listed = nodes.select("node", "leader.*").join(listings, "node", "left_semi")
         texts = with_findings(docs, listed, "inner").select("node", "text")
         # Repeated rows share a key. A set for each would multiply every pair that it is joined to.
-        sets = store(map_texts(texts.dropDuplicates(["node"]), partial(_sets, similarity), _SETS))
+        texts = compacted(texts.dropDuplicates(["node"]))
+        sets = store(map_texts(texts, partial(_sets, similarity), _SETS))
         listings = overlap_lists.without_loners(listings, sets, similarity, tile_size, store)
         groups = _Linker(listings, sets, similarity, tile_size, store).groups()
 
@@ -89,7 +90,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_size: int) -> Da
         leaders = store(members.groupBy("group").agg(F.min("leader").alias("leader")))
         led = rows.join(members.drop("leader").join(leaders, "group"), "fingerprint", "left")
         leader = F.coalesce("leader", own).alias("leader")
-        return checkpointed(led.select(*ROW, "doc_id", "n_shingles", leader))
+        return checkpointed(compacted(led.select(*ROW, "doc_id", "n_shingles", leader)))
 
 
 @dataclass(frozen=True)
