@@ -13,6 +13,7 @@ from showledger.functions.dates import month_start
 from showledger.toolkit.frames import require
 from showledger.toolkit.graphs import page_rank
 from showledger.toolkit.sequences import consecutive_pairs, top_per_group
+from showledger.toolkit.sizing import bounded_tasks
 
 _BLOCK_DAYS = 32
 
@@ -136,5 +137,6 @@ def watched_next(viewing_logs: DataFrame, places: int = 5) -> DataFrame:
 
 def title_centrality(viewing_logs: DataFrame) -> DataFrame:
     """PageRank of the titles, over the moves of viewers from one title to the next."""
-    moves = title_moves(viewing_logs).toDF("source", "target", "weight")
-    return page_rank(moves).withColumnRenamed("node", "content_id")
+    with bounded_tasks(viewing_logs):
+        moves = title_moves(viewing_logs).toDF("source", "target", "weight")
+        return page_rank(moves).withColumnRenamed("node", "content_id")

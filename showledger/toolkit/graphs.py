@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from math import ceil, isqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.constants import bits, integers_below
 from showledger.toolkit.checkpoints import checkpointed, compacted, scratch_tables
 from showledger.toolkit.frames import require, stack
-from showledger.toolkit.skew import SALT, HotKeys, lookup_join, task_count
+from showledger.toolkit.skew import lookup_join
 
 _STEPS_PER_CHECKPOINT = 8
+_EDGES_PER_CELL = 6_000_000
+# The columns in which a node has edges are the bits of one number.
+_MOST_COLUMNS = 63
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -66,30 +72,49 @@ def page_rank(
 
     At each checkpoint the scores are scaled so that the even share is 1. A step then needs no
     global sum, and several run as one query. Edges stay where they are; only scores are shuffled.
+
+    The edges lie in a grid with a task per cell: the source picks the row, the target the column.
+    A step thus shuffles for each node at most one score per column and one sum per row, however
+    many edges the node has, and the edges of a hub are shared by a whole row or column.
     """
-    flows = _flows(checkpointed(edges))
-    hot = HotKeys.find(flows, "node")
-    keys = ["node", SALT] if hot else ["node"]
-    tasks = task_count(flows)
-    flows = (hot.scatter(flows) if hot else flows).repartition(tasks, *keys).persist()
-    score, is_sink = F.col("score"), F.col("is_sink")
+    edges = checkpointed(edges)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    rows, columns = _grid(max(cores, ceil(edges.count() / _EDGES_PER_CELL)))
+    tasks = rows * columns
+    cell = _band("source", rows) * columns + _band("target", columns)
+    edges = edges.select("source", "target", F.col("weight").cast("double"), cell.alias("cell"))
+    nodes = _nodes(edges, columns).repartition(tasks, "node").persist()
+    cells = edges.repartitionById(tasks, "cell").persist()
+    score, outgoing = F.col("score"), F.col("outgoing")
 
     def step(state: DataFrame) -> DataFrame:
-        scores = state.select("node", score)
-        return (
-            flows.join((hot.replicate(scores) if hot else scores).hint("shuffle_hash"), keys)
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                (1 + damping * F.sum(score * F.col("share"))).alias("score"),
-                F.max(F.when(is_sink.isNotNull(), score)).alias("earlier"),
-                F.max(is_sink).alias("is_sink"),
+        offers = (
+            state.withColumn("column", F.explode(integers_below(columns)))
+            .where(F.getbit("used_columns", "column") == 1)
+            .select(
+                (F.col("first_cell") + F.col("column")).alias("cell"),
+                F.col("node").alias("source"),
+                (score / outgoing).alias("per_weight"),
             )
+            .repartitionById(tasks, "cell")
+        )
+        inflows = (
+            cells.join(offers.hint("shuffle_hash"), ["cell", "source"])
+            .groupBy("cell", "target")
+            .agg(F.sum(F.col("weight") * F.col("per_weight")).alias("inflow"))
+            .select(F.col("target").alias("node"), "inflow")
+            .repartition(tasks, "node")
+            .groupBy("node")
+            .agg(F.sum("inflow").alias("inflow"))
+        )
+        return nodes.join(inflows.hint("shuffle_hash"), "node", "left").select(
+            *nodes.columns, (1 + damping * F.coalesce("inflow", F.lit(0.0))).alias("score")
         )
 
-    spread = F.when(is_sink, score).otherwise((1 - damping) * score)
+    spread = F.when(outgoing.isNull(), score).otherwise((1 - damping) * score)
     # How far one more exact step could move the scores, which bounds their error.
     residual = F.sum(F.abs(score - F.col("earlier"))) + F.abs(F.sum(spread - 1))
-    state = require(flows, "is_sink").withColumns({"score": F.lit(1.0), "earlier": F.lit(0.0)})
+    state = nodes.withColumns({"score": F.lit(1.0), "earlier": F.lit(0.0)})
     try:
         for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
             total, even_share, unsettled = state.agg(F.sum(score), F.avg(spread), residual).first()
@@ -98,32 +123,43 @@ def page_rank(
             if unsettled < tolerance * total * (1 - damping):
                 return state.select("node", (score / total).alias("score"))
             state = state.withColumn("score", score / even_share)
-            for _ in range(_STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_CHECKPOINT - 1):
                 state = step(state)
             state = checkpointed(state)
+            earlier = state.select("node", score.alias("earlier"))
+            state = checkpointed(step(state).join(earlier.hint("shuffle_hash"), "node"))
     finally:
-        flows.unpersist()
+        cells.unpersist()
+        nodes.unpersist()
     raise RuntimeError(f"PageRank did not settle within {max_steps} steps")
 
 
-def _flows(edges: DataFrame) -> DataFrame:
-    """The ``share`` of its score that each ``node`` sends to each ``target``.
+def _grid(cells: int) -> tuple[int, int]:
+    """The rows and columns of a nearly square grid with at least that many cells."""
+    columns = min(isqrt(cells), _MOST_COLUMNS)
+    return ceil(cells / columns), columns
+
+
+def _band(end: str, bands: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(end), end), F.lit(bands)).cast("int")
 
-    Every node also sends a share of 0 to itself, which keeps it in the result of each step. Only
-    that row has a value for ``is_sink``.
+
+def _nodes(edges: DataFrame, columns: int) -> DataFrame:
+    """Each ``node`` with its ``outgoing`` weight and where those edges lie; all null for a sink.
+
+    They lie in the row that begins with ``first_cell``, in the columns of the mask ``used_columns``.
     """
+    cell, column = F.col("cell"), F.col("cell") % columns
     ends = F.array(
-        F.struct(F.col("source").alias("node"), F.col("weight")),
-        F.struct(F.col("target").alias("node"), F.lit(None).alias("weight")),
-    )
-    outgoing = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("outgoing"))
-    loops = outgoing.select(
-        "node",
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.isnull("outgoing").alias("is_sink"),
+        F.struct(F.col("source").alias("node"), "weight", "cell"),
+        F.struct(F.col("target").alias("node"), *map(F.lit(None).alias, ("weight", "cell"))),
     )
-    moves = lookup_join(edges.withColumnRenamed("source", "node"), outgoing, "node").select(
-        "node", "target", (F.col("weight") / F.col("outgoing")).alias("share")
+    return checkpointed(
+        edges.select(F.inline(ends))
+        .groupBy("node")
+        .agg(
+            F.sum("weight").alias("outgoing"),
+            F.max(cell - column).alias("first_cell"),
+            F.bit_or(bits(column)).alias("used_columns"),
+        )
     )
-    return checkpointed(stack([loops, moves]))

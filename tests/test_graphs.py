@@ -5,7 +5,8 @@ import pytest
 
 from showledger.queries import reports
 from showledger.toolkit.graphs import connected_components, page_rank
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, rows_of, run_sql, settings
+from tests.workload import recorded_tasks
 
 
 def solved_page_rank(edges: list[tuple]) -> list[tuple]:
@@ -47,6 +48,16 @@ def test_scores_that_have_not_settled_are_not_returned(spark):
         page_rank(frame(spark, "source string, target string, weight long", seesaw), max_steps=8)
 
 
+def test_steps_shuffle_in_proportion_to_the_nodes_not_the_edges(spark, tmp_path):
+    edges = [(a, b, 1 + a * b % 7) for a in range(200) for b in range(200) if a != b]
+    graph = frame(spark, "source long, target long, weight long", edges)
+    wide = {"spark.sql.shuffle.partitions": "64", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, wide), recorded_tasks(spark, tmp_path) as tasks:
+        scores = page_rank(graph)
+    assert_same_rows(scores, solved_page_rank(edges))
+    assert sum(task.rows_sent for task in tasks) < 2 * len(edges)
+
+
 def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     chain = [(n, n + 1) for n in range(300)]
     star = [(1000, n) for n in range(1001, 1300)]
