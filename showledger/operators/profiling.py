@@ -13,7 +13,9 @@ from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LO
 from showledger.operators.cleaning import clean, has_possible_age
 from showledger.operators.marts import count_copies
 from showledger.operators.rules import RULES
+from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.frames import require, stack
+from showledger.toolkit.sizing import bounded_tasks
 
 
 @dataclass(frozen=True)
@@ -159,7 +161,8 @@ def column_profile(tables: Layer) -> DataFrame:
     """Rows, nulls, exact distinct values and the range of every column, in one scan per table.
 
     All columns are unpivoted into one aggregation. A value goes into the slot for its type, so
-    that it keeps its own order until the extremes are found and printed.
+    that it keeps its own order until the extremes are found and printed. Tasks hold their
+    distinct values in memory, so the profile is computed at once, in ``bounded_tasks``.
     """
     columns = [(entity, column) for entity, rows in tables.items() for column in rows.schema]
     types = list(dict.fromkeys(column.dataType for _, column in columns))
@@ -190,13 +193,15 @@ def column_profile(tables: Layer) -> DataFrame:
         F.struct(F.lit(entity.name).alias("table_name"), F.lit(column.name).alias("column_name"))
         for entity, column in columns
     ]
-    return (
+    named = (
         cells.sparkSession.range(1)
         .select(F.posexplode(F.array(*names)).alias("number", "name"))
         .join(profile, "number", "left")
         .select("name.*", *profile.columns[1:])
         .fillna(0)
     )
+    with bounded_tasks(cells):
+        return checkpointed(named)
 
 
 def genre_mismatch(viewing_logs: DataFrame, content: DataFrame) -> DataFrame:
