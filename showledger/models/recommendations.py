@@ -22,6 +22,7 @@ from showledger.operators.viewing import main_genres, title_moves
 from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.frames import require, stack
 from showledger.toolkit.sequences import top_per_group, with_row_number
+from showledger.toolkit.sizing import bounded_tasks
 from showledger.toolkit.skew import lookup_join, task_count
 
 POPULARITY_WEIGHT = 0.05
@@ -38,6 +39,13 @@ def recommend_titles(
     viewing_logs: DataFrame, content: DataFrame, cutoff: date, places: int = 10
 ) -> DataFrame:
     """For each user with a view before ``cutoff``, the best titles that only others had watched."""
+    with bounded_tasks(viewing_logs, content):
+        return checkpointed(_best_unseen(viewing_logs, content, cutoff, places))
+
+
+def _best_unseen(
+    viewing_logs: DataFrame, content: DataFrame, cutoff: date, places: int
+) -> DataFrame:
     logs = require(viewing_logs, "user_id").where(F.col("date") < cutoff)
     logs = logs.select("user_id", "content_id", "date", "log_id")
     views = checkpointed(lookup_join(logs, main_genres(content), "content_id"))
