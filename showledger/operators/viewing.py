@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from showledger.functions.business import ratio, sum_or_zero
 from showledger.functions.constants import bits, integers_below
 from showledger.functions.dates import month_start
+from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.frames import require
 from showledger.toolkit.graphs import page_rank
 from showledger.toolkit.sequences import consecutive_pairs, top_per_group
@@ -130,9 +131,9 @@ def title_moves(viewing_logs: DataFrame) -> DataFrame:
 def watched_next(viewing_logs: DataFrame, places: int = 5) -> DataFrame:
     """For each title, the titles that the most users watched right after it."""
     order = [F.desc("user_count"), F.asc("next_content_id")]
-    return top_per_group(title_moves(viewing_logs), ["content_id"], order, places).select(
-        "content_id", "place", "next_content_id", "user_count"
-    )
+    with bounded_tasks(viewing_logs):
+        best = top_per_group(title_moves(viewing_logs), ["content_id"], order, places)
+        return checkpointed(best.select("content_id", "place", "next_content_id", "user_count"))
 
 
 def title_centrality(viewing_logs: DataFrame) -> DataFrame:
