@@ -23,6 +23,7 @@ from showledger.streaming.runtime import (
     configure,
     for_each_batch,
     read_batches,
+    state_on_disk,
     store_batch,
     wait_for,
 )
@@ -137,7 +138,11 @@ def _new_users_and_sums(rows: DataFrame, key: str, measure: str) -> DataFrame:
 def maintain_daily_viewing(
     warehouse: Warehouse, viewing_logs: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep views, minutes and completions per day. A log that is sent again counts once."""
+    """Keep views, minutes and completions per day. A log that is sent again counts once.
+
+    Nearly every log is distinct, so an aggregation would hold a whole batch in memory. Instead each
+    log is looked up in the state as it passes, and that state is kept on disk.
+    """
 
     def increase(new_logs: DataFrame) -> DataFrame:
         return new_logs.groupBy(F.col("date").alias("view_date")).agg(
@@ -146,8 +151,21 @@ def maintain_daily_viewing(
             F.count_if("completed").alias("completed_views"),
         )
 
-    new_logs = first_arrivals(require(viewing_logs, "date"), [*VIEWING_LOGS.columns, "completed"])
-    return _accumulate(warehouse, DAILY_VIEWING, new_logs, increase, every)
+    logs = require(viewing_logs, "date").select(*VIEWING_LOGS.columns, "completed")
+    new_logs = _thinned(logs).dropDuplicates()
+    with state_on_disk(viewing_logs.sparkSession):
+        return _accumulate(warehouse, DAILY_VIEWING, new_logs, increase, every)
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a row sent over and over floods no task."""
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thin, rows.schema.toNullable())
 
 
 def _accumulate(

@@ -7,17 +7,35 @@ twice, so every sink here stores a batch under the batch's own name: a repeat re
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from showledger.sources.warehouse import Snapshot, Warehouse, conform
 from showledger.toolkit.concurrency import map_concurrently
 from showledger.toolkit.filesystem import FileSystem
+from showledger.toolkit.sizing import session_settings
 
 BATCH_COLUMN = "batch"
 
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams that start inside the block keep their state in RocksDB, unless the session chose.
+
+    Spark's default holds all state on the executors' heap, which one entry per row outgrows.
+    """
+    unset = {name: v for name, v in _DISK_STATE.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
+
 
 def stream_folder(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/_streams/{name}"

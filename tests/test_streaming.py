@@ -135,6 +135,21 @@ def test_a_running_stream_updates_its_mart_as_files_arrive(spark, warehouse, tmp
         query.stop()
 
 
+def test_the_logs_seen_are_kept_on_disk_in_any_session(spark, warehouse, tmp_path):
+    logs = [(n, None, "c", None, 2, date(2025, 1, 1), "Yes") for n in range(100)]
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    data = Dataset(plain, write_dataset(tmp_path, {"bronze_viewing_logs": logs + logs[:1] * 25_000}))
+    query = marts.maintain_daily_viewing(warehouse, silver_stream(data, VIEWING_LOGS))
+    wait_for(query)
+
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.operatorName == "dedupe" and state.customMetrics["rocksdbPutCount"] >= 100
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(warehouse.read(marts.DAILY_VIEWING)) == [(date(2025, 1, 1), 100, 200, 100)]
+    assert plain.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_users_cannot_be_cleaned_as_a_stream(spark, warehouse, empty_dataset):
     users = Dataset(spark, empty_dataset).bronze_stream(USERS)
     with pytest.raises(ValueError):
