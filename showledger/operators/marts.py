@@ -41,6 +41,24 @@ def owner_revenue(charges: DataFrame, owners: DataFrame) -> DataFrame:
     return lookup_join(owners, charges, "subscription_id").withColumn("revenue", revenue)
 
 
+def monthly_billing(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Per owner and month: ``billing_rows``, their ``amount``, and whether any ``has_payments``.
+
+    A subscription without payments gives one billing row, in the null month.
+    """
+    copies, rows = F.col("copies"), F.coalesce("payments", F.lit(1))
+    owners = count_copies(subscriptions, "subscription_id", "user_id")
+    return (
+        lookup_join(owners, monthly_charges(payments), "subscription_id", "left")
+        .groupBy("user_id", "month")
+        .agg(
+            F.sum(copies.cast(WIDE_TOTAL) * rows).alias("billing_rows"),
+            F.sum(copies * F.col("amount")).alias("amount"),
+            F.bool_or(F.isnotnull("payments")).alias("has_payments"),
+        )
+    )
+
+
 def catalog_copies(content: DataFrame) -> DataFrame:
     return count_copies(content, "content_id", "genre")
 
@@ -83,13 +101,21 @@ def content_metrics(viewing_logs: DataFrame, content: DataFrame) -> DataFrame:
     )
 
 
-def revenue_metrics(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def revenue_metrics(
+    payments: DataFrame, subscriptions: DataFrame, billing: DataFrame | None = None
+) -> DataFrame:
     """Revenue and distinct paying owners per month, whatever a payment's status or sign.
 
-    Payments of unknown subscriptions drop out, and undated ones form a null month.
+    Payments of unknown subscriptions drop out, and undated ones form a null month. A caller that
+    already has the ``monthly_billing`` of these tables passes it as ``billing``.
     """
-    owners = count_copies(subscriptions, "subscription_id", "user_id")
-    return revenue_per_month(owner_revenue(monthly_charges(payments), owners))
+    if billing is None:
+        billing = monthly_billing(payments, subscriptions)
+    return (
+        billing.where("has_payments")
+        .groupBy("month")
+        .agg(money_sum("amount").alias("total_revenue"), F.count("user_id").alias("paying_users"))
+    )
 
 
 def revenue_per_month(revenue: DataFrame) -> DataFrame:
@@ -101,7 +127,11 @@ def revenue_per_month(revenue: DataFrame) -> DataFrame:
 
 
 def dashboard_contributions(
-    users: DataFrame, subscriptions: DataFrame, payments: DataFrame, viewing_logs: DataFrame
+    users: DataFrame,
+    subscriptions: DataFrame,
+    payments: DataFrame,
+    viewing_logs: DataFrame,
+    billing: DataFrame | None = None,
 ) -> DataFrame:
     """What each user adds to each group of the dashboard mart.
 
@@ -111,15 +141,8 @@ def dashboard_contributions(
     account can take that beyond 64 bits, so it is a ``decimal(38,0)``.
     """
     copies, one, minutes = F.col("copies"), F.lit(1), F.col("minutes").cast(WIDE_TOTAL)
-    owners = count_copies(require(subscriptions, "user_id"), "subscription_id", "user_id")
-    billing = (
-        lookup_join(owners, monthly_charges(payments), "subscription_id", "left")
-        .groupBy("user_id", "month")
-        .agg(
-            F.sum(copies.cast(WIDE_TOTAL) * F.coalesce("payments", one)).alias("billing_rows"),
-            F.sum(copies * F.col("amount")).alias("amount"),
-        )
-    )
+    if billing is None:
+        billing = monthly_billing(payments, require(subscriptions, "user_id"))
     viewing = viewing_logs.groupBy("user_id").agg(
         F.count("*").alias("views"), F.sum("watch_time_m").alias("minutes")
     )
@@ -145,6 +168,7 @@ def dashboard_metrics(
     payments: DataFrame,
     viewing_logs: DataFrame,
     wide_totals: bool = False,
+    billing: DataFrame | None = None,
 ) -> DataFrame:
     """Users, subscribers, revenue and minutes per payment month, country and age group.
 
@@ -153,12 +177,12 @@ def dashboard_metrics(
     ``revenue_metrics`` or ``revenue.dashboard_without_fanout``.
 
     Minutes are summed exactly. A total that is no ``bigint`` fails the job in either ANSI mode,
-    unless ``wide_totals`` asks for a ``decimal(38,0)``.
+    unless ``wide_totals`` asks for a ``decimal(38,0)``. For ``billing`` see ``revenue_metrics``.
     """
     minutes_type = WIDE_TOTAL if wide_totals else BIGINT
     minutes = strict_cast(sum_or_zero("watch_time"), WIDE_TOTAL, minutes_type, "total_watch_time")
     return (
-        dashboard_contributions(users, subscriptions, payments, viewing_logs)
+        dashboard_contributions(users, subscriptions, payments, viewing_logs, billing)
         .groupBy("month", "country", "age_group")
         .agg(
             F.count("user_id").alias("total_users"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,8 @@ from showledger.model import CONTENT, PAYMENTS, SUBSCRIPTIONS, USERS, VIEWING_LO
 from showledger.operators import marts, reconcile
 from showledger.plans.silver import read_silver
 from showledger.sources.warehouse import Warehouse
-from showledger.toolkit.concurrency import map_concurrently
+from showledger.toolkit.checkpoints import scratch_tables
+from showledger.toolkit.concurrency import run_concurrently
 from showledger.toolkit.frames import stack
 
 
@@ -29,9 +30,10 @@ class Mart:
     def table(self) -> str:
         return f"gold.{self.subject}_metrics"
 
-    def store(self, warehouse: Warehouse, silver: Layer) -> DataFrame:
+    def store(self, warehouse: Warehouse, silver: Layer, **options: object) -> DataFrame:
         """Compute the mart, replace its table and return the stored rows."""
-        return warehouse.replace(self.table, self.compute(*(silver[e] for e in self.inputs)))
+        rows = self.compute(*(silver[e] for e in self.inputs), **options)
+        return warehouse.replace(self.table, rows)
 
 
 USER_MART = Mart("user", marts.user_metrics, (USERS,))
@@ -49,10 +51,20 @@ def build_gold(warehouse: Warehouse, wide_totals: bool = False) -> DataFrame:
 
     With ``wide_totals`` the dashboard's minutes are a ``decimal(38,0)`` instead of a ``bigint``.
     """
-    silver = read_silver(warehouse)
-    wide = replace(DASHBOARD_MART, compute=partial(marts.dashboard_metrics, wide_totals=True))
-    chosen = [wide if wide_totals and mart is DASHBOARD_MART else mart for mart in MARTS]
-    map_concurrently(warehouse.spark, lambda mart: mart.store(warehouse, silver), chosen)
+    spark, silver = warehouse.spark, read_silver(warehouse)
+
+    def job(mart: Mart, **options: object) -> Callable[[], DataFrame]:
+        return partial(mart.store, warehouse, silver, **options)
+
+    with scratch_tables(spark) as store:
+
+        def billed_marts() -> None:
+            # Tracing payments to owners is most of the work of both marts, so it is done once.
+            billing = store(marts.monthly_billing(silver[PAYMENTS], silver[SUBSCRIPTIONS]))
+            dashboard = job(DASHBOARD_MART, wide_totals=wide_totals, billing=billing)
+            run_concurrently(spark, dashboard, job(REVENUE_MART, billing=billing))
+
+        run_concurrently(spark, billed_marts, job(USER_MART), job(CONTENT_MART))
     return warehouse.replace(CONTROL_TOTALS, control_totals(warehouse))
 
 
