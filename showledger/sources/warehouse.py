@@ -87,6 +87,13 @@ class Warehouse:
         """The rows of a snapshot, published or not."""
         return self.spark.read.schema(snapshot.schema).parquet(snapshot.location)
 
+    def open_published(self, table: str) -> DataFrame:
+        """The rows of the snapshots that make up a table now, without its partition column."""
+        now = self._required(table)
+        schema = StructType([c for c in self.read(table).schema if c.name in now.columns])
+        locations = now.partitions.values() if now.partition_column else [now.location]
+        return self.spark.read.schema(schema).parquet(*locations)
+
     def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
         """Write rows to a new folder of the table without changing the table."""
         snapshot = self._new_snapshot(table, rows.schema)
