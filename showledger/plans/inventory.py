@@ -11,16 +11,17 @@ from showledger.sources.warehouse import Warehouse
 from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.sizing import session_settings
 
-# Only Spark's V2 reader takes counts from footers, and it never serves a table of the catalog.
-_FOOTER_COUNTS = {
-    "spark.sql.sources.useV1SourceList": "",
-    "spark.sql.parquet.aggregatePushdown": "true",
-}
+_V1_SOURCES = "spark.sql.sources.useV1SourceList"
+_AGGREGATE_PUSHDOWN = "spark.sql.parquet.aggregatePushdown"
 
 
 def stored_row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     """The ``row_counts`` of tables as they are now, added up from the footers of their files."""
-    with session_settings(warehouse.spark, _FOOTER_COUNTS):
-        counts = checkpointed(row_counts({t: warehouse.open_published(t) for t in tables}))
+    spark = warehouse.spark
+    # Only Spark's V2 reader takes counts from footers, and it never serves a table of the catalog.
+    with session_settings(spark, {_V1_SOURCES: spark.conf.get(_V1_SOURCES).replace("parquet", "")}):
+        opened = {table: warehouse.open_published(table) for table in tables}
+    with session_settings(spark, {_AGGREGATE_PUSHDOWN: "true"}):
+        counts = checkpointed(row_counts(opened))
     # The sum over a table without files is null.
     return counts.fillna({"row_count": 0})

@@ -15,13 +15,12 @@ from showledger.model import (
     VIEWING_LOGS,
     Entity,
 )
-from showledger.operators.profiling import row_counts
 from showledger.operators.rules import audited_id
 from showledger.plans import gold, silver, stages
 from showledger.plans.audit import REJECTED_ROWS
+from showledger.plans.inventory import stored_row_counts
 from showledger.queries.dataset import Dataset
 from showledger.sources.warehouse import Warehouse
-from showledger.toolkit.checkpoints import checkpointed
 
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +103,9 @@ def rerun_silver_and_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(column: str) -> DataFrame:
         silver.build_silver(warehouse, bronze)
         gold.build_gold(warehouse)
-        sizes = row_counts({table: warehouse.read(table) for table in tables})
-        return sizes.withColumnRenamed("row_count", column)
+        return stored_row_counts(warehouse, tables).withColumnRenamed("row_count", column)
 
-    return checkpointed(run("rows_after_first")).join(run("rows_after_second"), "table_name")
+    return run("rows_after_first").join(run("rows_after_second"), "table_name")
 
 
 def _store_silver(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
