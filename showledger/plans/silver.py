@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showledger.functions.dates import audit_timestamp
@@ -16,7 +16,11 @@ from showledger.operators.cleaning import BY_METHOD, OPTIONAL_COLUMNS, STANDARD,
 from showledger.operators.profiling import summarize_layer
 from showledger.plans.audit import REJECTED_ROWS, publish_rejected_rows
 from showledger.sources.warehouse import Snapshot, Warehouse, conform
-from showledger.toolkit.concurrency import run_concurrently
+from showledger.toolkit.concurrency import map_concurrently
+from showledger.toolkit.sizing import session_settings
+
+# Spark sorts a task's rows by folder, unless it may open more files than there are folders.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 3}
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ def build_silver(
     A run that is repeated under the same ``run_id`` replaces its earlier audit rows.
     """
     cleaned = {entity: clean(entity, rows, layout) for entity, rows in bronze.items()}
-    return _store(warehouse, cleaned, cleaned, run_time, run_id)
+    return _store(warehouse, cleaned, run_time, run_id)
 
 
 def refresh_silver(
@@ -65,7 +69,7 @@ def refresh_silver(
             return rows
         return conform(rows, _relaid(warehouse.read(entity.silver_table).schema, rows.schema))
 
-    return _store(warehouse, {entity: reloaded(entity) for entity in bronze}, bronze, run_time)
+    return _store(warehouse, {e: reloaded(e) for e in bronze}, run_time, audited=bronze)
 
 
 def read_silver(warehouse: Warehouse) -> dict[Entity, DataFrame]:
@@ -83,27 +87,52 @@ def _relaid(stored: StructType, cleaned: StructType) -> StructType:
 def _store(
     warehouse: Warehouse,
     cleaned: Layer,
-    audited: Layer,
     run_time: datetime | None,
     run_id: str | None = None,
+    audited: Layer | None = None,
 ) -> SilverRun:
-    """Write everything first and publish afterwards, so that bad data changes no table."""
-    parents = dict(cleaned)
+    """Write everything first and publish afterwards, so that bad data changes no table.
+
+    The rules check the rows that were written, unless other tables are to be ``audited``.
+    """
+    spark, rejected_at, parents = warehouse.spark, audit_timestamp(run_time), {}
     if SUBSCRIPTIONS in cleaned and USERS not in cleaned:
         parents[USERS] = warehouse.read(USERS.silver_table)
 
-    def stage_audit() -> Snapshot:
-        flagged = rules.audit(audited, parents, audit_timestamp(run_time))
-        return warehouse.stage(REJECTED_ROWS, flagged)
-
-    *snapshots, rejected = run_concurrently(
-        warehouse.spark,
-        *(partial(warehouse.stage, e.silver_table, rows) for e, rows in cleaned.items()),
-        stage_audit,
-    )
-    run_concurrently(
-        warehouse.spark,
-        *(partial(warehouse.publish, e.silver_table, s) for e, s in zip(cleaned, snapshots)),
-    )
+    def stage(entity: Entity) -> tuple[Snapshot, DataFrame]:
+        if audited:
+            return warehouse.stage(entity.silver_table, cleaned[entity]), audited[entity]
+        return _stage_with_suspects(warehouse, entity, cleaned[entity])
+
+    with session_settings(spark, _UNSORTED_WRITES):
+        staged = map_concurrently(spark, stage, cleaned)
+    snapshots = {entity: snapshot for entity, (snapshot, _) in staged.items()}
+    suspects = {entity: rows for entity, (_, rows) in staged.items()}
+    tables = {entity: warehouse.open(snapshot) for entity, snapshot in snapshots.items()}
+    rejected = warehouse.stage(REJECTED_ROWS, rules.audit(suspects, parents | tables, rejected_at))
+
+    map_concurrently(spark, lambda e: warehouse.publish(e.silver_table, snapshots[e]), snapshots)
     publish_rejected_rows(warehouse, rejected, run_id)
-    return SilverRun(dict(zip(cleaned, map(warehouse.open, snapshots))), warehouse.open(rejected))
+    return SilverRun(tables, warehouse.open(rejected))
+
+
+def _stage_with_suspects(
+    warehouse: Warehouse, entity: Entity, rows: DataFrame
+) -> tuple[Snapshot, DataFrame]:
+    """Stage a silver table, and return with it those of its rows that may break its rule.
+
+    Rows with a bad value are copied to a second folder of the snapshot in the same pass, so that
+    the audit need not read the table again. A rule that looks at another table sees every row.
+    """
+    (rule,) = (rule for rule in rules.RULES if rule.entity == entity)
+    if not isinstance(rule, rules.ValueRule):
+        snapshot = warehouse.stage(entity.silver_table, rows)
+        return snapshot, warehouse.open(snapshot)
+
+    subsets = F.when(F.col("flagged"), F.lit(["all", "flagged"])).otherwise(F.lit(["all"]))
+    routed = rule.mark(rows, {}).select(*rows.columns, F.explode(subsets).alias("subset"))
+    written = warehouse.stage(entity.silver_table, routed, partition_by=["subset"])
+    # A subset without rows gets no folder.
+    parts = warehouse.split(written, "subset")
+    snapshot = parts.get("all", Snapshot(written.location, rows.schema))
+    return snapshot, warehouse.open(parts["flagged"]) if "flagged" in parts else rows.limit(0)

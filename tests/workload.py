@@ -27,6 +27,7 @@ class Task:
     rows_scanned: int
     rows_received: int
     rows_sent: int
+    peak_memory: int
 
 
 @contextmanager
@@ -54,7 +55,7 @@ def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
             scanned = metrics["Input Metrics"]["Records Read"]
             received = metrics["Shuffle Read Metrics"]["Total Records Read"]
             sent = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            tasks.append(Task(scanned, received, sent))
+            tasks.append(Task(scanned, received, sent, metrics["Peak Execution Memory"]))
 
 
 def most_rows(tasks: list[Task]) -> int:
