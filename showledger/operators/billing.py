title_revenue_attribution: shuffle each view once, by payer and month

Symptom: The query shuffled 730 MB for 0.07 GB of input.
Evidence: Views went through five shuffles: to drop copies, to sum per title, to sum per month, to count hot keys and to meet the payments.
Fix: Views and monthly payments go through one shuffle by payer and month, where windows over one sort do those steps. Partitions grow with the input. Viewers with more than a task's share of the views keep the stepwise plan, so their months stay spread over tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1052 -> 801 s, shuffle 8.28 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.09 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 705 -> 277 MB; at 6 GB of input CPU 7074 -> 3266 s, shuffle 48.64 -> 25.02 GB, spill 10.93 -> 0.00 GB, read 15.11 -> 12.80 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 1174 -> 390 MB; with hot keys, at 1 GB of input CPU 1102 -> 722 s, shuffle 7.37 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.02 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 705 -> 277 MB.

@@ -14,7 +14,10 @@ from showledger.functions.dates import month_start
 from showledger.operators.attribution import payments_by_owner
 from showledger.toolkit.checkpoints import checkpointed
 from showledger.toolkit.frames import require, stack
-from showledger.toolkit.skew import lookup_join
+from showledger.toolkit.sizing import bounded_tasks
+from showledger.toolkit.skew import HotKeys, lookup_join
+
+_PAYER_MONTH = ("user_id", "month_start")
 
 
 def double_charges(payments: DataFrame) -> DataFrame:
@@ -111,31 +114,69 @@ def title_revenue(
 
     A payer who watched nothing in that month pays for a null title. Copies of a view count once.
     """
-    payer_month = F.struct("user_id", "month_start").alias("payer_month")
-    watched = checkpointed(
+    views = (
         require(viewing_logs, "user_id", "date", "content_id")
         .where(F.col("watch_time_m") > 0)
-        .distinct()
         .withColumn("month_start", month_start("date"))
+    )
+    share = F.coalesce(F.col("minutes") / F.col("all_minutes"), F.lit(1.0))
+    with bounded_tasks(payments, subscriptions, viewing_logs):
+        paid = _collected_per_month(payments.where(F.col("amount") > 0), subscriptions)
+        paid = paid.withColumn("paid", F.col("paid").cast("double"))
+        if hot := HotKeys.find(views, "user_id"):
+            heavy, usual = zip(hot.partition(views), hot.partition(checkpointed(paid)))
+            watched = stack([_paid_minutes_of_heavy_viewers(*heavy), _paid_minutes(*usual)])
+        else:
+            watched = _paid_minutes(views, paid)
+        return checkpointed(
+            watched.groupBy("month_start", "content_id").agg(
+                F.sum(F.col("paid") * share).alias("attributed_revenue"),
+                F.count("*").alias("payer_count"),
+            )
+        )
+
+
+def _paid_minutes(views: DataFrame, paid: DataFrame) -> DataFrame:
+    """Per payer, month and title: its ``minutes``, and the month's ``all_minutes`` and ``paid``.
+
+    A paid month without views gives one row with a null title. All steps work within a payer's
+    month, so they share one shuffle and one sort.
+    """
+    of_month = Window.partitionBy(*_PAYER_MONTH)
+    of_title = Window.partitionBy(*_PAYER_MONTH, "content_id")
+    in_order = of_title.orderBy(*views.drop(*_PAYER_MONTH, "content_id").columns)
+    totals = {"all_minutes": F.sum("minutes").over(of_month), "paid": F.max("paid").over(of_month)}
+    return (
+        stack([views, paid])
+        .repartition(*_PAYER_MONTH)
+        .withColumns({"position": F.row_number().over(in_order), "rank": F.rank().over(in_order)})
+        # Copies of a view tie, so only the first of them stands at its rank.
+        .where(F.col("position") == F.col("rank"))
+        .withColumn("minutes", F.sum("watch_time_m").over(of_title))
+        .where(F.col("position") == 1)
+        .select(*_PAYER_MONTH, "content_id", "minutes", "paid")
+        .withColumns(totals)
+        .where(F.isnotnull("paid") & (F.isnotnull("content_id") | F.isnull("all_minutes")))
+    )
+
+
+def _paid_minutes_of_heavy_viewers(views: DataFrame, paid: DataFrame) -> DataFrame:
+    """``_paid_minutes`` with a shuffle per step, so that no task gets a whole month of a payer."""
+    payer_month = F.struct(*_PAYER_MONTH).alias("payer_month")
+    watched = checkpointed(
+        views.distinct()
         .groupBy(payer_month, "content_id")
         .agg(F.sum("watch_time_m").alias("minutes"))
     )
-    paid = _collected_per_month(payments.where(F.col("amount") > 0), subscriptions)
     budgets = checkpointed(
         stack([paid.select(payer_month, "paid"), watched])
         .groupBy("payer_month")
-        .agg(F.sum("paid").cast("double").alias("paid"), F.sum("minutes").alias("all_minutes"))
+        .agg(F.sum("paid").alias("paid"), F.sum("minutes").alias("all_minutes"))
         .where(F.isnotnull("paid"))
     )
-    share = F.coalesce(F.col("minutes") / F.col("all_minutes"), F.lit(1.0))
     unwatched = budgets.where(F.isnull("all_minutes"))
-    return (
-        stack([lookup_join(watched, budgets, "payer_month"), unwatched])
-        .groupBy("payer_month.month_start", "content_id")
-        .agg(
-            F.sum(F.col("paid") * share).alias("attributed_revenue"),
-            F.count("*").alias("payer_count"),
-        )
+    return stack([lookup_join(watched, budgets, "payer_month"), unwatched]).select(
+        "payer_month.*", "content_id", "minutes", "paid", "all_minutes"
     )
 
 
