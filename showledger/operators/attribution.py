title_revenue_attribution: drop copies of payments only once

Symptom: Whole payment rows were shuffled twice to drop their copies.
Evidence: The search for hot subscriptions ran the same distinct as the join after it, and shuffled 50 MB at 10 times sf0.1.
Fix: Hot subscriptions are counted before copies are dropped, which shuffles only counts per id. revenue_movements shares this step and was not measured.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1052 -> 801 s, shuffle 8.28 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.09 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 705 -> 277 MB; at 6 GB of input CPU 7074 -> 3266 s, shuffle 48.64 -> 25.02 GB, spill 10.93 -> 0.00 GB, read 15.11 -> 12.80 GB, longest task 41 -> 6 s, peak JVM execution memory of a task 1174 -> 390 MB; with hot keys, at 1 GB of input CPU 1102 -> 722 s, shuffle 7.37 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.02 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 705 -> 277 MB.

@@ -31,13 +31,20 @@ def cohorts(users: DataFrame) -> DataFrame:
 
 
 def payments_by_owner(
-    payments: DataFrame, subscriptions: DataFrame, measure: str = "amount"
+    payments: DataFrame,
+    subscriptions: DataFrame,
+    measure: str = "amount",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Each payment's date and ``measure``, under the smallest ``user_id`` of its subscription."""
+    """Each payment's date and ``measure``, under the smallest ``user_id`` of its subscription.
+
+    For ``key_counts`` see ``lookup_join``.
+    """
     owners = (
         require(subscriptions, "user_id")
         .groupBy("subscription_id")
         .agg(F.min("user_id").alias("user_id"))
     )
     charges = payments.select("subscription_id", "payment_date", measure)
-    return lookup_join(charges, owners, "subscription_id").drop("subscription_id")
+    owned = lookup_join(charges, owners, "subscription_id", key_counts=key_counts)
+    return owned.drop("subscription_id")

@@ -182,9 +182,11 @@ def _paid_minutes_of_heavy_viewers(views: DataFrame, paid: DataFrame) -> DataFra
 
 def _collected_per_month(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """What each subscription's owner ``paid`` with success in each month."""
-    collected = require(payments, "payment_date", "amount").where(has_status("success")).distinct()
+    collected = require(payments, "payment_date", "amount").where(has_status("success"))
+    # Hot subscriptions are counted with the copies in, as dropping those shuffles whole rows.
+    key_counts = collected.select("subscription_id", F.lit(1).alias("count"))
     return (
-        payments_by_owner(collected, subscriptions)
+        payments_by_owner(collected.distinct(), subscriptions, key_counts=key_counts)
         .groupBy("user_id", month_start("payment_date").alias("month_start"))
         .agg(F.sum("amount").alias("paid"))
     )

@@ -14,6 +14,7 @@ from tests.support import LARGE_TABLES, assert_same_rows, frame, rows_of, settin
 from tests.workload import recorded_tasks
 
 MONTH, VIEWS = date(2025, 1, 1), 20_000
+UNMERGED = LARGE_TABLES | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def payers(spark, users):
@@ -47,13 +48,25 @@ def test_a_view_is_shuffled_once(spark, tmp_path):
 def test_a_heavy_viewer_is_shared_among_tasks(spark, tmp_path):
     billing = payers(spark, [str(n) for n in range(100)])
     views = views_of_100_titles(spark, "least(id div 100, 99)")
-    unmerged = LARGE_TABLES | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, unmerged), recorded_tasks(spark, tmp_path) as tasks:
+    with settings(spark, UNMERGED), recorded_tasks(spark, tmp_path) as tasks:
         earned = rows_of(title_revenue(*billing, views))
     assert max(task.rows_received for task in tasks) < VIEWS / 5
     assert_same_rows(earned, [(MONTH, str(title), 12.0, 100) for title in range(100)])
 
 
+def test_copies_of_payments_are_dropped_once(spark, tmp_path):
+    (payment, owner), count = payers(spark, ["a"]), 10_000
+    ids = spark.range(2 * count, numPartitions=4).selectExpr("id div 2 AS payment_id")
+    payments = checkpointed(ids.crossJoin(payment.drop("payment_id")))
+    no_views = frame(spark, VIEWING_LOGS.schema, [])
+    with settings(spark, UNMERGED), recorded_tasks(spark, tmp_path) as tasks:
+        earned = rows_of(title_revenue(payments, owner, no_views))
+    # One shuffle drops the copies, and one deals the payments of the hot subscription out.
+    assert sum(task.rows_sent for task in tasks) < 2.2 * count
+    assert max(task.rows_received for task in tasks) < count / 2
+    assert earned == [(MONTH, None, 12.0 * count, 1)]
+
+
 @pytest.mark.parametrize("planning", [{}, LARGE_TABLES], ids=["usual viewer", "heavy viewer"])
 def test_nulls_copies_and_repeated_ids(spark, planning):
     views = [
